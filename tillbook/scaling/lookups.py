@@ -1,0 +1,37 @@
+"""Fetching the rows of a batch's keys from a much larger stored table."""
+
+import operator
+from functools import reduce
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_KEY_RANGES = 16
+
+
+def key_ranges(keys: DataFrame, key: str, max_ranges: int = MAX_KEY_RANGES) -> list[tuple[int, int]]:
+    """At most ``max_ranges`` closed ranges that hold every key and leave out the widest gaps."""
+    value = F.col(key).cast("double")
+    # Bands one percent wide: fewer than 9,000 cover all 64-bit numbers, which bounds the collect.
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * 100)
+    extremes = keys.where(value.isNotNull()).groupBy(band).agg(F.min(key), F.max(key))
+    spans = sorted((low, high) for _, low, high in extremes.collect())
+    if not spans:
+        return []
+    gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: max_ranges - 1]
+    edges = [spans[0][0], *(edge for gap in sorted(widest) for edge in gap), spans[-1][1]]
+    return list(zip(edges[::2], edges[1::2]))
+
+
+def rows_for_keys(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose whole-number ``key`` occurs in ``keys``, which should be cached.
+
+    A few ranges around the keys are pushed down to the scan ahead of the join. Ids are handed out
+    in rising order and a batch mostly concerns recent ones, so Parquet can skip most of a table
+    that was written in key order.
+    """
+    in_ranges = (F.col(key).between(low, high) for low, high in key_ranges(keys, key))
+    nearby = stored.where(reduce(operator.or_, in_ranges, F.lit(False)))
+    return nearby.join(keys.select(key), key, "left_semi")
