@@ -10,7 +10,7 @@ from tillbook.functions.dates import year_month_of
 from tillbook.sinks.batch_table import BatchTable
 from tillbook.sources.text import ORDER_LAYOUT, parse_lines, read_lines
 
-FILES_PER_BATCH = 100
+FILES_PER_LOAD = 100
 
 # Two partitions that no month can be mistaken for.
 REJECTED = "rejected"
@@ -54,13 +54,13 @@ class OrderArchive:
         stored = self.table.read().where(F.col("order_month") != RECEIPTS)
         return stored.groupBy("source_file", "order_month").agg(F.count("*").alias("line_count"))
 
-    def load_folder(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> list[str]:
+    def load_folder(self, inbox: str, files_per_batch: int = FILES_PER_LOAD) -> list[str]:
         """Load the text files of a folder that are new, and return their names."""
         names = filesystem.list_names(self.spark, inbox)
         return self.load(read_lines(self.spark, inbox), names, files_per_batch)
 
     def load(
-        self, lines: DataFrame, files: Iterable[str], files_per_batch: int = FILES_PER_BATCH
+        self, lines: DataFrame, files: Iterable[str], files_per_batch: int = FILES_PER_LOAD
     ) -> list[str]:
         """Load the ``lines`` of those named files that are new, and return their names."""
         new_files = sorted(set(files) - self.loaded_files())
