@@ -95,7 +95,7 @@ def _convert_items(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the new order text files of a folder into a table divided by month."""
     loaded = OrderArchive(spark, args.output).load_folder(args.input, args.files_per_batch)
-    print(f"loaded {len(loaded)} new files")
+    print(f"loaded {loaded} new files")
 
 
 def _score_orders(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.functions.dates import order_day
 from tillbook.operators.order_history import CHANGE_ORDER
-from tillbook.operators.revenue import item_subtotals
+from tillbook.operators.orders import unique_items, unique_orders
 from tillbook.runtime import materialize
 from tillbook.sinks.batch_table import BatchTable
 from tillbook.sinks.upsert_table import UpsertTable, restate_days
@@ -58,8 +58,9 @@ class CurrentOrders:
 
     def start_from(self, orders: DataFrame) -> None:
         """Write the exported orders, each once, unless the table has been started already."""
-        unique = orders.select(schemas.ORDERS.names).distinct()
-        self.table.start_from(_never_changed(unique).withColumn("is_deleted", F.lit(False)))
+        if not self.table.is_started():
+            rows = unique_orders(orders).withColumn("is_deleted", F.lit(False))
+            self.table.start_from(_never_changed(rows))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply one batch of changes. Readers see all of it or none."""
@@ -90,16 +91,8 @@ class RestatedRevenue:
 
     def start_from(self, orders: DataFrame, items: DataFrame) -> None:
         """Write the report for the orders as exported, unless it has been started already."""
-        known = orders.select("order_id", order_day().alias("day"), "order_status").distinct()
-        unique_items = items.select("order_item_id", "order_item_order_id", "order_item_subtotal")
-        amounts = item_subtotals(unique_items.distinct()).withColumn("has_items", F.lit(True))
-        # Items of an unknown order wait in a deleted row, in case a change brings the order.
-        rows = (
-            known.withColumns({"is_deleted": F.lit(False), "previous_day": F.lit(None)})
-            .join(amounts, "order_id", "full")
-            .fillna({"is_deleted": True})
-        )
-        self.ledger.start_from(_never_changed(rows))
+        if not self.ledger.is_started():
+            self.ledger.start_from(_never_changed(_first_ledger(orders, items)))
         self._restate()
 
     def merge(self, changes: DataFrame) -> None:
@@ -127,6 +120,18 @@ class RestatedRevenue:
         restate_days(self.report, self.ledger, _revenue_per_day)
 
 
+def _first_ledger(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Items of an unknown order wait in a deleted row, in case a change brings the order."""
+    amounts = (
+        unique_items(items, "order_id", "subtotal")
+        .where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.sum("subtotal").alias("amount"), F.lit(True).alias("has_items"))
+    )
+    rows = unique_orders(orders).join(amounts, "order_id", "full")
+    return rows.withColumns({"is_deleted": F.col("copies").isNull(), "previous_day": F.lit(None)})
+
+
 def _revenue_per_day(ledger: DataFrame) -> DataFrame:
     billed = ledger.where(F.col("has_items") & ~F.col("is_deleted"))
     return billed.groupBy("day", "order_status").agg(

@@ -1,14 +1,12 @@
 """Loading order text files into a table divided by month, each file exactly once."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook import filesystem
 from tillbook.functions.dates import year_month_of
+from tillbook.scaling.ordered import sorted_slices
 from tillbook.sinks.batch_table import BatchTable
-from tillbook.sources.text import ORDER_LAYOUT, parse_lines, read_lines
+from tillbook.sources.text import ORDER_LAYOUT, list_files, parse_lines, read_lines
 
 FILES_PER_LOAD = 100
 
@@ -44,43 +42,48 @@ class OrderArchive:
         stored = self.table.read().where(F.col("order_month") == REJECTED)
         return stored.select("source_file", "line", "reason")
 
-    def loaded_files(self) -> set[str]:
-        """The names of the files loaded so far."""
-        receipts = self.table.read().where(F.col("order_month") == RECEIPTS)
-        return {name for (name,) in receipts.select("source_file").collect()}
+    def loaded_files(self) -> DataFrame:
+        """The ``source_file`` names loaded so far."""
+        return self.table.read().where(F.col("order_month") == RECEIPTS).select("source_file")
 
     def line_counts(self) -> DataFrame:
         """The stored lines per file and month; quarantined ones count under ``rejected``."""
         stored = self.table.read().where(F.col("order_month") != RECEIPTS)
         return stored.groupBy("source_file", "order_month").agg(F.count("*").alias("line_count"))
 
-    def load_folder(self, inbox: str, files_per_batch: int = FILES_PER_LOAD) -> list[str]:
-        """Load the text files of a folder that are new, and return their names."""
-        names = filesystem.list_names(self.spark, inbox)
-        return self.load(read_lines(self.spark, inbox), names, files_per_batch)
+    def load_folder(self, inbox: str, files_per_batch: int = FILES_PER_LOAD) -> int:
+        """Load the text files of a folder that are new, and return how many those were."""
+        lines, offered = read_lines(self.spark, inbox), list_files(self.spark, inbox)
+        return self.load(lines, offered, files_per_batch)
 
     def load(
-        self, lines: DataFrame, files: Iterable[str], files_per_batch: int = FILES_PER_LOAD
-    ) -> list[str]:
-        """Load the ``lines`` of those named files that are new, and return their names."""
-        new_files = sorted(set(files) - self.loaded_files())
-        for start in range(0, len(new_files), files_per_batch):
-            self._load_batch(lines, new_files[start : start + files_per_batch])
-        return new_files
-
-    def _load_batch(self, lines: DataFrame, files: list[str]) -> None:
+        self, lines: DataFrame, offered: DataFrame, files_per_batch: int = FILES_PER_LOAD
+    ) -> int:
+        """Load the ``lines`` of every ``source_file`` offered that is new, and return how many.
+
+        A batch is a run of names in sorted order, so its first and last name prune the scan.
+        """
+        names = offered.select("source_file").distinct()
+        new = names.join(self.loaded_files(), "source_file", "left_anti")
+        files = sorted_slices(new, ["source_file"], files_per_batch)
+        name = F.col("source_file")
+        batches = files.groupBy("_slice").agg(F.min(name), F.max(name), F.count("*")).collect()
+        for batch, first, last, _ in sorted(batches):
+            batch_files = files.where(F.col("_slice") == batch).select(name)
+            self._load_batch(lines.where(name.between(first, last)), batch_files)
+        return sum(size for *_, size in batches)
+
+    def _load_batch(self, lines: DataFrame, files: DataFrame) -> None:
         valid = F.col("reason").isNull()
         month = F.when(valid, year_month_of(F.col("order_date"))).otherwise(REJECTED)
-        rows = parse_lines(lines.where(F.col("source_file").isin(files)), ORDER_LAYOUT).select(
+        rows = parse_lines(lines.join(files, "source_file", "left_semi"), ORDER_LAYOUT).select(
             *(F.when(valid, F.col(name)).alias(name) for name in ORDER_LAYOUT.names),
             "source_file",
             F.when(~valid, F.col("line")).alias("line"),
             "reason",
             month.alias("order_month"),
         )
-        receipts = self.spark.range(0, 1, numPartitions=1).select(
-            F.explode(F.lit(files)).alias("source_file"), F.lit(RECEIPTS).alias("order_month")
-        )
+        receipts = files.withColumn("order_month", F.lit(RECEIPTS))
         batch = rows.unionByName(receipts, allowMissingColumns=True)
         # Rebalancing gathers a quiet month in one file and spreads a busy one over many tasks.
         self.table.append(self.table.next_batch(), batch.hint("rebalance", "order_month"))

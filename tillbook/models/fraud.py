@@ -1,59 +1,52 @@
-"""How likely an order is to go to a fraud check, learned by logistic regression.
+"""How likely an order is to go to a fraud check, from a scorecard fitted by logistic regression.
 
-The features come from an order's time, customer and items. Its status is only ever the label.
+The traits come from an order's time, customer and items; its status is only ever the label. The
+model is a small table with a weight per trait and value, which people can read and question.
 """
 
 import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import MILLIS_PER_DAY, MILLIS_PER_HOUR
+from tillbook.functions.dates import MILLIS_PER_DAY
 from tillbook.operators.orders import dated_orders, unique_items
-from tillbook.runtime import materialize
+from tillbook.runtime import materialize, small_frame
+from tillbook.sinks.files import write_parquet
 
 FLAGGED_STATUS = "FRAUD_CHECK"
 
-# A trait gets a weight only if this share of the training orders has it. That keeps the model
-# small, and it singles out shared accounts and the usual time of day without being told them.
-MIN_TRAIT_SHARE = 0.002
+TRAITS = ("customer", "time_of_day", "item_class", "quantity_class", "amount_class")
+# The row of the scorecard whose weight every order starts from.
+BASE = "base"
+SCORECARD_SCHEMA = "trait string, value long, weight double"
+
+# A value gets a weight only if this share of the training orders has it. That bounds the
+# scorecard, and it singles out shared accounts and the usual time of day without being told them.
+MIN_VALUE_SHARE = 0.002
 
 
 def order_traits(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Each order that has a date and a status, once, with ``day``, ``is_flagged`` and ``traits``."""
+    """Each order with a date and a status once, with its ``day``, ``is_flagged`` and traits."""
     baskets = (
-        unique_items(items, "order_id", "quantity", "cents")
+        unique_items(items, "order_id", "quantity", "subtotal")
         .groupBy("order_id")
         .agg(
-            F.count("*").alias("items"),
-            F.max("quantity").alias("top_quantity"),
-            F.avg("quantity").alias("mean_quantity"),
-            F.sum("cents").alias("cents"),
+            _size_class(F.count("*"), 16).alias("item_class"),
+            _size_class(F.max("quantity"), 12).alias("quantity_class"),
+            _size_class(F.sum("subtotal"), 3000).alias("amount_class"),
         )
     )
-    flagged = (F.col("order_status") == FLAGGED_STATUS).alias("is_flagged")
-    with_status = orders.where(F.col("order_status").isNotNull())
-    placed = dated_orders(with_status, "order_date", "order_customer_id", flagged)
-
-    time_of_day = F.pmod("order_date", F.lit(MILLIS_PER_DAY))
-    traits = {
-        "customer": F.col("order_customer_id"),
-        "time": time_of_day,
-        "part_of_day": F.floor(time_of_day / (6 * MILLIS_PER_HOUR)),
-        "weekday": F.weekday("day"),
-        "items": _size_class(F.col("items"), 16),
-        "top_quantity": _size_class(F.col("top_quantity"), 12),
-        "mean_quantity": _size_class(F.col("mean_quantity"), 6),
-        "amount": _size_class(F.col("cents") / 100, 3000),
-    }
-    labels = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items()))
-    return placed.join(baskets, "order_id", "left").select(
-        "order_id", "day", "is_flagged", labels.alias("traits")
+    placed = dated_orders(orders.where(F.col("order_status").isNotNull())).withColumns(
+        {
+            "is_flagged": F.col("order_status") == FLAGGED_STATUS,
+            "customer": F.col("order_customer_id"),
+            "time_of_day": F.pmod("order_date", F.lit(MILLIS_PER_DAY)),
+        }
     )
+    return placed.join(baskets, "order_id", "left").select("order_id", "day", "is_flagged", *TRAITS)
 
 
 def _size_class(value: Column, open_from: int) -> Column:
@@ -61,38 +54,61 @@ def _size_class(value: Column, open_from: int) -> Column:
     return F.when(value > 0, F.floor(2 * F.log2(F.least(value, F.lit(open_from)))))
 
 
-def train_fraud_model(past_orders: DataFrame) -> PipelineModel:
-    """Fit the model to rows of :func:`order_traits`."""
-    examples = past_orders.select("traits", F.col("is_flagged").cast("double").alias("label"))
-    # Laplace smoothing: one featureless order of each kind keeps the fit defined for a shop that
-    # has had no fraud checks, or no orders, yet.
-    prior = past_orders.sparkSession.range(0, 2, numPartitions=1).select(
-        F.array(F.lit("prior")), F.col("id").cast("double")
+def train_scorecard(past: DataFrame) -> DataFrame:
+    """The ``weight`` of each common ``trait`` and ``value`` among rows of :func:`order_traits`.
+
+    Orders that the scorecard cannot tell apart are counted into one weighted example, so the
+    iterations of the fit run over a few thousand rows however many orders there are.
+    """
+    total, flagged = past.agg(F.count("*"), F.count_if("is_flagged")).first()
+    if flagged in (0, total):
+        return small_frame(past.sparkSession, [(BASE, None, 0.0)], SCORECARD_SCHEMA)
+
+    counts = past.unpivot([], list(TRAITS), "trait", "value").groupBy("trait", "value").count()
+    common = counts.where(F.col("count") >= total * MIN_VALUE_SHARE).dropna().drop("count")
+    known = sorted(common.collect())
+
+    def if_common(trait: str) -> Column:
+        values = [row.value for row in known if row.trait == trait]
+        return F.when(F.col(trait).isin(values), F.col(trait)).alias(trait)
+
+    # The constant keeps the vector from being empty when no value is common.
+    indicators = [*(F.col(trait).eqNullSafe(value) for trait, value in known), F.lit(False)]
+    examples = (
+        past.groupBy(F.col("is_flagged").cast("double").alias("label"), *map(if_common, TRAITS))
+        .count()
+        .withColumn("features", array_to_vector(F.array(*indicators).cast("array<double>")))
     )
-    stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", minDF=MIN_TRAIT_SHARE, binary=True),
-        LogisticRegression(regParam=0.002, maxIter=25, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(examples.union(prior))
+    fit = LogisticRegression(weightCol="count", regParam=0.002, maxIter=25, tol=1e-4).fit(examples)
+    weights = [(*row, float(weight)) for row, weight in zip(known, fit.coefficients.toArray())]
+    weights.append((BASE, None, fit.intercept))
+    # Rounded, so that the order in which tasks happened to finish leaves no trace in the scores.
+    scorecard = small_frame(past.sparkSession, weights, SCORECARD_SCHEMA)
+    return scorecard.withColumn("weight", F.round("weight", 6))
 
 
-def score_orders(model: PipelineModel, traits: DataFrame) -> DataFrame:
+def score_orders(scorecard: DataFrame, traits: DataFrame) -> DataFrame:
     """A ``fraud_score`` between 0 and 1 for each row of :func:`order_traits`."""
-    score = vector_to_array("probability")[1].alias("fraud_score")
-    return model.transform(traits).select("order_id", "is_flagged", score)
+    rows = scorecard.collect()
+    log_odds = F.lit(sum(row.weight for row in rows if row.trait == BASE))
+    for trait in TRAITS:
+        cases = (F.when(F.col(trait) == row.value, row.weight) for row in rows if row.trait == trait)
+        log_odds += F.coalesce(*cases, F.lit(0.0))
+    score = 1 / (1 + F.exp(-log_odds))
+    return traits.select("order_id", "is_flagged", score.alias("fraud_score"))
 
 
 def score_with_saved_model(orders: DataFrame, items: DataFrame, model_dir: str) -> DataFrame:
-    """Score later orders with the model that :func:`order_fraud_scores` saved."""
-    return score_orders(PipelineModel.load(model_dir), order_traits(orders, items))
+    """Score later orders with the scorecard that :func:`order_fraud_scores` saved."""
+    scorecard = orders.sparkSession.read.schema(SCORECARD_SCHEMA).parquet(model_dir)
+    return score_orders(scorecard, order_traits(orders, items))
 
 
 def order_fraud_scores(
     orders: DataFrame, items: DataFrame, first_day: datetime.date, model_dir: str
 ) -> DataFrame:
-    """Learn from the orders before a day, save the model in a new folder, and score the rest."""
+    """Learn from the orders before a day, save the scorecard, and score the rest."""
     traits = materialize(order_traits(orders, items), "order-traits")
     is_past = F.col("day") < first_day.isoformat()
-    model = train_fraud_model(traits.where(is_past))
-    model.save(model_dir)
-    return score_orders(model, traits.where(~is_past))
+    scorecard = write_parquet(train_scorecard(traits.where(is_past)), model_dir)
+    return score_orders(scorecard, traits.where(~is_past))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import MILLIS_PER_DAY
 from tillbook.operators.orders import item_facts
-from tillbook.runtime import materialize
+from tillbook.runtime import materialize, run_together
 from tillbook.scaling.baskets import Baskets
 from tillbook.scaling.ordered import OrderedRows, total_before
 
@@ -15,6 +15,8 @@ MIN_SHARED_BASKETS = 3
 # Added to a product's number of baskets, so that a rarely bought one pulls weakly.
 SMOOTHING = 10
 MIN_AFFINITY = 0.05
+# Nearly every customer finds enough new products among this many of the most bought.
+SHORTLIST = 100
 # A customer's places in the popularity list are dealt out to tasks in runs of this length.
 PLACES_PER_RUN = 10_000
 
@@ -36,7 +38,7 @@ def purchases(
     return made(F.col("order_date") < cutoff), made(F.col("order_date") >= cutoff)
 
 
-def recommend(history: DataFrame, picks: int = 10) -> DataFrame:
+def recommend(history: DataFrame, picks: int = 10, shortlist: int = SHORTLIST) -> DataFrame:
     """The best products that others bought but the customer did not, by two values of ``method``.
 
     ``most_bought`` scores a product by the share of customers who bought it. ``bought_together``
@@ -44,26 +46,33 @@ def recommend(history: DataFrame, picks: int = 10) -> DataFrame:
     """
     history = materialize(history, "purchases")
     bought = materialize(history.select(PURCHASE).distinct(), "bought")
-    pulled = bought.join(_affinities(history), "product_id").select(
-        CUSTOMER, F.col("partner").alias("product_id"), "affinity"
+    affinities, popularity = run_together(
+        history.sparkSession, [lambda: _affinities(history), lambda: _popularity(bought)]
     )
-    popularity = _popularity(bought)
+    partners = affinities.join(popularity.withColumnRenamed("product_id", "partner"), "partner")
+    pulled = bought.join(materialize(partners, "partners"), "product_id").select(
+        CUSTOMER, F.col("partner").alias("product_id"), "buyer_share", "affinity"
+    )
+    popular = _most_bought(bought, popularity, picks, shortlist)
     candidates = (
-        pulled.unionByName(_most_bought(bought, popularity, picks), allowMissingColumns=True)
+        pulled.unionByName(popular, allowMissingColumns=True)
         .unionByName(bought.withColumn("owned", F.lit(True)), allowMissingColumns=True)
         .groupBy(*PURCHASE)
-        .agg(F.sum("affinity").alias("affinity"), F.max("owned").alias("owned"))
+        .agg(
+            F.sum("affinity").alias("affinity"),
+            *(F.max(name).alias(name) for name in ("buyer_share", "place", "owned")),
+        )
         .where(F.col("owned").isNull())
-        .join(popularity, "product_id")
     )
     scores = {
         "bought_together": F.col("buyer_share") + F.coalesce("affinity", F.lit(0.0)),
-        "most_bought": F.col("buyer_share"),
+        "most_bought": F.when(F.col("place").isNotNull(), F.col("buyer_share")),
     }
-    best_first = Window.partitionBy("method", CUSTOMER).orderBy(F.desc("score"), "product_id")
+    best_first = Window.partitionBy(CUSTOMER, "method").orderBy(F.desc("score"), "product_id")
     return (
         candidates.withColumns(scores)
         .unpivot(PURCHASE, list(scores), "method", "score")
+        .where(F.col("score").isNotNull())
         .withColumn("pick_rank", F.row_number().over(best_first))
         .where(F.col("pick_rank") <= picks)
         .select("method", CUSTOMER, "pick_rank", "product_id", "score")
@@ -104,20 +113,23 @@ def _popularity(bought: DataFrame) -> DataFrame:
     return materialize(shares, "popularity")
 
 
-def _most_bought(bought: DataFrame, popularity: DataFrame, picks: int) -> DataFrame:
-    """For a customer with n products the n + ``picks`` most bought, which leave enough unowned.
+def _most_bought(bought: DataFrame, popularity: DataFrame, picks: int, shortlist: int) -> DataFrame:
+    """For each customer, enough of the most bought products for ``picks`` of them to be new.
 
-    That is as many rows as purchases and picks together, not customers times products.
+    Usually these are just the first open places of the shortlist. A customer with n products who
+    has used that up gets the first n + ``picks`` places, so the rows never outnumber the purchases
+    and picks together.
     """
-    last = F.col("count") + picks - 1
-    start = F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(PLACES_PER_RUN)))
-    run = F.sequence("start", F.least(F.col("start") + PLACES_PER_RUN - 1, last))
+    listed = F.broadcast(popularity.where(F.col("place") < shortlist))
+    customers = bought.join(listed, "product_id", "left").groupBy(CUSTOMER)
+    is_served = F.count("place") + picks <= shortlist
+    last = F.when(is_served, F.count("place")).otherwise(F.count("*")) + picks - 1
+    start = F.explode(F.sequence(F.lit(0).cast("long"), "last", F.lit(PLACES_PER_RUN)))
+    run = F.sequence("start", F.least(F.col("start") + PLACES_PER_RUN - 1, "last"))
     return (
-        bought.groupBy(CUSTOMER)
-        .count()
+        customers.agg(last.alias("last"), F.collect_list("place").alias("taken"))
         .withColumn("start", start)
         .repartition(CUSTOMER, "start")
-        .select(CUSTOMER, F.explode(run).alias("place"))
+        .select(CUSTOMER, F.explode(F.array_except(run, "taken")).alias("place"))
         .join(popularity, "place")
-        .select(PURCHASE)
     )

@@ -1,12 +1,14 @@
 """Checks that show where the exports would mislead the reports."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import day_of, order_day
+from tillbook.functions.dates import day_of
 from tillbook.functions.money import is_finite, wide_cents
-from tillbook.operators.orders import item_facts
-from tillbook.runtime import materialize
+from tillbook.operators.orders import item_facts, unique_items, unique_orders
+from tillbook.runtime import materialize, run_together
 from tillbook.sources.text import ORDER_LAYOUT, PRODUCT_LAYOUT, parse_lines, rejected
 
 
@@ -19,6 +21,59 @@ def bad_lines(order_lines: DataFrame, product_lines: DataFrame) -> DataFrame:
     )
 
 
+def order_integrity_audit(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """The orders and items that the revenue report would drop, double or misstate, by finding.
+
+    Unknown ids are found among the distinct ids first and stored. There are usually few of them,
+    so the planner can broadcast them instead of shuffling all items by order and again by product.
+    """
+    facts = item_facts(items)
+    unlisted = facts.select("product_id").distinct().join(products, "product_id", "left_anti")
+    odd_orders, unknown_products, counted = run_together(
+        items.sparkSession,
+        [
+            lambda: materialize(_order_findings(orders, facts), "order-findings"),
+            lambda: materialize(unlisted, "unknown-products"),
+            lambda: unique_items(items),
+        ],
+    )
+    is_unknown = F.col("finding") == "unknown_order"
+    unknown_orders = odd_orders.where(is_unknown).select(F.col("record_id").alias("order_id"))
+
+    def items_naming(unknown: DataFrame, finding: str) -> DataFrame:
+        return facts.join(unknown, unknown.columns, "left_semi").select(F.lit(finding), "item_id")
+
+    parts = [
+        odd_orders.where(~is_unknown),
+        items_naming(unknown_orders, "unknown_order"),
+        items_naming(unknown_products, "unknown_product"),
+        _findings(counted, "item_id", repeated_item=F.col("item_copies") > 1),
+        _findings(
+            items,
+            "order_item_id",
+            incomplete_item=_has_null(items.columns),
+            wrong_subtotal=_wrong_subtotal(),
+        ),
+    ]
+    return reduce(DataFrame.union, parts).distinct()
+
+
+def _order_findings(orders: DataFrame, facts: DataFrame) -> DataFrame:
+    """The findings per order id, among them ``unknown_order`` for an id that only items name."""
+    named = facts.select("order_id").dropna().distinct().withColumn("named", F.lit(True))
+    exported = orders.groupBy("order_id").agg(
+        F.count("*").alias("copies"), F.max(_has_null(orders.columns)).alias("incomplete")
+    )
+    return _findings(
+        exported.join(named, "order_id", "full"),
+        "order_id",
+        repeated_order=F.col("copies") > 1,
+        incomplete_order=F.col("incomplete"),
+        order_without_items=F.col("named").isNull(),
+        unknown_order=F.col("copies").isNull(),
+    )
+
+
 def _findings(records: DataFrame, record_id: str, **checks: Column) -> DataFrame:
     labels = F.array(*(F.when(applies, finding) for finding, applies in checks.items()))
     found = records.select(F.explode(labels).alias("finding"), F.col(record_id).alias("record_id"))
@@ -35,52 +90,6 @@ def _wrong_subtotal() -> Column:
     return is_finite(subtotal) & is_finite(price) & (wide_cents(subtotal) != due)
 
 
-def _unknown_ids(items: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
-    """The values of an item column that are missing from a one-column table, marked by a flag."""
-    named = items.select(column).dropna().distinct()
-    unknown = named.join(known.toDF(column).distinct(), column, "left_anti")
-    return materialize(unknown, flag).withColumn(flag, F.lit(True))
-
-
-def order_integrity_audit(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """The orders and items that the revenue report would drop, double or misstate, by finding.
-
-    Unknown ids are found among the distinct ids first. There are usually few of them, so the
-    planner can broadcast them instead of shuffling all items by order and again by product.
-    """
-    repeated = F.col("count") > 1
-    with_items = items.select(F.col("order_item_order_id").alias("named_id")).distinct()
-    audited_orders = (
-        orders.groupBy("order_id")
-        .agg(F.count("*").alias("count"), F.max(_has_null(orders.columns)).alias("incomplete"))
-        .join(with_items, F.col("order_id") == F.col("named_id"), "left")
-    )
-    order_findings = _findings(
-        audited_orders,
-        "order_id",
-        repeated_order=repeated,
-        incomplete_order=F.col("incomplete"),
-        order_without_items=F.col("named_id").isNull(),
-    )
-
-    audited_items = items.groupBy(*items.columns).count()
-    for column, known, flag in (
-        ("order_item_order_id", orders.select("order_id"), "no_order"),
-        ("order_item_product_id", products.select("product_id"), "no_product"),
-    ):
-        audited_items = audited_items.join(_unknown_ids(items, column, known, flag), column, "left")
-    item_findings = _findings(
-        audited_items,
-        "order_item_id",
-        repeated_item=repeated,
-        incomplete_item=_has_null(items.columns),
-        unknown_order=F.col("no_order"),
-        unknown_product=F.col("no_product"),
-        wrong_subtotal=_wrong_subtotal(),
-    )
-    return order_findings.unionByName(item_findings)
-
-
 def order_export_reconciliation(text_orders: DataFrame, avro_orders: DataFrame) -> DataFrame:
     """The orders on which the two exports disagree, each with the first finding that applies."""
     version = F.struct("order_date", "order_customer_id", "order_status")
@@ -88,57 +97,19 @@ def order_export_reconciliation(text_orders: DataFrame, avro_orders: DataFrame)
     text = text_orders.groupBy("order_id").agg(
         F.min(version).alias("text"), (F.min(version) != F.max(version)).alias("conflict")
     )
-    avro = avro_orders.distinct().select(
-        "order_id", "order_customer_id", "order_status", day_of(order_day()).alias("day")
-    )
 
-    def differs(from_text: Column, avro_column: str) -> Column:
-        return ~from_text.eqNullSafe(F.col(avro_column))
+    def differs(from_text: Column, from_avro: Column) -> Column:
+        return ~from_text.eqNullSafe(from_avro)
 
     finding = (
-        F.when(F.col("in_avro").isNull(), "text_only")
+        F.when(F.col("copies").isNull(), "text_only")
         .when(F.col("text").isNull(), "avro_only")
         .when(F.col("conflict"), "text_conflict")
-        .when(differs(F.col("text.order_status"), "order_status"), "status_differs")
-        .when(differs(F.col("text.order_customer_id"), "order_customer_id"), "customer_differs")
-        .when(differs(day_of(F.col("text.order_date")), "day"), "date_differs")
+        .when(differs(F.col("text.order_status"), F.col("order_status")), "status_differs")
+        .when(
+            differs(F.col("text.order_customer_id"), F.col("order_customer_id")), "customer_differs"
+        )
+        .when(differs(day_of(F.col("text.order_date")), day_of(F.col("day"))), "date_differs")
     )
-    both = text.join(avro.withColumn("in_avro", F.lit(True)), "order_id", "full")
+    both = text.join(unique_orders(avro_orders), "order_id", "full")
     return both.select("order_id", finding.alias("finding")).dropna(subset=["finding"])
-
-
-def double_submitted_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders that repeat one with a lower id: same customer, same millisecond, same basket.
-
-    A basket is the multiset of product and quantity. It can be any size, so it is never gathered;
-    baskets are compared by their item count and a 128-bit fingerprint that is built up in any
-    order. Only orders that share customer and time with another get that far.
-    """
-    slot = ["order_customer_id", "order_date"]
-    placed = orders.dropna(subset=slot).select("order_id", *slot)
-    shared_slots = placed.groupBy(*slot).agg((F.min("order_id") < F.max("order_id")).alias("shared"))
-    shared_slots = materialize(shared_slots.where("shared"), "shared-slots")
-    suspects = materialize(placed.join(shared_slots, slot, "left_semi").distinct(), "suspects")
-
-    basket_lines = (
-        item_facts(items)
-        .join(suspects, "order_id", "left_semi")
-        .groupBy("order_id", "product_id", "quantity")
-        .agg(F.count_distinct("item_id").alias("times"))
-    )
-    # The hash skips nulls, so their places are hashed along with the values.
-    line = ["product_id", F.isnull("product_id"), "quantity", F.isnull("quantity"), "times"]
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), *line)).alias(f"half_{seed}") for seed in (1, 2)]
-    baskets = basket_lines.groupBy("order_id").agg(
-        F.struct(F.sum("times").alias("items"), *halves).alias("basket")
-    )
-
-    twin_key = [*slot, "basket"]
-    signed = materialize(suspects.join(baskets, "order_id"), "signed-orders")
-    groups = signed.groupBy(*twin_key).agg(
-        F.min("order_id").alias("original_order_id"), F.count("*").alias("group_size")
-    )
-    twins = signed.join(materialize(groups.where(F.col("group_size") > 1), "twins"), twin_key)
-    return twins.where(F.col("order_id") > F.col("original_order_id")).select(
-        "order_id", "original_order_id", "group_size"
-    )

@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import order_day, year_month_of
 from tillbook.functions.money import from_cents, sum_or_zero
-from tillbook.operators.orders import unique_items
+from tillbook.operators.orders import unique_items, unique_orders
 from tillbook.runtime import materialize
 from tillbook.scaling.quantiles import exact_quantiles
 
 SCORE_LEVELS = 5
 
 
-def _customer_orders(orders: DataFrame) -> DataFrame:
-    known = orders.dropna(subset=["order_customer_id", "order_date"])
-    return known.select("order_id", "order_customer_id", order_day().alias("day"))
+def _with_customer_and_date(orders: DataFrame) -> DataFrame:
+    return orders.where(F.col("order_customer_id").isNotNull() & F.col("order_date").isNotNull())
 
 
 def customer_activity(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -27,8 +26,7 @@ def customer_activity(orders: DataFrame, items: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("item_count"), F.sum("cents").alias("cents"))
     )
     return (
-        _customer_orders(orders)
-        .dropDuplicates(["order_id"])
+        unique_orders(_with_customer_and_date(orders))
         .join(per_order, "order_id", "left")
         .groupBy("order_customer_id")
         .agg(
@@ -78,8 +76,8 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
     as many rows to its window as there are months.
     """
     active = (
-        _customer_orders(orders)
-        .select("order_customer_id", F.trunc("day", "month").alias("month"))
+        _with_customer_and_date(orders)
+        .select("order_customer_id", F.trunc(order_day(), "month").alias("month"))
         .distinct()
         .withColumn("cohort", F.min("month").over(Window.partitionBy("order_customer_id")))
         .groupBy("cohort", "month")

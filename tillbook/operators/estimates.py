@@ -6,7 +6,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import calendar_periods, explode_periods, order_day, year_month_of
+from tillbook.functions.dates import calendar_periods, explode_periods, year_month_of
 from tillbook.functions.money import from_cents, sum_or_zero
 from tillbook.operators.orders import dated_orders, item_facts, unique_items
 
@@ -23,9 +23,7 @@ def daily_sketches(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per ``day``, HyperLogLog sketches of the orders that have items and of their customers."""
     with_items = item_facts(items).select("order_id").distinct()
     return (
-        orders.where(F.col("order_date").isNotNull())
-        .select("order_id", order_day().alias("day"), "order_customer_id")
-        .dropDuplicates(["order_id"])
+        dated_orders(orders)
         .join(with_items, "order_id")
         .groupBy("day")
         .agg(

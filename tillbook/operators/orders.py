@@ -6,11 +6,12 @@ meet the orders wherever the question allows. Where it needs single items, both
 join through a plain shuffle, the shape in which adaptive execution splits a hot key.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import order_day
 from tillbook.functions.money import cents, from_cents, sum_or_zero
+from tillbook.scaling.id_bitmaps import count_copies
 
 ORDER_LINES_TABLE = "order_lines"
 
@@ -28,32 +29,37 @@ def register_order_lines(
     return orders.sparkSession.table(table)
 
 
-def counted_orders(orders: DataFrame) -> DataFrame:
-    """Each order's id, date and status once, with the number of its rows as ``copies``."""
-    groups = orders.groupBy("order_id", "order_date", "order_status")
-    return groups.agg(F.count("*").alias("copies"))
+def unique_orders(orders: DataFrame) -> DataFrame:
+    """Each order once, with its ``day`` and its number of ``copies``.
 
+    Grouping by the id alone leaves the rows partitioned for the join with the items.
+    """
+    others = (F.any_value(name).alias(name) for name in orders.columns if name != "order_id")
+    unique = orders.groupBy("order_id").agg(*others, F.count("*").alias("copies"))
+    return unique.withColumn("day", order_day())
 
-def dated_orders(orders: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each order that has a date, once: ``order_id``, its ``day`` and the given columns."""
-    dated = orders.where(F.col("order_date").isNotNull())
-    return dated.select("order_id", order_day().alias("day"), *columns).distinct()
+
+def dated_orders(orders: DataFrame) -> DataFrame:
+    """Those of :func:`unique_orders` that have a date."""
+    return unique_orders(orders.where(F.col("order_date").isNotNull()))
 
 
 def item_facts(items: DataFrame) -> DataFrame:
-    """The item rows under short names, with the subtotal in whole ``cents``."""
+    """The item rows under short names, with the ``subtotal`` also in whole ``cents``."""
     return items.select(
         F.col("order_item_id").alias("item_id"),
         F.col("order_item_order_id").alias("order_id"),
         F.col("order_item_product_id").alias("product_id"),
         F.col("order_item_quantity").alias("quantity"),
+        F.col("order_item_subtotal").cast("double").alias("subtotal"),
         cents(F.col("order_item_subtotal")).alias("cents"),
     )
 
 
 def unique_items(items: DataFrame, *columns: str) -> DataFrame:
-    """The named columns of :func:`item_facts`, for each item once. Only these are shuffled."""
-    return item_facts(items).select("item_id", *columns).distinct().drop("item_id")
+    """Each ``item_id`` once, with the named columns of :func:`item_facts` and ``item_copies``."""
+    counted = count_copies(item_facts(items).select("item_id", *columns), "item_id")
+    return counted.withColumnRenamed("copies", "item_copies")
 
 
 def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -67,10 +73,10 @@ def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
             sum_or_zero("cents").alias("cents"),
         )
     )
-    totals = orders.distinct().join(per_order, "order_id", "left")
+    totals = unique_orders(orders).join(per_order, "order_id", "left")
     return totals.fillna(0, ["item_count", "units", "cents"]).select(
         "order_id",
-        order_day().alias("order_date"),
+        F.col("day").alias("order_date"),
         "order_customer_id",
         "order_status",
         "item_count",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import calendar_periods, explode_periods, order_day
-from tillbook.operators.orders import ORDER_LINES_TABLE, counted_orders
+from tillbook.operators.orders import ORDER_LINES_TABLE, item_facts, unique_items, unique_orders
 
 # Fifty-two weeks, so that a day is compared with the same weekday.
 PRIOR_YEAR_DAYS = 364
@@ -34,20 +34,14 @@ def report_order(date_column: str = "order_date") -> list[Column]:
     return [F.desc_nulls_last(date_column), F.asc_nulls_first("order_status")]
 
 
-def item_subtotals(items: DataFrame) -> DataFrame:
-    """Per ``order_id`` that items name, the ``amount`` of all its item rows; null without any."""
-    named = items.where(F.col("order_item_order_id").isNotNull())
-    groups = named.groupBy(F.col("order_item_order_id").alias("order_id"))
-    return groups.agg(F.sum("order_item_subtotal").alias("amount"))
-
-
 def condensed_order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The order lines folded to one row per order, whose subtotal is that of all its lines.
 
     Both sides are reduced to a row per order before they are joined, so neither a huge order nor
     a heap of copies loads one task, and counting rows afterwards counts distinct orders.
     """
-    joined = counted_orders(orders).join(item_subtotals(items), "order_id")
+    amounts = item_facts(items).groupBy("order_id").agg(F.sum("subtotal").alias("amount"))
+    joined = unique_orders(orders).join(amounts, "order_id")
     subtotal = (F.col("amount") * F.col("copies")).alias("order_item_subtotal")
     return joined.select("order_id", "order_date", "order_status", subtotal)
 
@@ -153,22 +147,20 @@ def revenue_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def revenue_repeat_audit(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The days and statuses that repeated rows inflate, as reported and with each item once."""
-    subtotal = F.col("order_item_subtotal").cast("double")
     per_order = (
-        items.groupBy("order_item_id", "order_item_order_id", "order_item_subtotal")
-        .agg(F.count("*").alias("item_copies"))
-        .groupBy(F.col("order_item_order_id").alias("order_id"))
+        unique_items(items, "order_id", "subtotal")
+        .groupBy("order_id")
         .agg(
             F.sum("item_copies").alias("item_rows"),
             F.count("*").alias("true_lines"),
-            F.sum(subtotal * F.col("item_copies")).alias("rows_amount"),
-            F.sum(subtotal).alias("true_amount"),
+            F.sum(F.col("subtotal") * F.col("item_copies")).alias("rows_amount"),
+            F.sum("subtotal").alias("true_amount"),
         )
     )
     return (
-        counted_orders(orders)
+        unique_orders(orders)
         .join(per_order, "order_id")
-        .groupBy(order_day().alias("order_date"), "order_status")
+        .groupBy(F.col("day").alias("order_date"), "order_status")
         .agg(
             F.sum(F.col("item_rows") * F.col("copies")).alias("reported_lines"),
             F.sum("true_lines").alias("true_lines"),

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import audits
+from tillbook.operators import audits, double_submissions
 from tillbook.plans.common_sql import (
     PARSED_ORDERS_SQL,
     PARSED_PRODUCTS_SQL,
@@ -111,4 +111,4 @@ QUALIFY order_id > original_order_id
 def double_submitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders placed twice under different ids."""
     shop = ShopTables(spark, data_dir)
-    return audits.double_submitted_orders(shop.orders, shop.items)
+    return double_submissions.double_submitted_orders(shop.orders, shop.items)

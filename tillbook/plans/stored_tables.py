@@ -36,9 +36,9 @@ def load_order_files(
 ) -> DataFrame:
     """Load the delivered order files in a few batches, and count the stored lines."""
     lines = ShopTables(spark, data_dir).orders_text
-    names = [name for (name,) in lines.select("source_file").distinct().collect()]
+    offered = lines.select("source_file").distinct()
     archive = OrderArchive(spark, f"{output_dir or scratch_dir(spark, 'load')}/orders")
-    archive.load(lines, names, files_per_batch=max(1, math.ceil(len(names) / batches)))
+    archive.load(lines, offered, files_per_batch=max(1, math.ceil(offered.count() / batches)))
     return archive.line_counts()
 
 

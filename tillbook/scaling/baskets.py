@@ -17,6 +17,7 @@ from tillbook.runtime import materialize
 MAX_LISTED_PRODUCTS = 256
 
 PAIR = ["product_a", "product_b"]
+_MEMBER = ["order_id", "product_id"]
 
 
 def pairs_within(lists: DataFrame, *keep: str) -> DataFrame:
@@ -27,26 +28,34 @@ def pairs_within(lists: DataFrame, *keep: str) -> DataFrame:
 
 
 def product_lists(rows: DataFrame, *keys: str) -> DataFrame:
-    """The sorted ``products`` per key. The caller must know the groups to be bounded."""
-    return rows.groupBy(*keys).agg(F.sort_array(F.collect_list("product_id")).alias("products"))
+    """The distinct ``products`` per key, sorted. The caller must know them to be few."""
+    return rows.groupBy(*keys).agg(F.sort_array(F.collect_set("product_id")).alias("products"))
 
 
 class Baskets:
-    """The distinct non-null ``product_id`` under each non-null ``order_id`` of some rows."""
+    """The distinct non-null ``product_id`` under each non-null ``order_id`` of some rows.
+
+    ``count`` is the number of baskets, and ``support`` has each product's number of ``baskets``.
+    """
 
     def __init__(self, rows: DataFrame, max_listed: int = MAX_LISTED_PRODUCTS):
         self.max_listed = max_listed
-        members = materialize(rows.select("order_id", "product_id").dropna().distinct(), "baskets")
-        sizes = members.groupBy("order_id").agg(F.count("*").alias("size"))
-        oversized = F.col("size") > max_listed
-        self.count, large_count = sizes.agg(F.count("*"), F.count_if(oversized)).first()
-        self.support = members.groupBy("product_id").agg(F.count("*").alias("baskets"))
-
-        self._small, self._large = members, None
-        if large_count:
-            large_sizes = materialize(sizes.where(oversized), "large-baskets")
-            self._small = members.join(large_sizes, "order_id", "left_anti")
-            self._large = materialize(members.join(large_sizes, "order_id"), "large-members")
+        members = rows.select(_MEMBER).dropna()
+        # Counting rows is cheap, so distinct products are counted only where the rows are many.
+        crowded = members.join(self._oversized(members), "order_id", "left_semi").distinct()
+        large = self._oversized(crowded)
+        self._large_count = large.count()
+
+        small = members.join(large, "order_id", "left_anti") if self._large_count else members
+        self._lists = materialize(product_lists(small, "order_id"), "basket-lists")
+        self.count = self._lists.count() + self._large_count
+
+        held = self._lists.select(F.explode("products").alias("product_id"))
+        if self._large_count:
+            self._large_members = materialize(crowded.join(large, "order_id"), "large-baskets")
+            held = held.union(self._large_members.select("product_id"))
+        support = held.groupBy("product_id").agg(F.count("*").alias("baskets"))
+        self.support = materialize(support, "support")
 
     def pair_counts(self, min_shared: int) -> DataFrame:
         """The pairs, lower id first, that share at least so many baskets.
@@ -56,17 +65,14 @@ class Baskets:
         """
         if min_shared < 1:
             raise ValueError(f"min_shared must be at least 1, not {min_shared}")
-        sightings = pairs_within(product_lists(self._small, "order_id"))
-        if self._large is None:
-            counts = _count_pairs(sightings)
+        common = self.support.where(F.col("baskets") >= min_shared)
+        if self._large_count:
+            counts = self._count_with_large_baskets(common, min_shared)
         else:
-            counts = self._count_with_large_baskets(sightings, min_shared)
+            counts = _count_pairs(pairs_within(self._lists))
         # Stored, so that the joins start from plain shuffles and a best seller can be split.
         pairs = materialize(counts.where(F.col("shared_orders") >= min_shared), "pairs")
-        support = materialize(self.support.where(F.col("baskets") >= min_shared), "support")
-        for side in "ab":
-            pairs = pairs.join(support.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
-        return pairs
+        return _look_up_both(pairs, common, "baskets")
 
     def holding(self, pairs: DataFrame) -> DataFrame:
         """For rows of :meth:`pair_counts`, every ``order_id`` that holds both products.
@@ -80,39 +86,36 @@ class Baskets:
         wanted = materialize(wanted, "wanted-pairs")
 
         columns = ["order_id", "rarer", "product_id"]
-        sightings = pairs_within(product_lists(self._small, "order_id"), "order_id")
-        found = sightings.join(wanted, PAIR).select(columns)
-        if self._large is None:
+        found = pairs_within(self._lists, "order_id").join(wanted, PAIR).select(columns)
+        if not self._large_count:
             return found
-        with_rarer = self._large.withColumnRenamed("product_id", "rarer").join(wanted, "rarer")
-        with_both = with_rarer.join(self._large, ["order_id", "product_id"], "left_semi")
-        return found.union(with_both.select(columns))
+        large = self._large_members
+        with_rarer = large.withColumnRenamed("product_id", "rarer").join(wanted, "rarer")
+        return found.union(with_rarer.join(large, _MEMBER, "left_semi").select(columns))
 
-    def _count_with_large_baskets(self, sightings: DataFrame, min_shared: int) -> DataFrame:
-        common = self.support.where(F.col("baskets") >= min_shared)
-        members = materialize(self._large.join(common, "product_id", "left_semi"), "common-members")
+    def _oversized(self, members: DataFrame) -> DataFrame:
+        sizes = members.groupBy("order_id").agg(F.count("*").alias("size"))
+        return materialize(sizes.where(F.col("size") > self.max_listed), "oversized-orders")
+
+    def _count_with_large_baskets(self, common: DataFrame, min_shared: int) -> DataFrame:
+        members = self._large_members.join(common, "product_id", "left_semi")
+        # Spark applies the rank limit in every task before it shuffles by product.
         largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id")
         ranked = members.withColumn("place", F.row_number().over(largest_first))
-        set_aside = ranked.where(F.col("place") < min_shared)
-        paired = members.join(set_aside, ["order_id", "product_id"], "left_anti")
-
-        candidates = _count_pairs(sightings.unionByName(self._pairs_by_blocks(paired)))
-        aside_lists = set_aside.groupBy("product_id").agg(F.collect_list("order_id").alias("aside"))
-        aside_lists = materialize(aside_lists, "set-aside")
-        for side in "ab":
-            lists = aside_lists.toDF(f"product_{side}", f"aside_{side}")
-            candidates = candidates.join(lists, f"product_{side}", "left")
-        unseen = F.array_union(*(F.coalesce(f"aside_{side}", F.array()) for side in "ab"))
-        hopeful = candidates.select(*PAIR, "shared_orders", unseen.alias("unseen")).where(
-            F.col("shared_orders") + F.size("unseen") >= min_shared
-        )
-        hopeful = materialize(hopeful, "hopeful-pairs")
+        set_aside = materialize(ranked.where(F.col("place") < min_shared), "set-aside")
+        paired = self._pairs_by_blocks(members.join(set_aside, _MEMBER, "left_anti"))
+
+        most_unseen = min(self._large_count, 2 * (min_shared - 1))
+        seen = _count_pairs(pairs_within(self._lists).unionByName(paired))
+        seen = materialize(seen.where(F.col("shared_orders") + most_unseen >= min_shared), "seen")
 
-        confirmed = hopeful.select(*PAIR, F.explode("unseen").alias("order_id"))
+        aside = set_aside.groupBy("product_id").agg(F.collect_list("order_id").alias("aside"))
+        unseen = F.array_union(*(F.coalesce(f"aside_{side}", F.array()) for side in "ab"))
+        found = _look_up_both(seen, aside, "aside").select(*PAIR, F.explode(unseen).alias("order_id"))
         for product in PAIR:
-            holders = members.withColumnRenamed("product_id", product)
-            confirmed = confirmed.join(holders, ["order_id", product], "left_semi")
-        parts = hopeful.drop("unseen").union(confirmed.select(*PAIR, F.lit(1)))
+            holders = self._large_members.withColumnRenamed("product_id", product)
+            found = found.join(holders, ["order_id", product], "left_semi")
+        parts = seen.union(found.select(*PAIR, F.lit(1)))
         return parts.groupBy(*PAIR).agg(F.sum("shared_orders").alias("shared_orders"))
 
     def _pairs_by_blocks(self, members: DataFrame) -> DataFrame:
@@ -137,3 +140,11 @@ class Baskets:
 
 def _count_pairs(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*PAIR).agg(F.count("*").alias("shared_orders"))
+
+
+def _look_up_both(pairs: DataFrame, per_product: DataFrame, column: str) -> DataFrame:
+    """Add a column of a table of products for both products of a pair, as ``_a`` and ``_b``."""
+    for side in "ab":
+        values = per_product.select("product_id", column).toDF(f"product_{side}", f"{column}_{side}")
+        pairs = pairs.join(values, f"product_{side}", "left")
+    return pairs

@@ -66,7 +66,8 @@ class OrderedRows:
         sliced = None
         if not large.isEmpty():
             large = materialize(large, "large-groups")
-            sliced = _slice(rows.join(large, key, "left_semi").distinct(), [key, *order], max_rows)
+            in_large = rows.join(large, key, "left_semi").distinct()
+            sliced = sorted_slices(in_large, [key, *order], max_rows)
             rows = rows.join(large, key, "left_anti")
         # These groups are small, copies and all, so one shuffle serves distinct and the windows.
         return cls((key,), tuple(order), rows.repartition(key).distinct(), sliced)
@@ -76,7 +77,7 @@ class OrderedRows:
         cls, rows: DataFrame, order: Sequence[str], max_rows: int = MAX_WINDOW_ROWS
     ) -> "OrderedRows":
         """All rows as one group."""
-        return cls((), tuple(order), None, _slice(rows, order, max_rows))
+        return cls((), tuple(order), None, sorted_slices(rows, order, max_rows))
 
     def with_columns(self, **columns: Lookaround) -> "OrderedRows":
         """Add columns made by :func:`previous_row`, :func:`next_row` or :func:`total_before`."""
@@ -118,8 +119,8 @@ class OrderedRows:
         return rows.join(per_slice, slice_keys).withColumns(stitched)
 
 
-def _slice(rows: DataFrame, order: Sequence[str], max_rows: int) -> DataFrame:
-    """Sort the rows across the cluster and number them in slices of at most ``max_rows``.
+def sorted_slices(rows: DataFrame, order: Sequence[str], max_rows: int) -> DataFrame:
+    """The rows with a rising ``_position``, and a ``_slice`` shared by at most ``max_rows``.
 
     The numbers follow the sort's partitions, which may differ from one attempt to the next, so
     they are written down before anything relies on them.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import filesystem
+from tillbook.runtime import small_frame
 
 COMPACT_AFTER_BATCHES = 24
 
@@ -112,8 +113,7 @@ class BatchTable:
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
-            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*columns).where(F.lit(False))
+            return small_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*(commit.folder for commit in commits)).select(self.schema.names)
 

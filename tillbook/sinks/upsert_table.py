@@ -5,7 +5,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.runtime import cached
 from tillbook.scaling.lookups import rows_for_keys
 from tillbook.sinks.batch_table import BatchTable
 
@@ -28,10 +27,13 @@ class UpsertTable:
         snapshot, appended = self.batches.read_parts()
         return snapshot.join(appended, self.key, "left_anti").unionByName(self._newest(appended))
 
+    def is_started(self) -> bool:
+        """Whether the table has been written to."""
+        return self.batches.has(0)
+
     def start_from(self, rows: DataFrame) -> None:
-        """Write the first rows, one per key, unless the table has been started already."""
-        if self.batches.last_batch() is None:
-            self.batches.replace(0, rows.sortWithinPartitions(self.key))
+        """Write the first rows, one per key, as batch 0."""
+        self.batches.replace(0, rows.sortWithinPartitions(self.key))
 
     def merge(self, batch_id: int, rows: DataFrame, carry: Mapping[str, str] | None = None) -> None:
         """Store those of ``rows`` that are newer than anything known for their key.
@@ -41,9 +43,8 @@ class UpsertTable:
         if self.batches.has(batch_id):
             return
         carried = [F.col(source).alias(name) for name, source in (carry or {}).items()]
-        with cached(self._newest(rows)) as offered:
-            stored = self._newest(rows_for_keys(self.batches.read(), offered, self.key))
-            self.put(batch_id, self._newer_than(offered, stored, *carried))
+        stored = self._newest(rows_for_keys(self.batches.read(), rows, self.key))
+        self.put(batch_id, self._newer_than(self._newest(rows), stored, *carried))
 
     def put(self, batch_id: int, rows: DataFrame) -> None:
         """Store rows, one per key, that are known to be the newest."""

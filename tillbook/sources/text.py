@@ -69,11 +69,20 @@ PRODUCT_LAYOUT = Layout(
 )
 
 
-def with_file_names(text: DataFrame) -> DataFrame:
-    """Turn what Spark's text source reads into ``line`` and ``source_file``."""
+def _file_name() -> Column:
     # Spark gives the name percent-encoded, and URL decoding would take a plus for a space.
     encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return text.select(F.col("value").alias("line"), F.url_decode(encoded).alias("source_file"))
+    return F.url_decode(encoded).alias("source_file")
+
+
+def with_file_names(text: DataFrame) -> DataFrame:
+    """Turn what Spark's text source reads into ``line`` and ``source_file``."""
+    return text.select(F.col("value").alias("line"), _file_name())
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``source_file`` name of every file in a folder that is not empty. None is opened."""
+    return spark.read.format("binaryFile").load(path).select(_file_name())
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

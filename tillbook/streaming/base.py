@@ -1,19 +1,22 @@
 """What all streaming jobs share.
 
-None of them sets a watermark, because nothing may be dropped for being late. Spark's checkpoint
-fixes which files belong to which batch, and the stored tables take each batch number only once.
-Together that lets a stopped job resume without losing or doubling a row.
+Nothing may be dropped for being late, so there are no watermarks, and what a job must remember
+never expires. It is kept in Parquet tables and not in Spark's state store, where it would cost a
+lookup per row, fix the number of partitions for good and send a hot key to one task.
+
+Spark's checkpoint fixes which files belong to which batch, and the stored tables take each batch
+number only once. Together that lets a stopped job resume without losing or doubling a row.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillbook.scaling.id_bitmaps import count_suspects, id_bitmaps, is_marked
+from tillbook.scaling.lookups import rows_for_keys
 from tillbook.sinks.batch_table import BatchTable
 from tillbook.sources.text import with_file_names
 
@@ -21,21 +24,13 @@ FILES_PER_BATCH = 1000
 
 QUARANTINE_SCHEMA = "source_file string, line string, reason string, copies long"
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-# State that never expires belongs on the executors' disks rather than on their heaps.
-_STATE_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def stream_lines(
     spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The ``line`` and ``source_file`` of the text files that arrive in a folder."""
-    return with_file_names(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(inbox))
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return with_file_names(reader.text(inbox))
 
 
 def stream_records(
@@ -50,16 +45,23 @@ def stream_records(
     return reader.format(file_format).load(inbox)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Needs the update output mode.
+def first_sightings(seen: BatchTable, batch_id: int, batch: DataFrame, id_column: str) -> DataFrame:
+    """The rows of a batch, each once, whose id no earlier batch has brought.
 
-    Unlike ``dropDuplicates``, an aggregation combines rows before the shuffle, so a flood of
-    copies does not land on one task. In a stream the current timestamp is that of the batch, and
-    a row is new for as long as all its sightings bear the same one.
+    ``seen`` records the ids as bitmaps, so looking back reads one row per 64 ids, and only near
+    those of the batch.
     """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    return stamped.groupBy(*stream.columns).agg(is_new).where("is_new").drop("is_new")
+    seen.compact_if_due("block", _merge_bitmaps)
+    seen.append(batch_id, id_bitmaps(batch, id_column).sortWithinPartitions("block"))
+    bitmaps = seen.appended_after(batch_id - 1)
+    earlier = rows_for_keys(seen.read(before=batch_id), bitmaps, "block")
+    unique = count_suspects(batch, id_column, bitmaps.where("suspect != 0")).drop("copies")
+    return unique.join(earlier, is_marked(id_column, "present"), "left_anti")
+
+
+def _merge_bitmaps(bitmaps: DataFrame) -> DataFrame:
+    merged = (F.bit_or(name).alias(name) for name in ("present", "suspect"))
+    return bitmaps.groupBy("block").agg(*merged)
 
 
 def add_to_totals(totals: BatchTable, batch_id: int, increments: DataFrame, *keys: str) -> None:
@@ -72,8 +74,6 @@ def add_to_totals(totals: BatchTable, batch_id: int, increments: DataFrame, *key
 class StreamJob(ABC):
     """A stream whose batches update tables in ``store_dir``, which also holds its checkpoint."""
 
-    keeps_state = False
-
     def __init__(self, spark: SparkSession, store_dir: str):
         self.spark = spark
         self.store_dir = store_dir
@@ -101,15 +101,8 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval like ``"1 minute"``, or else only for those present."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        writer = (
-            self.transform(*streams)
-            .writeStream.outputMode("update" if self.keeps_state else "append")
-            .option("checkpointLocation", f"{self.store_dir}/checkpoint")
-            .foreachBatch(self._on_batch)
-            .trigger(**trigger)
-        )
-        with _defaults(self.spark, _STATE_SETTINGS):
-            return writer.start()
+        writer = self.transform(*streams).writeStream.foreachBatch(self._on_batch)
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.store_dir}/checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all files that have arrived, stop, and return the stored result."""
@@ -119,19 +112,3 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not self.is_applied(batch_id):
             self.apply(batch, batch_id)
-        elif self.keeps_state:
-            # Spark advances its state only if the batch is read to the end.
-            batch.write.format("noop").mode("overwrite").save()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for the block. A query keeps those that it was started with."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)

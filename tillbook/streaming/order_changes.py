@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import MILLIS_PER_HOUR, utc_day
 from tillbook.operators.order_history import CHANGE_ORDER, ordered_changes
 from tillbook.runtime import cached
+from tillbook.scaling.id_bitmaps import BITMAPS_SCHEMA
 from tillbook.scaling.lookups import rows_for_keys
 from tillbook.scaling.ordered import next_row
 from tillbook.sinks.upsert_table import UpsertTable, restate_days
@@ -72,24 +73,24 @@ class StatusChangeWindows(StreamJob):
     time.
     """
 
-    keeps_state = True
-
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
+        self.seen = self.table("seen", BITMAPS_SCHEMA)
         self.windows = self.table(
             "windows", "window_start long, order_status string, change_count long, late_count long"
         )
 
     def transform(self, changes: DataFrame) -> DataFrame:
         is_late = F.col("received_at") - F.col("changed_at") > LATE_AFTER_MILLIS
-        return first_sightings(changes.select(*CHANGE_ORDER, "order_status", is_late.alias("late")))
+        return changes.select(*CHANGE_ORDER, "order_status", is_late.alias("late"))
 
     def is_applied(self, batch_id: int) -> bool:
         return self.windows.has(batch_id)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         window = F.window(F.timestamp_millis("changed_at"), WINDOW_LENGTH, WINDOW_SLIDE)
-        increments = batch.withColumn("window", window).select(
+        new = first_sightings(self.seen, batch_id, batch, "change_id")
+        increments = new.withColumn("window", window).select(
             F.unix_millis("window.start").alias("window_start"),
             "order_status",
             F.lit(1).alias("change_count"),

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillbook import schemas
 from tillbook.functions.dates import order_day
-from tillbook.runtime import cached
+from tillbook.scaling.id_bitmaps import BITMAPS_SCHEMA
 from tillbook.scaling.lookups import rows_for_keys
 from tillbook.streaming.base import StreamJob, add_to_totals, first_sightings
 
@@ -47,10 +47,10 @@ class DailyRevenue(StreamJob):
         return self.report.has(batch_id)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(_per_order(batch)) as new:
-            self.arrivals.append(batch_id, new.sortWithinPartitions("order_id"))
-            old = _per_order(rows_for_keys(self.arrivals.read(before=batch_id), new, "order_id"))
-            add_to_totals(self.report, batch_id, _gains(new, old), "order_date", "order_status")
+        self.arrivals.append(batch_id, _per_order(batch).sortWithinPartitions("order_id"))
+        new = self.arrivals.appended_after(batch_id - 1)
+        old = _per_order(rows_for_keys(self.arrivals.read(before=batch_id), new, "order_id"))
+        add_to_totals(self.report, batch_id, _gains(new, old), "order_date", "order_status")
         self.arrivals.compact_if_due("order_id", _per_order)
 
     def result(self) -> DataFrame:
@@ -96,24 +96,23 @@ def _gains(new: DataFrame, old: DataFrame) -> DataFrame:
 class ItemLanding(StreamJob):
     """A table with every streamed order item once, beside its product's category."""
 
-    keeps_state = True
-
     def __init__(self, spark: SparkSession, store_dir: str, products: DataFrame):
         super().__init__(spark, store_dir)
         self.categories = products.select("product_id", "product_cat_id")
         schema = StructType(list(schemas.ITEMS)).add("product_cat_id", "integer")
         self.items = self.table("items", schema)
+        self.seen = self.table("seen", BITMAPS_SCHEMA)
 
     def transform(self, items: DataFrame) -> DataFrame:
-        return first_sightings(items.select(schemas.ITEMS.names))
+        return items.select(schemas.ITEMS.names)
 
     def is_applied(self, batch_id: int) -> bool:
         return self.items.has(batch_id)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Joined here and not in the stream, where adaptive execution could not split a best seller.
+        new = first_sightings(self.seen, batch_id, batch, "order_item_id")
         same_product = F.col("product_id") == F.col("order_item_product_id")
-        self.items.append(batch_id, batch.join(self.categories, same_product, "left"))
+        self.items.append(batch_id, new.join(self.categories, same_product, "left"))
 
     def result(self) -> DataFrame:
         return self.items.read()
