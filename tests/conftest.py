@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.builders import settings
 from tests.messy_shop import write_messy_shop
+from tillbook.scaling import limits
 from tillbook.session import build_session
 from tillbook.sources.tables import ShopTables
 
@@ -29,6 +31,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def outgrown(spark: SparkSession) -> Iterator[None]:
+    """Limits so low that a few rows take the routes meant for tables that dwarf an executor."""
+    tiny = {
+        limits.GROUP_ROWS.setting: "7",
+        limits.BROADCAST_ROWS.setting: "1",
+        limits.BASKET_PRODUCTS.setting: "3",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, tiny):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     """The folder with the sample shop in three sizes."""

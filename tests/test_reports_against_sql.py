@@ -65,3 +65,9 @@ STATEMENTS = {**ORDERED_REPORTS, **UNORDERED_REPORTS}
 def test_report_equals_its_statement(spark, report, data_dir):
     ordered = report in ORDERED_REPORTS
     assert_matches_sql(report(spark, data_dir), STATEMENTS[report], data_dir, ordered=ordered)
+
+
+@pytest.mark.usefixtures("outgrown")
+@pytest.mark.parametrize("report", UNORDERED_REPORTS, ids=lambda report: report.__name__)
+def test_report_is_the_same_on_the_routes_for_huge_tables(spark, report, messy_dir):
+    assert_matches_sql(report(spark, messy_dir), STATEMENTS[report], messy_dir)

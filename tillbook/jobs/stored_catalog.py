@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillbook import schemas
 from tillbook.runtime import materialize
+from tillbook.scaling.joins import look_up
 from tillbook.sinks.batch_table import BatchTable
 from tillbook.sources.text import PRODUCT_LAYOUT, accepted, parse_lines, rejected
 
@@ -70,4 +71,5 @@ def _parse(lines: DataFrame) -> DataFrame:
 def _held_back(parsed: DataFrame, offers: DataFrame) -> DataFrame:
     conflicts = offers.where("conflict").select("product_id", "conflict")
     reason = F.coalesce("reason", F.when(F.col("conflict"), "conflict"))
-    return rejected(parsed.join(conflicts, "product_id", "left").withColumn("reason", reason))
+    lines = parsed.select("product_id", "line", "reason")
+    return rejected(look_up(lines, conflicts, ["product_id"], "left").withColumn("reason", reason))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.runtime import materialize
+from tillbook.scaling.joins import look_up
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # Added to a word's number of products, so that a rare word has a weak vote.
@@ -32,7 +33,7 @@ def product_category_suggestions(products: DataFrame) -> DataFrame:
     is_own = F.col("category") == F.col("product_cat_id")
     best_first = F.struct("votes", -F.col("category").cast("long"))
     elected = (
-        words.join(ballots, "word")
+        look_up(words, ballots, ["word"])
         .withColumn("vote", F.when(is_own, F.col("vote_if_own")).otherwise(F.col("vote_if_other")))
         .where(F.col("vote").isNotNull())
         .groupBy("product_id", "category")
@@ -52,13 +53,13 @@ def product_category_suggestions(products: DataFrame) -> DataFrame:
 
 
 def _words(products: DataFrame) -> DataFrame:
-    """A row per product and distinct word; a word in the name differs from it in a description."""
+    """A row per product and hashed word; a word in the name differs from it in a description."""
     texts = F.posexplode(F.array("product_name", "product_desc")).alias("field", "text")
     tokens = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
     return (
         products.select("product_id", "product_cat_id", texts)
         .withColumn("token", F.explode(tokens))
-        .select("product_id", "product_cat_id", F.concat_ws(":", "field", "token").alias("word"))
+        .select("product_id", "product_cat_id", F.xxhash64("field", "token").alias("word"))
     )
 
 

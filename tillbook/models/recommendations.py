@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import MILLIS_PER_DAY
-from tillbook.operators.orders import item_facts
+from tillbook.operators.orders import item_facts, join_orders
 from tillbook.runtime import materialize, run_together
 from tillbook.scaling.baskets import Baskets
+from tillbook.scaling.joins import look_up
 from tillbook.scaling.ordered import OrderedRows, total_before
 
 MIN_SHARED_BASKETS = 3
@@ -27,15 +28,12 @@ PURCHASE = [CUSTOMER, "product_id"]
 def purchases(
     orders: DataFrame, items: DataFrame, first_day: datetime.date
 ) -> tuple[DataFrame, DataFrame]:
-    """Order, customer and product of the purchases before a UTC day, and of those from it on."""
+    """The stored purchases, as order, customer and product, before a UTC day and from it on."""
     cutoff = (first_day - datetime.date(1970, 1, 1)).days * MILLIS_PER_DAY
     sold = item_facts(items).select("order_id", "product_id").dropna()
-
-    def made(when: Column) -> DataFrame:
-        buyers = orders.where(when).select("order_id", CUSTOMER).dropna().distinct()
-        return sold.join(buyers, "order_id")
-
-    return made(F.col("order_date") < cutoff), made(F.col("order_date") >= cutoff)
+    buyers = orders.select("order_id", CUSTOMER, (F.col("order_date") < cutoff).alias("is_past"))
+    stored = materialize(join_orders(sold, buyers.dropna()), "purchases")
+    return stored.where("is_past").drop("is_past"), stored.where("NOT is_past").drop("is_past")
 
 
 def recommend(history: DataFrame, picks: int = 10, shortlist: int = SHORTLIST) -> DataFrame:
@@ -44,13 +42,13 @@ def recommend(history: DataFrame, picks: int = 10, shortlist: int = SHORTLIST) -
     ``most_bought`` scores a product by the share of customers who bought it. ``bought_together``
     adds how much likelier than usual it is to be in a basket with each of the customer's products.
     """
-    history = materialize(history, "purchases")
     bought = materialize(history.select(PURCHASE).distinct(), "bought")
     affinities, popularity = run_together(
         history.sparkSession, [lambda: _affinities(history), lambda: _popularity(bought)]
     )
-    partners = affinities.join(popularity.withColumnRenamed("product_id", "partner"), "partner")
-    pulled = bought.join(materialize(partners, "partners"), "product_id").select(
+    shares = popularity.select(F.col("product_id").alias("partner"), "buyer_share")
+    partners = materialize(look_up(affinities, shares, ["partner"]), "partners")
+    pulled = look_up(bought, partners, ["product_id"]).select(
         CUSTOMER, F.col("partner").alias("product_id"), "buyer_share", "affinity"
     )
     popular = _most_bought(bought, popularity, picks, shortlist)
@@ -126,10 +124,10 @@ def _most_bought(bought: DataFrame, popularity: DataFrame, picks: int, shortlist
     last = F.when(is_served, F.count("place")).otherwise(F.count("*")) + picks - 1
     start = F.explode(F.sequence(F.lit(0).cast("long"), "last", F.lit(PLACES_PER_RUN)))
     run = F.sequence("start", F.least(F.col("start") + PLACES_PER_RUN - 1, "last"))
-    return (
+    places = (
         customers.agg(last.alias("last"), F.collect_list("place").alias("taken"))
         .withColumn("start", start)
         .repartition(CUSTOMER, "start")
         .select(CUSTOMER, F.explode(F.array_except(run, "taken")).alias("place"))
-        .join(popularity, "place")
     )
+    return look_up(places, popularity, ["place"])

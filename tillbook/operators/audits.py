@@ -9,6 +9,7 @@ from tillbook.functions.dates import day_of
 from tillbook.functions.money import is_finite, wide_cents
 from tillbook.operators.orders import item_facts, unique_items, unique_orders
 from tillbook.runtime import materialize, run_together
+from tillbook.scaling.joins import look_up
 from tillbook.sources.text import ORDER_LAYOUT, PRODUCT_LAYOUT, parse_lines, rejected
 
 
@@ -25,7 +26,7 @@ def order_integrity_audit(orders: DataFrame, items: DataFrame, products: DataFra
     """The orders and items that the revenue report would drop, double or misstate, by finding.
 
     Unknown ids are found among the distinct ids first and stored. There are usually few of them,
-    so the planner can broadcast them instead of shuffling all items by order and again by product.
+    so they can be broadcast instead of shuffling all items by order and again by product.
     """
     facts = item_facts(items)
     unlisted = facts.select("product_id").distinct().join(products, "product_id", "left_anti")
@@ -41,7 +42,8 @@ def order_integrity_audit(orders: DataFrame, items: DataFrame, products: DataFra
     unknown_orders = odd_orders.where(is_unknown).select(F.col("record_id").alias("order_id"))
 
     def items_naming(unknown: DataFrame, finding: str) -> DataFrame:
-        return facts.join(unknown, unknown.columns, "left_semi").select(F.lit(finding), "item_id")
+        ids = facts.select("item_id", *unknown.columns)
+        return look_up(ids, unknown, unknown.columns, "left_semi").select(F.lit(finding), "item_id")
 
     parts = [
         odd_orders.where(~is_unknown),

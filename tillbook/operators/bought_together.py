@@ -11,21 +11,14 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.orders import item_facts
 from tillbook.runtime import materialize
-from tillbook.scaling.baskets import (
-    MAX_LISTED_PRODUCTS,
-    PAIR,
-    Baskets,
-    pairs_within,
-    product_lists,
-)
+from tillbook.scaling.baskets import PAIR, Baskets, pairs_within, product_lists
 from tillbook.scaling.components import connected_components
+from tillbook.scaling.joins import look_up
 
 
-def product_pairs(
-    items: DataFrame, min_shared: int = 3, max_listed: int = MAX_LISTED_PRODUCTS
-) -> DataFrame:
+def product_pairs(items: DataFrame, min_shared: int = 3) -> DataFrame:
     """The pairs of products that share at least so many baskets, with confidence and lift."""
-    baskets = Baskets(item_facts(items), max_listed)
+    baskets = Baskets(item_facts(items))
     shared = F.col("shared_orders")
     confidence_a = shared / F.col("baskets_a")
     return baskets.pair_counts(min_shared).select(
@@ -37,28 +30,21 @@ def product_pairs(
     )
 
 
-def product_families(
-    items: DataFrame,
-    min_shared: int = 3,
-    min_percent: int = 10,
-    max_listed: int = MAX_LISTED_PRODUCTS,
-) -> DataFrame:
+def product_families(items: DataFrame, min_shared: int = 3, min_percent: int = 10) -> DataFrame:
     """Products grouped into families by chains of links, each named after its lowest product id.
 
     Two products are linked if they share ``min_shared`` baskets and these make up at least
     ``min_percent`` of the baskets of each.
     """
-    pairs = Baskets(item_facts(items), max_listed).pair_counts(min_shared)
+    pairs = Baskets(item_facts(items)).pair_counts(min_shared)
     strong = F.col("shared_orders") * 100 >= F.greatest("baskets_a", "baskets_b") * min_percent
     members = connected_components(pairs.where(strong), *PAIR).toDF("product_id", "family_id")
     sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
-    sized = members.join(materialize(sizes, "family-sizes"), "family_id")
+    sized = look_up(members, materialize(sizes, "family-sizes"), ["family_id"])
     return sized.select("product_id", "family_id", "family_size")
 
 
-def frequent_product_sets(
-    items: DataFrame, min_orders: int = 10, max_listed: int = MAX_LISTED_PRODUCTS
-) -> DataFrame:
+def frequent_product_sets(items: DataFrame, min_orders: int = 10) -> DataFrame:
     """Every set of two or more products that lies in at least so many baskets, with its count.
 
     Sets grow by one product per pass until none is frequent. A basket offers a larger set only if
@@ -66,7 +52,7 @@ def frequent_product_sets(
     product, so those lists hold just frequent partners that are more common than that product,
     which keeps them short even for a best seller in a giant basket.
     """
-    baskets = Baskets(item_facts(items), max_listed)
+    baskets = Baskets(item_facts(items))
     pairs = baskets.pair_counts(min_orders)
     levels = [pairs.select(F.array(*PAIR).alias("products"), "shared_orders")]
 
@@ -82,10 +68,11 @@ def frequent_product_sets(
         offers = materialize(offers, "offered-sets")
         counts = offers.groupBy("prefix", "product_id").count()
         frequent = materialize(counts.where(F.col("count") >= min_orders), "frequent-sets")
-        if frequent.isEmpty():
+        found = frequent.count()
+        if not found:
             break
         levels.append(frequent.select(F.array_append("prefix", F.col("product_id")), "count"))
-        held = offers.join(frequent, ["prefix", "product_id"], "left_semi")
+        held = look_up(offers, frequent, ["prefix", "product_id"], "left_semi", size=found)
 
     return reduce(DataFrame.union, levels).select(
         F.array_join(F.sort_array("products").cast("array<string>"), ",").alias("product_ids"),

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents, from_cents, is_finite
 from tillbook.operators.category_prices import DEFAULT_PRICE_LIMIT
+from tillbook.runtime import materialize
+from tillbook.scaling.joins import look_up
 from tillbook.scaling.quantiles import exact_quantiles
 
 
@@ -34,19 +36,22 @@ def top_priced_products(
         .withColumn("price_rank", F.row_number().over(highest_first))
         .where(F.col("price_rank") <= top)
     )
-    return cheap.join(top_levels, level).select(
+    named = cheap.select("product_id", "product_name", *level)
+    return look_up(named, materialize(top_levels, "top-prices"), level).select(
         "product_id", "product_cat_id", "product_name", "product_price", "price_rank"
     )
 
 
 def category_price_outliers(products: DataFrame) -> DataFrame:
     """Products priced over one and a half spreads outside the exact quartiles of their category."""
-    priced = priced_products(products)
-    quartiles = {"lower": Fraction(1, 4), "upper": Fraction(3, 4)}
+    category = ["product_cat_id"]
+    priced = priced_products(products).select("product_id", *category, "cents")
+    quarters = {"lower": Fraction(1, 4), "upper": Fraction(3, 4)}
+    quartiles = materialize(exact_quantiles(priced, category, "cents", quarters), "quartiles")
     price, lower, upper = F.col("cents"), F.col("lower"), F.col("upper")
     distance = F.greatest(lower - price, price - upper)
     return (
-        priced.join(exact_quantiles(priced, ["product_cat_id"], "cents", quartiles), "product_cat_id")
+        look_up(priced, quartiles, category)
         .where(2 * distance > 3 * (upper - lower))
         .select(
             "product_id",

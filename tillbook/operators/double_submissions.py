@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.orders import item_facts
 from tillbook.runtime import materialize
+from tillbook.scaling.joins import look_up
 
 _SLOT = ["order_customer_id", "order_date"]
 _LINE = ["product_id", "quantity"]
@@ -25,8 +26,9 @@ def double_submitted_orders(orders: DataFrame, items: DataFrame, hash_bits: int
     they no longer do. So the result is exact.
     """
     suspects = _orders_sharing_a_slot(orders)
-    lines = item_facts(items).join(suspects, "order_id", "left_semi").dropDuplicates(["item_id"])
-    lines = materialize(lines.select("order_id", *_LINE), "suspect-lines")
+    lines = item_facts(items).select("item_id", "order_id", *_LINE)
+    lines = look_up(lines, suspects.select("order_id"), ["order_id"], "left_semi")
+    lines = materialize(lines.distinct().drop("item_id"), "suspect-lines")
     for hashes in itertools.count(1):
         twins = _group_alike(suspects.join(_fingerprints(lines, hashes, hash_bits), "order_id"))
         if _baskets_agree(twins, lines):
@@ -38,7 +40,7 @@ def _orders_sharing_a_slot(orders: DataFrame) -> DataFrame:
     placed = orders.select("order_id", *_SLOT).dropna()
     slots = placed.groupBy(*_SLOT).agg((F.min("order_id") < F.max("order_id")).alias("shared"))
     shared = materialize(slots.where("shared"), "shared-slots")
-    suspects = placed.join(shared, _SLOT, "left_semi").dropDuplicates(["order_id"])
+    suspects = look_up(placed, shared, _SLOT, "left_semi").dropDuplicates(["order_id"])
     return materialize(suspects, "suspect-orders")
 
 
@@ -60,14 +62,13 @@ def _group_alike(orders: DataFrame) -> DataFrame:
         F.min("order_id").alias("original_order_id"), F.count("*").alias("group_size")
     )
     groups = materialize(groups.where(F.col("group_size") > 1), "twin-groups")
-    twins = orders.join(groups, alike).select("order_id", "original_order_id", "group_size")
+    twins = look_up(orders, groups, alike).select("order_id", "original_order_id", "group_size")
     return materialize(twins, "twins")
 
 
 def _baskets_agree(twins: DataFrame, lines: DataFrame) -> bool:
     """Whether every line of a group occurs in all its orders, and equally often in each."""
     group_line = ["original_order_id", "group_size", *_LINE]
-    # The id goes into a struct so that this grouping does not tie a huge order to one join task.
-    per_order = lines.join(twins, "order_id").groupBy(F.struct("order_id"), *group_line).count()
+    per_order = look_up(lines, twins, ["order_id"]).groupBy("order_id", *group_line).count()
     agreed = (F.count("*") == F.col("group_size")) & (F.min("count") == F.max("count"))
     return per_order.groupBy(*group_line).agg(agreed.alias("agreed")).where("NOT agreed").isEmpty()

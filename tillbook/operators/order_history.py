@@ -10,25 +10,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import utc_day
-from tillbook.scaling.ordered import (
-    MAX_WINDOW_ROWS,
-    OrderedRows,
-    next_row,
-    previous_row,
-    total_before,
-)
+from tillbook.scaling.ordered import OrderedRows, next_row, previous_row, total_before
 from tillbook.scaling.quantiles import exact_quantiles
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
 
-def ordered_changes(changes: DataFrame, max_rows: int = MAX_WINDOW_ROWS) -> OrderedRows:
-    """Each order's changes in sequence. An order with over ``max_rows`` is split across tasks."""
+def ordered_changes(changes: DataFrame) -> OrderedRows:
+    """Each order's changes in sequence. An order with very many is split across tasks."""
     narrow = changes.select("order_id", *CHANGE_ORDER, "order_status", "is_deleted")
-    return OrderedRows.per_key(narrow, "order_id", CHANGE_ORDER, max_rows)
+    return OrderedRows.per_key(narrow, "order_id", CHANGE_ORDER)
 
 
-def order_status_history(changes: DataFrame, max_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+def order_status_history(changes: DataFrame) -> DataFrame:
     """One row per span in which an order held one status, numbered from 1 within the order.
 
     Changes that keep the status prolong a span, and a deletion ends it without opening another.
@@ -39,7 +33,7 @@ def order_status_history(changes: DataFrame, max_rows: int = MAX_WINDOW_ROWS) ->
         deleted | F.col("order_status").eqNullSafe(F.col("before.order_status"))
     )
     spans = (
-        ordered_changes(changes, max_rows)
+        ordered_changes(changes)
         .with_columns(before=previous_row("is_deleted", "order_status"))
         .where(F.col("before").isNull() | ~same_state)
         .with_columns(after=next_row("changed_at"), earlier=total_before((~deleted).cast("int")))
@@ -54,13 +48,13 @@ def order_status_history(changes: DataFrame, max_rows: int = MAX_WINDOW_ROWS) ->
     )
 
 
-def status_transitions(changes: DataFrame, max_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+def status_transitions(changes: DataFrame) -> DataFrame:
     """How often orders step from one status to another, and the mean and median time it takes.
 
     A step is two consecutive changes of an order, neither of which deletes it.
     """
     steps = (
-        ordered_changes(changes, max_rows)
+        ordered_changes(changes)
         .with_columns(after=next_row("changed_at", "order_status", "is_deleted"))
         .to_frame()
         .where(~F.col("is_deleted") & ~F.col("after.is_deleted"))
@@ -91,8 +85,9 @@ def daily_status_backlog(changes: DataFrame) -> DataFrame:
     closing = changes.groupBy("order_id", utc_day(F.col("changed_at")).alias("day")).agg(
         F.max(F.struct(*CHANGE_ORDER, "is_deleted", "order_status")).alias("entered")
     )
+    order_days = Window.partitionBy("order_id").orderBy("day")
     moves = (
-        closing.withColumn("left", F.lag("entered").over(Window.partitionBy("order_id").orderBy("day")))
+        closing.withColumn("left", F.lag("entered").over(order_days))
         .selectExpr("day", "stack(2, 1, entered, -1, left) AS (step, state)")
         .where(~F.col("state.is_deleted"))
         .groupBy("state.order_status", "day")

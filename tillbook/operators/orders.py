@@ -2,8 +2,7 @@
 
 The exports repeat rows; rows that share an id are copies. One order, such as the one collecting
 all counter sales, may hold a large part of all items. So items are summed per order before they
-meet the orders wherever the question allows. Where it needs single items, both sides reach the
-join through a plain shuffle, the shape in which adaptive execution splits a hot key.
+meet the orders wherever the question allows. Where it needs single items, such orders are salted.
 """
 
 from pyspark.sql import DataFrame
@@ -12,13 +11,33 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import order_day
 from tillbook.functions.money import cents, from_cents, sum_or_zero
 from tillbook.scaling.id_bitmaps import count_copies
+from tillbook.scaling.joins import salt_hot_keys
 
 ORDER_LINES_TABLE = "order_lines"
 
 
 def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Every order row beside each of its item rows. Repeats multiply; unmatched rows vanish."""
-    return orders.join(items, F.col("order_id") == F.col("order_item_order_id"))
+    """Every order row beside each of its item rows. Repeats multiply; unmatched rows vanish.
+
+    Either side is salted in turn: an order may have very many items, or very many copies.
+    """
+    columns = [*orders.columns, *items.columns]
+    items = items.withColumn("order_id", F.col("order_item_order_id"))
+    items, orders, on = salt_hot_keys(items, orders, ["order_id"])
+    orders, items, on = salt_hot_keys(orders, items, on)
+    # Items go first, because a merge join streams its left side and buffers the right.
+    joined = items.join(orders, [items[name] == orders[name] for name in on])
+    return joined.drop(items["order_id"]).select(columns)
+
+
+def join_orders(lines: DataFrame, orders: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Item rows beside the columns of their ``order_id``, which counts once however it repeats.
+
+    ``like`` stands in for ``lines`` in the search for huge orders, where it is cheaper to read.
+    """
+    lines, orders, on = salt_hot_keys(lines, orders, ["order_id"], like)
+    # Copies are dropped after salting, so that one shuffle of the orders serves both steps.
+    return lines.join(orders.dropDuplicates(on), on).drop(*on[1:])
 
 
 def register_order_lines(

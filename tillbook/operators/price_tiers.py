@@ -20,23 +20,22 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import from_cents
 from tillbook.operators.catalog import priced_products
 from tillbook.runtime import materialize
-
-MAX_PRICES_IN_TASK = 250_000
+from tillbook.scaling.limits import GROUP_ROWS
 
 # The helpers below travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def category_price_tiers(products: DataFrame, max_in_task: int = MAX_PRICES_IN_TASK) -> DataFrame:
+def category_price_tiers(products: DataFrame) -> DataFrame:
     """One row per category and non-empty tier, with its size, price range and mean price.
 
     The centres start at the lowest, mean and highest price and move until no product changes tier.
-    Products are first counted per price. A category with at most ``max_in_task`` distinct prices
-    is then settled in one task; larger ones take one distributed aggregation per step.
+    Products are first counted per price. A category with few enough distinct prices is then
+    settled in one task; larger ones take one distributed aggregation per step.
     """
     histogram = priced_products(products).groupBy("product_cat_id", "cents").count()
     extents = histogram.groupBy("product_cat_id").agg(F.count("*").alias("prices"), *_summary())
-    large = extents.where(F.col("prices") > max_in_task).collect()
+    large = extents.where(F.col("prices") > GROUP_ROWS.of(products)).collect()
     is_large = F.col("product_cat_id").isin([row.product_cat_id for row in large])
 
     tiered = (

@@ -1,8 +1,7 @@
 """Sales per product and category.
 
 Repeated rows count once here, and amounts are sums of subtotals that were each rounded to cents.
-The catalog grows with the business, so it carries no broadcast hint: the planner broadcasts it
-only while it measures small.
+The catalog grows with the business, so it is broadcast only while it measures small.
 """
 
 import datetime
@@ -10,10 +9,11 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import year_month_of
+from tillbook.functions.dates import order_day, year_month_of
 from tillbook.functions.money import cents, from_cents, is_finite, sum_or_zero
 from tillbook.operators.category_prices import DEFAULT_PRICE_LIMIT
-from tillbook.operators.orders import dated_orders, item_facts, unique_items
+from tillbook.operators.orders import dated_orders, item_facts, join_orders, unique_items
+from tillbook.scaling.joins import look_up
 from tillbook.scaling.ordered import OrderedRows, total_before
 
 # A product takes the first class whose percentage of revenue the products before it stay under.
@@ -21,15 +21,21 @@ REVENUE_CLASSES = {"A": 80, "B": 95}
 LAST_REVENUE_CLASS = "C"
 
 
+def _order_days(orders: DataFrame) -> DataFrame:
+    dated = orders.where(F.col("order_date").isNotNull())
+    return dated.select("order_id", order_day().alias("day"))
+
+
 def category_sales(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """``units`` and ``cents`` per dated order and category, with the order's ``day``.
 
     Null and unknown products share a null category. An order meets its items only after these are
     summed per category, so even a huge one brings just a few rows to that join.
     """
+    sold = unique_items(items, "order_id", "product_id", "quantity", "cents")
+    categories = products.select("product_id", "product_cat_id")
     return (
-        unique_items(items, "order_id", "product_id", "quantity", "cents")
-        .join(products.select("product_id", "product_cat_id"), "product_id", "left")
+        look_up(sold, categories, ["product_id"], "left", like=item_facts(items))
         .groupBy("order_id", "product_cat_id")
         .agg(sum_or_zero("quantity").alias("units"), sum_or_zero("cents").alias("cents"))
         .join(dated_orders(orders), "order_id")
@@ -67,10 +73,9 @@ def top_products_per_day(
     more than ``top`` rows per task. Names are looked up for the winners only.
     """
     best_first = Window.partitionBy("day").orderBy(F.desc("cents"), "product_id")
+    sold = unique_items(items, "order_id", "product_id", "cents").dropna(subset=["product_id"])
     winners = (
-        unique_items(items, "order_id", "product_id", "cents")
-        .where(F.col("product_id").isNotNull())
-        .join(dated_orders(orders), "order_id")
+        join_orders(sold, _order_days(orders), like=item_facts(items))
         .groupBy("day", "product_id")
         .agg(sum_or_zero("cents").alias("cents"))
         .withColumn("sales_rank", F.row_number().over(best_first))
@@ -94,9 +99,9 @@ def dormant_products(
 ) -> DataFrame:
     """Catalog products that, as of the report date, have not sold for so many days, or ever."""
     today = F.lit(report_date.isoformat()).cast("date")
+    sold = item_facts(items).select("order_id", "product_id").dropna()
     last_sales = (
-        item_facts(items)
-        .join(dated_orders(orders).where(F.col("day") <= today), "order_id")
+        join_orders(sold, _order_days(orders).where(F.col("day") <= today))
         .groupBy("product_id")
         .agg(F.max("day").alias("last_sold_date"))
     )

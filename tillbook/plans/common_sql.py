@@ -1,4 +1,4 @@
-"""DuckDB subqueries that the reference statements share."""
+"""DuckDB subqueries that the statements beside the reports share."""
 
 
 def _integer(text: str, sql_type: str) -> str:

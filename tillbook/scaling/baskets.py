@@ -9,12 +9,14 @@ Larger baskets take another route to the same counts:
 * What remains is cut into blocks, and each two blocks of a basket meet in a task of their own.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.runtime import materialize
-
-MAX_LISTED_PRODUCTS = 256
+from tillbook.scaling.joins import look_up, salted_join
+from tillbook.scaling.limits import BASKET_PRODUCTS, shuffle_partitions
 
 PAIR = ["product_a", "product_b"]
 _MEMBER = ["order_id", "product_id"]
@@ -38,21 +40,22 @@ class Baskets:
     ``count`` is the number of baskets, and ``support`` has each product's number of ``baskets``.
     """
 
-    def __init__(self, rows: DataFrame, max_listed: int = MAX_LISTED_PRODUCTS):
-        self.max_listed = max_listed
+    def __init__(self, rows: DataFrame):
+        self.max_listed = BASKET_PRODUCTS.of(rows)
         members = rows.select(_MEMBER).dropna()
         # Counting rows is cheap, so distinct products are counted only where the rows are many.
-        crowded = members.join(self._oversized(members), "order_id", "left_semi").distinct()
+        crowded = look_up(members, self._oversized(members), ["order_id"], "left_semi").distinct()
         large = self._oversized(crowded)
         self._large_count = large.count()
+        join_large = partial(look_up, table=large, keys=["order_id"], size=self._large_count)
 
-        small = members.join(large, "order_id", "left_anti") if self._large_count else members
+        small = join_large(members, how="left_anti") if self._large_count else members
         self._lists = materialize(product_lists(small, "order_id"), "basket-lists")
         self.count = self._lists.count() + self._large_count
 
         held = self._lists.select(F.explode("products").alias("product_id"))
         if self._large_count:
-            self._large_members = materialize(crowded.join(large, "order_id"), "large-baskets")
+            self._large_members = materialize(join_large(crowded), "large-baskets")
             held = held.union(self._large_members.select("product_id"))
         support = held.groupBy("product_id").agg(F.count("*").alias("baskets"))
         self.support = materialize(support, "support")
@@ -70,7 +73,6 @@ class Baskets:
             counts = self._count_with_large_baskets(common, min_shared)
         else:
             counts = _count_pairs(pairs_within(self._lists))
-        # Stored, so that the joins start from plain shuffles and a best seller can be split.
         pairs = materialize(counts.where(F.col("shared_orders") >= min_shared), "pairs")
         return _look_up_both(pairs, common, "baskets")
 
@@ -86,11 +88,11 @@ class Baskets:
         wanted = materialize(wanted, "wanted-pairs")
 
         columns = ["order_id", "rarer", "product_id"]
-        found = pairs_within(self._lists, "order_id").join(wanted, PAIR).select(columns)
+        found = look_up(pairs_within(self._lists, "order_id"), wanted, PAIR).select(columns)
         if not self._large_count:
             return found
         large = self._large_members
-        with_rarer = large.withColumnRenamed("product_id", "rarer").join(wanted, "rarer")
+        with_rarer = salted_join(large.withColumnRenamed("product_id", "rarer"), wanted, ["rarer"])
         return found.union(with_rarer.join(large, _MEMBER, "left_semi").select(columns))
 
     def _oversized(self, members: DataFrame) -> DataFrame:
@@ -111,7 +113,8 @@ class Baskets:
 
         aside = set_aside.groupBy("product_id").agg(F.collect_list("order_id").alias("aside"))
         unseen = F.array_union(*(F.coalesce(f"aside_{side}", F.array()) for side in "ab"))
-        found = _look_up_both(seen, aside, "aside").select(*PAIR, F.explode(unseen).alias("order_id"))
+        found = _look_up_both(seen, aside, "aside")
+        found = found.select(*PAIR, F.explode(unseen).alias("order_id"))
         for product in PAIR:
             holders = self._large_members.withColumnRenamed("product_id", product)
             found = found.join(holders, ["order_id", product], "left_semi")
@@ -127,7 +130,7 @@ class Baskets:
         sides = lists.select("order_id", "block", every_block, "products")
         tile = ["order_id", "block_a", "block_b"]
         # A tile is few bytes but much work, so the partitions must not be merged by their size.
-        tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(members)
         left = sides.toDF("order_id", "block_a", "block_b", "list_a").repartition(tasks, *tile)
         right = sides.toDF("order_id", "block_b", "block_a", "list_b")
         return (
@@ -144,7 +147,9 @@ def _count_pairs(sightings: DataFrame) -> DataFrame:
 
 def _look_up_both(pairs: DataFrame, per_product: DataFrame, column: str) -> DataFrame:
     """Add a column of a table of products for both products of a pair, as ``_a`` and ``_b``."""
+    size = per_product.count()
     for side in "ab":
-        values = per_product.select("product_id", column).toDF(f"product_{side}", f"{column}_{side}")
-        pairs = pairs.join(values, f"product_{side}", "left")
+        product = f"product_{side}"
+        values = per_product.select("product_id", column).toDF(product, f"{column}_{side}")
+        pairs = look_up(pairs, values, [product], "left", size=size)
     return pairs

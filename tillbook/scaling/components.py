@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.runtime import materialize
+from tillbook.scaling.joins import salted_join
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -19,24 +20,26 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     )
     edges = materialize(pointing_down.where(F.col("high") != F.col("low")), "edges")
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = materialize(_small_star(_large_star(edges), like=edges), "edges")
     roots = edges.select("low", "low").distinct()
     return edges.union(roots).toDF("node", "component")
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+def _with_lowest_neighbour(edges: DataFrame, end: str, like: DataFrame | None = None) -> DataFrame:
+    """Each edge with the ``lowest`` of the lower neighbours of one of its ends, if it has any."""
+    lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    return salted_join(edges, lowest, [end], "left", like)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest neighbour."""
-    joined = edges.join(_lowest_neighbours(edges), F.col("low") == F.col("node"), "left")
+    joined = _with_lowest_neighbour(edges, "low")
     return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, like: DataFrame) -> DataFrame:
     """Hang each node and its lower neighbours on the lowest of them."""
-    joined = edges.join(_lowest_neighbours(edges), F.col("high") == F.col("node"))
+    joined = _with_lowest_neighbour(edges, "high", like)
     child = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(child.alias("high"), F.col("lowest").alias("low")).distinct()
 
@@ -44,5 +47,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _forms_stars(edges: DataFrame) -> bool:
     """Whether every node that points down has no edge but that one."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
-    nodes = ends.groupBy("node").agg(F.max("points_down").alias("down"), F.count("*").alias("edges"))
-    return nodes.where((F.col("down") == 1) & (F.col("edges") > 1)).isEmpty()
+    unsettled = (F.max("points_down") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.runtime import materialize
+from tillbook.scaling.joins import salts_per_key
+from tillbook.scaling.limits import BROADCAST_ROWS
 
 BITMAPS_SCHEMA = "block long, present long, suspect long"
 
-# Two whole numbers each, so 32 MB of values.
-MAX_BROADCAST_BITMAPS = 2_000_000
-
 
 def _block(id_column: str) -> Column:
     return F.shiftright(id_column, 6)
@@ -44,25 +43,32 @@ def id_bitmaps(rows: DataFrame, id_column: str) -> DataFrame:
     return blocks.agg(present.alias("present"), suspect.alias("suspect"))
 
 
-def count_copies(
-    rows: DataFrame, id_column: str, max_broadcast: int = MAX_BROADCAST_BITMAPS
-) -> DataFrame:
+def count_copies(rows: DataFrame, id_column: str, bitmaps: DataFrame | None = None) -> DataFrame:
     """Each row once with its number of ``copies``. Rows that share the non-null id must be equal.
 
     Copies are rare. So as long as their bitmaps are few enough to broadcast, only the suspect rows
     are shuffled and the others stay where they are, next to the other items of their order.
+    ``bitmaps`` are the :func:`id_bitmaps` of the rows, if these are stored already.
     """
-    suspects = materialize(id_bitmaps(rows, id_column).where("suspect != 0"), "suspect-ids")
-    if suspects.count() > max_broadcast:
-        return _counted(rows)
-    return count_suspects(rows, id_column, F.broadcast(suspects))
+    if bitmaps is None:
+        bitmaps = materialize(id_bitmaps(rows, id_column).where("suspect != 0"), "suspect-ids")
+    suspects = bitmaps.where("suspect != 0").select("block", "suspect")
+    if suspects.count() > BROADCAST_ROWS.of(rows):
+        return _counted_by_block(rows, id_column)
+    suspects, is_suspect = F.broadcast(suspects), is_marked(id_column, "suspect")
+    single = rows.join(suspects, is_suspect, "left_anti").withColumn("copies", F.lit(1))
+    return single.unionByName(_counted(rows.join(suspects, is_suspect, "left_semi")))
+
 
+def _counted_by_block(rows: DataFrame, id_column: str) -> DataFrame:
+    """Shuffle whole blocks, so that neighbours stay together and later sums shrink early.
 
-def count_suspects(rows: DataFrame, id_column: str, bitmaps: DataFrame) -> DataFrame:
-    """Like :func:`count_copies`, for rows whose :func:`id_bitmaps` are at hand."""
-    is_suspect = is_marked(id_column, "suspect")
-    single = rows.join(bitmaps, is_suspect, "left_anti").withColumn("copies", F.lit(1))
-    return single.unionByName(_counted(rows.join(bitmaps, is_suspect, "left_semi")))
+    Only a heap of copies, which would swamp its block's task, is counted before it is shuffled.
+    """
+    salts = salts_per_key(rows, [id_column])
+    in_heap = F.lit(False) if salts is None else salts > 1
+    blocks = rows.where(~in_heap).withColumn("block", _block(id_column)).repartition("block")
+    return _counted(blocks).drop("block").unionByName(_counted(rows.where(in_heap)))
 
 
 def _counted(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 MAX_KEY_RANGES = 16
 
 
-def key_ranges(keys: DataFrame, key: str, max_ranges: int = MAX_KEY_RANGES) -> list[tuple[int, int]]:
+def key_ranges(
+    keys: DataFrame, key: str, max_ranges: int = MAX_KEY_RANGES
+) -> list[tuple[int, int]]:
     """At most ``max_ranges`` closed ranges that hold every key and leave out the widest gaps."""
     value = F.col(key).cast("double")
     # Bands one percent wide: fewer than 9,000 cover all 64-bit numbers, which bounds the collect.
@@ -25,13 +27,16 @@ def key_ranges(keys: DataFrame, key: str, max_ranges: int = MAX_KEY_RANGES) -> l
     return list(zip(edges[::2], edges[1::2]))
 
 
-def rows_for_keys(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose whole-number ``key`` occurs in ``keys``, which should be cached.
+def rows_near_keys(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose whole-number ``key`` lies in a few ranges around those of ``keys``.
 
-    A few ranges around the keys are pushed down to the scan ahead of the join. Ids are handed out
-    in rising order and a batch mostly concerns recent ones, so Parquet can skip most of a table
-    that was written in key order.
+    The ranges are pushed down to the scan. Ids are handed out in rising order and a batch mostly
+    concerns recent ones, so Parquet can skip most of a table that was written in key order.
     """
     in_ranges = (F.col(key).between(low, high) for low, high in key_ranges(keys, key))
-    nearby = stored.where(reduce(operator.or_, in_ranges, F.lit(False)))
-    return nearby.join(keys.select(key), key, "left_semi")
+    return stored.where(reduce(operator.or_, in_ranges, F.lit(False)))
+
+
+def rows_for_keys(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose ``key`` occurs in ``keys``. Neither side may repeat a key often."""
+    return rows_near_keys(stored, keys, key).join(keys.select(key), key, "left_semi")

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.runtime import materialize
-
-MAX_WINDOW_ROWS = 100_000
+from tillbook.scaling.joins import look_up
+from tillbook.scaling.limits import GROUP_ROWS
 
 
 @dataclass(frozen=True)
@@ -58,26 +58,24 @@ class OrderedRows:
     sliced_groups: DataFrame | None
 
     @classmethod
-    def per_key(
-        cls, rows: DataFrame, key: str, order: Sequence[str], max_rows: int = MAX_WINDOW_ROWS
-    ) -> "OrderedRows":
-        """The distinct rows, grouped by a non-null key. Groups beyond ``max_rows`` are sliced."""
+    def per_key(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "OrderedRows":
+        """The distinct rows, grouped by a non-null key. Groups too large for a task are sliced."""
+        max_rows = GROUP_ROWS.of(rows)
         large = rows.groupBy(key).count().where(F.col("count") > max_rows).select(key)
         sliced = None
         if not large.isEmpty():
-            large = materialize(large, "large-groups")
-            in_large = rows.join(large, key, "left_semi").distinct()
+            large = materialize(large.withColumn("_large", F.lit(True)), "large-groups")
+            marked = look_up(rows, large, [key], "left")
+            in_large = marked.where("_large").drop("_large").distinct()
             sliced = sorted_slices(in_large, [key, *order], max_rows)
-            rows = rows.join(large, key, "left_anti")
+            rows = marked.where("_large IS NULL").drop("_large")
         # These groups are small, copies and all, so one shuffle serves distinct and the windows.
         return cls((key,), tuple(order), rows.repartition(key).distinct(), sliced)
 
     @classmethod
-    def overall(
-        cls, rows: DataFrame, order: Sequence[str], max_rows: int = MAX_WINDOW_ROWS
-    ) -> "OrderedRows":
+    def overall(cls, rows: DataFrame, order: Sequence[str]) -> "OrderedRows":
         """All rows as one group."""
-        return cls((), tuple(order), None, sorted_slices(rows, order, max_rows))
+        return cls((), tuple(order), None, sorted_slices(rows, order, GROUP_ROWS.of(rows)))
 
     def with_columns(self, **columns: Lookaround) -> "OrderedRows":
         """Add columns made by :func:`previous_row`, :func:`next_row` or :func:`total_before`."""

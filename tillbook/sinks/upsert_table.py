@@ -5,7 +5,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.scaling.lookups import rows_for_keys
+from tillbook.runtime import cached
+from tillbook.scaling.joins import salted_join
+from tillbook.scaling.key_ranges import rows_for_keys
 from tillbook.sinks.batch_table import BatchTable
 
 
@@ -43,8 +45,10 @@ class UpsertTable:
         if self.batches.has(batch_id):
             return
         carried = [F.col(source).alias(name) for name, source in (carry or {}).items()]
-        stored = self._newest(rows_for_keys(self.batches.read(), rows, self.key))
-        self.put(batch_id, self._newer_than(self._newest(rows), stored, *carried))
+        with cached(self._newest(rows)) as offered:
+            stored = self._newest(rows_for_keys(self.batches.read(), offered, self.key))
+            compared = offered.join(self._versions(stored, *carried), self.key, "left")
+            self.put(batch_id, self._news(compared))
 
     def put(self, batch_id: int, rows: DataFrame) -> None:
         """Store rows, one per key, that are known to be the newest."""
@@ -53,18 +57,19 @@ class UpsertTable:
 
     def unapplied(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that are newer than the stored row of their key."""
-        return self._newer_than(rows, self.read())
+        return self._news(salted_join(rows, self._versions(self.read()), [self.key], "left"))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name != self.key))
         newest = F.max_by(values, F.struct(*self.version)).alias("newest")
         return rows.groupBy(self.key).agg(newest).select(self.key, "newest.*")
 
-    def _newer_than(self, rows: DataFrame, stored: DataFrame, *carried: Column) -> DataFrame:
-        version, known = F.struct(*self.version), F.col("stored_version")
-        versions = stored.select(self.key, version.alias("stored_version"), *carried)
-        compared = rows.join(versions, self.key, "left")
-        return compared.where(known.isNull() | (version > known)).drop("stored_version")
+    def _versions(self, stored: DataFrame, *carried: Column) -> DataFrame:
+        return stored.select(self.key, F.struct(*self.version).alias("stored_version"), *carried)
+
+    def _news(self, compared: DataFrame) -> DataFrame:
+        known = F.col("stored_version")
+        return compared.where(known.isNull() | (F.struct(*self.version) > known)).drop(known)
 
 
 def restate_days(

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillbook.scaling.id_bitmaps import count_suspects, id_bitmaps, is_marked
-from tillbook.scaling.lookups import rows_for_keys
+from tillbook.scaling.id_bitmaps import count_copies, id_bitmaps, is_marked
+from tillbook.scaling.key_ranges import rows_for_keys
 from tillbook.sinks.batch_table import BatchTable
 from tillbook.sources.text import with_file_names
 
@@ -55,7 +55,7 @@ def first_sightings(seen: BatchTable, batch_id: int, batch: DataFrame, id_column
     seen.append(batch_id, id_bitmaps(batch, id_column).sortWithinPartitions("block"))
     bitmaps = seen.appended_after(batch_id - 1)
     earlier = rows_for_keys(seen.read(before=batch_id), bitmaps, "block")
-    unique = count_suspects(batch, id_column, bitmaps.where("suspect != 0")).drop("copies")
+    unique = count_copies(batch, id_column, bitmaps).drop("copies")
     return unique.join(earlier, is_marked(id_column, "present"), "left_anti")
 
 

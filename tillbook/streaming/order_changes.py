@@ -7,7 +7,8 @@ from tillbook.functions.dates import MILLIS_PER_HOUR, utc_day
 from tillbook.operators.order_history import CHANGE_ORDER, ordered_changes
 from tillbook.runtime import cached
 from tillbook.scaling.id_bitmaps import BITMAPS_SCHEMA
-from tillbook.scaling.lookups import rows_for_keys
+from tillbook.scaling.joins import look_up
+from tillbook.scaling.key_ranges import rows_near_keys
 from tillbook.scaling.ordered import next_row
 from tillbook.sinks.upsert_table import UpsertTable, restate_days
 from tillbook.streaming.base import StreamJob, add_to_totals, first_sightings
@@ -145,11 +146,12 @@ class StalledOrders(StreamJob):
         old_wait = waits & (changed_at < now - self.patience_millis)
         newly_old = history.where(old_wait & (changed_at >= earlier - self.patience_millis))
         orders = arrived.select("order_id").union(newly_old.select("order_id"))
+        nearby = rows_near_keys(history, orders, "order_id")
 
         resumed_at = F.col("after.changed_at")
         stalled = F.coalesce(resumed_at, F.lit(now)) - changed_at > self.patience_millis
         verdict = {"resumed_at": resumed_at, "is_stalled": stalled, "judged_in": F.lit(batch_id)}
-        with cached(rows_for_keys(history, orders, "order_id")) as changes:
+        with cached(look_up(nearby, orders.distinct(), ["order_id"], "left_semi")) as changes:
             followed = ordered_changes(changes).with_columns(after=next_row("changed_at"))
             self.verdicts.put(batch_id, followed.to_frame().where(old_wait).withColumns(verdict))
 

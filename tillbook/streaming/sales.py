@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 from tillbook import schemas
 from tillbook.functions.dates import order_day
 from tillbook.scaling.id_bitmaps import BITMAPS_SCHEMA
-from tillbook.scaling.lookups import rows_for_keys
+from tillbook.scaling.joins import look_up
+from tillbook.scaling.key_ranges import rows_for_keys
 from tillbook.streaming.base import StreamJob, add_to_totals, first_sightings
 
 _ARRIVALS_SCHEMA = (
@@ -98,7 +99,9 @@ class ItemLanding(StreamJob):
 
     def __init__(self, spark: SparkSession, store_dir: str, products: DataFrame):
         super().__init__(spark, store_dir)
-        self.categories = products.select("product_id", "product_cat_id")
+        product = F.col("product_id").alias("order_item_product_id")
+        self.categories = products.select(product, "product_cat_id")
+        self.catalog_size = products.count()
         schema = StructType(list(schemas.ITEMS)).add("product_cat_id", "integer")
         self.items = self.table("items", schema)
         self.seen = self.table("seen", BITMAPS_SCHEMA)
@@ -111,8 +114,9 @@ class ItemLanding(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new = first_sightings(self.seen, batch_id, batch, "order_item_id")
-        same_product = F.col("product_id") == F.col("order_item_product_id")
-        self.items.append(batch_id, new.join(self.categories, same_product, "left"))
+        product = ["order_item_product_id"]
+        landed = look_up(new, self.categories, product, "left", like=batch, size=self.catalog_size)
+        self.items.append(batch_id, landed)
 
     def result(self) -> DataFrame:
         return self.items.read()

@@ -8,7 +8,7 @@ from tillbook.functions.money import wide_cents
 from tillbook.operators.category_prices import DEFAULT_PRICE_LIMIT, cheap_products
 from tillbook.operators.order_counts import with_period_totals
 from tillbook.runtime import cached
-from tillbook.scaling.lookups import rows_for_keys
+from tillbook.scaling.key_ranges import rows_for_keys
 from tillbook.sources import text
 from tillbook.streaming.base import QUARANTINE_SCHEMA, StreamJob, add_to_totals
 
