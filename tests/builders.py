@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillbook.sources.avro import AVRO_FORMAT
+
 HOUR = 3_600_000
 DAY = 24 * HOUR
 
@@ -61,6 +63,12 @@ def write_lines(path: Path, lines: list[str]) -> str:
     return str(path.parent)
 
 
+def write_avro(rows: DataFrame, folder: Path) -> str:
+    """Write an Avro export and return its folder."""
+    rows.write.format(AVRO_FORMAT).save(str(folder))
+    return str(folder)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Other session settings for the length of a block."""

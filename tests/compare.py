@@ -1,6 +1,8 @@
 """Comparing a Spark result with a DuckDB statement over the same tables."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -33,6 +35,19 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 
 
+def query(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the tables in a folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
@@ -45,9 +60,12 @@ def _same(left, right) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame | list, expected: list, *, ordered: bool = False) -> None:
+def assert_same_rows(
+    actual: DataFrame | list, expected: DataFrame | list, *, ordered: bool = False
+) -> None:
     """Equal rows, with doubles allowed to differ only as much as the order of addition explains."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
+    expected = rows_of(expected) if isinstance(expected, DataFrame) else expected
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):

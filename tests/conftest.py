@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.builders import settings
+from tests.builders import settings, write_avro
 from tests.messy_shop import write_messy_shop
 from tillbook.scaling import limits
 from tillbook.session import build_session
@@ -16,16 +16,18 @@ from tillbook.sources.tables import ShopTables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    settings = {
+    options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tests run many short plans, for which the JVM's quick compiler is the faster one.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, so that any result that leans on the session's zone is caught.
         "spark.sql.session.timeZone": "Pacific/Honolulu",
     }
-    session = build_session("tillbook-tests", "local[*]", settings)
+    session = build_session("tillbook-tests", "local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -44,6 +46,13 @@ def outgrown(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(params=["small", "outgrown"])
+def either_route(request: pytest.FixtureRequest) -> None:
+    """The usual limits and the low ones in turn."""
+    if request.param == "outgrown":
+        request.getfixturevalue("outgrown")
+
+
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     """The folder with the sample shop in three sizes."""
@@ -55,6 +64,11 @@ def sample_dir(sample_root: Path) -> str:
     return str(sample_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir(sample_root: Path) -> str:
+    return str(sample_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("messy-shop")
@@ -67,6 +81,17 @@ def messy(spark: SparkSession, messy_dir: str) -> ShopTables:
     return ShopTables(spark, messy_dir)
 
 
+@pytest.fixture(scope="session")
+def exports(messy: ShopTables, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder with the Avro and text exports of the messy shop."""
+    folder = tmp_path_factory.mktemp("exports")
+    write_avro(messy.orders, folder / "orders")
+    write_avro(messy.items, folder / "order_items")
+    messy.orders_text.select("line").write.text(str(folder / "orders_text"))
+    messy.products_text.write.text(str(folder / "products_text"))
+    return str(folder)
+
+
 @pytest.fixture(params=["sample_dir", "messy_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each of the two shops in turn."""

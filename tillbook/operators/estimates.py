@@ -91,9 +91,9 @@ def approx_best_sellers(
     cutoff = min_share - max_error
     merged = f"approx_top_k_combine(sketch, {tracked})"
     return (
-        item_facts(items)
-        .select("product_id", (F.spark_partition_id() % SKETCH_MERGE_TASKS).alias("merge_task"))
-        .where(F.col("product_id").isNotNull())
+        items.select(F.col("order_item_product_id").alias("product_id"))
+        .dropna()
+        .withColumn("merge_task", F.spark_partition_id() % SKETCH_MERGE_TASKS)
         .groupBy("merge_task")
         .agg(
             F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"),

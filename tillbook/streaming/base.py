@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.scaling.id_bitmaps import count_copies, id_bitmaps, is_marked
 from tillbook.scaling.key_ranges import rows_for_keys
-from tillbook.sinks.batch_table import BatchTable
+from tillbook.sinks.batch_table import COMPACT_AFTER_BATCHES, BatchTable
 from tillbook.sources.text import with_file_names
 
 FILES_PER_BATCH = 1000
@@ -74,13 +74,16 @@ def add_to_totals(totals: BatchTable, batch_id: int, increments: DataFrame, *key
 class StreamJob(ABC):
     """A stream whose batches update tables in ``store_dir``, which also holds its checkpoint."""
 
+    compact_after = COMPACT_AFTER_BATCHES
+
     def __init__(self, spark: SparkSession, store_dir: str):
         self.spark = spark
         self.store_dir = store_dir
 
     def table(self, name: str, schema: StructType | str) -> BatchTable:
         """One of the job's stored tables."""
-        return BatchTable(self.spark, f"{self.store_dir}/{name}", schema)
+        path = f"{self.store_dir}/{name}"
+        return BatchTable(self.spark, path, schema, compact_after=self.compact_after)
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
