@@ -20,6 +20,7 @@ ORDERED_REPORTS = {
     order_counts.monthly_status_counts: order_counts.MONTHLY_STATUS_COUNTS_SQL,
     order_counts.yearly_status_counts: order_counts.YEARLY_STATUS_COUNTS_SQL,
     revenue.daily_revenue: revenue.DAILY_REVENUE_SQL,
+    revenue.local_daily_revenue: revenue.LOCAL_DAILY_REVENUE_SQL,
     revenue.daily_revenue_sql: revenue.DECIMAL_DAILY_REVENUE_SQL,
     revenue.raw_key_revenue: revenue.RAW_KEY_REVENUE_SQL,
     prices.category_price_stats: prices.CATEGORY_PRICE_STATS_SQL,
@@ -34,8 +35,10 @@ UNORDERED_REPORTS = {
     audits.double_submitted_orders: audits.DOUBLE_SUBMITTED_ORDERS_SQL,
     customers.customer_value_scores: customers.CUSTOMER_VALUE_SCORES_SQL,
     customers.customer_cohort_retention: customers.CUSTOMER_COHORT_RETENTION_SQL,
+    customers.customer_reorder_gaps: customers.CUSTOMER_REORDER_GAPS_SQL,
     order_history.order_status_history: order_history.ORDER_STATUS_HISTORY_SQL,
     order_history.status_transitions: order_history.STATUS_TRANSITIONS_SQL,
+    order_history.order_fulfilment_times: order_history.ORDER_FULFILMENT_TIMES_SQL,
     order_history.daily_status_backlog: order_history.DAILY_STATUS_BACKLOG_SQL,
     prices.top_priced_products: prices.TOP_PRICED_PRODUCTS_SQL,
     prices.category_price_outliers: prices.CATEGORY_PRICE_OUTLIERS_SQL,
@@ -43,6 +46,7 @@ UNORDERED_REPORTS = {
     product_sales.top_products_per_day: product_sales.TOP_PRODUCTS_PER_DAY_SQL,
     product_sales.dormant_products: product_sales.DORMANT_PRODUCTS_SQL,
     product_sales.category_price_realization: product_sales.CATEGORY_PRICE_REALIZATION_SQL,
+    product_sales.category_refund_rates: product_sales.CATEGORY_REFUND_RATES_SQL,
     product_sales.product_revenue_classes: product_sales.PRODUCT_REVENUE_CLASSES_SQL,
     product_sales.product_pairs: product_sales.PRODUCT_PAIRS_SQL,
     product_sales.product_families: product_sales.PRODUCT_FAMILIES_SQL,

@@ -31,6 +31,16 @@ def test_a_batch_number_is_taken_only_once(spark, tmp_path):
     assert (ids(table.read()), ids(table.read(before=1))) == ([7], [0, 1])
 
 
+def test_folders_are_superseded_only_once_no_replay_needs_them(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id long")
+    assert table.superseded() == []
+    table.append(0, spark.range(1))
+    table.replace(1, spark.range(1))
+    assert table.superseded() == []
+    table.append(2, spark.range(1))
+    assert table.superseded() == [str(min(tmp_path.iterdir()))]
+
+
 def test_files_of_an_unfinished_write_are_never_read(spark, tmp_path):
     BatchTable(spark, str(tmp_path), "id long").append(0, spark.range(5))
     (marker,) = tmp_path.glob("*/_SUCCESS")

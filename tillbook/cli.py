@@ -1,13 +1,13 @@
 """Run the shop's batch jobs, streaming jobs and reports."""
 
 import argparse
-import datetime
 import importlib
 import inspect
 import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,7 +75,9 @@ def _order_reports(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _daily_revenue(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export daily revenue from the Avro folders INPUT/orders and INPUT/order_items."""
-    exports = run_daily_revenue(spark, args.input, args.output, num_files=args.files)
+    exports = run_daily_revenue(
+        spark, args.input, args.output, zone=args.zone, num_files=args.files
+    )
     _show({form: targets["snappy"] for form, targets in exports.outputs.items()}, args)
 
 
@@ -129,7 +131,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report on a folder of stored tables and write it to OUTPUT/result."""
     report = available_reports()[args.name]
     accepted = inspect.signature(report).parameters
-    given = {name: getattr(args, name) for name in ("month", "report_date", "first_day")}
+    given = {name: getattr(args, name) for name in ("month", "report_date", "first_day", "zone")}
     options = {name: value for name, value in given.items() if value is not None}
     for name in options.keys() - accepted.keys():
         raise UsageError(f"{args.name} takes no --{name.replace('_', '-')}")
@@ -172,6 +174,7 @@ def build_parser() -> argparse.ArgumentParser:
     for sub in (orders, prices):
         sub.add_argument("--strict", action="store_true", help="fail on an invalid line")
     revenue = command("daily-revenue", _daily_revenue)
+    revenue.add_argument("--zone", default="UTC", help="time zone in which a day is counted")
     for sub in (prices, revenue, command("convert-items", _convert_items)):
         sub.add_argument("--files", type=_file_count, default=1, help="files per output, or auto")
 
@@ -187,8 +190,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     report = command("report", _report, list(available_reports()))
     report.add_argument("--month", help="for daily_status_counts")
-    report.add_argument("--report-date", type=datetime.date.fromisoformat, help="for dormant_products")
-    report.add_argument("--first-day", type=datetime.date.fromisoformat, help="first day to predict")
+    report.add_argument("--zone", help="for local_daily_revenue")
+    report.add_argument("--report-date", type=date.fromisoformat, help="for dormant_products")
+    report.add_argument("--first-day", type=date.fromisoformat, help="first day to predict")
     return parser
 
 

@@ -16,9 +16,9 @@ def epoch_millis_to_date(millis: Column, zone: str = "UTC") -> Column:
     return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
 
 
-def order_day() -> Column:
-    """The day under which reports file an order: the UTC date of its ``order_date``."""
-    return epoch_millis_to_date(F.col("order_date"))
+def order_day(zone: str = "UTC") -> Column:
+    """The day under which reports file an order: the date of its ``order_date`` in ``zone``."""
+    return epoch_millis_to_date(F.col("order_date"), zone)
 
 
 def utc_day(millis: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import revenue
-from tillbook.runtime import cached, run_together
+from tillbook.runtime import cached, materialize, run_together
 from tillbook.sinks.files import FORMATS, export, refuse_existing
 from tillbook.sources.avro import count_rows, read_avro
 
@@ -39,13 +39,18 @@ class RevenueExports:
 
 
 def run_daily_revenue(
-    spark: SparkSession, input_dir: str, output_dir: str, *, num_files: int | None = 1
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    zone: str = "UTC",
+    num_files: int | None = 1,
 ) -> RevenueExports:
     """Read ``orders`` and ``order_items`` in one folder and write ``<form>/<format>`` in another.
 
-    The forms are ``double``, ``decimal`` (from SQL) and ``raw_key``; the formats are ``text``,
-    ``gzip`` and ``snappy``. Parquet replaces earlier output. If any text target exists, the job
-    stops before it has written anything. All nine outputs share a single join.
+    The forms are ``double``, ``decimal`` and ``raw_key``; the formats are ``text``, ``gzip`` and
+    ``snappy``. Parquet replaces earlier output. If any text target exists, the job stops before it
+    has written anything. All nine outputs come from the stored totals of a single join.
     """
     for form in FORMS:
         refuse_existing(spark, f"{output_dir}/{form}/text")
@@ -57,13 +62,11 @@ def run_daily_revenue(
         with cached(report):
             return export(report, f"{output_dir}/{form}", FORMATS, num_files, order)
 
-    with cached(revenue.condensed_order_lines(orders, items)) as lines:
-        lines.createOrReplaceTempView(revenue.CONDENSED_LINES_TABLE)
-        order_rows, _ = run_together(spark, [partial(count_rows, orders, "order"), lines.count])
-        reports = (
-            revenue.revenue_by_day(lines),
-            revenue.query_daily_revenue(spark, revenue.CONDENSED_LINES_TABLE),
-            revenue.revenue_by_raw_time(lines),
-        )
-        written = run_together(spark, [partial(export_form, *pair) for pair in zip(FORMS, reports)])
+    totals = revenue.revenue_by_time(revenue.condensed_order_lines(orders, items))
+    by_time, order_rows = run_together(
+        spark, [lambda: materialize(totals, "revenue"), lambda: count_rows(orders, "order")]
+    )
+    by_day = revenue.fold_into_days(by_time, zone)
+    reports = (by_day, revenue.decimal_form(by_day), revenue.raw_key_form(by_time))
+    written = run_together(spark, [partial(export_form, *pair) for pair in zip(FORMS, reports)])
     return RevenueExports(dict(zip(FORMS, written)), order_rows)

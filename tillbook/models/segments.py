@@ -28,13 +28,15 @@ def customer_segments(
     logs = [F.log1p(name) for name in MEASURES]
     scales = customers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     point = F.array(*(_standardised(log, *scale) for log, scale in zip(logs, scales)))
-    customers = customers.withColumn("point", point)
     if latest is None:
-        return customers.withColumn("segment", F.lit(1))
+        return customers.withColumns({"point": point, "segment": F.lit(1)})
 
-    vectors = customers.withColumn("features", array_to_vector("point"))
-    model = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=60, tol=0.01).fit(vectors)
-    return model.transform(vectors).withColumn("segment", F.col("segment") + 1).drop("features")
+    located = {"point": point, "features": array_to_vector(point)}
+    # Customers with equal measures are one weighted point, so the iterations see far fewer rows.
+    points = customers.groupBy(*MEASURES).count().sortWithinPartitions(*MEASURES)
+    k_means = KMeans(k=segments, seed=seed, weightCol="count", maxIter=60, tol=0.01)
+    assigned = k_means.fit(points.withColumns(located)).transform(customers.withColumns(located))
+    return assigned.withColumn("segment", F.col("prediction") + 1).drop("features", "prediction")
 
 
 def _standardised(value: Column, mean: float | None, deviation: float | None) -> Column:
@@ -42,7 +44,7 @@ def _standardised(value: Column, mean: float | None, deviation: float | None) ->
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:
-    """Each segment's number of ``customers``, its ``centre`` and the plain means of its measures."""
+    """Each segment's number of ``customers``, its ``centre`` and the means of its measures."""
     centre = F.array(*(F.avg(F.col("point")[index]) for index in range(len(MEASURES))))
     return segmented.groupBy("segment").agg(
         F.count("*").alias("customers"),

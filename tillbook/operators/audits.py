@@ -1,7 +1,5 @@
 """Checks that show where the exports would mislead the reports."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,8 @@ from tillbook.runtime import materialize, run_together
 from tillbook.scaling.joins import look_up
 from tillbook.sources.text import ORDER_LAYOUT, PRODUCT_LAYOUT, parse_lines, rejected
 
+_ITEM_IDS = ("order_item_id", "order_item_order_id", "order_item_product_id")
+
 
 def bad_lines(order_lines: DataFrame, product_lines: DataFrame) -> DataFrame:
     """Each unreadable line of the two text exports once, with its reason and number of copies."""
@@ -29,35 +29,39 @@ def order_integrity_audit(orders: DataFrame, items: DataFrame, products: DataFra
     so they can be broadcast instead of shuffling all items by order and again by product.
     """
     facts = item_facts(items)
-    unlisted = facts.select("product_id").distinct().join(products, "product_id", "left_anti")
+    sold = facts.select("product_id").dropna().distinct()
     odd_orders, unknown_products, counted = run_together(
         items.sparkSession,
         [
             lambda: materialize(_order_findings(orders, facts), "order-findings"),
-            lambda: materialize(unlisted, "unknown-products"),
+            lambda: materialize(sold.join(products, "product_id", "left_anti"), "unknown-products"),
             lambda: unique_items(items),
         ],
     )
     is_unknown = F.col("finding") == "unknown_order"
-    unknown_orders = odd_orders.where(is_unknown).select(F.col("record_id").alias("order_id"))
-
-    def items_naming(unknown: DataFrame, finding: str) -> DataFrame:
-        ids = facts.select("item_id", *unknown.columns)
-        return look_up(ids, unknown, unknown.columns, "left_semi").select(F.lit(finding), "item_id")
-
-    parts = [
-        odd_orders.where(~is_unknown),
-        items_naming(unknown_orders, "unknown_order"),
-        items_naming(unknown_products, "unknown_product"),
-        _findings(counted, "item_id", repeated_item=F.col("item_copies") > 1),
-        _findings(
-            items,
-            "order_item_id",
-            incomplete_item=_has_null(items.columns),
-            wrong_subtotal=_wrong_subtotal(),
-        ),
-    ]
-    return reduce(DataFrame.union, parts).distinct()
+    unknown_orders = odd_orders.where(is_unknown).select("record_id")
+    checked = items.select(
+        *_ITEM_IDS, _has_null(items.columns).alias("incomplete"), _wrong_subtotal().alias("wrong")
+    )
+    checked = _flag(checked, "order_item_order_id", unknown_orders, "no_order")
+    checked = _flag(checked, "order_item_product_id", unknown_products, "no_product", like=items)
+    odd_items = _findings(
+        checked,
+        "order_item_id",
+        incomplete_item=F.col("incomplete"),
+        wrong_subtotal=F.col("wrong"),
+        unknown_order=F.col("no_order"),
+        unknown_product=F.col("no_product"),
+    )
+    repeats = counted.where("item_copies > 1").select(F.lit("repeated_item"), "item_id")
+    return odd_orders.where(~is_unknown).union(odd_items.distinct()).union(repeats)
+
+
+def _flag(
+    items: DataFrame, column: str, ids: DataFrame, flag: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Add a flag that is true where the column holds one of the ids, and null elsewhere."""
+    return look_up(items, ids.select("*", F.lit(True)).toDF(column, flag), [column], "left", like)
 
 
 def _order_findings(orders: DataFrame, facts: DataFrame) -> DataFrame:

@@ -92,3 +92,22 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
         "active_customers",
         size.alias("cohort_size"),
     ).withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
+
+
+def customer_reorder_gaps(orders: DataFrame) -> DataFrame:
+    """Per month, how often customers came back and after how many days, with exact quantiles.
+
+    A comeback is a day on which a customer orders and has ordered on an earlier one. So a customer
+    brings at most one row per calendar day to the window.
+    """
+    day_before = F.lag("day").over(Window.partitionBy("order_customer_id").orderBy("day"))
+    gaps = (
+        _with_customer_and_date(orders)
+        .select("order_customer_id", order_day().alias("day"))
+        .distinct()
+        .withColumn("days", F.date_diff("day", day_before))
+        .withColumn("order_month", year_month_of(F.col("day")))
+    )
+    quantiles = {"median_days": Fraction(1, 2), "p90_days": Fraction(9, 10)}
+    monthly = exact_quantiles(gaps, ["order_month"], "days", quantiles)
+    return monthly.withColumnsRenamed({"value_count": "comebacks", "value_mean": "mean_days"})

@@ -4,17 +4,20 @@ Repeated rows count once. An order's changes follow each other by ``changed_at``
 ``change_id``; when they were received plays no part.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import utc_day
+from tillbook.functions.dates import order_day, utc_day, year_month_of
 from tillbook.scaling.ordered import OrderedRows, next_row, previous_row, total_before
 from tillbook.scaling.quantiles import exact_quantiles
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
+MILESTONES = ("PAID", "SHIPPED", "DELIVERED")
+
 
 def ordered_changes(changes: DataFrame) -> OrderedRows:
     """Each order's changes in sequence. An order with very many is split across tasks."""
@@ -76,6 +79,25 @@ def status_transitions(changes: DataFrame) -> DataFrame:
     )
 
 
+def order_fulfilment_times(changes: DataFrame, milestones: Sequence[str] = MILESTONES) -> DataFrame:
+    """Per month of placement and milestone status, how long orders took to first reach it.
+
+    The time runs from the ``order_date`` which that first change carries; without one the order is
+    left out. Deletions reach no milestone. The median and the 90th percentile are exact.
+    """
+    reached = (
+        changes.where(F.col("order_status").isin(*milestones) & ~F.col("is_deleted"))
+        .groupBy("order_id", F.col("order_status").alias("milestone"))
+        .agg(F.min(F.struct(*CHANGE_ORDER, "order_date")).alias("first"))
+        .select("milestone", "first.*")
+        .withColumn("order_month", year_month_of(order_day()))
+        .withColumn("millis", F.col("changed_at") - F.col("order_date"))
+    )
+    quantiles = {"median_millis": Fraction(1, 2), "p90_millis": Fraction(9, 10)}
+    times = exact_quantiles(reached, ["order_month", "milestone"], "millis", quantiles)
+    return times.withColumnsRenamed({"value_count": "order_count", "value_mean": "mean_millis"})
+
+
 def daily_status_backlog(changes: DataFrame) -> DataFrame:
     """How many changed orders stood in each status at the end of each UTC day of the feed.
 

@@ -143,6 +143,36 @@ def category_price_realization(
     )
 
 
+def category_refund_rates(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales and refunds per category, which the revenue reports only show netted.
+
+    A refund is an item with a negative quantity; its units and amount are given with the sign
+    turned. Null and unknown products share a null category.
+    """
+    sides = {"sold": 1, "refunded": -1}
+    parts = {
+        f"{side}_{name}": F.when(F.signum("quantity") == sign, F.col(column).cast("long") * sign)
+        for name, column in {"units": "quantity", "cents": "cents"}.items()
+        for side, sign in sides.items()
+    }
+    sums = [sum_or_zero(name).alias(name) for name in parts]
+    return (
+        unique_items(items, "product_id", "quantity", "cents")
+        .withColumns(parts)
+        .groupBy("product_id")
+        .agg(*sums)
+        .join(products, "product_id", "left")
+        .groupBy("product_cat_id")
+        .agg(*sums)
+        .select(
+            "product_cat_id",
+            *(f"{side}_units" for side in sides),
+            *(from_cents(F.col(f"{side}_cents")).alias(f"{side}_amount") for side in sides),
+            F.try_divide("refunded_cents", "sold_cents").alias("refund_rate"),
+        )
+    )
+
+
 def _revenue_class(before: Column, total: Column) -> Column:
     before, total = before.cast("decimal(20,0)"), total.cast("decimal(20,0)")
     under = (F.when(before * 100 < total * top, name) for name, top in REVENUE_CLASSES.items())

@@ -18,8 +18,9 @@ PRIOR_YEAR_DAYS = 364
 CONDENSED_LINES_TABLE = "condensed_order_lines"
 
 DAILY_REVENUE_STATEMENT = """
-SELECT date_from_unix_date(CAST(floor((order_date DIV 1000) / 86400) AS INT))
-           AS order_formatted_date,
+SELECT to_date(convert_timezone(
+           'UTC', :zone, timestampadd(SECOND, order_date DIV 1000, TIMESTAMP_NTZ '1970-01-01')
+       )) AS order_formatted_date,
        order_status,
        try_cast(sum(order_item_subtotal) AS DECIMAL({precision:d}, 2)) AS total_amount,
        count(DISTINCT order_id) AS total_orders
@@ -46,24 +47,55 @@ def condensed_order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     return joined.select("order_id", "order_date", "order_status", subtotal)
 
 
-def revenue_by_day(condensed: DataFrame) -> DataFrame:
-    """``total_amount`` and ``total_orders`` per day and status, from condensed order lines."""
-    return condensed.groupBy(order_day().alias("order_date"), "order_status").agg(
+def _revenue_by(condensed: DataFrame, date: Column) -> DataFrame:
+    return condensed.groupBy(date.alias("order_date"), "order_status").agg(
         F.sum("order_item_subtotal").alias("total_amount"), F.count("*").alias("total_orders")
     )
 
 
-def revenue_by_raw_time(condensed: DataFrame) -> DataFrame:
-    """``order_total`` and ``order_id_total`` per time and status, from condensed order lines."""
-    totals = condensed.groupBy("order_date", "order_status").agg(
-        F.sum("order_item_subtotal").cast("float").alias("order_total"),
-        F.count("*").cast("int").alias("order_id_total"),
+def _summed(totals: DataFrame, *keys: Column | str) -> DataFrame:
+    """Coarser totals. An order has one date and one status, so its counts simply add up."""
+    sums = (F.sum(name).alias(name) for name in ("total_amount", "total_orders"))
+    return totals.groupBy(*keys, "order_status").agg(*sums)
+
+
+def revenue_by_day(condensed: DataFrame, zone: str = "UTC") -> DataFrame:
+    """``total_amount`` and ``total_orders`` per day and status, from condensed order lines."""
+    return _revenue_by(condensed, order_day(zone))
+
+
+def revenue_by_time(condensed: DataFrame) -> DataFrame:
+    """The same totals per millisecond and status."""
+    return _revenue_by(condensed, F.col("order_date"))
+
+
+def fold_into_days(by_time: DataFrame, zone: str = "UTC") -> DataFrame:
+    """The totals per day and status, from those per millisecond."""
+    return _summed(by_time, order_day(zone).alias("order_date"))
+
+
+def decimal_form(by_day: DataFrame, precision: int = 10) -> DataFrame:
+    """Daily totals in the columns and types that the SQL statement gives."""
+    return by_day.select(
+        F.col("order_date").alias("order_formatted_date"),
+        "order_status",
+        F.col("total_amount").try_cast(f"decimal({precision:d}, 2)").alias("total_amount"),
+        "total_orders",
+    )
+
+
+def raw_key_form(by_time: DataFrame) -> DataFrame:
+    """Totals per millisecond with the time as text and the numbers narrowed to 32 bits."""
+    return by_time.select(
+        F.col("order_date").cast("string"),
+        "order_status",
+        F.col("total_amount").cast("float").alias("order_total"),
+        F.col("total_orders").cast("int").alias("order_id_total"),
     )
-    return totals.withColumn("order_date", F.col("order_date").cast("string"))
 
 
 def query_daily_revenue(
-    spark: SparkSession, table: str = ORDER_LINES_TABLE, precision: int = 10
+    spark: SparkSession, table: str = ORDER_LINES_TABLE, precision: int = 10, zone: str = "UTC"
 ) -> DataFrame:
     """Run the daily revenue statement on a named table of order lines, condensed or not.
 
@@ -71,18 +103,20 @@ def query_daily_revenue(
     ``precision`` digits.
     """
     statement = DAILY_REVENUE_STATEMENT.format(precision=precision)
-    return spark.sql(statement, args={"order_lines": table})
+    return spark.sql(statement, args={"order_lines": table, "zone": zone})
 
 
-def daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Revenue and distinct orders per UTC date and status."""
-    return revenue_by_day(condensed_order_lines(orders, items)).orderBy(*report_order())
+def daily_revenue(orders: DataFrame, items: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Revenue and distinct orders per status and date in ``zone``."""
+    return revenue_by_day(condensed_order_lines(orders, items), zone).orderBy(*report_order())
 
 
-def daily_revenue_sql(orders: DataFrame, items: DataFrame, precision: int = 10) -> DataFrame:
+def daily_revenue_sql(
+    orders: DataFrame, items: DataFrame, precision: int = 10, zone: str = "UTC"
+) -> DataFrame:
     """Daily revenue from the SQL statement, with amounts as two-place decimals."""
     condensed_order_lines(orders, items).createOrReplaceTempView(CONDENSED_LINES_TABLE)
-    return query_daily_revenue(orders.sparkSession, CONDENSED_LINES_TABLE, precision)
+    return query_daily_revenue(orders.sparkSession, CONDENSED_LINES_TABLE, precision, zone)
 
 
 def raw_key_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -91,7 +125,8 @@ def raw_key_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     The sum is narrowed to a 32-bit float only at the end. Adding in single precision would make
     it depend on the order of the rows.
     """
-    return revenue_by_raw_time(condensed_order_lines(orders, items)).orderBy(*report_order())
+    by_time = revenue_by_time(condensed_order_lines(orders, items))
+    return raw_key_form(by_time).orderBy(*report_order())
 
 
 def revenue_rollup(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -104,14 +139,10 @@ def revenue_rollup(orders: DataFrame, items: DataFrame) -> DataFrame:
         grain: F.coalesce(period, F.lit("unknown"))
         for grain, period in calendar_periods(F.col("order_date")).items()
     }
-    totals = (
-        revenue_by_day(condensed_order_lines(orders, items))
-        .select("*", explode_periods({**periods, "all": F.lit("all")}))
-        .groupBy("grain", "period", "order_status")
-        .agg(*(F.sum(name).alias(name) for name in ("total_amount", "total_orders")))
-    )
+    daily = revenue_by_day(condensed_order_lines(orders, items))
+    graded = daily.select("*", explode_periods({**periods, "all": F.lit("all")}))
     whole_period = Window.partitionBy("grain", "period")
-    return totals.withColumns(
+    return _summed(graded, "grain", "period").withColumns(
         {
             "period_amount": F.sum("total_amount").over(whole_period),
             "period_orders": F.sum("total_orders").over(whole_period),

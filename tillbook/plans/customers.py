@@ -43,3 +43,18 @@ JOIN (SELECT cohort_month, count(DISTINCT order_customer_id) AS cohort_size FROM
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each starting month order again in each later month."""
     return customers.customer_cohort_retention(ShopTables(spark, data_dir).orders)
+
+
+CUSTOMER_REORDER_GAPS_SQL = f"""
+SELECT strftime(day, '%Y-%m') AS order_month, count(*) AS comebacks, avg(gap) AS mean_days,
+       list(gap ORDER BY gap)[(count(*) + 1) // 2] AS median_days,
+       list(gap ORDER BY gap)[(9 * count(*) + 9) // 10] AS p90_days
+FROM (SELECT day, day - lag(day) OVER (PARTITION BY order_customer_id ORDER BY day) AS gap
+      FROM {UNIQUE_ORDERS_SQL} WHERE order_customer_id IS NOT NULL AND day IS NOT NULL)
+WHERE gap > 0 GROUP BY 1
+"""
+
+
+def customer_reorder_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After how many days customers order again, month by month."""
+    return customers.customer_reorder_gaps(ShopTables(spark, data_dir).orders)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import order_history
+from tillbook.plans.common_sql import day_sql
 from tillbook.runtime import scratch_dir
 from tillbook.sinks.files import write_parquet
 from tillbook.sources.tables import ShopTables
@@ -50,6 +51,23 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_history.status_transitions(ShopTables(spark, data_dir).changes)
 
 
+ORDER_FULFILMENT_TIMES_SQL = f"""
+SELECT strftime({day_sql("order_date")}, '%Y-%m') AS order_month, order_status AS milestone,
+       count(*) AS order_count, avg(millis) AS mean_millis,
+       list(millis ORDER BY millis)[(count(*) + 1) // 2] AS median_millis,
+       list(millis ORDER BY millis)[(9 * count(*) + 9) // 10] AS p90_millis
+FROM (SELECT DISTINCT ON (order_id, order_status) *, changed_at - order_date AS millis
+      FROM order_changes WHERE NOT is_deleted AND order_status IN ('PAID', 'SHIPPED', 'DELIVERED')
+      ORDER BY changed_at, change_id)
+WHERE order_date IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each month's orders took to be paid, shipped and delivered."""
+    return order_history.order_fulfilment_times(ShopTables(spark, data_dir).changes)
+
+
 DAILY_STATUS_BACKLOG_SQL = f"""
 WITH changes AS (SELECT DISTINCT *, CAST(epoch_ms(changed_at) AS DATE) AS day FROM order_changes),
 spans AS (

@@ -80,6 +80,23 @@ def category_price_realization(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_sales.category_price_realization(shop.items, shop.products)
 
 
+CATEGORY_REFUND_RATES_SQL = f"""
+SELECT product_cat_id, coalesce(sum(units) FILTER (units > 0), 0)::BIGINT AS sold_units,
+       coalesce(-sum(units) FILTER (units < 0), 0)::BIGINT AS refunded_units,
+       coalesce(sum(amount) FILTER (units > 0), 0)::DECIMAL(18, 2) AS sold_amount,
+       coalesce(-sum(amount) FILTER (units < 0), 0)::DECIMAL(18, 2) AS refunded_amount,
+       refunded_amount / nullif(sold_amount, 0)::DOUBLE AS refund_rate
+FROM (SELECT *, order_item_quantity AS units FROM {UNIQUE_ITEMS_SQL})
+LEFT JOIN products ON product_id = order_item_product_id GROUP BY 1
+"""
+
+
+def category_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and amounts sold and refunded per category, with the share that comes back."""
+    shop = ShopTables(spark, data_dir)
+    return product_sales.category_refund_rates(shop.items, shop.products)
+
+
 PRODUCT_REVENUE_CLASSES_SQL = f"""
 SELECT *, CASE WHEN running_amount - total_amount < 0.80 * sum(total_amount) OVER () THEN 'A'
                WHEN running_amount - total_amount < 0.95 * sum(total_amount) OVER () THEN 'B'

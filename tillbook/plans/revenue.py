@@ -6,6 +6,9 @@ from tillbook.operators import orders, revenue
 from tillbook.plans.common_sql import ALL_LINES_SQL, AMOUNT_SQL, UNIQUE_ITEMS_SQL, UNIQUE_ORDERS_SQL
 from tillbook.sources.tables import ShopTables
 
+# The shop's clock, four hours behind UTC all year.
+SHOP_ZONE = "Etc/GMT+4"
+
 _BY_DATE_AND_STATUS = "GROUP BY 1, 2 ORDER BY 1 DESC NULLS LAST, 2 NULLS FIRST"
 
 DAILY_REVENUE_SQL = f"""
@@ -21,6 +24,19 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.daily_revenue(shop.orders, shop.items)
 
 
+LOCAL_DAILY_REVENUE_SQL = f"""
+SELECT CAST(timezone('{SHOP_ZONE}', to_timestamp(order_date // 1000)) AS DATE) AS order_date,
+       order_status, sum(subtotal) AS total_amount, count(DISTINCT order_id) AS total_orders
+FROM {ALL_LINES_SQL} {_BY_DATE_AND_STATUS}
+"""
+
+
+def local_daily_revenue(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE) -> DataFrame:
+    """Daily revenue by the shop's own calendar, so that an evening order stays on its day."""
+    shop = ShopTables(spark, data_dir)
+    return revenue.daily_revenue(shop.orders, shop.items, zone)
+
+
 DECIMAL_DAILY_REVENUE_SQL = f"""
 SELECT day AS order_formatted_date, order_status,
        try_cast(sum(subtotal) AS DECIMAL(10, 2)) AS total_amount,

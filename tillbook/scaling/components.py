@@ -6,11 +6,14 @@ chains, and the edges never multiply. A step is a grouped minimum and a join; no
 neighbours is ever built.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.runtime import materialize
 from tillbook.scaling.joins import salted_join
+from tillbook.scaling.limits import GROUP_ROWS
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -19,33 +22,35 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
     edges = materialize(pointing_down.where(F.col("high") != F.col("low")), "edges")
-    while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges), like=edges), "edges")
+    while True:
+        unsettled, most_edges = _inspect(edges)
+        if not unsettled:
+            break
+        join = salted_join if most_edges > GROUP_ROWS.of(edges) else DataFrame.join
+        edges = materialize(_small_star(_large_star(edges, join), join), "edges")
     roots = edges.select("low", "low").distinct()
     return edges.union(roots).toDF("node", "component")
 
 
-def _with_lowest_neighbour(edges: DataFrame, end: str, like: DataFrame | None = None) -> DataFrame:
-    """Each edge with the ``lowest`` of the lower neighbours of one of its ends, if it has any."""
-    lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-    return salted_join(edges, lowest, [end], "left", like)
+def _lowest_neighbours(edges: DataFrame, node_column: str) -> DataFrame:
+    return edges.groupBy(F.col("high").alias(node_column)).agg(F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest neighbour."""
-    joined = _with_lowest_neighbour(edges, "low")
+    joined = join(edges, _lowest_neighbours(edges, "low"), ["low"], "left")
     return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame, like: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Hang each node and its lower neighbours on the lowest of them."""
-    joined = _with_lowest_neighbour(edges, "high", like)
+    joined = join(edges, _lowest_neighbours(edges, "high"), ["high"], "inner")
     child = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(child.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
-def _forms_stars(edges: DataFrame) -> bool:
-    """Whether every node that points down has no edge but that one."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
-    unsettled = (F.max("points_down") == 1) & (F.count("*") > 1)
-    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+def _inspect(edges: DataFrame) -> tuple[bool | None, int | None]:
+    """Whether a node that points down still has another edge, and the most edges of any node."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("down", "node"))
+    nodes = ends.groupBy("node").agg(F.max("down").alias("down"), F.count("*").alias("edges"))
+    return tuple(nodes.selectExpr("any(down = 1 AND edges > 1)", "max(edges)").first())

@@ -1,7 +1,5 @@
 """Fetching the rows of a batch's keys from a much larger stored table."""
 
-import operator
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -33,8 +31,8 @@ def rows_near_keys(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     The ranges are pushed down to the scan. Ids are handed out in rising order and a batch mostly
     concerns recent ones, so Parquet can skip most of a table that was written in key order.
     """
-    in_ranges = (F.col(key).between(low, high) for low, high in key_ranges(keys, key))
-    return stored.where(reduce(operator.or_, in_ranges, F.lit(False)))
+    in_ranges = (f"({key} >= {low} AND {key} <= {high})" for low, high in key_ranges(keys, key))
+    return stored.where(" OR ".join(in_ranges) or "false")
 
 
 def rows_for_keys(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:

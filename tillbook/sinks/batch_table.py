@@ -6,7 +6,6 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import filesystem
@@ -14,6 +13,7 @@ from tillbook.runtime import small_frame
 
 COMPACT_AFTER_BATCHES = 24
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _APPEND, _SNAPSHOT = "append", "snapshot"
 _FOLDER = re.compile(rf"batch=([0-9]+)-({_APPEND}|{_SNAPSHOT})-[0-9a-f]+")
 
@@ -91,6 +91,16 @@ class BatchTable:
         if len(self._current()[1]) >= self.compact_after:
             self.replace(self.last_batch(), reduce_rows(self.read()).orderBy(sort_key))
 
+    def superseded(self) -> list[str]:
+        """The folders that neither new readers nor a replay of the newest batch will need.
+
+        They are left for the table's owner to remove once older readers have finished.
+        """
+        last = self.last_batch()
+        snapshot, appended = self._current(before=last)
+        older = (commit for commit in self._commits() if commit.batch_id < last)
+        return [commit.folder for commit in older if commit not in snapshot + appended]
+
     def _commits(self) -> list[_Commit]:
         commits = []
         for name in filesystem.list_names(self.spark, self.path):
@@ -115,12 +125,11 @@ class BatchTable:
         if not commits:
             return small_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(commit.folder for commit in commits)).select(self.schema.names)
+        return reader.parquet(*(commit.folder for commit in commits)).to(self.schema)
 
     def _write(self, batch_id: int, kind: str, rows: DataFrame) -> None:
         if any((c.batch_id, c.kind) == (batch_id, kind) for c in self._commits()):
             return
         folder = f"{self.path}/batch={batch_id:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.to(self.schema).write.option(_MARK_SUCCESS, True)
         writer.parquet(folder, partitionBy=self.partition_by)

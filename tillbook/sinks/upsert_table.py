@@ -5,7 +5,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.runtime import cached
 from tillbook.scaling.joins import salted_join
 from tillbook.scaling.key_ranges import rows_for_keys
 from tillbook.sinks.batch_table import BatchTable
@@ -45,10 +44,10 @@ class UpsertTable:
         if self.batches.has(batch_id):
             return
         carried = [F.col(source).alias(name) for name, source in (carry or {}).items()]
-        with cached(self._newest(rows)) as offered:
-            stored = self._newest(rows_for_keys(self.batches.read(), offered, self.key))
-            compared = offered.join(self._versions(stored, *carried), self.key, "left")
-            self.put(batch_id, self._news(compared))
+        keys = rows.select(self.key).distinct()
+        stored = self._newest(rows_for_keys(self.batches.read(), keys, self.key))
+        compared = self._newest(rows).join(self._versions(stored, *carried), self.key, "left")
+        self.put(batch_id, self._news(compared))
 
     def put(self, batch_id: int, rows: DataFrame) -> None:
         """Store rows, one per key, that are known to be the newest."""
@@ -60,8 +59,8 @@ class UpsertTable:
         return self._news(salted_join(rows, self._versions(self.read()), [self.key], "left"))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in rows.columns if name != self.key))
-        newest = F.max_by(values, F.struct(*self.version)).alias("newest")
+        values = ", ".join(name for name in rows.columns if name != self.key)
+        newest = F.expr(f"max_by(struct({values}), struct({', '.join(self.version)})) AS newest")
         return rows.groupBy(self.key).agg(newest).select(self.key, "newest.*")
 
     def _versions(self, stored: DataFrame, *carried: Column) -> DataFrame:

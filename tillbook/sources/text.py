@@ -128,6 +128,12 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return invalid.groupBy(*origin, "line", "reason").agg(copies.alias("copies"))
 
 
+def narrowed(parsed: DataFrame, *fields: str) -> DataFrame:
+    """Parsed lines cut down for caching: the named fields, and the text only if it is invalid."""
+    bad_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    return parsed.select("source_file", bad_line, "reason", *fields)
+
+
 def tally_lines(parsed: DataFrame, **keys: Column) -> DataFrame:
     """Count ``copies`` of the valid lines per ``keys`` and of the invalid ones per line and file.
 

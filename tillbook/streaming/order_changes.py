@@ -130,7 +130,7 @@ class StalledOrders(StreamJob):
         return self.clock.has(batch_id)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.history.append(batch_id, batch.distinct().sortWithinPartitions("order_id"))
+        self.history.append(batch_id, batch.sortWithinPartitions("order_id"))
         arrived = self.history.appended_after(batch_id - 1)
         times = self.clock.read(before=batch_id).withColumn("earlier", F.col("changed_at"))
         times = times.unionByName(arrived.select("changed_at"), allowMissingColumns=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import year_month_of
 from tillbook.functions.money import wide_cents
-from tillbook.operators.category_prices import DEFAULT_PRICE_LIMIT, cheap_products
+from tillbook.operators.category_prices import DEFAULT_PRICE_LIMIT, PRICE_FIELDS, cheap_products
 from tillbook.operators.order_counts import with_period_totals
 from tillbook.runtime import cached
 from tillbook.scaling.key_ranges import rows_for_keys
@@ -59,9 +59,7 @@ class CategoryPriceStats(StreamJob):
         )
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        parsed = text.parse_lines(lines, text.PRODUCT_LAYOUT)
-        bad_line = F.when(F.col("reason").isNotNull(), F.col("line"))
-        return parsed.withColumn("line", bad_line).drop("productName", "productDesc", "productImage")
+        return text.narrowed(text.parse_lines(lines, text.PRODUCT_LAYOUT), *PRICE_FIELDS)
 
     def is_applied(self, batch_id: int) -> bool:
         return self.stats.has(batch_id)
@@ -70,8 +68,9 @@ class CategoryPriceStats(StreamJob):
         with cached(batch):
             self.quarantine.append(batch_id, text.rejected(batch))
             cheap = cheap_products(text.accepted(batch), self.price_limit)
-            known = rows_for_keys(self.seen.read(before=batch_id), cheap, "productID")
-            new = cheap.select(known.columns).distinct().join(known, known.columns, "left_anti")
+            offered = cheap.select(self.seen.schema.names).distinct()
+            known = rows_for_keys(self.seen.read(before=batch_id), offered, "productID")
+            new = offered.join(known, offered.columns, "left_anti")
             self.seen.append(batch_id, new.sortWithinPartitions("productID"))
             self.stats.replace(batch_id, self._updated_stats(cheap, batch_id))
         self.seen.compact_if_due("productID")
