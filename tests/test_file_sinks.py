@@ -1,5 +1,6 @@
 """Text and Parquet exports."""
 
+import itertools
 import math
 from pathlib import Path
 
@@ -17,16 +18,18 @@ def parts(folder: Path) -> list[Path]:
 
 
 def test_text_has_no_header_and_quotes_only_where_needed(spark, tmp_path):
-    rows = frame(spark, "id int, name string", [(1, "a"), (2, "a,b"), (3, 'a"b'), (4, ""), (5, None)])
+    rows = frame(spark, "id int, name string", list(enumerate(["a", "a,b", 'a"b', "", None], 1)))
     files.write_text_csv(rows, str(tmp_path / "out"), order_by=["id"])
     (part,) = parts(tmp_path / "out")
     assert part.read_text() == '1,a\n2,"a,b"\n3,"a""b"\n4,""\n5,\n'
 
 
 def test_every_value_survives_a_text_export(spark, tmp_path):
-    texts = [None, "", " ", '""', "\\", '\\"', "#x", "null", "a\nb", "a\r\nb\r", "\t", "é", "é"]
+    awkward = 'a",\\ \n\r\t\0#'
+    texts = ["".join(word) for size in range(4) for word in itertools.product(awkward, repeat=size)]
+    texts += [None, "null", "\u00e9", "e\u0301", "\ufeffa", "\u2028", "long, " * 50_000]
     numbers = [None, math.nan, -math.inf, 0.1, 1e-40, 3e38, -0.0]
-    values = [(1, text, number) for text in [*texts, "long, " * 50_000] for number in numbers]
+    values = [(1, text, number) for text in texts for number in numbers]
     rows = frame(spark, "id int, text string, number float", values)
     files.write_text_csv(rows, str(tmp_path / "out"))
     assert_same_rows(files.read_text_csv(spark, str(tmp_path / "out"), rows.schema), rows)

@@ -1,6 +1,7 @@
-"""Dates and money."""
+"""Dates, money and text fields."""
 
 import datetime
+import itertools
 import math
 from decimal import ROUND_HALF_UP, Decimal
 from zoneinfo import ZoneInfo
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, millis
 from tests.compare import rows_of
-from tillbook.functions import dates, money
+from tillbook.functions import dates, fields, money
 
 
 def evaluate(spark, function, sql_type: str, values: list) -> list:
@@ -40,6 +41,35 @@ def test_periods_of_a_date_text_need_no_calendar(spark):
     assert evaluate(spark, dates.year_of, "string", texts) == ["2014", "0000"]
 
 
+def spellings(alphabet: str, longest: int) -> list[str]:
+    words = (itertools.product(alphabet, repeat=size) for size in range(longest + 1))
+    return ["".join(word) for word in itertools.chain(*words)]
+
+
+def number_or_none(convert, text: str):
+    try:
+        return convert(text)
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("parse, bits", [(fields.parse_int, 31), (fields.parse_bigint, 63)])
+def test_integers_are_a_sign_and_ascii_digits_that_fit(spark, parse, bits):
+    plain = spellings("+-07.x", 4) + [f"{sign}00{2**bits + n}" for sign in "+-" for n in (-1, 0, 1)]
+    numbers = [number_or_none(int, text) for text in plain]
+    expected = [n if n is not None and -(2**bits) <= n < 2**bits else None for n in numbers]
+    assert evaluate(spark, parse, "string", plain) == expected
+    assert set(evaluate(spark, parse, "string", [" 7", "7 ", "7\x7f", "1_0", "\uff17"])) == {None}
+
+
+def test_prices_are_decimal_numbers_with_optional_outer_spaces(spark):
+    texts = spellings("+-5.e f", 5)
+    numbers = [number_or_none(float, text) for text in texts]
+    with np.errstate(over="ignore"):
+        expected = [n if n is None else float(np.float32(n)) for n in numbers]
+    assert evaluate(spark, fields.parse_price, "string", texts) == expected
+
+
 def test_cents_round_the_exact_value_of_the_float(spark):
     halves = np.arange(-2000, 2000) / 200
     amounts = [float(np.float32(x)) for x in [*halves, 99.99, 1234567.9, -6e12, 1e-30]]

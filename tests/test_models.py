@@ -41,10 +41,12 @@ def tiers_one_by_one(amounts: list[Decimal]) -> list[tuple]:
 
 @pytest.mark.usefixtures("either_route")
 def test_price_tiers_equal_plain_k_means(spark, data_dir):
-    catalog = f"SELECT product_cat_id, list({money_sql('product_price')}) FROM products"
+    catalog = f"""
+        SELECT product_cat_id, list({money_sql("product_price")})
+        FROM products WHERE isfinite(product_price) GROUP BY 1"""
     expected = [
         (category, *tier)
-        for category, amounts in query(data_dir, f"{catalog} WHERE isfinite(product_price) GROUP BY 1")
+        for category, amounts in query(data_dir, catalog)
         for tier in tiers_one_by_one(amounts)
     ]
     assert_same_rows(prices.category_price_tiers(spark, data_dir), expected)
@@ -75,11 +77,12 @@ def test_forecast_covers_every_category_and_reports_its_error(spark, request, sh
     assert shop == "messy_dir" or error < plain
 
 
-def test_forecast_continues_a_weekly_rhythm_and_ignores_what_happened(spark):
+def test_forecast_keeps_the_weekly_rhythm_despite_a_sale_day_and_what_came_later(spark):
     start = datetime.date(2015, 6, 1)
     days = [start + datetime.timedelta(offset) for offset in range(-70, 7)]
     orders = [order(n, day.isoformat()) for n, day in enumerate(days)]
     amounts = [9999.0 if day >= start else 80.0 if day.weekday() == 5 else 10.0 for day in days]
+    amounts[2] = 500.0
     result = forecast.forecast_category_revenue(
         frame(spark, schemas.ORDERS, orders),
         frame(spark, schemas.ITEMS, [item(n, n, amount) for n, amount in enumerate(amounts)]),
@@ -194,7 +197,8 @@ def test_recommendations_beat_the_best_sellers(spark, large_sample_dir, tmp_path
         hits["bought_together"] += len(later[customer].intersection(picks))
         hits["most_bought"] += len(later[customer].intersection(plain))
     assert hits["bought_together"] > hits["most_bought"]
-    assert dict(rows_of(spark.read.parquet(str(tmp_path / "hits")).select("method", "hits"))) == hits
+    reported = spark.read.parquet(str(tmp_path / "hits")).select("method", "hits")
+    assert dict(rows_of(reported)) == hits
 
 
 @pytest.mark.usefixtures("either_route")

@@ -91,7 +91,8 @@ def test_quantiles_are_the_values_at_their_positions(spark):
     groups = {"wide": [rng.randint(-500, 500) for _ in range(301)], "one": [7], None: [1, 1, 1, 90]}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     shares = {"low": Fraction(1, 4), "median": Fraction(1, 2), "top": Fraction(1)}
-    result = exact_quantiles(frame(spark, "key string, value long", rows), ["key"], "value", shares, 3)
+    table = frame(spark, "key string, value long", rows)
+    result = exact_quantiles(table, ["key"], "value", shares, band_bits=3)
     expected = [
         (key, len(values), sum(values) / len(values))
         + tuple(sorted(values)[math.ceil(share * len(values)) - 1] for share in shares.values())

@@ -53,11 +53,12 @@ def test_files_of_an_unfinished_write_are_never_read(spark, tmp_path):
 
 def test_compaction_changes_nothing_for_old_or_new_readers(spark, tmp_path):
     schema = "id long, version int"
-    table = UpsertTable(BatchTable(spark, str(tmp_path), schema, compact_after=2), "id", ["version"])
+    batches = BatchTable(spark, str(tmp_path), schema, compact_after=2)
+    table = UpsertTable(batches, "id", ["version"])
     table.merge(0, frame(spark, schema, [(1, 5), (2, 5), (2, 6)]))
     earlier = table.read()
     table.merge(1, frame(spark, schema, [(1, 4), (2, 7), (3, 1)]))
-    snapshot, appended = table.batches.read_parts()
+    snapshot, appended = batches.read_parts()
     assert_same_rows(snapshot, [(1, 5), (2, 7), (3, 1)])
     assert appended.isEmpty()
     assert_same_rows(earlier, [(1, 5), (2, 6)])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import year_month_of
+from tillbook.scaling.joins import look_up
 from tillbook.scaling.ordered import sorted_slices
 from tillbook.sinks.batch_table import BatchTable
 from tillbook.sources.text import ORDER_LAYOUT, list_files, parse_lines, read_lines
@@ -68,15 +69,17 @@ class OrderArchive:
         files = sorted_slices(new, ["source_file"], files_per_batch)
         name = F.col("source_file")
         batches = files.groupBy("_slice").agg(F.min(name), F.max(name), F.count("*")).collect()
-        for batch, first, last, _ in sorted(batches):
+        for batch, first, last, size in sorted(batches):
             batch_files = files.where(F.col("_slice") == batch).select(name)
-            self._load_batch(lines.where(name.between(first, last)), batch_files)
+            nearby = lines.where(name.between(first, last))
+            batch_lines = look_up(nearby, batch_files, ["source_file"], "left_semi", size=size)
+            self._load_batch(batch_lines, batch_files)
         return sum(size for *_, size in batches)
 
     def _load_batch(self, lines: DataFrame, files: DataFrame) -> None:
         valid = F.col("reason").isNull()
         month = F.when(valid, year_month_of(F.col("order_date"))).otherwise(REJECTED)
-        rows = parse_lines(lines.join(files, "source_file", "left_semi"), ORDER_LAYOUT).select(
+        rows = parse_lines(lines, ORDER_LAYOUT).select(
             *(F.when(valid, F.col(name)).alias(name) for name in ORDER_LAYOUT.names),
             "source_file",
             F.when(~valid, F.col("line")).alias("line"),

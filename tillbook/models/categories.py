@@ -8,6 +8,7 @@ Every product is thus judged by all the others, and never by its own category.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import sum_or_zero
 from tillbook.runtime import materialize
 from tillbook.scaling.joins import look_up
 
@@ -28,7 +29,7 @@ def product_category_suggestions(products: DataFrame) -> DataFrame:
     """
     sizes = products.groupBy("product_cat_id").agg(F.count("*").alias("category_size"))
     words = _words(products)
-    ballots = materialize(_ballots(words, sizes, products.count()), "word-votes")
+    ballots = materialize(_ballots(words, sizes), "word-votes")
 
     is_own = F.col("category") == F.col("product_cat_id")
     best_first = F.struct("votes", -F.col("category").cast("long"))
@@ -63,8 +64,9 @@ def _words(products: DataFrame) -> DataFrame:
     )
 
 
-def _ballots(words: DataFrame, sizes: DataFrame, product_count: int) -> DataFrame:
+def _ballots(words: DataFrame, sizes: DataFrame) -> DataFrame:
     """Per word and ``category``, the vote as seen by a product inside and outside that category."""
+    category_count, product_count = sizes.agg(F.count("*"), sum_or_zero("category_size")).first()
     others_with_word = F.col("with_word") - 1
 
     def vote(own: int) -> Column:
@@ -72,11 +74,10 @@ def _ballots(words: DataFrame, sizes: DataFrame, product_count: int) -> DataFram
         excess = (F.col("count") - own - expected) / (others_with_word + SMOOTHING)
         return F.when(excess > MIN_VOTE, (excess * VOTE_UNITS).cast("long"))
 
+    counts = words.groupBy("word", "product_cat_id").count()
     return (
-        words.groupBy("word", "product_cat_id")
-        .count()
+        look_up(counts, sizes, ["product_cat_id"], size=category_count)
         .withColumn("with_word", F.sum("count").over(Window.partitionBy("word")))
-        .join(sizes, "product_cat_id")
         .select(
             "word",
             F.col("product_cat_id").alias("category"),

@@ -10,6 +10,8 @@ from tillbook.operators.product_sales import category_sales
 
 LEVEL_WEEKS = 8
 RHYTHM_WEEKS = 52
+# The highest days of each weekday are sale days and one-off orders; the rest set the rhythm.
+ORDINARY_SHARE = 0.9
 
 
 def forecast_category_revenue(
@@ -27,48 +29,57 @@ def forecast_category_revenue(
     """
     start = F.lit(first_day.isoformat()).cast("date")
     offset = F.col("offset")
-    daily = (
+    in_reach = F.when(offset >= -7 * RHYTHM_WEEKS, F.struct("offset", "cents"))
+    recent = F.when(offset.between(-7 * LEVEL_WEEKS, -1), F.col("cents"))
+    categories = (
         category_sales(orders, items, products)
-        .where(F.col("product_cat_id").isNotNull())
         .withColumn("offset", F.date_diff("day", start))
-        .where(offset < days)
+        .where(F.col("product_cat_id").isNotNull() & (offset < days))
         .groupBy("product_cat_id", "offset")
         .agg(F.sum("cents").alias("cents"))
+        .groupBy("product_cat_id")
+        .agg(
+            (-F.min("offset")).alias("age"),
+            sum_or_zero(recent).alias("recent"),
+            F.map_from_entries(F.collect_list(in_reach)).alias("by_offset"),
+        )
+        .where(F.col("age") > 0)
+        .withColumn("rhythm", F.transform(F.sequence(F.lit(0), F.lit(6)), _weekday_weight))
     )
 
-    def past(weeks: int, condition: Column = F.lit(True)) -> Column:
-        return sum_or_zero(F.when(offset.between(-7 * weeks, -1) & condition, F.col("cents")))
-
-    # A cent is added to each weekday, so that a category without recent sales has a flat rhythm.
-    rhythm = [F.greatest(past(RHYTHM_WEEKS, F.pmod(offset, 7) == d), F.lit(0)) + 1 for d in range(7)]
-    shown = F.collect_list(F.when(offset >= -7, F.struct("offset", "cents")))
-    categories = daily.groupBy("product_cat_id").agg(
-        (-F.min("offset")).alias("age"),
-        past(LEVEL_WEEKS).alias("recent"),
-        F.array(*rhythm).alias("rhythm"),
-        sum(rhythm).alias("rhythm_total"),
-        F.map_from_entries(shown).alias("by_offset"),
-    )
-
-    def amount_on(day: Column) -> Column:
-        return from_cents(F.coalesce(F.try_element_at("by_offset", day), F.lit(0)))
-
     weekday = F.pmod(offset, 7)
     weekly_cents = F.col("recent") * 7 / F.least("age", F.lit(7 * LEVEL_WEEKS))
-    share = F.get("rhythm", weekday) / F.col("rhythm_total")
-    return (
-        categories.where(F.col("age") > 0)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .select(
-            "product_cat_id",
-            F.date_add(start, offset).alias("forecast_date"),
-            amount_on(offset).alias("actual_amount"),
-            (weekly_cents * share / 100).alias("forecast_amount"),
-            amount_on(weekday - 7).alias("last_week_amount"),
-        )
+    share = F.get("rhythm", weekday) / _total(F.col("rhythm"))
+    every_day = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
+    return categories.withColumn("offset", every_day).select(
+        "product_cat_id",
+        F.date_add(start, offset).alias("forecast_date"),
+        _amount_on(offset).alias("actual_amount"),
+        (weekly_cents * share / 100).alias("forecast_amount"),
+        _amount_on(weekday - 7).alias("last_week_amount"),
     )
 
 
+def _cents_on(offset: Column) -> Column:
+    return F.try_element_at("by_offset", offset)
+
+
+def _amount_on(offset: Column) -> Column:
+    return from_cents(F.coalesce(_cents_on(offset), F.lit(0)))
+
+
+def _total(cents: Column) -> Column:
+    return F.aggregate(cents, F.lit(0).cast("long"), lambda total, more: total + more)
+
+
+def _weekday_weight(weekday: Column) -> Column:
+    """The cents of a weekday's ordinary days, plus one so that no sales give a flat rhythm."""
+    offsets = F.sequence(weekday - 7 * RHYTHM_WEEKS, F.lit(-1), F.lit(7))
+    sold = F.sort_array(F.array_compact(F.transform(offsets, _cents_on)))
+    ordinary = F.slice(sold, 1, F.ceil(F.size(sold) * ORDINARY_SHARE).cast("int"))
+    return F.greatest(_total(ordinary), F.lit(0)) + 1
+
+
 def forecast_errors(forecast: DataFrame) -> DataFrame:
     """The summed ``squared_error`` of the ``forecast`` and of repeating the ``last_week``."""
     methods = forecast.select(

@@ -92,7 +92,8 @@ def score_orders(scorecard: DataFrame, traits: DataFrame) -> DataFrame:
     rows = scorecard.collect()
     log_odds = F.lit(sum(row.weight for row in rows if row.trait == BASE))
     for trait in TRAITS:
-        cases = (F.when(F.col(trait) == row.value, row.weight) for row in rows if row.trait == trait)
+        weights = {row.value: row.weight for row in rows if row.trait == trait}
+        cases = (F.when(F.col(trait) == value, weight) for value, weight in weights.items())
         log_odds += F.coalesce(*cases, F.lit(0.0))
     score = 1 / (1 + F.exp(-log_odds))
     return traits.select("order_id", "is_flagged", score.alias("fraud_score"))

@@ -72,7 +72,8 @@ def approx_order_value_quantiles(orders: DataFrame, items: DataFrame) -> DataFra
         from_cents(F.col("quantiles")[index]).alias(name)
         for index, name in enumerate(ORDER_VALUE_QUANTILES)
     )
-    return monthly.select(year_month_of(F.col("month")).alias("order_month"), "order_count", *values)
+    month = year_month_of(F.col("month")).alias("order_month")
+    return monthly.select(month, "order_count", *values)
 
 
 def approx_best_sellers(

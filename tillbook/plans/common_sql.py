@@ -60,5 +60,4 @@ UNIQUE_LINES_SQL = f"""(
     SELECT * FROM {UNIQUE_ORDERS_SQL} JOIN {UNIQUE_ITEMS_SQL} ON order_id = order_item_order_id)"""
 
 LATEST_CHANGES_SQL = """(
-    SELECT * FROM order_changes
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, change_id DESC) = 1)"""
+    SELECT DISTINCT ON (order_id) * FROM order_changes ORDER BY changed_at DESC, change_id DESC)"""

@@ -130,7 +130,8 @@ PRODUCT_PAIRS_SQL = f"""
 WITH {_BASKETS_SQL}
 SELECT product_a, product_b, shared_orders, shared_orders / baskets_a AS confidence_a,
        shared_orders / baskets_b AS confidence_b,
-       shared_orders * (SELECT count(DISTINCT basket) FROM members) / (baskets_a * baskets_b) AS lift
+       shared_orders * (SELECT count(DISTINCT basket) FROM members) / (baskets_a * baskets_b)
+           AS lift
 FROM pairs WHERE shared_orders >= 3
 """
 

@@ -80,7 +80,7 @@ def daily_revenue_restatement(
 MERGED_CATALOG_SQL = f"""
 WITH offers AS (
     SELECT * FROM (
-        SELECT DISTINCT productID, productCatID, productName, productDesc, productPrice, productImage
+        SELECT DISTINCT * EXCLUDE (line, reason)
         FROM {VALID_PRODUCTS_SQL} WHERE NOT isnan(productPrice))
     QUALIFY count(*) OVER (PARTITION BY productID) = 1),
 news AS (SELECT * FROM offers EXCEPT SELECT * FROM products)

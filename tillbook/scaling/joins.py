@@ -79,7 +79,7 @@ def look_up(
     like: DataFrame | None = None,
     size: int | None = None,
 ) -> DataFrame:
-    """Like :func:`salted_join`, for a stored table of numbers that is broadcast while small.
+    """Like :func:`salted_join`, for a narrow stored table that is broadcast while it is small.
 
     ``size`` is the table's number of rows, if the caller has counted them already.
     """

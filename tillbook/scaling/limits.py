@@ -25,7 +25,7 @@ class Limit:
 
 # The rows of one key that a single task may get.
 GROUP_ROWS = Limit("spark.tillbook.maxGroupRows", 100_000)
-# The rows, of a few numbers each, that may be broadcast.
+# The rows, of a few short values each, that may be broadcast.
 BROADCAST_ROWS = Limit("spark.tillbook.maxBroadcastRows", 1_000_000)
 # The products of one basket that may be listed in a single row.
 BASKET_PRODUCTS = Limit("spark.tillbook.maxBasketProducts", 256)

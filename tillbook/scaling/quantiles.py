@@ -50,7 +50,8 @@ def exact_quantiles(
     positions = {name: _position(quantile) for name, quantile in quantiles.items()}
     before_band = F.col("band_end") - F.col("band_weight")
     in_band = [at.between(before_band + 1, F.col("band_end")) for at in positions.values()]
-    reached = before_band + F.sum("weight").over(Window.partitionBy("group", "band").orderBy("value"))
+    along_band = Window.partitionBy("group", "band").orderBy("value")
+    reached = before_band + F.sum("weight").over(along_band)
     picks = [
         F.min(F.when(F.col("reached") >= position, F.col("value"))).alias(name)
         for name, position in positions.items()

@@ -23,6 +23,8 @@ ONE_FILE_MAX_BYTES = 32 * 1024 * 1024
 # Quotes are doubled rather than escaped with a backslash, and no value is trimmed.
 _TEXT_DIALECT = {
     "escape": '"',
+    # Left unset, this would be NUL, which would then vanish from values that hold a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
