@@ -8,14 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "orders_text",
-    "orders_avro",
-    "order_items_avro",
-    "order_changes",
-    "products_text",
-    "products",
-)
+from tillbook.sources.tables import TABLES
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
 

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.builders import DAY, HOUR, date_text, millis
-from tillbook import schemas
+from tillbook.sources.tables import TABLES
 
 FIRST_DAY = millis("2014-06-25")
 LARGEST_ID = 2**63 - 1
@@ -70,6 +70,12 @@ def write_table(folder: Path, name: str, rows: list[tuple], schema: StructType)
     pq.write_table(table, folder / f"{name}.parquet")
 
 
+def write_empty_shop(folder: Path) -> None:
+    """Write the six tables without any rows."""
+    for name, schema in TABLES.items():
+        write_table(folder, name, [], schema)
+
+
 def write_messy_shop(folder: Path, seed: int = 1) -> None:
     """Write the six tables. One order and one product each hold about a third of the items."""
     rng = random.Random(seed)
@@ -77,17 +83,17 @@ def write_messy_shop(folder: Path, seed: int = 1) -> None:
     items = [_item(rng, item_id) for item_id in [*range(-70, 830), LARGEST_ID, -LARGEST_ID - 1]]
     twin_orders, twin_items = _submitted_again(orders[10:30], items)
     with_copies = {
-        "orders_avro": (orders[2:] + twin_orders, schemas.ORDERS),
-        "order_items_avro": (items + twin_items, schemas.ITEMS),
-        "order_changes": ([_change(rng, number) for number in range(-5, 400)], schemas.CHANGES),
-        "orders_text": (_order_lines(rng, orders), schemas.ORDERS_TEXT),
-        "products_text": (_product_lines(rng, products), schemas.PRODUCTS_TEXT),
+        "orders_avro": orders[2:] + twin_orders,
+        "order_items_avro": items + twin_items,
+        "order_changes": [_change(rng, number) for number in range(-5, 400)],
+        "orders_text": _order_lines(rng, orders),
+        "products_text": _product_lines(rng, products),
     }
-    for name, (rows, schema) in with_copies.items():
+    for name, rows in with_copies.items():
         rows = rows + rng.choices(rows, k=len(rows) // 8) + [rng.choice(rows)] * 20
         rng.shuffle(rows)
-        write_table(folder, name, rows, schema)
-    write_table(folder, "products", products, schemas.PRODUCTS)
+        write_table(folder, name, rows, TABLES[name])
+    write_table(folder, "products", products, TABLES["products"])
 
 
 def _mostly(rng: random.Random, usual: list, odd: list):

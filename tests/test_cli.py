@@ -30,6 +30,18 @@ def test_a_strict_failure_is_a_message_and_a_status(run, exports, capsys):
     assert capsys.readouterr().err.startswith("tillbook: ")
 
 
+def test_a_missing_input_is_a_message_and_a_status(run, exports, capsys):
+    assert run("convert-items", f"{exports}/nowhere") == 1
+    assert "nowhere" in capsys.readouterr().err
+
+
+def test_a_catalog_can_start_from_nothing(run, exports, capsys):
+    for action, other in [("inserted", "kept"), ("kept", "inserted")]:
+        assert run("merge-catalog", f"{exports}/products_text") == 0
+        shown = capsys.readouterr().out
+        assert action in shown and other not in shown
+
+
 def test_a_stream_reads_avro_files(run, exports, tmp_path, capsys):
     inboxes = [f"{exports}/orders", f"{exports}/order_items"]
     assert run("stream", "daily-revenue", *inboxes, options=["--format", "avro"]) == 0

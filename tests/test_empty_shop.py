@@ -2,27 +2,8 @@
 
 import pytest
 
-from tests.messy_shop import write_table
-from tillbook import schemas
 from tillbook.cli import available_reports
 
-TABLES = {
-    "orders_text": schemas.ORDERS_TEXT,
-    "orders_avro": schemas.ORDERS,
-    "order_items_avro": schemas.ITEMS,
-    "order_changes": schemas.CHANGES,
-    "products_text": schemas.PRODUCTS_TEXT,
-    "products": schemas.PRODUCTS,
-}
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    folder = tmp_path_factory.mktemp("empty-shop")
-    for name, schema in TABLES.items():
-        write_table(folder, name, [], schema)
-    return str(folder)
-
 
 @pytest.mark.parametrize("name", available_reports())
 def test_report_is_empty(spark, empty_dir, name):

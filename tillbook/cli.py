@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import plans, schemas
@@ -17,6 +18,7 @@ from tillbook.jobs.convert_items import convert_items
 from tillbook.jobs.daily_revenue import run_daily_revenue
 from tillbook.jobs.order_archive import FILES_PER_LOAD, OrderArchive
 from tillbook.jobs.order_reports import run_order_reports
+from tillbook.jobs.stored_catalog import StoredCatalog
 from tillbook.models.fraud import score_with_saved_model
 from tillbook.operators.category_prices import DEFAULT_PRICE_LIMIT
 from tillbook.operators.order_counts import DEFAULT_REPORT_MONTH
@@ -24,7 +26,7 @@ from tillbook.session import build_session
 from tillbook.sinks.files import write_parquet
 from tillbook.sources.avro import AVRO_FORMAT
 from tillbook.sources.tables import ShopTables
-from tillbook.sources.text import MalformedLineError
+from tillbook.sources.text import MalformedLineError, read_lines
 from tillbook.streaming import order_changes, sales, text_reports
 from tillbook.streaming.base import FILES_PER_BATCH, stream_lines, stream_records
 
@@ -100,6 +102,14 @@ def _load_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"loaded {loaded} new files")
 
 
+def _merge_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a pipe text export into the catalog stored in OUTPUT."""
+    first_catalog = spark.read.parquet(args.start_from) if args.start_from else None
+    catalog = StoredCatalog(spark, args.output)
+    catalog.merge(read_lines(spark, args.input), first_catalog)
+    _show({"products": catalog.read().groupBy("merge_action").count()}, args)
+
+
 def _score_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the orders in a folder of stored tables with a saved fraud model."""
     shop = ShopTables(spark, args.input)
@@ -131,7 +141,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report on a folder of stored tables and write it to OUTPUT/result."""
     report = available_reports()[args.name]
     accepted = inspect.signature(report).parameters
-    given = {name: getattr(args, name) for name in ("month", "report_date", "first_day", "zone")}
+    given = {name: getattr(args, name) for name in args.report_options}
     options = {name: value for name, value in given.items() if value is not None}
     for name in options.keys() - accepted.keys():
         raise UsageError(f"{args.name} takes no --{name.replace('_', '-')}")
@@ -180,6 +190,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     load = command("load-orders", _load_orders)
     load.add_argument("--files-per-batch", type=_positive, default=FILES_PER_LOAD)
+    merge = command("merge-catalog", _merge_catalog)
+    merge.add_argument("--start-from", help="the Parquet table of products for the first merge")
     command("score-orders", _score_orders).add_argument("--model", required=True)
 
     stream = command("stream", _stream, list(STREAMS), inputs="+")
@@ -189,10 +201,16 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--catalog", help="the Parquet table of products, for item-landing")
 
     report = command("report", _report, list(available_reports()))
-    report.add_argument("--month", help="for daily_status_counts")
-    report.add_argument("--zone", help="for local_daily_revenue")
-    report.add_argument("--report-date", type=date.fromisoformat, help="for dormant_products")
-    report.add_argument("--first-day", type=date.fromisoformat, help="first day to predict")
+    options = [
+        report.add_argument("--limit", type=_positive, help="for order_status_counts"),
+        report.add_argument("--order-by", choices=["count", "status"], help="likewise"),
+        report.add_argument("--month", help="for daily_status_counts"),
+        report.add_argument("--zone", help="for local_daily_revenue"),
+        report.add_argument("--price-limit", type=float, help="for reports on cheap products"),
+        report.add_argument("--report-date", type=date.fromisoformat, help="for dormant_products"),
+        report.add_argument("--first-day", type=date.fromisoformat, help="first day to predict"),
+    ]
+    report.set_defaults(report_options=[option.dest for option in options])
     return parser
 
 
@@ -203,7 +221,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tillbook").setLevel(logging.INFO)
     try:
         args.run(spark or build_session(master=args.master), args)
-    except (FileExistsError, MalformedLineError, UsageError) as error:
+    except (AnalysisException, FileExistsError, MalformedLineError, UsageError) as error:
         print(f"tillbook: {error}", file=sys.stderr)
         return 1
     return 0

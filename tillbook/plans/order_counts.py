@@ -32,9 +32,12 @@ MONTHLY_STATUS_COUNTS_SQL = _period_counts_sql("left(order_date, 7)")
 YEARLY_STATUS_COUNTS_SQL = _period_counts_sql("left(order_date, 4)")
 
 
-def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders per status, most frequent first."""
-    return order_counts.order_status_counts(valid_orders(ShopTables(spark, data_dir).orders_text))
+def order_status_counts(
+    spark: SparkSession, data_dir: str, order_by: str = "count", limit: int | None = None
+) -> DataFrame:
+    """Orders per status, most frequent first unless ordered by ``"status"``."""
+    orders = valid_orders(ShopTables(spark, data_dir).orders_text)
+    return order_counts.order_status_counts(orders, order_by=order_by, limit=limit)
 
 
 def daily_status_counts(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import catalog, category_prices, price_tiers
+from tillbook.operators.category_prices import DEFAULT_PRICE_LIMIT
 from tillbook.plans.common_sql import VALID_PRODUCTS_SQL, money_sql
 from tillbook.sources.tables import ShopTables
 from tillbook.sources.text import valid_products
@@ -24,9 +25,11 @@ FROM {_CHEAP_SQL} GROUP BY 1 ORDER BY 1
 """
 
 
-def category_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_price_stats(
+    spark: SparkSession, data_dir: str, price_limit: float = DEFAULT_PRICE_LIMIT
+) -> DataFrame:
     """Price range, distinct products and mean price of each category's cheap products."""
-    return category_prices.category_price_stats(_exported(spark, data_dir))
+    return category_prices.category_price_stats(_exported(spark, data_dir), price_limit)
 
 
 DECIMAL_CATEGORY_PRICE_STATS_SQL = f"""
@@ -37,9 +40,11 @@ FROM {_CHEAP_SQL} GROUP BY 1 ORDER BY 1
 """
 
 
-def category_price_stats_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_price_stats_sql(
+    spark: SparkSession, data_dir: str, price_limit: float = DEFAULT_PRICE_LIMIT
+) -> DataFrame:
     """The price statistics from the SQL statement, with a two-place decimal mean."""
-    return category_prices.category_price_stats_sql(_exported(spark, data_dir))
+    return category_prices.category_price_stats_sql(_exported(spark, data_dir), price_limit)
 
 
 CATEGORY_PRICE_FOLD_SQL = f"""
@@ -51,9 +56,11 @@ FROM {_CHEAP_SQL} GROUP BY 1 ORDER BY 1
 """
 
 
-def category_price_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_price_fold(
+    spark: SparkSession, data_dir: str, price_limit: float = DEFAULT_PRICE_LIMIT
+) -> DataFrame:
     """The price statistics counting lines, with an unrounded mean."""
-    return category_prices.category_price_fold(_exported(spark, data_dir))
+    return category_prices.category_price_fold(_exported(spark, data_dir), price_limit)
 
 
 TOP_PRICED_PRODUCTS_SQL = """
@@ -64,9 +71,11 @@ FROM products WHERE isfinite(product_price) AND product_price < 100 QUALIFY pric
 """
 
 
-def top_priced_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_priced_products(
+    spark: SparkSession, data_dir: str, price_limit: float = DEFAULT_PRICE_LIMIT
+) -> DataFrame:
     """The products at the five highest prices below the limit in each category."""
-    return catalog.top_priced_products(ShopTables(spark, data_dir).products)
+    return catalog.top_priced_products(ShopTables(spark, data_dir).products, price_limit)
 
 
 CATEGORY_PRICE_OUTLIERS_SQL = f"""

@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import bought_together, product_sales
+from tillbook.operators.category_prices import DEFAULT_PRICE_LIMIT
 from tillbook.plans.common_sql import AMOUNT_SQL, UNIQUE_ITEMS_SQL, UNIQUE_LINES_SQL, money_sql
 from tillbook.sources.tables import ShopTables
 
@@ -74,10 +75,12 @@ WHERE isfinite(product_price) GROUP BY 1, 2
 """
 
 
-def category_price_realization(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_price_realization(
+    spark: SparkSession, data_dir: str, price_limit: float = DEFAULT_PRICE_LIMIT
+) -> DataFrame:
     """What was charged against list prices, for cheap and other products of each category."""
     shop = ShopTables(spark, data_dir)
-    return product_sales.category_price_realization(shop.items, shop.products)
+    return product_sales.category_price_realization(shop.items, shop.products, price_limit)
 
 
 CATEGORY_REFUND_RATES_SQL = f"""

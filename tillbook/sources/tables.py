@@ -3,10 +3,18 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillbook import schemas
 
+TABLES = {
+    "orders_avro": schemas.ORDERS,
+    "order_items_avro": schemas.ITEMS,
+    "order_changes": schemas.CHANGES,
+    "products": schemas.PRODUCTS,
+    "orders_text": schemas.ORDERS_TEXT,
+    "products_text": schemas.PRODUCTS_TEXT,
+}
+
 
 @dataclass(frozen=True)
 class ShopTables:
@@ -19,35 +27,35 @@ class ShopTables:
         """Where the table of that name lies."""
         return f"{str(self.data_dir).rstrip('/')}/{name}.parquet"
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
     @property
     def orders(self) -> DataFrame:
         """Orders as first exported. Rows that share an ``order_id`` are copies."""
-        return self._read("orders_avro", schemas.ORDERS)
+        return self._read("orders_avro")
 
     @property
     def items(self) -> DataFrame:
         """Order items. Rows that share an ``order_item_id`` are copies."""
-        return self._read("order_items_avro", schemas.ITEMS)
+        return self._read("order_items_avro")
 
     @property
     def changes(self) -> DataFrame:
         """Later changes to orders. Rows that share a ``change_id`` are copies."""
-        return self._read("order_changes", schemas.CHANGES)
+        return self._read("order_changes")
 
     @property
     def products(self) -> DataFrame:
         """The catalog, one row per product and without nulls."""
-        return self._read("products", schemas.PRODUCTS)
+        return self._read("products")
 
     @property
     def orders_text(self) -> DataFrame:
         """The raw lines of the comma text export of orders, with the file each came in."""
-        return self._read("orders_text", schemas.ORDERS_TEXT)
+        return self._read("orders_text")
 
     @property
     def products_text(self) -> DataFrame:
         """The raw lines of the newest pipe text export of the catalog."""
-        return self._read("products_text", schemas.PRODUCTS_TEXT)
+        return self._read("products_text")
