@@ -2,9 +2,17 @@
 
 import pytest
 
+from tests.messy_shop import write_empty_shop
 from tillbook.cli import available_reports
 
 
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty-shop")
+    write_empty_shop(folder)
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", available_reports())
 def test_report_is_empty(spark, empty_dir, name):
     assert available_reports()[name](spark, empty_dir).collect() == []
