@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame, item, millis, order, product
 from tests.compare import assert_same_rows, query, rows_of
 from tillbook import schemas
-from tillbook.models import categories, forecast, fraud
+from tillbook.models import categories, forecast, fraud, segments
 from tillbook.operators.price_tiers import category_price_tiers
 from tillbook.plans import predictions, prices
 from tillbook.plans.common_sql import (
@@ -160,6 +160,14 @@ def test_segments_are_tight_clusters_of_the_true_measures(spark, request, shop,
     assert np.allclose([row.centre for row in profiles], means)
 
 
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_fewer_kinds_of_customer_than_segments_get_one_each(spark, kinds):
+    orders = [order(n, f"2014-07-0{1 + n % kinds}", customer=n) for n in range(12)]
+    tables = frame(spark, schemas.ORDERS, orders), frame(spark, schemas.ITEMS, [])
+    sizes = segments.customer_segments(*tables).groupBy("segment").count().collect()
+    assert [size for _, size in sizes] == [12 // kinds] * kinds
+
+
 def purchases(data_dir: str) -> tuple[dict, dict]:
     """The products of each customer before the first recommended day, and from it on."""
     statement = f"""

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from tests.builders import write_lines
 from tests.compare import plan_of
+from tillbook.jobs.order_archive import OrderArchive
 from tillbook.plans import order_counts, prices, product_sales, revenue
+from tillbook.scaling.key_ranges import rows_for_keys
+from tillbook.sinks.batch_table import BatchTable
 
 
 def scans(plan: str) -> list[set[str]]:
@@ -44,3 +48,17 @@ def test_revenue_reads_few_columns_and_shuffles_each_table_once(spark, sample_di
 def test_a_day_is_cut_to_its_top_products_before_and_after_the_shuffle(spark, sample_dir):
     plan = plan_of(product_sales.top_products_per_day(spark, sample_dir))
     assert steps(plan, "WindowGroupLimit") == 2
+
+
+def test_a_batch_reads_a_stored_table_only_near_its_own_keys(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id long")
+    table.append(0, spark.range(2000))
+    plan = plan_of(rows_for_keys(table.read(), spark.range(1500, 1503), "id"))
+    assert "GreaterThanOrEqual(id,1500), LessThanOrEqual(id,1502)" in plan
+
+
+def test_a_month_of_the_archive_is_read_from_its_own_folders(spark, tmp_path):
+    archive = OrderArchive(spark, str(tmp_path / "orders"))
+    archive.load_folder(write_lines(tmp_path / "in" / "a.txt", ["1,2014-07-01,1,PAID"]))
+    plan = plan_of(archive.orders().where("order_month = '2014-07'"))
+    assert re.search(r"PartitionFilters: .*= 2014-07", plan)

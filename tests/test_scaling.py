@@ -40,6 +40,17 @@ def test_no_task_gets_most_of_a_hot_key(spark, exact_copies):
     assert max(row.hot for row in loads) < 100_000
 
 
+@pytest.mark.usefixtures("outgrown")
+def test_a_task_that_runs_again_gives_each_row_the_same_salt(spark):
+    rows = spark.range(0, 200, 1, 4).withColumn("key", F.lit(1))
+    first, again = (
+        joins.salt_hot_keys(arrival, spark.range(2).toDF("key"), ["key"])[0]
+        for arrival in (rows, rows.sortWithinPartitions(F.desc("id")))
+    )
+    assert len(first.columns) == 3
+    assert_same_rows(again, first)
+
+
 def test_a_table_is_broadcast_only_within_the_limit(spark):
     def is_broadcast(size: int) -> bool:
         return "Broadcast" in plan_of(joins.look_up(spark.range(100), spark.range(size), ["id"]))

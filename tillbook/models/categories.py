@@ -2,7 +2,7 @@
 
 Each word votes for the categories in which it is clearly more common than their size explains.
 The model is nothing but counts, so a product can be taken out of it exactly by subtracting one.
-Every product is thus judged by all the others, and never by its own category.
+Every product is thus placed by all the others, and never by its own category.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -34,7 +34,8 @@ def customer_segments(
     located = {"point": point, "features": array_to_vector(point)}
     # Customers with equal measures are one weighted point, so the iterations see far fewer rows.
     points = customers.groupBy(*MEASURES).count().sortWithinPartitions(*MEASURES)
-    k_means = KMeans(k=segments, seed=seed, weightCol="count", maxIter=60, tol=0.01)
+    # The row solver, because the block solver fails if there are fewer points than segments.
+    k_means = KMeans(k=segments, seed=seed, weightCol="count", solver="row", maxIter=60, tol=0.01)
     assigned = k_means.fit(points.withColumns(located)).transform(customers.withColumns(located))
     return assigned.withColumn("segment", F.col("prediction") + 1).drop("features", "prediction")
 

@@ -118,10 +118,10 @@ class StalledOrders(StreamJob):
         self.patience_millis = patience_millis
         self.history = self.table("history", _CHANGE_SCHEMA)
         self.clock = self.table("clock", "changed_at long")
-        verdicts = self.table(
-            "alerts", f"{_CHANGE_SCHEMA}, resumed_at long, is_stalled boolean, judged_in long"
+        alerts = self.table(
+            "alerts", f"{_CHANGE_SCHEMA}, resumed_at long, is_stalled boolean, assessed_in long"
         )
-        self.verdicts = UpsertTable(verdicts, "change_id", ["judged_in"])
+        self.alerts = UpsertTable(alerts, "change_id", ["assessed_in"])
 
     def transform(self, changes: DataFrame) -> DataFrame:
         return changes.select(*_CHANGE_COLUMNS)
@@ -136,11 +136,11 @@ class StalledOrders(StreamJob):
         times = times.unionByName(arrived.select("changed_at"), allowMissingColumns=True)
         earlier, now = times.agg(F.max("earlier"), F.max("changed_at")).first()
         if now is not None:
-            self._judge(batch_id, arrived, now if earlier is None else earlier, now)
+            self._assess(batch_id, arrived, now if earlier is None else earlier, now)
         self.clock.replace(batch_id, self.spark.sql("SELECT :now AS changed_at", {"now": now}))
         self.history.compact_if_due("order_id", DataFrame.distinct)
 
-    def _judge(self, batch_id: int, arrived: DataFrame, earlier: int, now: int) -> None:
+    def _assess(self, batch_id: int, arrived: DataFrame, earlier: int, now: int) -> None:
         history, changed_at = self.history.read(), F.col("changed_at")
         waits = ~F.col("is_deleted") & F.col("order_status").isin(*WAITING_STATUSES)
         old_wait = waits & (changed_at < now - self.patience_millis)
@@ -150,11 +150,11 @@ class StalledOrders(StreamJob):
 
         resumed_at = F.col("after.changed_at")
         stalled = F.coalesce(resumed_at, F.lit(now)) - changed_at > self.patience_millis
-        verdict = {"resumed_at": resumed_at, "is_stalled": stalled, "judged_in": F.lit(batch_id)}
+        outcome = {"resumed_at": resumed_at, "is_stalled": stalled, "assessed_in": F.lit(batch_id)}
         with cached(look_up(nearby, orders.distinct(), ["order_id"], "left_semi")) as changes:
             followed = ordered_changes(changes).with_columns(after=next_row("changed_at"))
-            self.verdicts.put(batch_id, followed.to_frame().where(old_wait).withColumns(verdict))
+            self.alerts.put(batch_id, followed.to_frame().where(old_wait).withColumns(outcome))
 
     def result(self) -> DataFrame:
-        alerts = self.verdicts.read().where("is_stalled")
-        return alerts.select("change_id", "order_id", "order_status", "changed_at", "resumed_at")
+        standing = self.alerts.read().where("is_stalled")
+        return standing.select("change_id", "order_id", "order_status", "changed_at", "resumed_at")
