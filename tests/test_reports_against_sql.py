@@ -3,6 +3,7 @@
 import pytest
 
 from tests.compare import assert_matches_sql
+from tillbook.operators.double_submissions import double_submitted_orders
 from tillbook.plans import (
     audits,
     customers,
@@ -75,3 +76,8 @@ def test_report_equals_its_statement(spark, report, data_dir):
 @pytest.mark.parametrize("report", UNORDERED_REPORTS, ids=lambda report: report.__name__)
 def test_report_is_the_same_on_the_routes_for_huge_tables(spark, report, messy_dir):
     assert_matches_sql(report(spark, messy_dir), STATEMENTS[report], messy_dir)
+
+
+def test_twins_are_exact_even_if_fingerprints_collide(messy, messy_dir):
+    found = double_submitted_orders(messy.orders, messy.items, hash_bits=1)
+    assert_matches_sql(found, audits.DOUBLE_SUBMITTED_ORDERS_SQL, messy_dir)

@@ -30,7 +30,8 @@ def double_submitted_orders(orders: DataFrame, items: DataFrame, hash_bits: int
     lines = look_up(lines, suspects.select("order_id"), ["order_id"], "left_semi")
     lines = materialize(lines.distinct().drop("item_id"), "suspect-lines")
     for hashes in itertools.count(1):
-        twins = _group_alike(suspects.join(_fingerprints(lines, hashes, hash_bits), "order_id"))
+        fingerprinted = suspects.join(_fingerprints(lines, hashes, hash_bits), "order_id")
+        twins = _group_alike(materialize(fingerprinted, "fingerprints"))
         if _baskets_agree(twins, lines):
             return twins.where(F.col("order_id") > F.col("original_order_id"))
 

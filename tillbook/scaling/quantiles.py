@@ -25,9 +25,11 @@ def exact_quantiles(
     consecutive values. The band counts tell which band holds a position, and only such bands are
     then walked value by value. No window sees more than a band, or a row per band.
     """
+    # Known not to be null, so the join below adds no filter and both its sides share one shuffle.
+    whole_value = F.coalesce(F.col(value).cast("long"), F.lit(0))
     histogram = (
         rows.where(F.col(value).isNotNull())
-        .groupBy(F.struct(*keys).alias("group"), F.col(value).cast("long").alias("value"))
+        .groupBy(F.struct(*keys).alias("group"), whole_value.alias("value"))
         .agg(F.count("*").alias("weight"))
         .withColumn("band", F.shiftright("value", band_bits))
     )

@@ -145,16 +145,27 @@ class StalledOrders(StreamJob):
         waits = ~F.col("is_deleted") & F.col("order_status").isin(*WAITING_STATUSES)
         old_wait = waits & (changed_at < now - self.patience_millis)
         newly_old = history.where(old_wait & (changed_at >= earlier - self.patience_millis))
-        orders = arrived.select("order_id").union(newly_old.select("order_id"))
-        nearby = rows_near_keys(history, orders, "order_id")
 
         resumed_at = F.col("after.changed_at")
         stalled = F.coalesce(resumed_at, F.lit(now)) - changed_at > self.patience_millis
         outcome = {"resumed_at": resumed_at, "is_stalled": stalled, "assessed_in": F.lit(batch_id)}
-        with cached(look_up(nearby, orders.distinct(), ["order_id"], "left_semi")) as changes:
+        with cached(_history_from(history, arrived.unionByName(newly_old))) as changes:
             followed = ordered_changes(changes).with_columns(after=next_row("changed_at"))
             self.alerts.put(batch_id, followed.to_frame().where(old_wait).withColumns(outcome))
 
     def result(self) -> DataFrame:
         standing = self.alerts.read().where("is_stalled")
         return standing.select("change_id", "order_id", "order_status", "changed_at", "resumed_at")
+
+
+def _history_from(history: DataFrame, touched: DataFrame) -> DataFrame:
+    """Each order's changes from its earliest touched one on, and the last change before that.
+
+    Older changes keep their successors, so even a very long history is not sorted again.
+    """
+    starts = touched.groupBy("order_id").agg(F.min("changed_at").alias("since"))
+    changes = look_up(rows_near_keys(history, touched, "order_id"), starts, ["order_id"])
+    is_older = F.col("changed_at") < F.col("since")
+    last = F.max(F.struct(*_CHANGE_COLUMNS)).alias("change")
+    last_older = changes.where(is_older).groupBy("order_id").agg(last).select("change.*")
+    return changes.where(~is_older).drop("since").unionByName(last_older)
