@@ -13,10 +13,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting once every build partition is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Batches and iterations repeat their plans, so the compiled code is worth keeping.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # With one class loader for all sessions, a stream shares that code instead of compiling anew.
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording Python call sites costs several JVM round trips per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
