@@ -6,6 +6,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,6 +17,11 @@ from pyspark.sql.types import StructType
 MAX_CONCURRENT_ACTIONS = 9
 
 
+@cache
+def _local_scratch_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="tillbook-")).as_uri()
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder that ``spark.checkpoint.dir`` names.
 
@@ -26,12 +33,11 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     if root is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
-        root = context.getCheckpointDir()
+        root = _local_scratch_root()
     return f"{root.rstrip('/')}/tillbook-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage in a way that outlives any executor. It also tells the planner the real
@@ -39,7 +45,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_dir(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
