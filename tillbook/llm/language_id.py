@@ -25,6 +25,9 @@ PASSAGE_CHARS = 256
 CHUNK_BYTES = 4096
 COMPRESSION_LEVEL = 5
 
+# Zstandard stores a block as it is unless it saves several bytes, so short texts would all tie. With
+# this run behind them, it always saves enough.
+_PADDING = b" " * 64
 _SIGNS_AND_DIGITS = bytes(b for b in range(128) if not chr(b).isalpha() and b not in WHITE_SPACE)
 
 
@@ -99,6 +102,7 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
         COMPRESSION_LEVEL,
         source_size=CHUNK_BYTES,
         dict_size=1 << 16,
+        min_match=4,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
     )
@@ -113,7 +117,7 @@ def _classifier(dictionaries: dict[str, bytes], min_margin: float) -> Callable[[
     def judge(letters: bytes, has_letter: bool | None) -> tuple[str, float, bool]:
         if not (has_letter and languages):
             return UNDETERMINED, 0.0, False
-        letters = b" %b " % letters
+        letters = b" " + letters + _PADDING
         chunks = [letters[at : at + CHUNK_BYTES] for at in range(0, len(letters), CHUNK_BYTES)]
         sizes = [sum(len(compress(chunk)) for chunk in chunks) for compress in compressors]
         best, *others = sorted(sizes)
