@@ -1,62 +1,137 @@
-"""A table of whole numbers under 64-bit hashes, kept as sorted arrays in memory-mapped files.
+"""A table of a few whole numbers under 64-bit hashes, kept as sorted arrays in mapped files.
 
 Each shard is an uncompressed Arrow file for one range of hashes. Workers map the files and search
 them in place, so the tasks of a machine share one copy in its page cache.
+
+An entry takes about five bytes. The leading bits of the sorted hashes change rarely, so a directory
+holds them once for each *slot* of some thirty entries, and an entry keeps the next 32 bits. An
+absent key is mistaken for a present one about once in a hundred million times; a table that must do
+better keeps its hashes whole. Most entries have one of a few rows of values, named by one byte.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from tillbook.llm.arrays import run_offsets
+from tillbook.llm.arrays import list_column, offsets_of, run_offsets
 from tillbook.llm.parcels import bucket_of
 from tillbook.llm.shared_files import write_file
+from tillbook.llm.words import hash_tuples
+
+ENTRIES_PER_SLOT = 32
+# The code of an entry whose row is not among the common ones.
+_RARE = 255
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How the hashes of a table are divided into shards and slots."""
+
+    shards: int
+    expected_entries: int
+    n_columns: int
+    whole_hashes: bool = False
+
+    def split(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot of each key, and what its entry keeps of it."""
+        bits = min(max((self.expected_entries // ENTRIES_PER_SLOT).bit_length(), 1), 32)
+        kept = keys if self.whole_hashes else (keys >> np.uint64(32 - bits)).astype(np.uint32)
+        return (keys >> np.uint64(64 - bits)).view(np.int64), kept
 
 
 def _shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.arrow"
 
 
-def write_shard(folder: str, shard: int, keys: np.ndarray, *columns: np.ndarray) -> None:
-    """Store the rising ``keys`` of one shard, and each column in the narrowest type that fits."""
-    narrow = [column.astype(np.min_scalar_type(column.max(initial=0))) for column in columns]
-    batch = pa.record_batch([keys, *narrow], ["key", *(f"value{n}" for n in range(len(narrow)))])
-    content = pa.BufferOutputStream()
-    with pa.ipc.new_file(content, batch.schema) as writer:
-        writer.write_batch(batch)
-    write_file(f"{folder}/{_shard_name(shard)}", content.getvalue())
+def _common_rows(rows: np.ndarray) -> np.ndarray:
+    """The most frequent rows, in the order of their hashes."""
+    _, firsts, counts = np.unique(hash_tuples(rows), return_index=True, return_counts=True)
+    return rows[:, firsts[np.sort(np.argsort(-counts, kind="stable")[:_RARE])]]
+
+
+class ShardWriter:
+    """Gathers the entries of one shard in their compact form."""
+
+    def __init__(self, layout: Layout):
+        self._layout, self._common, self._parts = layout, None, []
+
+    def add(self, keys: np.ndarray, columns: Sequence[np.ndarray]) -> None:
+        """Add one or more rising keys, all above the earlier ones. No value may be negative."""
+        rows = np.asarray(columns, np.uint64)
+        if self._common is None:
+            self._common = _common_rows(rows)
+        codes = np.searchsorted(hash_tuples(self._common), hash_tuples(rows)).astype(np.uint8)
+        rare = (self._common.take(codes, axis=1, mode="clip") != rows).any(axis=0)
+        codes[rare] = _RARE
+        slots, hashes = self._layout.split(keys)
+        runs = run_offsets(slots)
+        self._parts.append((hashes, codes, rows[:, rare].T, slots[runs[:-1]], np.diff(runs)))
+
+    def write(self, folder: str, shard: int) -> None:
+        """Store the shard. A task that is run again writes the same file."""
+        hashes, codes, rare_rows, slots, sizes = map(np.concatenate, zip(*self._parts))
+        rows = np.concatenate([self._common.T, rare_rows]).ravel()
+        arrays = {
+            "first_slot": slots[:1],
+            "directory": offsets_of(np.bincount(slots - slots[0], sizes)).astype(np.uint32),
+            "hashes": hashes,
+            "codes": codes,
+            "rare_entries": np.flatnonzero(codes == _RARE).astype(np.uint32),
+            "rows": rows.astype(np.min_scalar_type(rows.max())),
+        }
+        batch = pa.record_batch({name: list_column(x, [0, len(x)]) for name, x in arrays.items()})
+        content = pa.BufferOutputStream()
+        with pa.ipc.new_file(content, batch.schema) as writer:
+            writer.write_batch(batch)
+        write_file(f"{folder}/{_shard_name(shard)}", content.getvalue())
+
+
+class _Shard:
+    def __init__(self, path: Path, n_columns: int):
+        with pa.memory_map(str(path)) as file:
+            arrays = [each.values.to_numpy() for each in pa.ipc.open_file(file).get_batch(0).columns]
+        self._first_slot, self._directory, self._hashes, self._codes, self._rare, rows = arrays
+        self._rows = rows.reshape(-1, n_columns)
+
+    def find(self, slots: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys are present and their rows, by a binary search inside each slot."""
+        slots = slots - self._first_slot
+        entry, end = (self._directory.take(at, mode="clip").astype(int) for at in (slots, slots + 1))
+        for power in reversed(range(int((end - entry).max()).bit_length())):
+            further = entry + (1 << power)
+            not_past = (further < end) & (self._hashes.take(further, mode="clip") <= hashes)
+            entry += not_past * (1 << power)
+        found = np.flatnonzero((entry < end) & (self._hashes.take(entry, mode="clip") == hashes))
+        numbers = self._codes.take(entry[found]).astype(int)
+        rare = np.flatnonzero(numbers == _RARE)
+        places = np.searchsorted(self._rare, entry[found[rare]].astype(np.uint32))
+        numbers[rare] = len(self._rows) - len(self._rare) + places
+        return found, self._rows.take(numbers, axis=0)
 
 
 class HashArrays:
     """A stored table, seen from a machine on which ``folder`` is a path.
 
-    ``filled`` tells for every shard whether it has a file, so a lost file is an error and is not
-    mistaken for an empty shard.
+    Only the shards listed as ``filled`` have a file, so a lost file is an error and is not mistaken
+    for an empty shard.
     """
 
-    def __init__(self, folder: str, filled: Sequence[bool], n_columns: int):
-        self._folder, self._filled, self._n_columns = Path(folder), filled, n_columns
-        self._mapped: dict[int, list[np.ndarray]] = {}
-
-    def _shard(self, shard: int) -> list[np.ndarray]:
-        if shard not in self._mapped:
-            with pa.memory_map(str(self._folder / _shard_name(shard))) as file:
-                batch = pa.ipc.open_file(file).get_batch(0)
-            self._mapped[shard] = [column.to_numpy() for column in batch.columns]
-        return self._mapped[shard]
+    def __init__(self, folder: str, layout: Layout, filled: Sequence[int]):
+        self._layout = layout
+        self._shards = {n: _Shard(Path(folder, _shard_name(n)), layout.n_columns) for n in filled}
 
     def get(self, keys: np.ndarray) -> np.ndarray:
-        """One row per column with its value for each key, which is 0 for an absent key."""
+        """An array per column with its value for each key, which is 0 for an absent key."""
         wanted, places = np.unique(keys, return_inverse=True)
-        shards = bucket_of(wanted, len(self._filled))
-        values = np.zeros((self._n_columns, len(wanted)), np.int64)
-        for start, end in pairwise(run_offsets(shards).tolist()):
-            if self._filled[shards[start]]:
-                stored, *columns = self._shard(int(shards[start]))
-                rows = np.searchsorted(stored, wanted[start:end])
-                found = np.flatnonzero(stored.take(rows, mode="clip") == wanted[start:end])
-                values[:, start + found] = [column[rows[found]] for column in columns]
-        return values.take(places, axis=1)
+        numbers = bucket_of(wanted, self._layout.shards)
+        slots, hashes = self._layout.split(wanted)
+        values = np.zeros((len(wanted), self._layout.n_columns), np.int64)
+        for start, end in pairwise(run_offsets(numbers).tolist()):
+            if shard := self._shards.get(numbers[start]):
+                found, rows = shard.find(slots[start:end], hashes[start:end])
+                values[start + found] = rows
+        return values.take(places, axis=0).T

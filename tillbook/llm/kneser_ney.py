@@ -1,50 +1,32 @@
 """An n-gram language model with interpolated modified Kneser-Ney smoothing.
 
 The formulas are those of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
-Modeling" (1998). Nothing is sampled or pruned. One shuffle counts the words, one the longest
-n-grams, and one more for each shorter length sums what the longer n-grams hand down. Every shuffle
-is by the hash of a whole n-gram and is summed beforehand, so a frequent word makes no task larger.
+Modeling" (1998). Nothing is sampled or pruned. The counts lie in sorted hash arrays, which workers
+map into memory, so scoring needs no shuffle.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.filesystem import qualified
-from tillbook.llm.arrays import row_sums, sum_by_key
-from tillbook.llm.hash_arrays import HashArrays, write_shard
-from tillbook.llm.parcels import PARCELS_SCHEMA, bucket_of, pack, unpack
-from tillbook.llm.shared_files import mounted_path
-from tillbook.llm.tasks import Columns, map_groups, map_slices, with_text_columns
-from tillbook.llm.words import Words, hash_tuples
-from tillbook.runtime import materialize, scratch_dir
-from tillbook.scaling.limits import shuffle_partitions
+from tillbook.llm.arrays import row_sums
+from tillbook.llm.ngram_counts import BEGIN_ID, CountTable, count_ngrams, ngrams_of, tokens_of
+from tillbook.llm.tasks import Columns, with_text_columns
+from tillbook.llm.words import hash_tuples
 
 # The discounts of counts 1, 2 and 3 or more, where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-COUNTING_SLICE_BYTES = 4 << 20
-
-# The hash that stands for the end of a text, and the id that pads its beginning.
-_END_HASH, _BEGIN_ID = 0, 0
-# An n-gram has its adjusted count. As a context it also has the sum of its followers' adjusted
-# counts, and how many of those are 1, 2, and 3 or more.
-_STATISTICS = 5
-_SUMMARY_SCHEMA = "shard long, total long, n1 long, n2 long, n3 long, n4 long"
-_SCORES_SCHEMA = "n_tokens long, n_known long, base_score double, score double"
 
 
 def estimate_discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
     """The three discounts, from how many n-grams have an adjusted count of 1, 2, 3 and 4."""
-    if not all(counts_of_counts):
+    seen = dict(zip((1, 2, 3, 4), counts_of_counts))
+    if not all(seen.values()):
         return FALLBACK_DISCOUNTS
-    seen = dict(enumerate(counts_of_counts, 1))
     ratio = seen[1] / (seen[1] + 2 * seen[2])
     discounts = tuple(k - (k + 1) * ratio * seen[k + 1] / seen[k] for k in (1, 2, 3))
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
@@ -52,59 +34,30 @@ def estimate_discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A model whose tables lie in ``folder``. Table 0 holds the words, and table n the n-grams."""
+    """The stored words of a corpus, and its n-grams from the shortest to the longest."""
 
-    folder: str
-    train_tokens: int
-    vocabulary_size: int
-    discounts: dict[int, tuple[float, ...]]
-    filled_shards: dict[int, np.ndarray]
-    # The sum of the adjusted counts of all words, and how many of those are 1, 2, and 3 or more.
-    empty_context: tuple[int, int, int, int]
+    words: CountTable
+    ngrams: list[CountTable]
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int, shard_text_bytes: int = 6 << 20) -> "KneserNeyModel":
+    def fit(
+        cls, docs: DataFrame, order: int = 3, shard_text_bytes: int = 128 << 20
+    ) -> "KneserNeyModel":
         """Count the n-grams of up to ``order`` tokens in every ``text``, repeated rows included.
 
         Tokens are the words between ASCII white space, with A-Z in lower case, and then an end. A
-        null text is an empty one. Each table has a shard for every ``shard_text_bytes`` of text.
+        null text is an empty one. Each table has at least a file per ``shard_text_bytes`` of text.
         The tables are written below ``spark.checkpoint.dir``. If that is not a mounted folder,
         Spark hands each executor a copy to map.
         """
         if order < 1:
             raise ValueError("order must be at least 1")
-        spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
-        folder = qualified(spark, scratch_dir(spark, "language-model"))
-        text_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0]
-        shards = max(shuffle_partitions(docs), math.ceil((text_bytes or 0) / shard_text_bytes))
-        discounts, filled = {}, {}
-
-        def publish(table: int, summaries: DataFrame) -> list[int]:
-            """The sums of a finished table's summaries, of which there is one per shard."""
-            numbers, *figures = (column.to_numpy() for column in summaries.toArrow().columns)
-            filled[table] = np.isin(np.arange(shards), numbers)
-            if mounted_path(folder) is None and len(numbers):
-                spark.sparkContext.addFile(_table_folder(folder, table), recursive=True)
-            return [int(figure.sum()) for figure in figures]
-
-        def scan(function) -> DataFrame:
-            return map_slices(texts, "text", function, PARCELS_SCHEMA, COUNTING_SLICE_BYTES)
-
-        store = partial(_store_words, folder=folder, shards=shards)
-        words = scan(partial(_count_words, shards=shards))
-        tokens, size = publish(0, map_groups(words, ["bucket"], store, "shard long, n long, v long"))
-
-        parcels = scan(partial(_count_ngrams, folder=folder, filled=filled[0], order=order))
-        for length in range(order, 0, -1):
-            store = partial(_store_ngrams, folder=folder, shards=shards, length=length, order=order)
-            stored = map_groups(parcels, ["bucket"], store, f"{_SUMMARY_SCHEMA}, {PARCELS_SCHEMA}")
-            stored = materialize(stored, "n-grams", compression="zstd")
-            summaries = stored.where("shard IS NOT NULL").drop("bucket", "parcel")
-            total, *counts_of_counts = publish(length, summaries)
-            discounts[length] = estimate_discounts(counts_of_counts)
-            parcels = stored.where("shard IS NULL").select("bucket", "parcel")
-        once, twice = counts_of_counts[:2]
-        return cls(folder, tokens, size, discounts, filled, (total, once, twice, size - once - twice))
+        return cls(*count_ngrams(docs, order, shard_text_bytes))
+
+    @property
+    def train_tokens(self) -> int:
+        """How many tokens the model has counted."""
+        return self.words.total
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
@@ -115,127 +68,46 @@ class KneserNeyModel:
         length are read whole, each row is scored by itself, the new columns replace any of the same
         names, and no rows give no rows.
         """
-        scored = with_text_columns(docs, "text", lambda: _Scorer(self), _SCORES_SCHEMA)
+        schema = "n_tokens long, n_known long, base_score double, score double"
+        scored = with_text_columns(docs, "text", lambda: _Scorer(self), schema)
         return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
-def _table_folder(folder: str, table: int) -> str:
-    return f"{folder}/{folder.rpartition('/')[2]}-{table}"
-
-
-def _open_table(folder: str, table: int, filled: np.ndarray, n_columns: int) -> HashArrays:
-    uri = _table_folder(folder, table)
-    path = mounted_path(uri) or SparkFiles.get(uri.rpartition("/")[2])
-    return HashArrays(path, filled, n_columns)
-
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the tokens of all texts, and the offsets of each text."""
-    words = Words(texts)
-    offsets = words.offsets + np.arange(len(words.offsets))
-    return np.insert(words.hashes, words.offsets[1:], _END_HASH), offsets
-
-
-def _ngrams(ids: np.ndarray, offsets: np.ndarray, length: int) -> list[np.ndarray]:
-    """The n-gram that ends in each token, as one array of ids for each of its places."""
-    columns = [ids.astype(np.uint64)]
-    while len(columns) < length:
-        columns.insert(0, np.roll(columns[0], 1))
-        columns[0][offsets[:-1]] = _BEGIN_ID
-    return columns
-
-
-def _count_words(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[Columns]:
-    for batch in batches:
-        hashes, counts = np.unique(_tokens(batch["text"])[0], return_counts=True)
-        yield pack(bucket_of(hashes, shards), hashes, counts)
-
-
-def _store_words(parcels: pa.Table, folder: str, shards: int) -> Columns:
-    """Store each word's count and id. Frequent words get low ids, which pack into fewer bytes."""
-    shard, (hashes, counts) = parcels["bucket"][0].as_py(), unpack(parcels, 2)
-    distinct, counts = sum_by_key(hashes, counts.astype(np.int64))
-    ranks = np.argsort(np.argsort(-counts, kind="stable"))
-    write_shard(_table_folder(folder, 0), shard, hashes[distinct], counts, ranks * shards + shard + 1)
-    return [shard], [counts.sum()], [len(counts)]
-
-
-def _count_ngrams(
-    batches: Iterator[pa.RecordBatch], folder: str, filled: np.ndarray, order: int
-) -> Iterator[Columns]:
-    vocabulary = _open_table(folder, 0, filled, 2)
-    for batch in batches:
-        hashes, offsets = _tokens(batch["text"])
-        ngrams = _ngrams(vocabulary.get(hashes)[1], offsets, order)
-        yield _summed(ngrams, [np.ones(len(hashes), np.int64)], len(filled))
-
-
-def _summed(ngrams: Sequence[np.ndarray], amounts: Sequence[np.ndarray], shards: int) -> Columns:
-    """Parcels of each distinct n-gram with the sums of its amounts."""
-    keys = hash_tuples(ngrams)
-    distinct, *sums = sum_by_key(keys, *amounts)
-    return pack(bucket_of(keys[distinct], shards), *(ids[distinct] for ids in ngrams), *sums)
-
-
-def _store_ngrams(parcels: pa.Table, folder: str, shards: int, length: int, order: int) -> Columns:
-    """Store one shard. The result is its summary, and parcels for the next shorter n-grams."""
-    shard = parcels["bucket"][0].as_py()
-    records = unpack(parcels, length + (1 if length == order else _STATISTICS))
-    keys = hash_tuples(records[:length])
-    distinct, counts, *as_context = sum_by_key(keys, *records[length:])
-    write_shard(_table_folder(folder, length), shard, keys[distinct], counts, *as_context)
-    summary = {"shard": [shard], "total": [int(counts.sum())]}
-    summary |= {f"n{k}": [np.count_nonzero(counts == k)] for k in (1, 2, 3, 4)}
-    rows = [pa.table(summary | {"bucket": pa.nulls(1, pa.int64()), "parcel": [None]})]
-    if length > 1:
-        ngrams, nothing = records[:length, distinct], np.zeros(len(counts), np.uint8)
-        # A suffix counts the different words before it, but in full at the start of a text.
-        continued = np.where(ngrams[1] == _BEGIN_ID, counts, 1)
-        kinds = [(np.minimum(counts, 3) == k).astype(np.uint32) for k in (1, 2, 3)]
-        for shorter, amounts in (
-            (ngrams[1:], [continued, nothing, nothing, nothing, nothing]),
-            (ngrams[:-1], [nothing, counts, *kinds]),
-        ):
-            rows.append(pa.table(list(_summed(shorter, amounts, shards)), ["bucket", "parcel"]))
-    return pa.concat_tables(rows, promote_options="permissive").columns
-
-
 class _Scorer:
     """Scores batches of texts in one task."""
 
     def __init__(self, model: KneserNeyModel):
-        self._model, self._order = model, len(model.discounts)
-        widths = {0: 2, self._order: 1}
-        self._tables = {
-            table: _open_table(model.folder, table, filled, widths.get(table, _STATISTICS))
-            for table, filled in model.filled_shards.items()
-        }
+        self._words, self._tables = model.words.open(), [table.open() for table in model.ngrams]
+        self._discounts = [
+            np.array([0, *estimate_discounts(table.counts_of_counts)]) for table in model.ngrams
+        ]
+        self._tokens, self._outcomes = model.train_tokens, sum(model.words.counts_of_counts) + 1
+        once, twice, *more = model.ngrams[0].counts_of_counts
+        self._empty_context = np.array([model.ngrams[0].total, once, twice, sum(more)])[:, None]
 
     def __call__(self, texts: pa.Array) -> Columns:
-        hashes, offsets = _tokens(texts)
-        counts, ids = self._tables[0].get(hashes)
-        outcomes = self._model.vocabulary_size + 1
-        base = np.log10((counts + 1) / (self._model.train_tokens + outcomes))
-        ngrams = _ngrams(np.where(counts > 0, ids, -1), offsets, self._order)
+        hashes, offsets = tokens_of(texts)
+        counts, ids = self._words.get(hashes)
+        base = np.log10((counts + 1) / (self._tokens + self._outcomes))
+        ngrams = ngrams_of(np.where(counts > 0, ids, -1), offsets, len(self._tables))
         return (
             np.diff(offsets),
             row_sums(counts > 0, offsets, np.int64),
             row_sums(base, offsets),
-            row_sums(np.log10(self._probabilities(ngrams, offsets, outcomes)), offsets),
+            row_sums(np.log10(self._probabilities(ngrams, offsets)), offsets),
         )
 
-    def _probabilities(self, ngrams: list, offsets: np.ndarray, outcomes: int) -> np.ndarray:
+    def _probabilities(self, ngrams: list[np.ndarray], offsets: np.ndarray) -> np.ndarray:
         """Interpolate upwards from the uniform distribution. An unseen context changes nothing."""
-        chances = np.full(offsets[-1], 1 / outcomes)
-        context = np.array(self._model.empty_context)[:, None]
-        for length in range(1, self._order + 1):
-            table, discounts = self._tables[length], np.array([0, *self._model.discounts[length]])
-            found = table.get(hash_tuples(ngrams[-length:]))
-            kept = found[0] - discounts.take(found[0], mode="clip")
-            freed = sum(discount * followers for discount, followers in zip(discounts[1:], context[1:]))
+        chances, context = np.full(offsets[-1], 1 / self._outcomes), self._empty_context
+        for length, (table, discounts) in enumerate(zip(self._tables, self._discounts), 1):
+            # The padding before a text is looked up too, in the first place.
+            padded = [np.pad(ids, (1, 0), constant_values=BEGIN_ID) for ids in ngrams[-length:]]
+            found = table.get(hash_tuples(padded))
+            kept = found[0, 1:] - discounts.take(found[0, 1:], mode="clip")
+            freed = sum(discount * many for discount, many in zip(discounts[1:], context[1:]))
             np.divide(kept + freed * chances, context[0], out=chances, where=context[0] > 0)
-            # The n-gram that ends in one token is the context of the longer one that ends in the next.
-            context = np.roll(found[1:], 1, axis=1)
-            beginning = hash_tuples(np.full((length, 1), _BEGIN_ID, np.uint64))
-            context[:, offsets[:-1]] = table.get(beginning)[1:]
+            # What ends in one token is the context of the longer n-gram that ends in the next.
+            context = found[1:, :-1]
+            context[:, offsets[:-1]] = found[1:, :1]
         return chances

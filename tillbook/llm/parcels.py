@@ -5,6 +5,9 @@ many times the size of the corpus, so those that a task sends to one bucket shar
 base-128 varints.
 """
 
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -35,6 +38,17 @@ def unpack(parcels: pa.Table, n_fields: int) -> np.ndarray:
     return _from_varints(flat_values(parcels["parcel"])[0]).reshape(-1, n_fields).T
 
 
+def by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """Each bucket with all its parcels, from batches that are sorted by bucket."""
+    runs = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise(run_offsets(batch["bucket"].to_numpy()).tolist())
+    )
+    for bucket, parts in groupby(runs, lambda run: run["bucket"][0].as_py()):
+        yield bucket, pa.Table.from_batches(list(parts))
+
+
 def _to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.ones(len(values), np.uint8)
     for bits in range(7, int(values.max(initial=0)).bit_length(), 7):

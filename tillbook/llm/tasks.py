@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -24,6 +25,7 @@ SLICE_BYTES = 2 << 20
 
 Columns = Sequence
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _contexts_with_library = WeakSet()
 
 
@@ -42,6 +44,20 @@ def ship_library(spark: SparkSession) -> None:
     _contexts_with_library.add(spark.sparkContext)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as it has ended.
+
+    Otherwise they stay until a garbage collection, and those of several steps add up on disk.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     return (slice(*bounds) for bounds in pairwise(run_offsets(starts // slice_bytes).tolist()))
