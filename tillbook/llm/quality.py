@@ -3,8 +3,10 @@
 The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017). Word
 and character n-grams are hashed to rows of an embedding table, a document is the mean of its rows,
 and a softmax layer turns that into probabilities. Both are learned by stochastic gradient descent.
+Each kind of n-gram has the same weight in the mean, so that the characters do not drown the words.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,6 +24,11 @@ from tillbook.scaling.joins import look_up
 
 BUCKET_BITS = 16
 CHARACTER_NGRAMS = (2, 3, 4)
+KINDS = 2 + len(CHARACTER_NGRAMS)
+# A small sample is gone through more often, until it has had this many steps.
+LEAST_STEPS = 4000
+# Every step moves the whole softmax layer but few embeddings, so the layer gets this part of the rate.
+OUTPUT_RATE = 0.01
 # Small slices keep the arrays of one value per character in the processor's cache.
 SLICE_BYTES = 1 << 18
 
@@ -74,7 +81,7 @@ class QualityClassifier:
         sample_bytes: int = 16 << 20,
         dimensions: int = 8,
         epochs: int = 5,
-        learning_rate: float = 0.1,
+        learning_rate: float = 0.5,
         seed: int = 0,
     ) -> "QualityClassifier":
         """Learn the ``label`` (0 or 1) that ``labels`` gives to a ``doc_id`` from its ``text``.
@@ -93,6 +100,9 @@ class QualityClassifier:
         embeddings = np.zeros((1 << BUCKET_BITS, dimensions), np.float32)
         output = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
         bias = np.zeros(2, np.float32)
+        epochs = max(epochs, math.ceil(LEAST_STEPS / max(len(bags), 1)))
+        # A step is spread thinly over a document's rows. This lets a typical mean move by the rate.
+        boost = 1 / np.median([share @ share for share in shares if len(share)] or 1)
         steps = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
         for step, example in enumerate(steps):
             rate, share = learning_rate * (1 - step / len(steps)), shares[example]
@@ -100,10 +110,8 @@ class QualityClassifier:
             mean = share @ vectors
             wanted = np.float32([1 - targets[example], targets[example]])
             error = rate * (wanted - _softmax(mean @ output + bias))
-            # Scaled so that the mean moves equally far, over however many rows it is spread.
-            pull = output @ error / (share @ share or 1)
-            embeddings[rows[example]] = vectors + share[:, None] * pull
-            output += mean[:, None] * error
+            embeddings[rows[example]] = vectors + share[:, None] * (boost * output @ error)
+            output += OUTPUT_RATE * mean[:, None] * error
             bias += error
         return cls(embeddings, output, bias)
 
@@ -139,17 +147,21 @@ def _sample(docs: DataFrame, labels: DataFrame, documents: int, text_bytes: int)
 
 
 def _bags_of_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Each example's distinct embedding rows, and the share of its n-grams that each has."""
+    """Each example's distinct embedding rows, and the weight of each in its mean."""
     for batch in batches:
         kinds = [np.split(rows, offsets[1:-1]) for rows, offsets in _features(batch["text"])]
-        bags = [np.unique(np.concatenate(parts), return_counts=True) for parts in zip(*kinds)]
-        shares = [np.float32(counts / counts.sum()) for _, counts in bags]
-        yield batch["lot"], batch["label"], [rows.view(np.int32) for rows, _ in bags], shares
+        yield batch["lot"], batch["label"], *zip(*map(_bag, zip(*kinds)))
+
+
+def _bag(kinds: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
+    rows, places = np.unique(np.concatenate(kinds), return_inverse=True)
+    sizes = np.array([len(each) for each in kinds])
+    shares = np.bincount(places, 1 / np.repeat(sizes * KINDS, sizes))
+    return rows.view(np.int32), shares.astype(np.float32)
 
 
 def _score(log_odds: np.ndarray, bias: float, texts: pa.Array) -> Columns:
-    totals, counts = np.zeros((2, len(texts)))
+    totals = np.full(len(texts), bias)
     for rows, offsets in _features(texts):
-        totals += row_sums(log_odds.take(rows), offsets)
-        counts += np.diff(offsets)
-    return [np.exp(-np.logaddexp(0, -totals / np.maximum(counts, 1) - bias))]
+        totals += row_sums(log_odds.take(rows), offsets) / np.maximum(np.diff(offsets) * KINDS, 1)
+    return [np.exp(-np.logaddexp(0, -totals))]
