@@ -58,29 +58,24 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Place pieces in their order. For each, the piece that opened its sequence, and its offset.
 
-    Ties go to the tightest gap. The total length calls for some least number of sequences. Up to
-    that number a new sequence competes like any other; beyond it, one is opened only if none fits.
+    Ties go to the tightest gap. The online rule would at times open a sequence just to have its gap
+    in stock. Here all pieces are known and that only wastes room, so one is opened only if none fits.
     """
     open_with_gap = np.zeros(capacity + 1, np.int64)
     sequences = defaultdict(list)
-    unopened = math.ceil(lengths.sum() / capacity)
     openers, offsets = np.empty((2, len(lengths)), np.int64)
     for piece, length in enumerate(lengths.tolist()):
-        # Entry i is for the gap length + i, which shrinks to i. The last is a new sequence.
-        gained = 2.0 * open_with_gap[: capacity - length + 1] + 1
-        lost = 2.0 * open_with_gap[length:] - 1
-        lost[lost < 0] = -np.inf
-        gained[0] = 0
-        if unopened > 0 or not open_with_gap[length:].any():
-            lost[-1] = 0
-        left = int(np.argmin(gained - lost))
-        gap = left + length
-        if gap == capacity:
-            opener, unopened = piece, unopened - 1
-        else:
+        # The gap length + i would shrink to i.
+        rests = np.flatnonzero(open_with_gap[length:])
+        if len(rests):
+            gained = np.where(rests > 0, 2 * open_with_gap[rests] + 1, 0)
+            lost = 2 * open_with_gap[rests + length] - 1
+            gap = int(rests[np.argmin(gained - lost)]) + length
             opener = sequences[gap].pop()
             open_with_gap[gap] -= 1
-        if left:
+        else:
+            gap, opener = capacity, piece
+        if left := gap - length:
             sequences[left].append(opener)
             open_with_gap[left] += 1
         openers[piece], offsets[piece] = opener, capacity - gap
