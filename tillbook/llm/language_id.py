@@ -26,8 +26,8 @@ CHUNK_BYTES = 4096
 COMPRESSION_LEVEL = 5
 
 # Zstandard stores a block as it is unless it saves several bytes, so short texts would all tie. With
-# this run behind them, it always saves enough.
-_PADDING = b" " * 64
+# this run behind them, which no dictionary holds, it always saves enough.
+_PADDING = b" " + bytes(64)
 _SIGNS_AND_DIGITS = bytes(b for b in range(128) if not chr(b).isalpha() and b not in WHITE_SPACE)
 
 
