@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame
+from tests.builders import frame, settings
 from tests.compare import assert_same_rows
+from tillbook.plans import stored_tables
 from tillbook.sinks import files
 
 
@@ -61,3 +62,12 @@ def test_order_runs_through_several_files(spark, tmp_path):
 def test_at_least_one_file_must_be_asked_for(spark, tmp_path):
     with pytest.raises(ValueError, match="num_files"):
         files.write_parquet(spark.range(3), str(tmp_path), num_files=0)
+
+
+@pytest.mark.parametrize(("asked", "written"), [((), 1), ((2,), 2), ((None,), 3)])
+def test_the_caller_alone_decides_on_the_number_of_files(spark, messy, tmp_path, asked, written):
+    messy.products.repartition(3).write.parquet(str(tmp_path / "products.parquet"))
+    with settings(spark, {"spark.sql.files.minPartitionNum": "3"}):
+        exported = stored_tables.write_text_csv(spark, str(tmp_path), str(tmp_path), *asked)
+    assert len(parts(tmp_path / "text")) == written
+    assert_same_rows(exported, messy.products)

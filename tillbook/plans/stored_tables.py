@@ -101,10 +101,17 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 EXPORTED_CATALOG_SQL = "SELECT * FROM products"
 
 
-def write_text_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The catalog exported as headerless comma text and read back."""
-    shop = ShopTables(spark, data_dir)
+def write_text_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, num_files: int | None = 1
+) -> DataFrame:
+    """The catalog exported as ``num_files`` of headerless comma text and read back."""
     target = f"{output_dir or scratch_dir(spark, 'catalog-export')}/text"
-    num_files = files.files_for_input(spark, shop.path("products"))
-    files.write_text_csv(shop.products, target, num_files=num_files)
+    files.write_text_csv(ShopTables(spark, data_dir).products, target, num_files=num_files)
     return files.read_text_csv(spark, target, schemas.PRODUCTS)
+
+
+def write_text_csv_in_parallel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The same export with a file from every task, which is the way for a large catalog."""
+    return write_text_csv(spark, data_dir, output_dir, num_files=None)

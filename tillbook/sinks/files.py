@@ -18,8 +18,6 @@ from tillbook.runtime import run_together
 PARQUET_CODECS = ("gzip", "snappy")
 FORMATS = ("text", *PARQUET_CODECS)
 
-ONE_FILE_MAX_BYTES = 32 * 1024 * 1024
-
 # Quotes are doubled rather than escaped with a backslash, and no value is trimmed.
 _TEXT_DIALECT = {
     "escape": '"',
@@ -31,11 +29,6 @@ _TEXT_DIALECT = {
 }
 
 
-def files_for_input(spark: SparkSession, input_path: str) -> int | None:
-    """A ``num_files`` for an export that grows with its input: one file only if that is small."""
-    return 1 if filesystem.size_in_bytes(spark, input_path) <= ONE_FILE_MAX_BYTES else None
-
-
 def _arrange(rows: DataFrame, num_files: int | None, order_by: Sequence[Column | str]) -> DataFrame:
     if num_files is None:
         return rows.orderBy(*order_by) if order_by else rows
