@@ -20,6 +20,10 @@ def evaluate(spark, function, sql_type: str, values: list) -> list:
     return [result for (result,) in rows.select(function(F.col("value"))).collect()]
 
 
+def parsed(spark, parse, texts: list[str]) -> list:
+    return evaluate(spark, lambda _: F.expr(parse("value")), "string", texts)
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Kathmandu"])
 def test_date_of_a_time_follows_the_zone_asked_for(spark, zone):
     around_clock_changes = ["2014-03-09T07:59:59", "2014-03-10T07:00", "2014-11-03T07:30"]
@@ -58,8 +62,8 @@ def test_integers_are_a_sign_and_ascii_digits_that_fit(spark, parse, bits):
     plain = spellings("+-07.x", 4) + [f"{sign}00{2**bits + n}" for sign in "+-" for n in (-1, 0, 1)]
     numbers = [number_or_none(int, text) for text in plain]
     expected = [n if n is not None and -(2**bits) <= n < 2**bits else None for n in numbers]
-    assert evaluate(spark, parse, "string", plain) == expected
-    assert set(evaluate(spark, parse, "string", [" 7", "7 ", "7\x7f", "1_0", "\uff17"])) == {None}
+    assert parsed(spark, parse, plain) == expected
+    assert set(parsed(spark, parse, [" 7", "7 ", "7\x7f", "1_0", "\uff17"])) == {None}
 
 
 def test_prices_are_decimal_numbers_with_optional_outer_spaces(spark):
@@ -67,7 +71,7 @@ def test_prices_are_decimal_numbers_with_optional_outer_spaces(spark):
     numbers = [number_or_none(float, text) for text in texts]
     with np.errstate(over="ignore"):
         expected = [n if n is None else float(np.float32(n)) for n in numbers]
-    assert evaluate(spark, fields.parse_price, "string", texts) == expected
+    assert parsed(spark, fields.parse_price, texts) == expected
 
 
 def test_cents_round_the_exact_value_of_the_float(spark):

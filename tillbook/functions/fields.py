@@ -1,31 +1,33 @@
 """Strict readers for the fields of a text export. Each gives null for a text it does not accept.
 
 Spark's casts alone would be too kind: they take ``' 7'`` for a number and ``'inf'`` for a price.
+The readers take and return SQL text, so that a whole line is handed to the JVM in one call.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 INTEGER = r"\A[+-]?[0-9]+\z"
 DATE_START = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
 PRICE = r"\A *+(?:NaN|[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?) *+\z"
 
 
-def parse_bigint(text: Column) -> Column:
+def _checked(text: str, pattern: str, sql_type: str) -> str:
+    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS {sql_type}) END"
+
+
+def parse_bigint(text: str) -> str:
     """An optional sign and ASCII digits that fit 64 bits."""
-    return F.when(text.rlike(INTEGER), text.try_cast("bigint"))
+    return _checked(text, INTEGER, "BIGINT")
 
 
-def parse_int(text: Column) -> Column:
+def parse_int(text: str) -> str:
     """An optional sign and ASCII digits that fit 32 bits."""
-    return F.when(text.rlike(INTEGER), text.try_cast("int"))
+    return _checked(text, INTEGER, "INT")
 
 
-def parse_date_text(text: Column) -> Column:
+def parse_date_text(text: str) -> str:
     """The text unchanged if it starts like ``9999-99-99``; the day need not exist."""
-    return F.when(text.rlike(DATE_START), text)
+    return _checked(text, DATE_START, "STRING")
 
 
-def parse_price(text: Column) -> Column:
+def parse_price(text: str) -> str:
     """A decimal number or ``NaN`` as a 32-bit float; sign, exponent and outer spaces may occur."""
-    return F.when(text.rlike(PRICE), text.try_cast("float"))
+    return _checked(text, PRICE, "FLOAT")

@@ -7,7 +7,7 @@ from tillbook.functions.dates import year_month_of
 from tillbook.scaling.joins import look_up
 from tillbook.scaling.ordered import sorted_slices
 from tillbook.sinks.batch_table import BatchTable
-from tillbook.sources.text import ORDER_LAYOUT, list_files, parse_lines, read_lines
+from tillbook.sources.text import ORDER_LAYOUT, listed_files, parse_lines, read_lines
 
 FILES_PER_LOAD = 100
 
@@ -53,9 +53,12 @@ class OrderArchive:
         return stored.groupBy("source_file", "order_month").agg(F.count("*").alias("line_count"))
 
     def load_folder(self, inbox: str, files_per_batch: int = FILES_PER_LOAD) -> int:
-        """Load the text files of a folder that are new, and return how many those were."""
-        lines, offered = read_lines(self.spark, inbox), list_files(self.spark, inbox)
-        return self.load(lines, offered, files_per_batch)
+        """Load the text files of a folder that are new, and return how many those were.
+
+        The folder is listed once, so a file that arrives meanwhile is left for the next load.
+        """
+        lines = read_lines(self.spark, inbox)
+        return self.load(lines, listed_files(lines), files_per_batch)
 
     def load(
         self, lines: DataFrame, offered: DataFrame, files_per_batch: int = FILES_PER_LOAD

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import catalog, category_prices, price_tiers
-from tillbook.operators.category_prices import DEFAULT_PRICE_LIMIT
+from tillbook.operators.category_prices import DEFAULT_PRICE_LIMIT, PRICE_FIELDS
 from tillbook.plans.common_sql import VALID_PRODUCTS_SQL, money_sql
 from tillbook.sources.tables import ShopTables
 from tillbook.sources.text import valid_products
@@ -15,7 +15,7 @@ _MEAN_SQL = "sign(sum(cents)) * ((2 * abs(sum(cents)) + count(*)) // (2 * count(
 
 
 def _exported(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_products(ShopTables(spark, data_dir).products_text)
+    return valid_products(ShopTables(spark, data_dir).products_text, PRICE_FIELDS)
 
 
 CATEGORY_PRICE_STATS_SQL = f"""

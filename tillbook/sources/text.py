@@ -6,8 +6,9 @@ ends up either as a typed row or as a reject with a reason.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +26,12 @@ class Field:
     """One field of a line: free text, or a value that ``parse`` reads or else a ``reason``."""
 
     name: str
-    parse: Callable[[Column], Column] | None = None
+    parse: Callable[[str], str] | None = None
     reason: str | None = None
 
-    def read(self, text: Column) -> Column:
-        """The field's value, null if the text is missing or not acceptable."""
-        return (text if self.parse is None else self.parse(text)).alias(self.name)
+    def read(self, text: str) -> str:
+        """SQL for the field's value, null if the text is missing or not acceptable."""
+        return f"{text if self.parse is None else self.parse(text)} AS {self.name}"
 
 
 @dataclass(frozen=True)
@@ -80,9 +81,14 @@ def with_file_names(text: DataFrame) -> DataFrame:
     return text.select(F.col("value").alias("line"), _file_name())
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``source_file`` name of every file in a folder that is not empty. None is opened."""
-    return spark.read.format("binaryFile").load(path).select(_file_name())
+def listed_files(lines: DataFrame) -> DataFrame:
+    """The ``source_file`` of each non-empty file that :func:`read_lines` found. None is opened."""
+    spark = lines.sparkSession
+    # Spark takes a path for a glob pattern, so the signs of those are escaped.
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in lines.inputFiles()]
+    if not paths:
+        return lines.select("source_file")
+    return spark.read.format("binaryFile").load(paths).select(_file_name())
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -90,30 +96,36 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return with_file_names(spark.read.text(path))
 
 
-def parse_lines(lines: DataFrame, layout: Layout, *, strict: bool = False) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, layout: Layout, *, strict: bool = False, wanted: Sequence[str] | None = None
+) -> DataFrame:
     """Add the typed fields of each ``line`` and a ``reason``, which is null for a valid line.
 
-    With ``strict`` an empty last field is a reason too, since such a line may have been cut.
+    With ``strict`` an empty last field is a reason too, since such a line may have been cut. Free
+    text that is not ``wanted`` is left out, but a line must still have all its fields.
     """
-    parts = F.split("line", re.escape(layout.delimiter), len(layout.fields) + 1)
-    values = (field.read(F.get("parts", index)) for index, field in enumerate(layout.fields))
+    values = [
+        field.read(f"get(parts, {index})")
+        for index, field in enumerate(layout.fields)
+        if field.parse or wanted is None or field.name in wanted
+    ]
+    values.append(f"octet_length(get(parts, {len(layout.fields) - 1})) AS last_bytes")
+    reasons = {"last_bytes IS NULL": "too_few_fields"}
+    reasons |= {f"{field.name} IS NULL": field.reason for field in layout.fields if field.reason}
+    if strict:
+        reasons["last_bytes = 0"] = "empty_last_field"
+    cases = " ".join(f"WHEN {fault} THEN '{reason}'" for fault, reason in reasons.items())
+
+    parts = f"split(line, r'{re.escape(layout.delimiter)}', {len(layout.fields) + 1}) AS parts"
     # Filters are not pushed through a generator, so they reuse the fields instead of each
     # splitting and checking the line again.
-    typed = lines.withColumn("parts", parts).select("*", F.inline(F.array(F.struct(*values))))
-
-    last = F.col(layout.names[-1])
-    reason = F.when(last.isNull(), "too_few_fields")
-    for field in layout.fields:
-        if field.reason is not None:
-            reason = reason.when(F.col(field.name).isNull(), field.reason)
-    if strict:
-        reason = reason.when(last == "", "empty_last_field")
-    return typed.drop("parts").withColumn("reason", reason)
+    typed = lines.selectExpr("*", parts).selectExpr("*", f"inline(array(struct({', '.join(values)})))")
+    return typed.selectExpr("* EXCEPT (parts, last_bytes)", f"CASE {cases} END AS reason")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The valid ones among parsed lines."""
-    return parsed.where(F.col("reason").isNull())
+    return parsed.where("reason IS NULL")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
@@ -161,12 +173,13 @@ def screen(parsed: DataFrame, quarantine_dir: str | None, *, strict: bool = Fals
 
 def valid_orders(lines: DataFrame) -> DataFrame:
     """One typed row per valid order line. Date and status stay exactly as written."""
-    return accepted(parse_lines(lines, ORDER_LAYOUT)).select(ORDER_LAYOUT.names)
+    return accepted(parse_lines(lines, ORDER_LAYOUT)).selectExpr(*ORDER_LAYOUT.names)
 
 
-def valid_products(lines: DataFrame) -> DataFrame:
-    """One typed row per valid catalog line. Texts stay exactly as written."""
-    return accepted(parse_lines(lines, PRODUCT_LAYOUT)).select(PRODUCT_LAYOUT.names)
+def valid_products(lines: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """One typed row per valid catalog line, with all fields or some. Texts stay as written."""
+    parsed = parse_lines(lines, PRODUCT_LAYOUT, wanted=fields)
+    return accepted(parsed).selectExpr(*(fields or PRODUCT_LAYOUT.names))
 
 
 def read_orders_text(
