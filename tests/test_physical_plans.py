@@ -7,9 +7,12 @@ import pytest
 from tests.builders import write_lines
 from tests.compare import plan_of
 from tillbook.jobs.order_archive import OrderArchive
+from tillbook.operators.orders import order_lines
 from tillbook.plans import order_counts, prices, product_sales, revenue
+from tillbook.scaling import id_bitmaps
 from tillbook.scaling.key_ranges import rows_for_keys
 from tillbook.sinks.batch_table import BatchTable
+from tillbook.sources.tables import ShopTables
 
 
 def scans(plan: str) -> list[set[str]]:
@@ -45,6 +48,29 @@ def test_revenue_reads_few_columns_and_shuffles_each_table_once(spark, sample_di
     assert plan.count("hashpartitioning(order_id") == 2
 
 
+@pytest.mark.usefixtures("outgrown")
+def test_filters_and_selections_reach_the_items_through_a_salted_join(spark, sample_dir):
+    shop = ShopTables(spark, sample_dir)
+    lines = order_lines(shop.orders, shop.items).where("order_item_product_id = 7")
+    plan = plan_of(lines.groupBy("order_status").sum("order_item_quantity"))
+    assert "_salt_1" in plan and "EqualTo(order_item_product_id,7)" in plan
+    assert scans(plan) == [
+        {"order_item_id", "order_item_order_id", "order_item_product_id", "order_item_quantity"},
+        {"order_id", "order_status"},
+    ]
+
+
+@pytest.mark.usefixtures("outgrown")
+def test_copies_in_a_large_table_are_counted_in_one_pass(spark, sample_dir, monkeypatch):
+    monkeypatch.delattr(id_bitmaps, "id_bitmaps")
+    counted = id_bitmaps.count_copies(ShopTables(spark, sample_dir).items, "order_item_id")
+    assert len(scans(plan_of(counted))) == 1
+
+
+def test_price_reports_build_no_free_text(spark, sample_dir):
+    assert "productDesc" not in plan_of(prices.category_price_stats(spark, sample_dir))
+
+
 def test_a_day_is_cut_to_its_top_products_before_and_after_the_shuffle(spark, sample_dir):
     plan = plan_of(product_sales.top_products_per_day(spark, sample_dir))
     assert steps(plan, "WindowGroupLimit") == 2

@@ -9,6 +9,9 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Stands, with either sign, for an amount that no report can hold.
+TOO_LARGE = 2**63 - 1
+
 
 def is_finite(amount: Column) -> Column:
     """False for NaN and the infinities, null for null."""
@@ -24,13 +27,37 @@ def cents(amount: Column) -> Column:
     return F.when(is_finite(amount), nudged.cast("long"))
 
 
+def unvetted_cents(amount: Column) -> Column:
+    """Like :func:`cents`, but ``TOO_LARGE`` instead of an error, since the row may yet be dropped.
+
+    Add such values with :func:`sum_cents`, and pass them to :func:`vetted` or :func:`from_cents`.
+    """
+    too_large = is_finite(amount) & (F.abs(amount) >= 9e16)
+    return F.when(too_large, F.signum(amount).cast("long") * TOO_LARGE).otherwise(cents(amount))
+
+
+def sum_cents(column: str) -> Column:
+    """Aggregate: the sum of unvetted cents, 0 without any, ``TOO_LARGE`` if it or a part is so."""
+    return F.expr(
+        f"CASE WHEN max({column}) IS NULL THEN 0 WHEN max({column}) = {TOO_LARGE} THEN {TOO_LARGE} "
+        f"WHEN min({column}) = -{TOO_LARGE} THEN -{TOO_LARGE} "
+        f"ELSE coalesce(try_sum({column}), {TOO_LARGE}) END AS {column}"
+    )
+
+
+def vetted(column: str) -> Column:
+    """Cents that are bound for a result. The job fails if they are ``TOO_LARGE``."""
+    failure = "raise_error('an amount is too large to be counted in cents')"
+    return F.expr(f"if({column} IN ({TOO_LARGE}, -{TOO_LARGE}), {failure}, {column})")
+
+
 def wide_cents(amount: Column) -> Column:
-    """Like :func:`cents`, but as a double, for unvetted amounts that may not fit 64 bits."""
+    """Like :func:`cents`, but as a double, for amounts that may not fit 64 bits."""
     return F.round(amount.cast("double") * 100)
 
 
 def from_cents(whole_cents: Column) -> Column:
-    """Whole cents as a ``decimal(18,2)`` amount."""
+    """Whole cents as a ``decimal(18,2)`` amount. The job fails if they do not fit."""
     return (whole_cents.cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast("decimal(18,2)")
 
 

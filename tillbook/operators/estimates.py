@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import calendar_periods, explode_periods, year_month_of
-from tillbook.functions.money import from_cents, sum_or_zero
+from tillbook.functions.money import from_cents, sum_cents
 from tillbook.operators.orders import dated_orders, item_facts, unique_items
 
 # 2^14 registers give a standard error of 0.8% in about 8 KB.
@@ -60,7 +60,7 @@ def approx_order_value_quantiles(orders: DataFrame, items: DataFrame) -> DataFra
     monthly = (
         unique_items(items, "order_id", "cents")
         .groupBy("order_id")
-        .agg(sum_or_zero("cents").alias("cents"))
+        .agg(sum_cents("cents"))
         .join(dated_orders(orders), "order_id")
         .groupBy(F.trunc("day", "month").alias("month"))
         .agg(

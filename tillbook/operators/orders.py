@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import order_day
-from tillbook.functions.money import cents, from_cents, sum_or_zero
+from tillbook.functions.money import from_cents, sum_cents, sum_or_zero, unvetted_cents
 from tillbook.scaling.id_bitmaps import count_copies
 from tillbook.scaling.joins import salt_hot_keys
 
@@ -23,7 +23,7 @@ def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """
     columns = [*orders.columns, *items.columns]
     items = items.withColumn("order_id", F.col("order_item_order_id"))
-    items, orders, on = salt_hot_keys(items, orders, ["order_id"])
+    items, orders, on = salt_hot_keys(items, orders, ["order_id"], row_id="order_item_id")
     orders, items, on = salt_hot_keys(orders, items, on)
     # Items go first, because a merge join streams its left side and buffers the right.
     joined = items.join(orders, [items[name] == orders[name] for name in on])
@@ -64,14 +64,14 @@ def dated_orders(orders: DataFrame) -> DataFrame:
 
 
 def item_facts(items: DataFrame) -> DataFrame:
-    """The item rows under short names, with the ``subtotal`` also in whole ``cents``."""
+    """The item rows under short names, with the ``subtotal`` also in unvetted ``cents``."""
     return items.select(
         F.col("order_item_id").alias("item_id"),
         F.col("order_item_order_id").alias("order_id"),
         F.col("order_item_product_id").alias("product_id"),
         F.col("order_item_quantity").alias("quantity"),
         F.col("order_item_subtotal").cast("double").alias("subtotal"),
-        cents(F.col("order_item_subtotal")).alias("cents"),
+        unvetted_cents(F.col("order_item_subtotal")).alias("cents"),
     )
 
 
@@ -89,7 +89,7 @@ def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("item_count"),
             sum_or_zero("quantity").alias("units"),
-            sum_or_zero("cents").alias("cents"),
+            sum_cents("cents"),
         )
     )
     totals = unique_orders(orders).join(per_order, "order_id", "left")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import order_day, year_month_of
-from tillbook.functions.money import cents, from_cents, is_finite, sum_or_zero
+from tillbook.functions.money import cents, from_cents, is_finite, sum_cents, sum_or_zero, vetted
 from tillbook.operators.category_prices import DEFAULT_PRICE_LIMIT
 from tillbook.operators.orders import dated_orders, item_facts, join_orders, unique_items
 from tillbook.scaling.joins import look_up
@@ -37,8 +37,9 @@ def category_sales(orders: DataFrame, items: DataFrame, products: DataFrame) ->
     return (
         look_up(sold, categories, ["product_id"], "left", like=item_facts(items))
         .groupBy("order_id", "product_cat_id")
-        .agg(sum_or_zero("quantity").alias("units"), sum_or_zero("cents").alias("cents"))
+        .agg(sum_or_zero("quantity").alias("units"), sum_cents("cents"))
         .join(dated_orders(orders), "order_id")
+        .withColumn("cents", vetted("cents"))
     )
 
 
@@ -77,7 +78,7 @@ def top_products_per_day(
     winners = (
         join_orders(sold, _order_days(orders), like=item_facts(items))
         .groupBy("day", "product_id")
-        .agg(sum_or_zero("cents").alias("cents"))
+        .agg(sum_cents("cents"))
         .withColumn("sales_rank", F.row_number().over(best_first))
         .where(F.col("sales_rank") <= top)
     )
@@ -125,10 +126,10 @@ def category_price_realization(
         unique_items(items, "product_id", "quantity", "cents")
         .dropna()
         .groupBy("product_id")
-        .agg(F.sum("quantity").alias("units"), F.sum("cents").alias("cents"))
+        .agg(F.sum("quantity").alias("units"), sum_cents("cents"))
     )
     price = F.col("product_price")
-    charged, listed = sum_or_zero("cents"), sum_or_zero(F.col("units") * cents(price))
+    charged, listed = sum_or_zero(vetted("cents")), sum_or_zero(F.col("units") * cents(price))
     return (
         products.where(is_finite(price))
         .join(sales, "product_id", "left")
@@ -151,8 +152,8 @@ def category_refund_rates(items: DataFrame, products: DataFrame) -> DataFrame:
     """
     sides = {"sold": 1, "refunded": -1}
     parts = {
-        f"{side}_{name}": F.when(F.signum("quantity") == sign, F.col(column).cast("long") * sign)
-        for name, column in {"units": "quantity", "cents": "cents"}.items()
+        f"{side}_{name}": F.when(F.signum("quantity") == sign, column.cast("long") * sign)
+        for name, column in {"units": F.col("quantity"), "cents": vetted("cents")}.items()
         for side, sign in sides.items()
     }
     sums = [sum_or_zero(name).alias(name) for name in parts]
@@ -185,7 +186,7 @@ def product_revenue_classes(items: DataFrame) -> DataFrame:
         unique_items(items, "product_id", "cents")
         .where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.sum("cents").alias("cents"))
+        .agg(sum_cents("cents"))
         .where(F.col("cents") > 0)
         .withColumn("falling", -F.col("cents"))
     )

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.runtime import materialize
-from tillbook.scaling.joins import salts_per_key
+from tillbook.scaling.joins import split_off_heaps
 from tillbook.scaling.limits import BROADCAST_ROWS
 
+IDS_PER_BLOCK = 64
 BITMAPS_SCHEMA = "block long, present long, suspect long"
 
 
@@ -47,13 +48,17 @@ def count_copies(rows: DataFrame, id_column: str, bitmaps: DataFrame | None = No
     """Each row once with its number of ``copies``. Rows that share the non-null id must be equal.
 
     Copies are rare. So as long as their bitmaps are few enough to broadcast, only the suspect rows
-    are shuffled and the others stay where they are, next to the other items of their order.
+    are shuffled and the others stay where they are, next to the other items of their order. A table
+    that is too large to be sure of that is shuffled straight away, without making the bitmaps.
     ``bitmaps`` are the :func:`id_bitmaps` of the rows, if these are stored already.
     """
+    limit, size = BROADCAST_ROWS.of(rows), None
     if bitmaps is None:
+        if (size := rows.count()) > IDS_PER_BLOCK * limit:
+            return _counted_by_block(rows, id_column)
         bitmaps = materialize(id_bitmaps(rows, id_column).where("suspect != 0"), "suspect-ids")
     suspects = bitmaps.where("suspect != 0").select("block", "suspect")
-    if suspects.count() > BROADCAST_ROWS.of(rows):
+    if (size is None or size > limit) and suspects.count() > limit:
         return _counted_by_block(rows, id_column)
     suspects, is_suspect = F.broadcast(suspects), is_marked(id_column, "suspect")
     single = rows.join(suspects, is_suspect, "left_anti").withColumn("copies", F.lit(1))
@@ -65,10 +70,10 @@ def _counted_by_block(rows: DataFrame, id_column: str) -> DataFrame:
 
     Only a heap of copies, which would swamp its block's task, is counted before it is shuffled.
     """
-    salts = salts_per_key(rows, [id_column])
-    in_heap = F.lit(False) if salts is None else salts > 1
-    blocks = rows.where(~in_heap).withColumn("block", _block(id_column)).repartition("block")
-    return _counted(blocks).drop("block").unionByName(_counted(rows.where(in_heap)))
+    ordinary, heaps = split_off_heaps(rows, id_column)
+    blocks = ordinary.withColumn("block", _block(id_column)).repartition("block")
+    counted = _counted(blocks).drop("block")
+    return counted if heaps is None else counted.unionByName(_counted(heaps))
 
 
 def _counted(rows: DataFrame) -> DataFrame:

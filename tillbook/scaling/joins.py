@@ -5,9 +5,10 @@ out over several salts, and the rows that they match are repeated for every salt
 alone would not do: it splits a hot key only if both sides come straight from a shuffle.
 """
 
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,48 +16,90 @@ from tillbook.scaling.limits import BROADCAST_ROWS, GROUP_ROWS, shuffle_partitio
 
 # A key that is just hot is expected this often among the rows that are probed.
 PROBES_PER_HOT_KEY = 100
-# Any further key has less than a thousandth of the rows, and is joined in the plain way.
-MAX_HOT_KEYS = 1000
 SALTS_PER_PARTITION = 8
-
-
-def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Over how many salts to spread a row's key: 1 unless it is hot. None if no key is hot.
-
-    The sizes are estimated from a probe. They decide only where rows travel, never which do.
-    """
-    limit = GROUP_ROWS.of(rows)
-    fraction = min(1.0, PROBES_PER_HOT_KEY / limit)
-    # The casts make a key hash alike on a side that holds it in another type.
-    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
-    probed = rows.select(*keys).sample(fraction, seed=1).groupBy(key).count()
-    over_limit = probed.where(F.col("count") > limit * fraction)
-    hot = over_limit.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not hot:
-        return None
-    hashes, sizes = map(list, zip(*hot))
-    salts_per_probe = SALTS_PER_PARTITION * shuffle_partitions(rows) / sum(sizes)
-    salts = [math.ceil(size * salts_per_probe) for size in sizes]
-    by_hash = F.map_from_arrays(F.lit(hashes).cast("array<long>"), F.lit(salts))
-    return F.when(key.isin(hashes), by_hash[key]).otherwise(1)
+# Hot keys whose hashes agree in this many leading bits share a row in the table of salts. That
+# bounds the table at a million rows without leaving out any key.
+RANGE_BITS = 20
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that have too many rows for one task, and over how many salts to spread each."""
+
+    key_hash: Column
+    ranges: DataFrame
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys | None":
+        """None if no key is hot. A probe estimates the sizes, which decide only where rows travel."""
+        limit = GROUP_ROWS.of(rows)
+        fraction = min(1.0, PROBES_PER_HOT_KEY / limit)
+        # The casts make a key hash alike on a side that holds it in another type.
+        key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+        probed = rows.select(*keys).sample(fraction, seed=1).groupBy(key.alias("key")).count()
+        ranges = (
+            probed.where(F.col("count") > limit * fraction)
+            .groupBy(F.shiftright("key", 64 - RANGE_BITS).alias("_range"))
+            .agg(F.min("key").alias("_low"), F.max("key").alias("_high"), F.max("count").alias("size"))
+            .toArrow()
+        )
+        if not len(ranges):
+            return None
+        most = SALTS_PER_PARTITION * shuffle_partitions(rows)
+        per_salt = min(limit * fraction, pc.sum(ranges["size"]).as_py() / most)
+        salts = F.least(F.ceil(F.col("size") / per_salt), F.lit(most)).cast("int")
+        ranges = rows.sparkSession.createDataFrame(ranges)
+        return cls(key, ranges.withColumn("_salts", salts).drop("size"))
+
+    def with_salts(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of salts of each row's key, which is 1 unless it is hot."""
+        in_range = F.shiftright(self.key_hash, 64 - RANGE_BITS) == F.col("_range")
+        in_range &= self.key_hash.between(F.col("_low"), F.col("_high"))
+        marked = rows.join(F.broadcast(self.ranges), in_range, "left")
+        return marked.withColumn(name, F.coalesce("_salts", F.lit(1))).drop(*self.ranges.columns)
+
+
+def split_off_heaps(rows: DataFrame, row_id: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose id has few copies, and those whose id has too many for a task, if any has."""
+    heaps = HotKeys.find(rows, [row_id])
+    if heaps is None:
+        return rows, None
+    marked = heaps.with_salts(rows, "_parts")
+    return marked.where("_parts = 1").drop("_parts"), marked.where("_parts > 1").drop("_parts")
 
 
 def salt_hot_keys(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    like: DataFrame | None = None,
+    row_id: str | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join and the columns to join on, with a salt if ``rows`` has hot keys.
 
     ``like`` stands in for ``rows`` in the search for those keys, where it is cheaper to read.
+    ``row_id`` names a column that only copies share. The salt then depends on nothing else, so that
+    later filters and selections still reach the scan of all rows but those in heaps of copies.
     """
-    salts = salts_per_key(rows if like is None else like, keys)
-    if salts is None:
+    hot = HotKeys.find(rows if like is None else like, keys)
+    if hot is None:
         return rows, table, list(keys)
     name = f"_salt_{len(keys)}"
+
+    def dealt(part: DataFrame, *by: Column | str) -> DataFrame:
+        return hot.with_salts(part, name).withColumn(name, F.pmod(F.hash(*by), name))
+
     # The partition number parts exact copies. Unlike a random number, it is the same when a lost
     # task is run again.
-    one_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    return rows.withColumn(name, one_salt), table.withColumn(name, every_salt), [*keys, name]
+    if row_id is None:
+        salted = dealt(rows, F.spark_partition_id(), *rows.columns)
+    else:
+        ordinary, heaps = split_off_heaps(rows, row_id)
+        salted = dealt(ordinary, row_id)
+        if heaps is not None:
+            salted = salted.union(dealt(heaps, F.spark_partition_id()))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+    return salted, hot.with_salts(table, name).withColumn(name, every_salt), [*keys, name]
 
 
 def salted_join(
