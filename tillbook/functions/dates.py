@@ -21,6 +21,11 @@ def order_day(zone: str = "UTC") -> Column:
     return epoch_millis_to_date(F.col("order_date"), zone)
 
 
+def has_real_date() -> Column:
+    """Whether ``order_date`` is a real time. For an unknown one the exports also write 0 or less."""
+    return F.col("order_date") > 0
+
+
 def utc_day(millis: Column) -> Column:
     """The UTC day that holds an instant, to the millisecond, so -500 is 1969-12-31."""
     return F.date_from_unix_date(F.floor(millis / MILLIS_PER_DAY).cast("int"))

@@ -5,8 +5,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import order_day, year_month_of
-from tillbook.functions.money import from_cents, sum_or_zero
+from tillbook.functions.dates import has_real_date, order_day, year_month_of
+from tillbook.functions.money import from_cents, sum_cents, sum_or_zero, vetted
 from tillbook.operators.orders import unique_items, unique_orders
 from tillbook.runtime import materialize
 from tillbook.scaling.quantiles import exact_quantiles
@@ -23,7 +23,7 @@ def customer_activity(orders: DataFrame, items: DataFrame) -> DataFrame:
     per_order = (
         unique_items(items, "order_id", "cents")
         .groupBy("order_id")
-        .agg(F.count("*").alias("item_count"), F.sum("cents").alias("cents"))
+        .agg(F.count("*").alias("item_count"), sum_cents("cents"))
     )
     return (
         unique_orders(_with_customer_and_date(orders))
@@ -33,7 +33,7 @@ def customer_activity(orders: DataFrame, items: DataFrame) -> DataFrame:
             F.max("day").alias("last_order_date"),
             F.count("*").alias("order_count"),
             sum_or_zero("item_count").alias("item_count"),
-            sum_or_zero("cents").alias("cents"),
+            sum_or_zero(vetted("cents")).alias("cents"),
         )
     )
 
@@ -98,11 +98,12 @@ def customer_reorder_gaps(orders: DataFrame) -> DataFrame:
     """Per month, how often customers came back and after how many days, with exact quantiles.
 
     A comeback is a day on which a customer orders and has ordered on an earlier one. So a customer
-    brings at most one row per calendar day to the window.
+    brings at most one row per calendar day to the window. Placeholder dates count as unknown.
     """
     day_before = F.lag("day").over(Window.partitionBy("order_customer_id").orderBy("day"))
     gaps = (
         _with_customer_and_date(orders)
+        .where(has_real_date())
         .select("order_customer_id", order_day().alias("day"))
         .distinct()
         .withColumn("days", F.date_diff("day", day_before))

@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import order_day, utc_day, year_month_of
+from tillbook.functions.dates import has_real_date, order_day, utc_day, year_month_of
 from tillbook.scaling.ordered import OrderedRows, next_row, previous_row, total_before
 from tillbook.scaling.quantiles import exact_quantiles
 
@@ -82,14 +82,16 @@ def status_transitions(changes: DataFrame) -> DataFrame:
 def order_fulfilment_times(changes: DataFrame, milestones: Sequence[str] = MILESTONES) -> DataFrame:
     """Per month of placement and milestone status, how long orders took to first reach it.
 
-    The time runs from the ``order_date`` which that first change carries; without one the order is
-    left out. Deletions reach no milestone. The median and the 90th percentile are exact.
+    The time runs from the ``order_date`` which that first change carries; if that is null or a
+    placeholder, the order is left out. Deletions reach no milestone. The median and the 90th
+    percentile are exact.
     """
     reached = (
         changes.where(F.col("order_status").isin(*milestones) & ~F.col("is_deleted"))
         .groupBy("order_id", F.col("order_status").alias("milestone"))
         .agg(F.min(F.struct(*CHANGE_ORDER, "order_date")).alias("first"))
         .select("milestone", "first.*")
+        .where(has_real_date())
         .withColumn("order_month", year_month_of(order_day()))
         .withColumn("millis", F.col("changed_at") - F.col("order_date"))
     )

@@ -50,7 +50,7 @@ SELECT strftime(day, '%Y-%m') AS order_month, count(*) AS comebacks, avg(gap) AS
        list(gap ORDER BY gap)[(count(*) + 1) // 2] AS median_days,
        list(gap ORDER BY gap)[(9 * count(*) + 9) // 10] AS p90_days
 FROM (SELECT day, day - lag(day) OVER (PARTITION BY order_customer_id ORDER BY day) AS gap
-      FROM {UNIQUE_ORDERS_SQL} WHERE order_customer_id IS NOT NULL AND day IS NOT NULL)
+      FROM {UNIQUE_ORDERS_SQL} WHERE order_customer_id IS NOT NULL AND order_date > 0)
 WHERE gap > 0 GROUP BY 1
 """
 

@@ -59,7 +59,7 @@ SELECT strftime({day_sql("order_date")}, '%Y-%m') AS order_month, order_status A
 FROM (SELECT DISTINCT ON (order_id, order_status) *, changed_at - order_date AS millis
       FROM order_changes WHERE NOT is_deleted AND order_status IN ('PAID', 'SHIPPED', 'DELIVERED')
       ORDER BY changed_at, change_id)
-WHERE order_date IS NOT NULL GROUP BY 1, 2
+WHERE order_date > 0 GROUP BY 1, 2
 """
 
 
