@@ -1,6 +1,8 @@
 """Tables that change batch by batch: replays, stops and late arrivals."""
 
 import datetime
+import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +10,14 @@ from pyspark.sql import functions as F
 from tests.builders import change, frame, item, order, product, write_lines
 from tests.compare import assert_same_rows, rows_of
 from tests.outage import Outage, outage_at
-from tillbook import schemas
+from tillbook import filesystem, schemas
+from tillbook.jobs import order_archive
 from tillbook.jobs.change_feed import CurrentOrders, RestatedRevenue
 from tillbook.jobs.order_archive import OrderArchive
 from tillbook.jobs.stored_catalog import StoredCatalog
 from tillbook.sinks.batch_table import BatchTable
+from tillbook.sinks.commit_log import CommitLog
+from tillbook.sinks.dated_table import DATED_COLUMNS, MONTHS, DatedTable
 from tillbook.sinks.upsert_table import UpsertTable
 
 
@@ -38,7 +43,7 @@ def test_folders_are_superseded_only_once_no_replay_needs_them(spark, tmp_path):
     table.replace(1, spark.range(1))
     assert table.superseded() == []
     table.append(2, spark.range(1))
-    assert table.superseded() == [str(min(tmp_path.iterdir()))]
+    assert table.superseded() == [str(min(tmp_path.glob("batch=*")))]
 
 
 def test_files_of_an_unfinished_write_are_never_read(spark, tmp_path):
@@ -64,6 +69,63 @@ def test_compaction_changes_nothing_for_old_or_new_readers(spark, tmp_path):
     assert_same_rows(earlier, [(1, 5), (2, 6)])
 
 
+def test_compaction_leaves_a_large_old_run_alone(spark, tmp_path):
+    batches = BatchTable(spark, str(tmp_path), "id long, version int", compact_after=2)
+    table = UpsertTable(batches, "id", ["version"])
+    table.start_from(spark.range(100_000).withColumn("version", F.lit(0)))
+    first_files = set(batches.read().inputFiles())
+    for batch_id in range(1, 5):
+        table.put(batch_id, frame(spark, batches.schema, [(7, batch_id)]))
+    snapshot, later = batches.read_parts()
+    assert set(snapshot.inputFiles()) == first_files
+    assert rows_of(later) == rows_of(table.read().where("id = 7")) == [(7, 4)]
+
+
+def test_the_current_rows_are_found_without_going_through_the_history(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    for batch_id in range(200):
+        log.begin(batch_id, "snapshot", f"old-{batch_id}", None)
+        write_lines(tmp_path / f"old-{batch_id}" / "_SUCCESS", [])
+    BatchTable(spark, str(tmp_path), "id long").replace(200, spark.range(2))
+    with patch.object(filesystem, "_locate", wraps=filesystem._locate) as asked:
+        assert ids(BatchTable(spark, str(tmp_path), "id long").read()) == [0, 1]
+    assert asked.call_count < 20
+    assert str(tmp_path) not in [call.args[1] for call in asked.call_args_list]
+
+
+def test_a_day_is_read_right_however_often_its_rows_moved_between_compactions(spark, tmp_path):
+    rng, schema = random.Random(0), "id long, version int, day date"
+    days = [None, *(datetime.date(2014, month, day) for month in (6, 7, 8) for day in (1, 2))]
+    batches = BatchTable(spark, str(tmp_path), f"id long, version int, {DATED_COLUMNS}", MONTHS, 3)
+    table, current = DatedTable(batches, "id", ["version"]), {}
+    table.start_from(spark.range(100_000).selectExpr("id", "0 AS version", "DATE'2014-06-01' AS day"))
+    for version in range(1, 5):
+        moves = {key: (key, version, rng.choice(days)) for key in rng.sample(range(-20, 40), 45)}
+        table.merge(version, frame(spark, schema, list(moves.values())))
+        current |= moves
+    for day in days:
+        read = table.rows_of_days([day and day.isoformat()]).where(F.col("id").isin(*current))
+        expected = [row for row in current.values() if row[2] == day]
+        assert_same_rows(read.select("id", "version", "day"), expected)
+
+
+def test_restating_a_day_opens_no_file_of_another_month(spark, tmp_path):
+    placed = [order(1), order(2, "2014-08-01"), order(3, None)]
+    report = RestatedRevenue(spark, str(tmp_path))
+    report.start_from(
+        frame(spark, schemas.ORDERS, placed), frame(spark, schemas.ITEMS, [item(n, n) for n in (1, 2, 3)])
+    )
+    with outage_at("report", 1), pytest.raises(Outage):
+        report.merge(frame(spark, schemas.CHANGES, [change(1, 1, 5, "HELD"), change(2, 4, 5)]))
+    # The files of the other months are ruined on purpose, so that reading one would fail.
+    others = [path for path in tmp_path.glob("ledger/*-snapshot-*/*/part-*") if "2014-07" not in str(path)]
+    for path in others:
+        path.write_text("not Parquet")
+    report.apply_feed(frame(spark, schemas.CHANGES, []))
+    assert len(others) == 2
+    assert sorted(row.order_status for row in report.read().collect()) == ["HELD", "PAID", "PAID"]
+
+
 def test_a_late_change_undoes_neither_an_update_nor_a_deletion(spark, tmp_path):
     current = CurrentOrders(spark, str(tmp_path))
     current.start_from(frame(spark, schemas.ORDERS, [order(1), order(1), order(2), order(3)]))
@@ -123,6 +185,21 @@ def test_every_order_file_is_loaded_once(spark, tmp_path):
     assert rows_of(archive.quarantine()) == [("a june.txt", "2,2014-", "too_few_fields")]
 
 
+def test_a_file_that_arrives_during_a_load_is_loaded_by_the_next(spark, tmp_path):
+    inbox = write_lines(tmp_path / "in" / "a[1]{x}*%41.txt", ["1,2014-06-30,1,PAID"])
+    archive, read_lines = OrderArchive(spark, str(tmp_path / "orders")), order_archive.read_lines
+
+    def read_and_then_receive(*args):
+        lines = read_lines(*args)
+        write_lines(tmp_path / "in" / "b.txt", ["2,2014-07-01,1,PAID", "3,2014-07-01,1,PAID"])
+        return lines
+
+    with patch.object(order_archive, "read_lines", read_and_then_receive):
+        assert archive.load_folder(inbox) == 1
+    assert [archive.load_folder(inbox), archive.load_folder(inbox)] == [1, 0]
+    assert ids(archive.orders()) == [1, 2, 3]
+
+
 def test_catalog_merge_holds_back_conflicts_and_is_repeatable(spark, tmp_path):
     # The lines are made up; the last is cut short on purpose.
     offered = ["1|1|name||10|", "2|1|new||10|", "2|1|new||1e1|", "3|1|x||1|", "3|1|x||2|"]

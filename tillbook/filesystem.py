@@ -1,4 +1,6 @@
-"""Questions about paths, asked through Hadoop so that any storage Spark can read will do."""
+"""Paths and small files, reached through Hadoop so that any storage Spark can read will do."""
+
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +31,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that appears whole or not at all."""
+    filesystem, location = _locate(spark, path)
+    unfinished = location.suffix(f".{uuid.uuid4().hex}")
+    stream = filesystem.create(unfinished)
+    try:
+        stream.write(bytearray(text, "utf-8"))
+    finally:
+        stream.close()
+    if filesystem.exists(location) or not filesystem.rename(unfinished, location):
+        raise FileExistsError(f"{path} was written by someone else")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     filesystem, location = _locate(spark, path)

@@ -16,7 +16,8 @@ from tillbook.operators.order_history import CHANGE_ORDER
 from tillbook.operators.orders import unique_items, unique_orders
 from tillbook.runtime import materialize
 from tillbook.sinks.batch_table import BatchTable
-from tillbook.sinks.upsert_table import UpsertTable, restate_days
+from tillbook.sinks.dated_table import DATED_COLUMNS, MONTHS, DatedTable
+from tillbook.sinks.upsert_table import UpsertTable
 
 FEED_BATCHES = 3
 
@@ -25,8 +26,8 @@ _ORDERS_SCHEMA = (
     "is_deleted boolean, changed_at long, change_id long"
 )
 _LEDGER_SCHEMA = (
-    "order_id long, day date, previous_day date, order_status string, has_items boolean, "
-    "amount double, is_deleted boolean, changed_at long, change_id long"
+    "order_id long, order_status string, has_items boolean, amount double, is_deleted boolean, "
+    f"changed_at long, change_id long, {DATED_COLUMNS}"
 )
 _REPORT_SCHEMA = "day date, order_status string, total_amount double, total_orders long"
 
@@ -85,8 +86,8 @@ class RestatedRevenue:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        ledger = BatchTable(spark, f"{path}/ledger", _LEDGER_SCHEMA)
-        self.ledger = UpsertTable(ledger, "order_id", CHANGE_ORDER)
+        ledger = BatchTable(spark, f"{path}/ledger", _LEDGER_SCHEMA, partition_by=MONTHS)
+        self.ledger = DatedTable(ledger, "order_id", CHANGE_ORDER)
         self.report = BatchTable(spark, f"{path}/report", _REPORT_SCHEMA)
 
     def start_from(self, orders: DataFrame, items: DataFrame) -> None:
@@ -102,7 +103,7 @@ class RestatedRevenue:
             changes.select(
                 "order_id", order_day().alias("day"), "order_status", "is_deleted", *CHANGE_ORDER
             ),
-            carry={"previous_day": "day", "has_items": "has_items", "amount": "amount"},
+            carry={"has_items": "has_items", "amount": "amount"},
         )
         self._restate()
 
@@ -117,7 +118,7 @@ class RestatedRevenue:
         return self.report.read().withColumnRenamed("day", "order_date")
 
     def _restate(self) -> None:
-        restate_days(self.report, self.ledger, _revenue_per_day)
+        self.ledger.restate(self.report, _revenue_per_day)
 
 
 def _first_ledger(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def _first_ledger(orders: DataFrame, items: DataFrame) -> DataFrame:
         .agg(F.sum("subtotal").alias("amount"), F.lit(True).alias("has_items"))
     )
     rows = unique_orders(orders).join(amounts, "order_id", "full")
-    return rows.withColumns({"is_deleted": F.col("copies").isNull(), "previous_day": F.lit(None)})
+    return rows.withColumn("is_deleted", F.col("copies").isNull())
 
 
 def _revenue_per_day(ledger: DataFrame) -> DataFrame:

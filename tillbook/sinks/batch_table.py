@@ -1,36 +1,31 @@
 """A Parquet table that changes in numbered batches, each seen whole or not at all."""
 
-import re
 import uuid
 from collections.abc import Callable
-from typing import NamedTuple
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook import filesystem
 from tillbook.runtime import small_frame
+from tillbook.sinks.commit_log import Commit, CommitLog
 
 COMPACT_AFTER_BATCHES = 24
+# A compaction takes in an older run of rows unless that is over so many times its own size.
+TIER_RATIO = 2
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_APPEND, _SNAPSHOT = "append", "snapshot"
-_FOLDER = re.compile(rf"batch=([0-9]+)-({_APPEND}|{_SNAPSHOT})-[0-9a-f]+")
-
-
-class _Commit(NamedTuple):
-    batch_id: int
-    kind: str
-    folder: str
+_APPEND, _SNAPSHOT, _FOLDED = "append", "snapshot", "folded"
 
 
 class BatchTable:
-    """The newest snapshot in a folder plus the rows appended after it.
+    """A first run of rows in a folder plus the rows appended after it.
 
     Every write goes to a new subfolder and counts only once Spark has marked it ``_SUCCESS``.
     Nothing is changed in place or removed, so a stop leaves the table as it was and readers keep a
     consistent view. Writing a batch number again does nothing, which makes replays harmless.
-    There must be only one writer at a time.
+    Batch numbers must not fall, and there must be only one writer at a time.
     """
 
     def __init__(
@@ -46,11 +41,12 @@ class BatchTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
         self.compact_after = compact_after
-        self._complete: set[str] = set()
+        self._log = CommitLog(spark, path)
 
     def last_batch(self) -> int | None:
         """The number of the newest batch, or None if nothing has been written."""
-        return max((commit.batch_id for commit in self._commits()), default=None)
+        newest = self._log.newest()
+        return newest and newest.batch_id
 
     def next_batch(self) -> int:
         """The number that follows the newest batch."""
@@ -63,33 +59,46 @@ class BatchTable:
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self._write(batch_id, _APPEND, rows)
+        self._write(batch_id, _APPEND, rows, self._log.newest())
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, in place of everything up to and including this batch."""
-        self._write(batch_id, _SNAPSHOT, rows)
+        self._write(batch_id, _SNAPSHOT, rows, None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
-        snapshot, appended = self._current(before)
-        return self._scan(snapshot + appended)
+        return self._scan(self._current(before))
 
     def read_parts(self) -> tuple[DataFrame, DataFrame]:
-        """The newest snapshot and, separately, the rows appended after it."""
-        snapshot, appended = self._current()
-        return self._scan(snapshot), self._scan(appended)
+        """The rows that last replaced or folded the whole table and, separately, all later ones."""
+        commits = self._current()
+        whole = [commit for commit in commits[:1] if commit.kind != _APPEND]
+        return self._scan(whole), self._scan(commits[len(whole) :])
 
     def appended_after(self, batch_id: int) -> DataFrame:
-        """The rows that later batches appended, even if a snapshot has absorbed them since."""
-        commits = self._commits()
-        return self._scan([c for c in commits if c.kind == _APPEND and c.batch_id > batch_id])
+        """The rows that later batches appended, even if they have been folded since."""
+        return self._scan([c for c in self._commits_from(batch_id + 1) if c.kind == _APPEND])
 
     def compact_if_due(
         self, sort_key: str, reduce_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
-        """Once ``compact_after`` batches have been appended, fold the table into one snapshot."""
-        if len(self._current()[1]) >= self.compact_after:
-            self.replace(self.last_batch(), reduce_rows(self.read()).orderBy(sort_key))
+        """Once ``compact_after`` batches have been appended, fold them into one sorted run.
+
+        Older runs join in only while they are of a like size. So the number of runs, and of times
+        that a row is rewritten, grows with the logarithm of the table's age.
+        """
+        kept, folded, size = self._current(), [], 0
+        if sum(commit.kind == _APPEND for commit in kept) < self.compact_after:
+            return
+        while kept:
+            more = filesystem.size_in_bytes(self.spark, self._folder(kept[-1]))
+            if kept[-1].kind != _APPEND and more > TIER_RATIO * size:
+                break
+            folded.append(kept.pop())
+            size += more
+        order = [name for name in (self.partition_by, sort_key) if name]
+        rows = reduce_rows(self._scan(folded)).repartitionByRange(*order).sortWithinPartitions(*order)
+        self._write(folded[0].batch_id, _FOLDED, rows, kept[-1] if kept else None)
 
     def superseded(self) -> list[str]:
         """The folders that neither new readers nor a replay of the newest batch will need.
@@ -97,39 +106,30 @@ class BatchTable:
         They are left for the table's owner to remove once older readers have finished.
         """
         last = self.last_batch()
-        snapshot, appended = self._current(before=last)
-        older = (commit for commit in self._commits() if commit.batch_id < last)
-        return [commit.folder for commit in older if commit not in snapshot + appended]
-
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for name in filesystem.list_names(self.spark, self.path):
-            folder = f"{self.path}/{name}"
-            match = _FOLDER.fullmatch(name)
-            if match and self._is_complete(folder):
-                commits.append(_Commit(int(match[1]), match[2], folder))
-        return sorted(commits)
-
-    def _is_complete(self, folder: str) -> bool:
-        if folder not in self._complete and filesystem.exists(self.spark, f"{folder}/_SUCCESS"):
-            self._complete.add(folder)
-        return folder in self._complete
-
-    def _current(self, before: int | None = None) -> tuple[list[_Commit], list[_Commit]]:
-        commits = [c for c in self._commits() if before is None or c.batch_id < before]
-        snapshot = [c for c in commits if c.kind == _SNAPSHOT][-1:]
-        absorbed = snapshot[0].batch_id if snapshot else -1
-        return snapshot, [c for c in commits if c.kind == _APPEND and c.batch_id > absorbed]
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
+        needed = set(self._current(before=last))
+        older = (commit for commit in self._log.history() if commit.batch_id < last)
+        return sorted(self._folder(commit) for commit in older if commit not in needed)
+
+    def _folder(self, commit: Commit) -> str:
+        return f"{self.path}/{commit.folder}"
+
+    def _commits_from(self, batch_id: int) -> list[Commit]:
+        return list(takewhile(lambda commit: commit.batch_id >= batch_id, self._log.history()))
+
+    def _current(self, before: int | None = None) -> list[Commit]:
+        earlier = (c for c in self._log.history() if before is None or c.batch_id < before)
+        return self._log.contents(next(earlier, None))
+
+    def _scan(self, commits: list[Commit]) -> DataFrame:
         if not commits:
             return small_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(commit.folder for commit in commits)).to(self.schema)
+        return reader.parquet(*map(self._folder, commits)).to(self.schema)
 
-    def _write(self, batch_id: int, kind: str, rows: DataFrame) -> None:
-        if any((c.batch_id, c.kind) == (batch_id, kind) for c in self._commits()):
+    def _write(self, batch_id: int, kind: str, rows: DataFrame, base: Commit | None) -> None:
+        if any(commit.kind == kind for commit in self._commits_from(batch_id)):
             return
-        folder = f"{self.path}/batch={batch_id:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        folder = f"batch={batch_id:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        self._log.begin(batch_id, kind, folder, base)
         writer = rows.to(self.schema).write.option(_MARK_SUCCESS, True)
-        writer.parquet(folder, partitionBy=self.partition_by)
+        writer.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)

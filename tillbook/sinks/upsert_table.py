@@ -1,6 +1,6 @@
-"""A stored table that holds the newest version of each row, and daily summaries that follow it."""
+"""A stored table that holds the newest version of each row."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,9 @@ from tillbook.sinks.batch_table import BatchTable
 class UpsertTable:
     """One row per whole-number key: the one with the greatest version columns, nulls being least.
 
-    A batch writes only the rows that it changes. Readers lay these over the last snapshot, and
-    every so many batches they are folded into a new one. A deletion is a row like any other, so
-    that an older change arriving later cannot bring the key back.
+    A batch appends the rows that it changes. Readers lay these over the older ones, and every so
+    many batches the recent ones are folded together. A deletion is a row like any other, so that an
+    older change arriving later cannot bring the key back.
     """
 
     def __init__(self, batches: BatchTable, key: str, version: Sequence[str]):
@@ -47,21 +47,31 @@ class UpsertTable:
         keys = rows.select(self.key).distinct()
         stored = self._newest(rows_for_keys(self.batches.read(), keys, self.key))
         compared = self._newest(rows).join(self._versions(stored, *carried), self.key, "left")
-        self.put(batch_id, self._news(compared))
+        self.put(batch_id, self._completed(self._news(compared)))
 
     def put(self, batch_id: int, rows: DataFrame) -> None:
         """Store rows, one per key, that are known to be the newest."""
         self.batches.append(batch_id, rows.sortWithinPartitions(self.key))
-        self.batches.compact_if_due(self.key, self._newest)
+        self.batches.compact_if_due(self.key, self._folded)
 
     def unapplied(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that are newer than the stored row of their key."""
         return self._news(salted_join(rows, self._versions(self.read()), [self.key], "left"))
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        values = ", ".join(name for name in rows.columns if name != self.key)
+    def _completed(self, news: DataFrame) -> DataFrame:
+        """The rows of a merge as they are to be stored."""
+        return news
+
+    def _folded(self, versions: DataFrame) -> DataFrame:
+        """What is to be kept of the rows of some consecutive batches."""
+        return self._newest(versions)
+
+    def _newest(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """The newest row of each key, but for the columns that have an aggregate of their own."""
+        values = ", ".join(name for name in rows.columns if name not in (self.key, *aggregates))
         newest = F.expr(f"max_by(struct({values}), struct({', '.join(self.version)})) AS newest")
-        return rows.groupBy(self.key).agg(newest).select(self.key, "newest.*")
+        others = (aggregate.alias(name) for name, aggregate in aggregates.items())
+        return rows.groupBy(self.key).agg(newest, *others).select(self.key, "newest.*", *aggregates)
 
     def _versions(self, stored: DataFrame, *carried: Column) -> DataFrame:
         return stored.select(self.key, F.struct(*self.version).alias("stored_version"), *carried)
@@ -69,29 +79,3 @@ class UpsertTable:
     def _news(self, compared: DataFrame) -> DataFrame:
         known = F.col("stored_version")
         return compared.where(known.isNull() | (F.struct(*self.version) > known)).drop(known)
-
-
-def restate_days(
-    summary: BatchTable,
-    table: UpsertTable,
-    summarize: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Bring a summary by ``day`` up to the newest batch of the table that it summarizes.
-
-    The table's rows have a ``day`` and, in ``previous_day``, that of the row they replaced. Both
-    days of every row written since the last restatement are summarized afresh, which reads only
-    their rows; other days are copied. Nothing is subtracted, so nothing drifts.
-    """
-    done, newest = summary.last_batch(), table.batches.last_batch()
-    if done == newest:
-        return
-    if done is None:
-        summary.replace(newest, summarize(table.read()))
-        return
-    both_days = F.explode(F.array("day", "previous_day")).alias("day")
-    # The calendar bounds this list. A new key has no previous day, so null is always restated.
-    days = table.batches.appended_after(done).select(both_days).dropna().distinct()
-    listed = ", ".join(f"DATE'{day}'" for (day,) in days.select(days.day.cast("string")).collect())
-    touched = F.expr(f"day IS NULL OR day IN ({listed})" if listed else "day IS NULL")
-    restated = summary.read().where(~touched).unionByName(summarize(table.read().where(touched)))
-    summary.replace(newest, restated.hint("rebalance"))

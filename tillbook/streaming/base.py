@@ -80,10 +80,12 @@ class StreamJob(ABC):
         self.spark = spark
         self.store_dir = store_dir
 
-    def table(self, name: str, schema: StructType | str) -> BatchTable:
+    def table(
+        self, name: str, schema: StructType | str, partition_by: str | None = None
+    ) -> BatchTable:
         """One of the job's stored tables."""
         path = f"{self.store_dir}/{name}"
-        return BatchTable(self.spark, path, schema, compact_after=self.compact_after)
+        return BatchTable(self.spark, path, schema, partition_by, self.compact_after)
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import MILLIS_PER_HOUR, utc_day
 from tillbook.operators.order_history import CHANGE_ORDER, ordered_changes
-from tillbook.runtime import cached
+from tillbook.runtime import cached, materialize
 from tillbook.scaling.id_bitmaps import BITMAPS_SCHEMA
 from tillbook.scaling.joins import look_up
 from tillbook.scaling.key_ranges import rows_near_keys
 from tillbook.scaling.ordered import next_row
-from tillbook.sinks.upsert_table import UpsertTable, restate_days
+from tillbook.sinks.dated_table import DATED_COLUMNS, MONTHS, DatedTable
+from tillbook.sinks.upsert_table import UpsertTable
 from tillbook.streaming.base import StreamJob, add_to_totals, first_sightings
 
 WINDOW_LENGTH = "24 hours"
@@ -36,8 +37,8 @@ class LiveStatusCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
-        latest = self.table("latest", f"{_CHANGE_SCHEMA}, day date, previous_day date")
-        self.latest = UpsertTable(latest, "order_id", CHANGE_ORDER)
+        latest = self.table("latest", f"{_CHANGE_SCHEMA}, {DATED_COLUMNS}", MONTHS)
+        self.latest = DatedTable(latest, "order_id", CHANGE_ORDER)
         self.counts = self.table(
             "counts", "day date, order_status string, order_count long, oldest_changed_at long"
         )
@@ -49,8 +50,8 @@ class LiveStatusCounts(StreamJob):
         return self.counts.has(batch_id)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.latest.merge(batch_id, batch, carry={"previous_day": "day"})
-        restate_days(self.counts, self.latest, _standing_per_day)
+        self.latest.merge(batch_id, batch)
+        self.latest.restate(self.counts, _standing_per_day)
 
     def result(self) -> DataFrame:
         statuses = self.counts.read().groupBy("order_status")
@@ -164,7 +165,8 @@ def _history_from(history: DataFrame, touched: DataFrame) -> DataFrame:
     Older changes keep their successors, so even a very long history is not sorted again.
     """
     starts = touched.groupBy("order_id").agg(F.min("changed_at").alias("since"))
-    changes = look_up(rows_near_keys(history, touched, "order_id"), starts, ["order_id"])
+    starts = materialize(starts, "touched-orders")
+    changes = look_up(rows_near_keys(history, starts, "order_id"), starts, ["order_id"])
     is_older = F.col("changed_at") < F.col("since")
     last = F.max(F.struct(*_CHANGE_COLUMNS)).alias("change")
     last_older = changes.where(is_older).groupBy("order_id").agg(last).select("change.*")
