@@ -5,13 +5,16 @@ import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, settings
+from tests.builders import frame, item, settings
 from tests.compare import assert_same_rows, plan_of
-from tillbook.scaling import joins, limits, ordered
+from tillbook import schemas
+from tillbook.operators import bought_together
+from tillbook.scaling import baskets, joins, limits, ordered
 from tillbook.scaling.baskets import Baskets
 from tillbook.scaling.components import connected_components
 from tillbook.scaling.id_bitmaps import count_copies
@@ -51,6 +54,16 @@ def test_a_task_that_runs_again_gives_each_row_the_same_salt(spark):
     assert_same_rows(again, first)
 
 
+@pytest.mark.usefixtures("outgrown")
+@pytest.mark.parametrize("range_bits", [joins.RANGE_BITS, 2])
+def test_every_one_of_thousands_of_hot_keys_is_split(spark, monkeypatch, range_bits):
+    monkeypatch.setattr(joins, "RANGE_BITS", range_bits)
+    rows, table = spark.range(150_000).selectExpr("id % 3000 AS key", "id"), spark.range(4000)
+    salted, repeated, on = joins.salt_hot_keys(rows, table.toDF("key"), ["key"])
+    assert salted.select(on).distinct().groupBy("key").count().where("count > 1").count() == 3000
+    assert salted.join(repeated, on).count() == 150_000
+
+
 def test_a_table_is_broadcast_only_within_the_limit(spark):
     def is_broadcast(size: int) -> bool:
         return "Broadcast" in plan_of(joins.look_up(spark.range(100), spark.range(size), ["id"]))
@@ -155,3 +168,39 @@ def test_a_basket_of_the_whole_catalog_is_never_paired(spark):
     together = frame(spark, "product_id long, order_id long", [(5, 1), (6, 1)])
     pairs = Baskets(counter_sales.union(singles).union(together)).pair_counts(2)
     assert_same_rows(pairs.select("product_a", "product_b", "shared_orders"), [(5, 6, 2)])
+
+
+def stored_rows(calls, label: str) -> int:
+    """How many rows went to scratch tables of this label, given a spy on ``materialize``."""
+    return sum(call.args[0].count() for call in calls.call_args_list if call.args[1] == label)
+
+
+def test_pairs_that_two_giant_baskets_cannot_lift_are_never_stored(spark):
+    # Each small basket joins a product of one giant basket with one of the other.
+    small = [(a * 100 + b, each) for a in range(40) for b in range(40, 80) for each in (a, b)]
+    rows = [(-1 - n // 40, n) for n in range(80)] + small + [(-3, 0), (-3, 1)]
+    members = frame(spark, "order_id long, product_id long", rows)
+    spy = patch.object(baskets, "materialize", wraps=baskets.materialize)
+    with settings(spark, {limits.BASKET_PRODUCTS.setting: "30"}), spy as calls:
+        assert Baskets(members).pair_counts(3).isEmpty()
+    assert stored_rows(calls, "seen") == 0
+
+
+def test_frequent_sets_with_two_giant_baskets_offer_only_what_can_be_frequent(spark):
+    held = [range(60), [*range(4), *range(100, 160)], [1, 2, 3]]
+    held += itertools.product(range(10, 30), range(30, 60))
+    rows = [(basket, each) for basket, products in enumerate(held) for each in products]
+    lines = frame(spark, schemas.ITEMS, [item(n, b, product=p) for n, (b, p) in enumerate(rows)])
+    sets = list(map(set, held))
+    shared = {tuple(sorted(a & b)) for a, b in itertools.combinations(sets, 2)}
+    subsets = {
+        subset for both in shared for size in range(2, 5) for subset in itertools.combinations(both, size)
+    }
+    expected = [
+        (",".join(map(str, subset)), len(subset), sum(each.issuperset(subset) for each in sets))
+        for subset in subsets
+    ]
+    spy = patch.object(bought_together, "materialize", wraps=bought_together.materialize)
+    with settings(spark, {limits.BASKET_PRODUCTS.setting: "5"}), spy as calls:
+        assert_same_rows(bought_together.frequent_product_sets(lines, min_orders=2), expected)
+    assert stored_rows(calls, "offered-sets") == sum(n for _, size, n in expected if size > 2)

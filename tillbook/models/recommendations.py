@@ -114,20 +114,24 @@ def _popularity(bought: DataFrame) -> DataFrame:
 def _most_bought(bought: DataFrame, popularity: DataFrame, picks: int, shortlist: int) -> DataFrame:
     """For each customer, enough of the most bought products for ``picks`` of them to be new.
 
-    Usually these are just the first open places of the shortlist. A customer with n products who
-    has used that up gets the first n + ``picks`` places, so the rows never outnumber the purchases
-    and picks together.
+    Usually these are just the first open places of the shortlist. Only a customer with n products
+    who has used that up meets the whole table, for the places up to n + ``picks``. So the rows never
+    outnumber the purchases and picks together.
     """
     listed = F.broadcast(popularity.where(F.col("place") < shortlist))
     customers = bought.join(listed, "product_id", "left").groupBy(CUSTOMER)
     is_served = F.count("place") + picks <= shortlist
     last = F.when(is_served, F.count("place")).otherwise(F.count("*")) + picks - 1
-    start = F.explode(F.sequence(F.lit(0).cast("long"), "last", F.lit(PLACES_PER_RUN)))
+    customers = customers.agg(last.alias("last"), F.collect_list("place").alias("taken"))
+    open_places = F.expr(f"array_except(sequence(0L, least(last, {shortlist - 1:d})), taken)")
+    shortlisted = customers.select(CUSTOMER, F.explode(open_places).alias("place"))
+
+    start = F.explode(F.sequence(F.lit(shortlist).cast("long"), "last", F.lit(PLACES_PER_RUN)))
     run = F.sequence("start", F.least(F.col("start") + PLACES_PER_RUN - 1, "last"))
-    places = (
-        customers.agg(last.alias("last"), F.collect_list("place").alias("taken"))
-        .withColumn("start", start)
+    further = (
+        customers.where(F.col("last") >= shortlist)
+        .select(CUSTOMER, "last", start.alias("start"))
         .repartition(CUSTOMER, "start")
-        .select(CUSTOMER, F.explode(F.array_except(run, "taken")).alias("place"))
+        .select(CUSTOMER, F.explode(run).alias("place"))
     )
-    return look_up(places, popularity, ["place"])
+    return shortlisted.join(listed, "place").unionByName(further.join(popularity, "place"))

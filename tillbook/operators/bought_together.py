@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.orders import item_facts
 from tillbook.runtime import materialize
-from tillbook.scaling.baskets import PAIR, Baskets, pairs_within, product_lists
+from tillbook.scaling.baskets import PAIR, Baskets, rarer_first
 from tillbook.scaling.components import connected_components
 from tillbook.scaling.joins import look_up
 
+_SET = ["prefix", "product_id"]
+
 
 def product_pairs(items: DataFrame, min_shared: int = 3) -> DataFrame:
     """The pairs of products that share at least so many baskets, with confidence and lift."""
@@ -47,35 +49,44 @@ def product_families(items: DataFrame, min_shared: int = 3, min_percent: int = 1
 def frequent_product_sets(items: DataFrame, min_orders: int = 10) -> DataFrame:
     """Every set of two or more products that lies in at least so many baskets, with its count.
 
-    Sets grow by one product per pass until none is frequent. A basket offers a larger set only if
-    it holds two frequent sets that differ in their last product. Every set starts with its rarest
-    product, so those lists hold just frequent partners that are more common than that product,
-    which keeps them short even for a best seller in a giant basket.
+    Sets grow by one product per pass, from their rarest product to their most common. A frequent set
+    is extended only by a frequent partner of its last product, and only if putting that partner in
+    the last place is frequent too. Baskets are then joined with these candidates, so their products
+    are never listed or paired, however many they are.
     """
     baskets = Baskets(item_facts(items))
     pairs = baskets.pair_counts(min_orders)
     levels = [pairs.select(F.array(*PAIR).alias("products"), "shared_orders")]
+    oriented = materialize(rarer_first(pairs), "frequent-pairs")
+    partners, n_partners = oriented.select("rarer", "product_id"), oriented.count()
+    partners = partners.toDF("product_id", "partner")
 
-    # A row says that a basket holds the frequent set made of `prefix` and `product_id`.
-    held = baskets.holding(pairs).withColumn("prefix", F.array("rarer"))
+    # A set is its `prefix` and its last `product_id`. A row of `held` says that a basket holds it.
+    frequent = oriented.select(F.array("rarer").alias("prefix"), "product_id")
+    held = baskets.holding(oriented).select("order_id", F.array("rarer").alias("prefix"), "product_id")
     while True:
-        offers = pairs_within(product_lists(held, "order_id", "prefix"), "order_id", "prefix")
-        offers = offers.select(
+        candidates = look_up(frequent.select(_SET), partners, ["product_id"], size=n_partners)
+        candidates = materialize(_with_partner_in(candidates, frequent.select(_SET)), "candidate-sets")
+        if not (n_candidates := candidates.count()):
+            break
+        offers = _with_partner_in(look_up(held, candidates, _SET, size=n_candidates), held).select(
             "order_id",
-            F.array_append("prefix", F.col("product_a")).alias("prefix"),
-            F.col("product_b").alias("product_id"),
+            F.array_append("prefix", F.col("product_id")).alias("prefix"),
+            F.col("partner").alias("product_id"),
         )
-        offers = materialize(offers, "offered-sets")
-        counts = offers.groupBy("prefix", "product_id").count()
+        held = materialize(offers, "offered-sets")
+        counts = held.groupBy(_SET).count()
         frequent = materialize(counts.where(F.col("count") >= min_orders), "frequent-sets")
-        found = frequent.count()
-        if not found:
-            break
         levels.append(frequent.select(F.array_append("prefix", F.col("product_id")), "count"))
-        held = look_up(offers, frequent, ["prefix", "product_id"], "left_semi", size=found)
 
     return reduce(DataFrame.union, levels).select(
         F.array_join(F.sort_array("products").cast("array<string>"), ",").alias("product_ids"),
         F.size("products").alias("set_size"),
         F.col("shared_orders").alias("order_count"),
     )
+
+
+def _with_partner_in(extended: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows that are among ``sets`` when their ``partner`` takes the last product's place."""
+    swapped = sets.withColumnRenamed("product_id", "partner")
+    return extended.join(swapped, swapped.columns, "left_semi")

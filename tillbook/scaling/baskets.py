@@ -34,6 +34,14 @@ def product_lists(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sort_array(F.collect_set("product_id")).alias("products"))
 
 
+def rarer_first(pairs: DataFrame) -> DataFrame:
+    """Counted pairs with the product in fewer baskets as ``rarer``, the other as ``product_id``."""
+    a_is_rarer = F.col("baskets_a") <= F.col("baskets_b")
+    a, b = F.col("product_a"), F.col("product_b")
+    rarer, other = F.when(a_is_rarer, a).otherwise(b), F.when(a_is_rarer, b).otherwise(a)
+    return pairs.select(*PAIR, rarer.alias("rarer"), other.alias("product_id"))
+
+
 class Baskets:
     """The distinct non-null ``product_id`` under each non-null ``order_id`` of some rows.
 
@@ -45,6 +53,7 @@ class Baskets:
         members = rows.select(_MEMBER).dropna()
         # Counting rows is cheap, so distinct products are counted only where the rows are many.
         crowded = look_up(members, self._oversized(members), ["order_id"], "left_semi").distinct()
+        crowded = materialize(crowded, "crowded-baskets")
         large = self._oversized(crowded)
         self._large_count = large.count()
         join_large = partial(look_up, table=large, keys=["order_id"], size=self._large_count)
@@ -53,11 +62,11 @@ class Baskets:
         self._lists = materialize(product_lists(small, "order_id"), "basket-lists")
         self.count = self._lists.count() + self._large_count
 
-        held = self._lists.select(F.explode("products").alias("product_id"))
+        self._held = self._lists.select(F.explode("products").alias("product_id"))
         if self._large_count:
             self._large_members = materialize(join_large(crowded), "large-baskets")
-            held = held.union(self._large_members.select("product_id"))
-        support = held.groupBy("product_id").agg(F.count("*").alias("baskets"))
+            self._held = self._held.union(self._large_members.select("product_id"))
+        support = self._held.groupBy("product_id").agg(F.count("*").alias("baskets"))
         self.support = materialize(support, "support")
 
     def pair_counts(self, min_shared: int) -> DataFrame:
@@ -76,17 +85,8 @@ class Baskets:
         pairs = materialize(counts.where(F.col("shared_orders") >= min_shared), "pairs")
         return _look_up_both(pairs, common, "baskets")
 
-    def holding(self, pairs: DataFrame) -> DataFrame:
-        """For rows of :meth:`pair_counts`, every ``order_id`` that holds both products.
-
-        The one in fewer baskets comes back as ``rarer`` and the other as ``product_id``.
-        """
-        a_is_rarer = F.col("baskets_a") <= F.col("baskets_b")
-        a, b = F.col("product_a"), F.col("product_b")
-        rarer, other = F.when(a_is_rarer, a).otherwise(b), F.when(a_is_rarer, b).otherwise(a)
-        wanted = pairs.select(*PAIR, rarer.alias("rarer"), other.alias("product_id"))
-        wanted = materialize(wanted, "wanted-pairs")
-
+    def holding(self, wanted: DataFrame) -> DataFrame:
+        """For stored rows of :func:`rarer_first`, every ``order_id`` that holds both products."""
         columns = ["order_id", "rarer", "product_id"]
         found = look_up(pairs_within(self._lists, "order_id"), wanted, PAIR).select(columns)
         if not self._large_count:
@@ -106,19 +106,33 @@ class Baskets:
         ranked = members.withColumn("place", F.row_number().over(largest_first))
         set_aside = materialize(ranked.where(F.col("place") < min_shared), "set-aside")
         paired = self._pairs_by_blocks(members.join(set_aside, _MEMBER, "left_anti"))
-
-        most_unseen = min(self._large_count, 2 * (min_shared - 1))
         seen = _count_pairs(pairs_within(self._lists).unionByName(paired))
-        seen = materialize(seen.where(F.col("shared_orders") + most_unseen >= min_shared), "seen")
-
         aside = set_aside.groupBy("product_id").agg(F.collect_list("order_id").alias("aside"))
-        unseen = F.array_union(*(F.coalesce(f"aside_{side}", F.array()) for side in "ab"))
-        found = _look_up_both(seen, aside, "aside")
-        found = found.select(*PAIR, F.explode(unseen).alias("order_id"))
+        seen = _look_up_both(seen, aside, "aside", like=self._held)
+
+        # A basket that both products set aside holds both. One that only one of them set aside can
+        # hold the other just if that has more large baskets than it could set aside.
+        a, b = (F.coalesce(f"aside_{side}", F.array()) for side in "ab")
+        has_doubts = self._large_count >= min_shared
+        doubts = (
+            F.when((F.size(other) == min_shared - 1) & has_doubts, F.array_except(one, other))
+            for one, other in ((a, b), (b, a))
+        )
+        seen = seen.select(
+            *PAIR,
+            (F.col("shared_orders") + F.size(F.array_intersect(a, b))).alias("shared_orders"),
+            F.flatten(F.array_compact(F.array(*doubts))).alias("doubtful"),
+        )
+        seen = seen.where(F.col("shared_orders") + F.size("doubtful") >= min_shared)
+        return self._settled(materialize(seen, "seen")) if has_doubts else seen.drop("doubtful")
+
+    def _settled(self, seen: DataFrame) -> DataFrame:
+        """Add to each pair's count those of its ``doubtful`` baskets that do hold both products."""
+        found = seen.select(*PAIR, F.explode("doubtful").alias("order_id"))
         for product in PAIR:
             holders = self._large_members.withColumnRenamed("product_id", product)
             found = found.join(holders, ["order_id", product], "left_semi")
-        parts = seen.union(found.select(*PAIR, F.lit(1)))
+        parts = seen.drop("doubtful").union(found.select(*PAIR, F.lit(1)))
         return parts.groupBy(*PAIR).agg(F.sum("shared_orders").alias("shared_orders"))
 
     def _pairs_by_blocks(self, members: DataFrame) -> DataFrame:
@@ -145,11 +159,17 @@ def _count_pairs(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*PAIR).agg(F.count("*").alias("shared_orders"))
 
 
-def _look_up_both(pairs: DataFrame, per_product: DataFrame, column: str) -> DataFrame:
-    """Add a column of a table of products for both products of a pair, as ``_a`` and ``_b``."""
+def _look_up_both(
+    pairs: DataFrame, per_product: DataFrame, column: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Add a column of a table of products for both products of a pair, as ``_a`` and ``_b``.
+
+    ``like`` is a column of products in which the hot ones are cheaper to find than in ``pairs``.
+    """
     size = per_product.count()
     for side in "ab":
         product = f"product_{side}"
         values = per_product.select("product_id", column).toDF(product, f"{column}_{side}")
-        pairs = look_up(pairs, values, [product], "left", size=size)
+        stand_in = None if like is None else like.toDF(product)
+        pairs = look_up(pairs, values, [product], "left", stand_in, size)
     return pairs
