@@ -13,6 +13,11 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("name", available_reports())
+@pytest.mark.parametrize("name", sorted(available_reports().keys() - {"export_column_profile"}))
 def test_report_is_empty(spark, empty_dir, name):
     assert available_reports()[name](spark, empty_dir).collect() == []
+
+
+def test_the_profile_still_lists_every_column(spark, empty_dir):
+    profile = available_reports()["export_column_profile"](spark, empty_dir).collect()
+    assert [row[2:] for row in profile] == [(0, 0, 0, 0, None, None, None)] * 24

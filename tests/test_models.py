@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame, item, millis, order, product
 from tests.compare import assert_same_rows, query, rows_of
 from tillbook import schemas
-from tillbook.models import categories, forecast, fraud, segments
+from tillbook.models import categories, churn, forecast, fraud, segments
 from tillbook.operators.price_tiers import category_price_tiers
 from tillbook.plans import predictions, prices
 from tillbook.plans.common_sql import (
@@ -24,6 +24,7 @@ from tillbook.plans.common_sql import (
     UNIQUE_ORDERS_SQL,
     money_sql,
 )
+from tillbook.sources.tables import ShopTables
 
 
 def tiers_one_by_one(amounts: list[Decimal]) -> list[tuple]:
@@ -212,3 +213,29 @@ def test_recommendations_beat_the_best_sellers(spark, large_sample_dir, tmp_path
 @pytest.mark.usefixtures("either_route")
 def test_every_customer_gets_all_the_picks_there_are(spark, data_dir):
     checked_picks(predictions.product_recommendations(spark, data_dir), purchases(data_dir)[0])
+
+
+def test_churn_scores_beat_idle_days_and_a_constant(spark, large_sample_dir, tmp_path):
+    scored = predictions.customer_churn_scores(spark, large_sample_dir, str(tmp_path)).toPandas()
+    lapsed, stayed = scored[scored.has_lapsed], scored[~scored.has_lapsed]
+    in_order = {
+        name: (1 + np.sign(np.subtract.outer(lapsed[name].values, stayed[name].values)).mean()) / 2
+        for name in ("churn_score", "idle_days")
+    }
+    error = ((scored.churn_score - scored.has_lapsed) ** 2).mean()
+    assert in_order["churn_score"] >= in_order["idle_days"] + 0.01
+    assert error <= 0.8 * scored.has_lapsed.var(ddof=0)
+    reported = spark.read.parquet(str(tmp_path / "quality"))
+    assert_same_rows(reported, list(zip(in_order, in_order.values(), [error, None])))
+
+
+def test_orders_from_the_cutoff_on_change_outcomes_but_no_churn_score(spark, sample_dir):
+    placed, cutoff = ShopTables(spark, sample_dir).orders, predictions.CHURN_FROM
+    visits = [("2015-03-31", -1), ("2015-06-30T23:59", -1), ("2015-03-01", -2), ("2015-07-01", -2)]
+    extra = [order(-n, *visit) for n, visit in enumerate([*visits, (0, -3)])]
+    placed = placed.union(frame(spark, schemas.ORDERS, extra))
+    scored = churn.customer_churn_scores(placed, cutoff)
+    blind = churn.customer_churn_scores(placed.where(F.col("order_date") < millis("2015-04-01")), cutoff)
+    assert_same_rows(scored.drop("has_lapsed"), blind.drop("has_lapsed"))
+    outcomes = scored.where("order_customer_id < 0").drop("churn_score")
+    assert_same_rows(outcomes, [(-1, 1, False), (-2, 31, True)])

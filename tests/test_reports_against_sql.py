@@ -11,6 +11,7 @@ from tillbook.plans import (
     order_history,
     prices,
     product_sales,
+    publications,
     revenue,
     stored_tables,
 )
@@ -52,6 +53,12 @@ UNORDERED_REPORTS = {
     product_sales.product_pairs: product_sales.PRODUCT_PAIRS_SQL,
     product_sales.product_families: product_sales.PRODUCT_FAMILIES_SQL,
     product_sales.frequent_product_sets: product_sales.FREQUENT_PRODUCT_SETS_SQL,
+    product_sales.revenue_change_drivers: product_sales.REVENUE_CHANGE_DRIVERS_SQL,
+    product_sales.category_price_elasticity: product_sales.CATEGORY_PRICE_ELASTICITY_SQL,
+    publications.sales_mart_job: publications.MART_SALES_SQL,
+    publications.month_end_close_job: publications.MONTH_END_LEDGER_SQL,
+    publications.customer_anonymisation_job: publications.ANONYMISED_ROWS_SQL,
+    publications.order_documents_job: publications.DOCUMENT_LINES_SQL,
     revenue.revenue_rollup: revenue.REVENUE_ROLLUP_SQL,
     revenue.revenue_trend: revenue.REVENUE_TREND_SQL,
     revenue.revenue_repeat_audit: revenue.REVENUE_REPEAT_AUDIT_SQL,

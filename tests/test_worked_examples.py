@@ -13,8 +13,10 @@ from tests.compare import assert_same_rows
 from tillbook import schemas
 from tillbook.operators import audits, catalog, customers, order_history, product_sales, revenue
 from tillbook.operators.bought_together import frequent_product_sets
+from tillbook.operators.column_profile import column_profile
 from tillbook.operators.double_submissions import double_submitted_orders
 from tillbook.operators.orders import order_totals
+from tillbook.operators.price_effects import category_price_elasticity, revenue_change_drivers
 from tillbook.sources.text import valid_orders
 
 JULY_1 = date(2014, 7, 1)
@@ -245,3 +247,39 @@ def test_the_trend_looks_back_six_days_to_the_first_and_364_days(orders, items):
     lines = [item(n, n, amount) for n, amount in enumerate(amounts.values())] + [item(9, 9)]
     trend = revenue.revenue_trend(orders(placed), items(lines)).where("order_date = '2014-07-07'")
     assert_same_rows(trend, [(date(2014, 7, 7), "PAID", 16.0, 24.0, 24.0, 2.0)])
+
+
+def test_the_effects_add_up_to_the_change_in_revenue(orders, items, products):
+    placed = orders([order(1, "2013-12-31"), order(2, "2014-01-01"), order(3, "2014-04-01")])
+    # One unit fewer at 5.005 is half a cent, which rounds away from zero.
+    lines = [item(1, 1, 10.01, 1, 2), item(2, 2, 6.0), item(3, 1, 4.0, 2), item(4, 3), item(5, 3, 1.0, 9)]
+    drivers = revenue_change_drivers(placed, items(lines * 2), products([product(1), product(2)]))
+    expected = {
+        "2013-12": "14.01 0 0 14.01",
+        "2014-01": "-8.01 -5.01 1 -4",
+        "2014-02": "-6 0 0 -6",
+        "2014-04": "10 0 0 10",
+    }
+    assert_same_rows(drivers, [(m, 1, *map(Decimal, row.split())) for m, row in expected.items()])
+
+
+def test_elasticity_compares_each_product_only_with_itself(items, products):
+    sales = [(1, 4, 1.0), (1, 1, 2.0), (2, 400, 50.0), (2, 100, 100.0), (2, -1, 7.0), (2, 1, 0.0)]
+    sales += [(3, 1, 5.0), (3, 2, 5.0), (4, 1, 1.0), (4, 3, 3.0)]
+    lines = [(n, None, each, quantity, None, price) for n, (each, quantity, price) in enumerate(sales)]
+    stock = products([product(1), product(2), product(3, 2), product(4, 3)])
+    expected = [(1, 4, 2, 2, -2.0, 0.0), (2, 2, 1, 0, None, None), (3, 2, 1, 1, 1.0, None)]
+    assert_same_rows(category_price_elasticity(items(lines * 2), stock), expected)
+
+
+def test_the_profile_tells_values_apart_exactly(spark):
+    columns = [
+        [2**62, 2**62 + 1, None, None, None],
+        [0.0, -0.0, math.nan, math.nan, 3.0],
+        ["", "a", "A", "\U0001f4e6", "a"],
+        [True, True, True, False, None],
+    ]
+    table = frame(spark, "id long, price float, name string, flag boolean", list(zip(*columns)))
+    expected = [("id", 5, 3, 2, 1, *[2.0**62] * 3), ("price", 5, 0, 3, 2, 0.0, 1.0, 3.0)]
+    expected += [("name", 5, 0, 4, 2, 0.0, 0.8, 1.0), ("flag", 5, 1, 2, 3, 0.0, 0.75, 1.0)]
+    assert_same_rows(column_profile(table), expected)

@@ -24,6 +24,7 @@ from tillbook.operators.category_prices import DEFAULT_PRICE_LIMIT
 from tillbook.operators.order_counts import DEFAULT_REPORT_MONTH
 from tillbook.session import build_session
 from tillbook.sinks.files import write_parquet
+from tillbook.sinks.releases import ValidationError
 from tillbook.sources.avro import AVRO_FORMAT
 from tillbook.sources.tables import ShopTables
 from tillbook.sources.text import MalformedLineError, read_lines
@@ -46,6 +47,16 @@ class UsageError(ValueError):
     """The arguments do not fit the chosen job."""
 
 
+# These end a command with a message instead of a traceback.
+_REPORTED_ERRORS = (
+    AnalysisException,
+    FileExistsError,
+    MalformedLineError,
+    UsageError,
+    ValidationError,
+)
+
+
 def available_reports() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``(spark, data_dir)`` in :mod:`tillbook.plans`, by name."""
     reports = {}
@@ -204,11 +215,14 @@ def build_parser() -> argparse.ArgumentParser:
     options = [
         report.add_argument("--limit", type=_positive, help="for order_status_counts"),
         report.add_argument("--order-by", choices=["count", "status"], help="likewise"),
-        report.add_argument("--month", help="for daily_status_counts"),
+        report.add_argument("--month", help="for daily_status_counts and month_end_close_job"),
         report.add_argument("--zone", help="for local_daily_revenue"),
         report.add_argument("--price-limit", type=float, help="for reports on cheap products"),
         report.add_argument("--report-date", type=date.fromisoformat, help="for dormant_products"),
         report.add_argument("--first-day", type=date.fromisoformat, help="first day to predict"),
+        report.add_argument("--cutoff", type=date.fromisoformat, help="for the anonymisation"),
+        report.add_argument("--per-document", type=_positive, help="items in an order document"),
+        report.add_argument("--num-files", type=_positive, help="for write_text_csv"),
     ]
     report.set_defaults(report_options=[option.dest for option in options])
     return parser
@@ -221,7 +235,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tillbook").setLevel(logging.INFO)
     try:
         args.run(spark or build_session(master=args.master), args)
-    except (AnalysisException, FileExistsError, MalformedLineError, UsageError) as error:
+    except _REPORTED_ERRORS as error:
         print(f"tillbook: {error}", file=sys.stderr)
         return 1
     return 0

@@ -31,25 +31,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file that appears whole or not at all."""
     filesystem, location = _locate(spark, path)
     unfinished = location.suffix(f".{uuid.uuid4().hex}")
     stream = filesystem.create(unfinished)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     if filesystem.exists(location) or not filesystem.rename(unfinished, location):
         raise FileExistsError(f"{path} was written by someone else")
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     filesystem, location = _locate(spark, path)
     stream = filesystem.open(location)
     try:
-        return stream.readAllBytes().decode()
+        return stream.readAllBytes()
     finally:
         stream.close()
 

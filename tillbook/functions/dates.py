@@ -1,5 +1,7 @@
 """Calendar arithmetic on epoch milliseconds that never consults the session's time zone."""
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,21 @@ def utc_day(millis: Column) -> Column:
     return F.date_from_unix_date(F.floor(millis / MILLIS_PER_DAY).cast("int"))
 
 
+def start_millis(day: datetime.date) -> int:
+    """The epoch milliseconds at which a UTC day begins."""
+    return (day - datetime.date(1970, 1, 1)).days * MILLIS_PER_DAY
+
+
+def month_number(date: Column) -> Column:
+    """The months from January of the year 0 to that of a date."""
+    return F.year(date) * 12 + F.month(date) - 1
+
+
+def month_name(number: Column) -> Column:
+    """``yyyy-MM`` of a :func:`month_number`."""
+    return year_month_of(F.make_date((number / 12).cast("int"), number % 12 + 1, F.lit(1)))
+
+
 def day_of(date: Column) -> Column:
     """``yyyy-MM-dd`` of a date, or of a text that starts with one."""
     return F.substring(date.cast("string"), 1, 10)

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import MILLIS_PER_DAY
+from tillbook.functions.dates import start_millis
 from tillbook.operators.orders import item_facts, join_orders
 from tillbook.runtime import materialize, run_together
 from tillbook.scaling.baskets import Baskets
@@ -29,7 +29,7 @@ def purchases(
     orders: DataFrame, items: DataFrame, first_day: datetime.date
 ) -> tuple[DataFrame, DataFrame]:
     """The stored purchases, as order, customer and product, before a UTC day and from it on."""
-    cutoff = (first_day - datetime.date(1970, 1, 1)).days * MILLIS_PER_DAY
+    cutoff = start_millis(first_day)
     sold = item_facts(items).select("order_id", "product_id").dropna()
     buyers = orders.select("order_id", CUSTOMER, (F.col("order_date") < cutoff).alias("is_past"))
     stored = materialize(join_orders(sold, buyers.dropna()), "purchases")

@@ -7,7 +7,7 @@ Repeated rows count once. An order's changes follow each other by ``changed_at``
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import has_real_date, order_day, utc_day, year_month_of
@@ -19,6 +19,23 @@ CHANGE_ORDER = ("changed_at", "change_id")
 MILESTONES = ("PAID", "SHIPPED", "DELIVERED")
 
 
+def order_versions(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes, and the exported orders as versions without any time, which are older still."""
+    return changes.unionByName(orders.withColumn("is_deleted", F.lit(False)), True)
+
+
+def latest_version() -> Column:
+    """Aggregate: the ``latest`` of some :func:`order_versions`, as a struct that sorts by age."""
+    state = ["is_deleted", "order_date", "order_customer_id", "order_status"]
+    return F.max(F.struct(*CHANGE_ORDER, *state)).alias("latest")
+
+
+def standing_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each order that exists after all these changes, once and as the latest of them left it."""
+    latest = order_versions(orders, changes).groupBy("order_id").agg(latest_version())
+    return latest.select("order_id", "latest.*").where("NOT is_deleted").select(orders.columns)
+
+
 def ordered_changes(changes: DataFrame) -> OrderedRows:
     """Each order's changes in sequence. An order with very many is split across tasks."""
     narrow = changes.select("order_id", *CHANGE_ORDER, "order_status", "is_deleted")

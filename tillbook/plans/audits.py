@@ -1,10 +1,12 @@
 """Audits of the stored exports."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import audits, double_submissions
+from tillbook.operators.column_profile import column_profile
 from tillbook.plans.common_sql import (
     PARSED_ORDERS_SQL,
     PARSED_PRODUCTS_SQL,
@@ -112,3 +114,18 @@ def double_submitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders placed twice under different ids."""
     shop = ShopTables(spark, data_dir)
     return double_submissions.double_submitted_orders(shop.orders, shop.items)
+
+
+def export_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values, the heaviest value and the range of each column of the typed tables."""
+    shop = ShopTables(spark, data_dir)
+    tables = {
+        "orders_avro": shop.orders,
+        "order_items_avro": shop.items,
+        "order_changes": shop.changes,
+        "products": shop.products,
+    }
+    profiles = (
+        column_profile(rows).selectExpr(f"'{name}' AS table_name", "*") for name, rows in tables.items()
+    )
+    return reduce(DataFrame.union, profiles)

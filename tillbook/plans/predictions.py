@@ -6,7 +6,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.models import categories, forecast, fraud, recommendations, segments
+from tillbook.models import categories, churn, forecast, fraud, recommendations, segments
 from tillbook.runtime import scratch_dir
 from tillbook.sinks.files import write_parquet
 from tillbook.sources.tables import ShopTables
@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 FORECAST_FROM = datetime.date(2015, 6, 1)
 SCORE_FRAUD_FROM = datetime.date(2015, 1, 1)
 RECOMMEND_FROM = datetime.date(2015, 4, 1)
+CHURN_FROM = datetime.date(2015, 4, 1)
 
 
 def _report(summary: DataFrame, path: str) -> None:
@@ -80,3 +81,15 @@ def product_recommendations(
     picks = write_parquet(recommendations.recommend(history), f"{output_dir}/picks", num_files=None)
     _report(recommendations.recommendation_hits(picks, later), f"{output_dir}/hits")
     return picks.where(F.col("method") == "bought_together").drop("method")
+
+
+def customer_churn_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: datetime.date = CHURN_FROM,
+) -> DataFrame:
+    """How likely each customer is to stay away for a quarter; reports how good the scores are."""
+    scores = churn.customer_churn_scores(ShopTables(spark, data_dir).orders, first_day)
+    _report(churn.churn_quality(scores), f"{output_dir or scratch_dir(spark, 'churn')}/quality")
+    return scores

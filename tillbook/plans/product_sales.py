@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import bought_together, product_sales
+from tillbook.operators import bought_together, price_effects, product_sales
 from tillbook.operators.category_prices import DEFAULT_PRICE_LIMIT
 from tillbook.plans.common_sql import AMOUNT_SQL, UNIQUE_ITEMS_SQL, UNIQUE_LINES_SQL, money_sql
 from tillbook.sources.tables import ShopTables
@@ -180,3 +180,61 @@ FROM held WHERE len(products) > 1 GROUP BY products
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products bought together in at least ten orders."""
     return bought_together.frequent_product_sets(ShopTables(spark, data_dir).items)
+
+
+REVENUE_CHANGE_DRIVERS_SQL = f"""
+WITH monthly AS (
+    SELECT product_id, product_cat_id, date_trunc('month', day) AS month,
+           coalesce(sum(order_item_quantity), 0) AS units,
+           CAST(coalesce(sum(amount), 0) * 100 AS HUGEINT) AS cents
+    FROM {UNIQUE_LINES_SQL} JOIN products ON product_id = order_item_product_id
+    WHERE day IS NOT NULL GROUP BY ALL),
+compared AS (
+    SELECT product_cat_id, month, coalesce(now.cents, 0) - coalesce(old.cents, 0) AS change,
+           (now.units - old.units) * old.cents AS worth,
+           CASE WHEN now.units > 0 AND old.units > 0
+                THEN sign(worth) * ((2 * abs(worth) + old.units) // (2 * old.units)) END AS volume
+    FROM monthly AS now
+    FULL JOIN (SELECT * REPLACE (month + INTERVAL 1 MONTH AS month) FROM monthly) AS old
+        USING (product_id, product_cat_id, month))
+SELECT order_month, product_cat_id,
+       CAST(CAST(coalesce(COLUMNS('_change|_effect'), 0) AS BIGINT) * 0.01 AS DECIMAL(18, 2))
+FROM (SELECT strftime(month, '%Y-%m') AS order_month, product_cat_id, sum(change) AS amount_change,
+             sum(volume) AS volume_effect, sum(change - volume) AS price_effect,
+             sum(change) FILTER (volume IS NULL) AS assortment_effect
+      FROM compared WHERE month <= (SELECT max(month) FROM monthly) GROUP BY ALL)
+"""
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly change in revenue, explained by volume, price and assortment."""
+    shop = ShopTables(spark, data_dir)
+    return price_effects.revenue_change_drivers(shop.orders, shop.items, shop.products)
+
+
+CATEGORY_PRICE_ELASTICITY_SQL = f"""
+WITH sales AS (
+    SELECT product_id, product_cat_id, ln(CAST(order_item_product_price AS DOUBLE)) AS ln_price,
+           ln(order_item_quantity) AS ln_quantity
+    FROM {UNIQUE_ITEMS_SQL} JOIN products ON product_id = order_item_product_id
+    WHERE order_item_quantity > 0 AND order_item_product_price > 0
+          AND isfinite(order_item_product_price)),
+centred AS (
+    SELECT *, ln_price - avg(ln_price) OVER w AS x, ln_quantity - avg(ln_quantity) OVER w AS y,
+           min(ln_price) OVER w < max(ln_price) OVER w AS varied
+    FROM sales WINDOW w AS (PARTITION BY product_id))
+SELECT * REPLACE (if(abs(elasticity) < 1e-5, 0, elasticity) AS elasticity,
+                  if(standard_error < 1e-5, 0, standard_error) AS standard_error)
+FROM (SELECT product_cat_id, count(*) AS sale_count, count(DISTINCT product_id) AS sold_products,
+             count(DISTINCT product_id) FILTER (varied) AS varied_products,
+             sum(x * y) / sum(x * x) FILTER (varied) AS elasticity,
+             sqrt(abs(sum(y * y) - elasticity * sum(x * y)) / sum(x * x)
+                  / nullif(sale_count - sold_products - 1, 0)) AS standard_error
+      FROM centred GROUP BY 1)
+"""
+
+
+def category_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly the quantity bought responds to the price charged, per category."""
+    shop = ShopTables(spark, data_dir)
+    return price_effects.category_price_elasticity(shop.items, shop.products)

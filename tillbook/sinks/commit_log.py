@@ -36,7 +36,8 @@ class CommitLog:
         """Announce a write."""
         links = (commit and commit.number for commit in (self.newest(), base))
         commit = Commit(self._count_entries(), batch_id, kind, folder, *links)
-        filesystem.write_text(self._spark, self._file(commit.number), json.dumps(commit._asdict()))
+        entry = json.dumps(commit._asdict()).encode()
+        filesystem.write_bytes(self._spark, self._file(commit.number), entry)
 
     def newest(self) -> Commit | None:
         """The last write that was finished."""
@@ -66,7 +67,7 @@ class CommitLog:
 
     def _entry(self, number: int | None) -> Commit | None:
         if number is not None and number not in self._entries:
-            fields = json.loads(filesystem.read_text(self._spark, self._file(number)))
+            fields = json.loads(filesystem.read_bytes(self._spark, self._file(number)))
             self._entries[number] = Commit(**fields)
         return self._entries.get(number)
 
