@@ -33,6 +33,11 @@ LAYOUTS = {
         f"<div><div>{HEADING}<p>{FIRST}</p></div>{LINKS}<div><p>{SHORT}<p>{LAST}</div></div>{LINKS}"
     ),
     "comments that outweigh it": f'<div>{STORY}</div><section id="comments">{CHATTER}</section>',
+    "unmarked comments that outweigh it": f"<div>{STORY}</div><div><h3>Five</h3>{CHATTER}</div>",
+    "comments nested in it": f"<article>{STORY}<article><p>{prose(400, 6)}</article></article>",
+    "an unmarked box of prose": f'<div class="a">{STORY}</div><div class="b"><p>{prose(80, 7)}</div>',
+    "short sections": f"{LINKS}<section>{HEADING}<p>{FIRST}</section><section><p>{SHORT}<p>{LAST}",
+    "a dense list and a menu inside": f"<div>{HEADING}<ul><li>{FIRST}<li>{SHORT}</ul>{LINKS}{LAST}",
     "a table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/>Contact</a></table>",
     "wrappers with misleading names": f'<form><div class="sidebar-layout">{STORY}</div></form>',
     "furniture inside": (

@@ -4,7 +4,7 @@ The method is from Sun, Song and Liao, "DOM Based Content Extraction via Text De
 node's density is its characters per tag, marked down for links. Content lies where the densities of
 a node's children add up to the most. The lowest density on the path from there to the body is the
 threshold that any further region has to reach. Density cannot tell a long reader comment from an
-article, so whatever a page itself marks as furniture is set aside first.
+article, so threads of signed posts and whatever a page marks as furniture are set aside first.
 """
 
 import math
@@ -26,14 +26,20 @@ FURNITURE_ROLES = frozenset(
     "search".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply responses share sharing "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Parts of an article, which stand for the element around them however dense they are themselves.
+ARTICLE_PARTS = frozenset("blockquote dd dl figure li ol table tbody tfoot thead tr ul".split())
+# The most characters in the line that signs a post, and the share of link text that makes a menu.
+SIGNATURE_CHARS = 60
+MENU_LINK_SHARE = 0.8
 # A further region needs this share of the best density sum, which a lone notice does not reach.
 LEAST_REGION_SHARE = 0.25
 
+_DECLARING = ("article", "main")
 # Class names such as "has-sidebar" or "tag-social" describe the page and not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?:^|\s)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile("[a-z]+")
@@ -57,17 +63,19 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    page = _Page(parse(html.removeprefix("﻿")))
+    page = _Page(parse(html.removeprefix("\ufeff")))
     return "\n".join(block for region in page.regions() for block in page.blocks(region))
 
 
-def _is_furniture(element: Element, in_article: bool) -> bool:
+def _is_furniture(element: Element, within: str | None) -> bool:
+    """``within`` is the tag of the nearest article or main element around this one."""
     attributes = element.attributes()
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
     words = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub(" ", names)) if attributes else ()
     return (
         element.tag in FURNITURE_TAGS
-        or (not in_article and (element.tag == "header" or "header" in words))
+        or (within is None and (element.tag == "header" or "header" in words))
+        or element.tag == within == "article"
         or not FURNITURE_WORDS.isdisjoint(words)
         or attributes.get("role") in FURNITURE_ROLES
         or "hidden" in attributes
@@ -82,6 +90,18 @@ def _path_to_body(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _elements_in(element: Element) -> Iterator[Element]:
+    return (child for child in element.children if not isinstance(child, str))
+
+
+def _enclosing(element: Element | None, tag: str) -> Element | None:
+    return next((each for each in _path_to_body(element) if each.tag == tag), None)
+
+
+def _whole_around(region: Element) -> Element:
+    return next(each for each in _path_to_body(region) if each.tag not in ARTICLE_PARTS)
+
+
 class _Page:
     """The counts and densities of a page's elements, in lists by element number."""
 
@@ -118,17 +138,41 @@ class _Page:
             for has, tag in (has_main, "main"), (has_title, "h1"), (has_paragraph, "p"):
                 if element.tag == tag or has[element.number]:
                     has[element.number] = has[element.parent.number] = True
-        aside, in_article = [False] * len(elements), [False] * len(elements)
+        aside, within = [False] * len(elements), [None] * len(elements)
         for element in elements[1:]:
             number, parent = element.number, element.parent.number
-            in_article[number] = in_article[parent] or element.tag in ("article", "main")
+            within[number] = element.tag if element.tag in _DECLARING else within[parent]
             if aside[parent]:
                 aside[number] = True
-            elif not has_main[number] and _is_furniture(element, in_article[number]):
+            elif has_main[number]:
+                continue
+            elif _is_furniture(element, within[parent]):
                 holds_most = 2 * self._prose(element) > self._prose(elements[0])
                 aside[number] = not (has_title[number] and has_paragraph[number] and holds_most)
+            elif has_title[0] and not has_title[number]:
+                aside[number] = self._is_thread(element)
         return aside
 
+    def _is_thread(self, element: Element) -> bool:
+        """Whether most of an element's text lies in several posts that open with a signature."""
+        posts = [child for child in _elements_in(element) if self._is_post(child)]
+        return len(posts) > 1 and 2 * sum(map(self._prose, posts)) > self._prose(element)
+
+    def _is_post(self, element: Element) -> bool:
+        if element.tag not in ("article", "div", "li"):
+            return False
+        parts = [part for part in _elements_in(element) if self._chars[part.number]]
+        return (
+            any(part.tag in BLOCKS for part in parts[1:])
+            and parts[0].tag not in HEADINGS | {"p"}
+            and self._chars[parts[0].number] <= SIGNATURE_CHARS
+        )
+
+    def _is_menu(self, element: Element) -> bool:
+        number = element.number
+        mostly_links = self._link_chars[number] > MENU_LINK_SHARE * self._chars[number]
+        return mostly_links and self._links[number] > 2 and element.tag in BLOCKS - {"p"}
+
     def _density(self, chars: int, tags: int = 0, link_chars: int = 0, links: int = 0) -> float:
         """Composite text density. Link counts are smoothed, so that no links is no special case."""
         if chars == link_chars:
@@ -138,18 +182,17 @@ class _Page:
         text_over_links = (chars + 1) / (link_chars + 1) * (tags + 1) / (links + 1)
         return chars / max(tags, 1) * math.log(text_over_links, math.log(link_load + math.e))
 
-    def regions(self) -> list[Element]:
-        """The subtrees that make up the article, in page order."""
-        body = self._elements[0]
-        density = list(map(self._density, self._chars, self._tags, self._link_chars, self._links))
-        # An element's own text counts as one more child. Only one that holds blocks, or is a whole
-        # article, can be a region: a paragraph is never taken without those beside it.
+    def _densest_below(self, density: list[float]) -> tuple[list[float], dict[Element, Element]]:
+        """Each element's density sum, and the region with the greatest one in its subtree.
+
+        An element's own text counts as one more child. Only one that holds blocks, or is a whole
+        article, can be a region: a paragraph is never taken without those beside it.
+        """
         sums = list(map(self._density, self._own_chars))
-        densest: dict[Element, Element] = {}
-        containers = {body}
+        densest, containers = {}, {self._elements[0]}
         for element in reversed(self._elements):
             below = densest.get(element)
-            if element in containers or element.tag in ("article", "main"):
+            if element in containers or element.tag in _DECLARING:
                 if below is None or sums[element.number] > sums[below.number]:
                     below = densest[element] = element
             if (parent := element.parent) is not None:
@@ -158,26 +201,45 @@ class _Page:
                     containers.add(parent)
                 if below and sums[below.number] >= sums[densest.get(parent, below).number]:
                     densest[parent] = below
+        return sums, densest
+
+    def regions(self) -> list[Element]:
+        """The subtrees that make up the article, in page order."""
+        body = self._elements[0]
+        density = list(map(self._density, self._chars, self._tags, self._link_chars, self._links))
+        sums, densest = self._densest_below(density)
         best = densest[body]
         if not self._prose(best):
             return []
         if article := self._declared_article(best):
             return [article]
 
+        def look_of(region: Element) -> tuple:
+            leading = max(_elements_in(region), key=lambda x: density[x.number], default=region)
+            return region.tag, region.attributes().get("class"), leading.tag
+
         threshold = min(density[element.number] for element in _path_to_body(best))
-        regions, reached = {best}, {body}
+        reached = {body}
         for element in self._elements[1:]:
             if element.parent in reached and density[element.number] >= threshold:
                 reached.add(element)
-                region = densest.get(element)
-                if region and sums[region.number] >= LEAST_REGION_SHARE * sums[best.number]:
-                    regions.add(region)
-        return self._with_lead_ins(regions)
+        least_sum, look = LEAST_REGION_SHARE * sums[best.number], look_of(best)
+        marked = {densest[element] for element in reached if element in densest}
+        marked = {region for region in marked if sums[region.number] >= least_sum}
+        # The sections of an article belong to it however short they are.
+        if best.parent is not None and (best.tag == "section" or look[1]):
+            marked.update(_elements_in(best.parent))
+        regions = (region for region in marked if look_of(region) == look)
+        return self._with_lead_ins(set(map(_whole_around, regions)))
 
     def _declared_article(self, best: Element) -> Element | None:
-        """The article that the densest region lies in or is built around, if it is marked up."""
-        for tag in "article", "main":
-            if enclosing := next((each for each in _path_to_body(best) if each.tag == tag), None):
+        """The article that has the title, that holds the densest region, or that makes it dense."""
+        title = next((each for each in self._elements if each.tag == "h1"), None)
+        titled = _enclosing(title, "article")
+        if titled and self._prose(titled) > self._prose(title):
+            return titled
+        for tag in _DECLARING:
+            if enclosing := _enclosing(best, tag):
                 return enclosing
             marked = [each for each in self._elements if each.tag == tag and self._prose(each)]
             largest = max(marked, key=self._prose, default=None)
@@ -215,4 +277,5 @@ class _Page:
                 pieces.clear()
             else:
                 edge = [None] if node.tag in BLOCKS else []
-                pending += edge if self._aside[node.number] else edge + node.children[::-1] + edge
+                left_out = self._aside[node.number] or self._is_menu(node)
+                pending += edge if left_out else edge + node.children[::-1] + edge
