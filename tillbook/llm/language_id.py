@@ -64,15 +64,18 @@ class LanguageIdentifier:
             return cls({})
         bars = [(lang, max(sample_documents / rows, lowest)) for lang, rows, lowest in sizes]
         bars = F.broadcast(small_frame(docs.sparkSession, bars, "lang string, bar double"))
-        passage = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0))
-        shuffled = Window.partitionBy("lang").orderBy(F.xxhash64("passage"))
+        passage = F.explode(F.regexp_extract_all("text", F.lit(f".{{1,{PASSAGE_CHARS}}}"), 0))
+        # A passage that several languages have, such as a licence, tells none of them apart.
+        languages = F.count("*").over(Window.partitionBy("passage"))
+        shuffled = Window.partitionBy("lang").orderBy("languages", F.xxhash64("passage"))
         passages = (
             labelled.join(bars, "lang")
             .where("lot <= bar")
             .select("lang", passage.alias("passage"))
             .distinct()
-            .withColumn("place", F.row_number().over(shuffled))
-            .where(F.col("place") <= max(sample_documents, 2 * dictionary_bytes // PASSAGE_CHARS))
+            .withColumns({"languages": languages, "bytes": F.octet_length("passage")})
+            .withColumn("place", F.sum("bytes").over(shuffled) - F.col("bytes"))
+            .where(F.col("place") < 2 * dictionary_bytes)
             .toArrow()
             .sort_by("place")
         )
