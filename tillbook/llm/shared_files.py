@@ -1,5 +1,6 @@
 """Binary files that tasks write to and read from a folder which all executors share."""
 
+import re
 import uuid
 from urllib.parse import urlsplit
 
@@ -15,8 +16,10 @@ def mounted_path(uri: str) -> str | None:
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    path = mounted_path(uri)
-    return fs.FileSystem.from_uri(uri) if path is None else (fs.LocalFileSystem(), path)
+    if (path := mounted_path(uri)) is not None:
+        return fs.LocalFileSystem(), path
+    # Hadoop and Arrow have different names for the same store.
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
 def write_file(uri: str, *parts) -> None:

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook.filesystem import qualified
+from tillbook.filesystem import qualified, write_bytes
 from tillbook.llm.arrays import offsets_of, run_offsets
-from tillbook.llm.shared_files import write_file
 from tillbook.runtime import scratch_dir
 
 # Arrays made from a text are some twenty times its size. No text is ever cut to fit.
@@ -39,7 +38,7 @@ def ship_library(spark: SparkSession) -> None:
         for source in package.rglob("*.py"):
             archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
     uri = qualified(spark, f"{scratch_dir(spark, 'library')}.zip")
-    write_file(uri, content.getvalue())
+    write_bytes(spark, uri, content.getvalue())
     spark.sparkContext.addPyFile(uri)
     _contexts_with_library.add(spark.sparkContext)
 
