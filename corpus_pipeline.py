@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but
-the last return the columns of ``documents`` and drop any others. Each reads whole texts of any
+A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All
+but the last return the columns of ``documents`` and drop any others. Each reads whole texts of any
 length, lets nulls in ``lang``, ``source`` and ``n_chars`` pass, and gives no rows for no rows.
 """
 
@@ -51,8 +51,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     keyed = _keyed(docs)
     groups = jaccard_join(keyed.selectExpr("key AS doc_id", "text"), shingle_words=5, threshold=0.8)
-    grouped = groups.where("n_links > 0").groupBy(F.col("doc_id").alias("key"), "component_id").count()
-    surplus = grouped.where("key != component_id OR count > 1")
+    grouped = groups.where("n_links > 0").groupBy(F.col("doc_id").alias("key"), "component_id")
+    surplus = grouped.count().where("key != component_id OR count > 1")
     surplus = materialize(surplus.selectExpr("key", "key = component_id AS first"), "surplus-rows")
     others = look_up(keyed, surplus.select("key"), ["key"], "left_anti")
     repeated_firsts = look_up(keyed, surplus.where("first").select("key"), ["key"], "left_semi")
@@ -65,7 +65,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Each row is judged by its own text, even if its id is null or shared. Null and blank texts stay.
     """
     keyed, benchmark = _keyed(docs), read_table(spark, sf_dir, "benchmark")
-    found = find_contamination(keyed.selectExpr("key AS doc_id", "text"), benchmark, window_words=10)
+    found = find_contamination(
+        keyed.selectExpr("key AS doc_id", "text"), benchmark, window_words=10
+    )
     leaks = materialize(found.where("n_hit > 0").selectExpr("doc_id AS key").distinct(), "leaks")
     return look_up(keyed, leaks, ["key"], "left_anti").select(*DOCUMENT_COLUMNS)
 

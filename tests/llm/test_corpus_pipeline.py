@@ -53,7 +53,9 @@ def test_planted_cases_go_and_clean_documents_arrive_whole(spark, folder, byte_v
 def test_language_stage(apply):
     known = [doc(n, prose(300, n, lang), lang) for n, lang in enumerate([*SYLLABLES] * 2)] * 2
     unlabelled = prose(100_000, "new", "lo")
-    rows = [*known, doc(None, unlabelled, None), doc(7, None), doc(8, ""), doc(9, "чужое письмо", None)]
+    rows = [
+        *known, doc(None, unlabelled, None), doc(7, None), doc(8, ""), doc(9, "чужое письмо", None)
+    ]
     kept = apply(corpus_pipeline.keep_clear_languages, rows)
     assert_same_rows(kept, [*known, doc(None, unlabelled, "lo")])
 
@@ -61,7 +63,9 @@ def test_language_stage(apply):
 def test_line_stage(apply):
     bodies = {None: "a", 2: "b", 3: prose(100_000, 0)}
     untouched = [doc(1, f"{NOTICE}\nfirst", None)] * 2 + [doc(5, None), doc(6, " ")]
-    rows = [*untouched, doc(4, NOTICE), *(doc(n, f"{NOTICE}\n{body}") for n, body in bodies.items())]
+    rows = [
+        *untouched, doc(4, NOTICE), *(doc(n, f"{NOTICE}\n{body}") for n, body in bodies.items())
+    ]
     kept = apply(corpus_pipeline.drop_boilerplate, rows)
     assert_same_rows(kept, [*untouched, *(doc(*each) for each in bodies.items())])
 

@@ -62,7 +62,9 @@ def test_texts_of_few_different_words_are_full_of_near_misses(spark, width):
 
 def test_odd_rows(spark):
     question = "one two three four five six seven eight nine ten eleven"
-    items = [(1, question), (1, question), (2, question.upper()), (3, None), (4, "?!"), (5, "Ünique")]
+    items = [
+        (1, question), (1, question), (2, question.upper()), (3, None), (4, "?!"), (5, "Ünique")
+    ]
     items.append((None, "no id"))
     rows = [(1, None), (2, ""), (None, question.replace(" ", ",\n")), (3, "ünique"), (3, "Ünique")]
     rows += [(4, "it has NO-ID")] * 2 + [(5, f"{prose(400_000, 0)} {question[4:]}")]

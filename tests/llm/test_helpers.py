@@ -16,7 +16,7 @@ RULES = {SPACED_WORDS: rb"[^ \t-\r]+", ALPHANUMERIC_WORDS: rb"[a-z0-9\x80-\xff]+
 
 
 @quickly
-@given(st.lists(st.none() | st.text("aAÉé 1.\n\0 中"), min_size=1), st.sampled_from([*RULES]))
+@given(st.lists(st.none() | st.text("aAÉé 1.\n\0\u00a0中"), min_size=1), st.sampled_from([*RULES]))
 def test_words_are_those_of_a_regular_expression(texts, rule):
     words = Words(pa.array(["left out", *texts], pa.string())[1:], rule)
     expected = [re.findall(RULES[rule], (text or "").encode().lower()) for text in texts]

@@ -15,7 +15,8 @@ TITLE, FIRST, SHORT, LAST = "A title", prose(90, 1), "Yes.", prose(40, 2)
 ARTICLE = "\n".join([TITLE, FIRST, SHORT, LAST])
 HEADING, PARAGRAPHS = f"<h1>{TITLE}</h1>", f"<p>{FIRST}</p><p>{SHORT}</p><p>{LAST}</p>"
 STORY = HEADING + PARAGRAPHS
-LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in words(12, 3)).join(["<ul>", "</ul>"])
+ENTRIES = "".join(f'<li><a href="/{word}">{word}</a>' for word in words(12, 3))
+LINKS = f"<ul>{ENTRIES}</ul>"
 CHATTER = "".join(f"<article><b>someone</b><p>{prose(200, n)}</p></article>" for n in range(5))
 
 LAYOUTS = {
@@ -35,7 +36,7 @@ LAYOUTS = {
     "comments that outweigh it": f'<div>{STORY}</div><section id="comments">{CHATTER}</section>',
     "unmarked comments that outweigh it": f"<div>{STORY}</div><div><h3>Five</h3>{CHATTER}</div>",
     "comments nested in it": f"<article>{STORY}<article><p>{prose(400, 6)}</article></article>",
-    "an unmarked box of prose": f'<div class="a">{STORY}</div><div class="b"><p>{prose(80, 7)}</div>',
+    "a box of other prose": f'<div class="a">{STORY}</div><div class="b"><p>{prose(80, 7)}</div>',
     "short sections": f"{LINKS}<section>{HEADING}<p>{FIRST}</section><section><p>{SHORT}<p>{LAST}",
     "a dense list and a menu inside": f"<div>{HEADING}<ul><li>{FIRST}<li>{SHORT}</ul>{LINKS}{LAST}",
     "a table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/>Contact</a></table>",
@@ -65,7 +66,7 @@ def test_the_article_is_found_whole(layout):
         ('<p>un<i>split</i> <a title="a > b">word</a><!-- <p>no --></p>', "unsplit word"),
         ("<nav>Home</nav><div>A much longer notice.</div><article>Hi.</article>", "Hi."),
         ("<article><p>One.</p></article><article><p>Two.</p></article>", "One.\nTwo."),
-        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A�"),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
         ("plain text<script>cut off", "plain text"),
         (LINKS, ""),
     ],
@@ -79,7 +80,9 @@ def test_odd_rows(spark):
     deep, long = "<div>" * 50_000 + STORY, f"<p>{FIRST}" * 10_000
     rows = [(1, None), (1, None), (None, ""), (2, deep), (3, long), (4, '<a b="' * 100_000)]
     pages = frame(spark, "page_id long, html string", rows)
-    expected = [(1, ""), (1, ""), (None, ""), (2, ARTICLE), (3, "\n".join([FIRST] * 10_000)), (4, "")]
+    expected = [
+        (1, ""), (1, ""), (None, ""), (2, ARTICLE), (3, "\n".join([FIRST] * 10_000)), (4, "")
+    ]
     assert_same_rows(extract_main_text(with_decoys(pages, "text")).drop("html"), expected)
     assert extract_main_text(pages.limit(0)).isEmpty()
 

@@ -63,7 +63,9 @@ def test_the_sample_corpus(spark, sample_dir):
 def test_a_crowd_of_near_copies_loses_no_link_between_its_blocks(spark):
     original, passage = prose(120, "crowd"), prose(60, "passage")
     crowd = [edited(original, 1 + n % 3, n) for n in range(70)] + [original] * 30
-    chain = itertools.accumulate(range(12), lambda text, n: edited(text, 1, n), initial=prose(90, 1))
+    chain = itertools.accumulate(
+        range(12), lambda text, n: edited(text, 1, n), initial=prose(90, 1)
+    )
     quoting = [f"{passage} {prose(n, n)}" for n in range(0, 40, 2)]
     rows = list(enumerate([*crowd, *chain, *quoting]))
     joined = jaccard_join(documents(spark, rows), block_shingles=9000)

@@ -60,12 +60,16 @@ class Textbook:
 def skewed_texts(count: int, length: int, seed: int) -> list[str]:
     rng, vocabulary = random.Random(seed), words(3000, 0)
     weights = [rank**-1.3 for rank in range(1, 3001)]
-    return [" ".join(rng.choices(vocabulary, weights, k=rng.randrange(length))) for _ in range(count)]
+    return [
+        " ".join(rng.choices(vocabulary, weights, k=rng.randrange(length))) for _ in range(count)
+    ]
 
 
 def test_discounts_follow_the_counts_of_counts():
     assert estimate_discounts([100, 50, 20, 10]) == pytest.approx((0.5, 1.4, 2.0))
-    assert estimate_discounts([5, 0, 1, 1]) == estimate_discounts([9, 1, 9, 1]) == FALLBACK_DISCOUNTS
+    assert estimate_discounts(
+        [5, 0, 1, 1]
+    ) == estimate_discounts([9, 1, 9, 1]) == FALLBACK_DISCOUNTS
 
 
 @pytest.mark.parametrize("order", [1, 2, 4])
@@ -86,7 +90,7 @@ def test_the_recursion_is_a_distribution_after_any_context():
 
 def test_odd_rows(spark):
     long = " ".join(skewed_texts(2000, 400, 1))
-    rows = [(1, None), (None, ""), *[(2, "Twice\tÉ é x")] * 2, (3, long), (4, " \n")]
+    rows = [(1, None), (None, ""), *[(2, "Twice\tÉ é\u00a0x")] * 2, (3, long), (4, " \n")]
     docs = with_decoys(documents(spark, rows), "score", "n_tokens", "bucket")
     expected = Textbook([text for _, text in rows], 3).scores(rows)
     assert_same_rows(KneserNeyModel.fit(docs).score(docs).select(SCORES), expected)

@@ -26,7 +26,9 @@ def test_templates_with_variable_fields_go_and_prose_stays(spark):
 
     # These share their length and leading tokens, and nothing else.
     bodies = [f"Posted by {prose(5, n)}\n\n{prose(40, n)}" for n in range(36)]
-    texts = ["\n".join([*boilerplate(n)[:2], body, *boilerplate(n)[2:]]) for n, body in enumerate(bodies)]
+    texts = [
+        "\n".join([*boilerplate(n)[:2], body, *boilerplate(n)[2:]]) for n, body in enumerate(bodies)
+    ]
     cleaned = drop_recurring_lines(documents(spark, enumerate(texts)))
     assert_same_rows(cleaned, [(n, body, 8, 5) for n, body in enumerate(bodies)])
 

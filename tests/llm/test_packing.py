@@ -23,7 +23,7 @@ def pieces_of(rows: list[tuple], vocabulary, capacity: int) -> list[tuple]:
 
 
 def count_sequences(placed, capacity: int) -> int:
-    """The number of sequences, given as triples of sequence, offset and length, if all are sound."""
+    """The number of sequences, from triples of sequence, offset and length, if all are sound."""
     filled = Counter()
     for sequence, offset, length in sorted(placed):
         assert offset == filled[sequence] <= capacity - length

@@ -15,7 +15,7 @@ from tillbook.llm import queries, stream_vbyte
 from tillbook.llm.token_files import read_token_files, write_token_files
 from tillbook.llm.tokenizing import Encoder, Vocabulary
 
-AWKWARD = [*" \n\t\r\0\x1f\x85\xa0    　́'.,1aAÉΣß中\U0001f600", "  "]
+AWKWARD = [*" \n\t\r\0\x1f\x85\xa0\u1680\u2003\u2028\u205f\u3000\u0301'.,1aAÉΣß中\U0001f600", "  "]
 AWKWARD += ["'s", " the", "<|endoftext|>", "<|startoftext|>", "w" * 22, "!?" * 11]
 
 

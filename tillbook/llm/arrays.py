@@ -35,7 +35,7 @@ def row_sums(values: np.ndarray, offsets: np.ndarray, dtype=np.float64) -> np.nd
 
 
 def sum_by_key(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each distinct key in rising order, the index of one of its rows and its summed amounts."""
+    """For each distinct key in rising order, the index of one of its rows, and its sums."""
     order = np.argsort(keys)
     starts = run_offsets(keys[order])[:-1]
     return order[starts], *(np.add.reduceat(amount[order], starts) for amount in amounts)
@@ -48,7 +48,9 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def flat_values(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
+def flat_values(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[
+    np.ndarray, np.ndarray
+]:
     """The values and offsets of a binary or string column. A null row is empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")
     if isinstance(column, pa.ChunkedArray):

@@ -35,7 +35,7 @@ def hadamard(columns: np.ndarray) -> None:
 
 
 def first_meeting(visitor_keys: np.ndarray, resident_keys: np.ndarray) -> np.ndarray:
-    """Per pair, the first table in which a visitor probes a resident's home; else the table count."""
+    """Per pair, the first table in which the visitor probes the resident's home, else the end."""
     meets = (visitor_keys == resident_keys[:, :, :1]).any(axis=2)
     return np.where(meets.any(axis=1), meets.argmax(axis=1), meets.shape[1])
 
@@ -69,7 +69,8 @@ class CrossPolytopeTables:
             aside -= one * (one * aside).sum(axis=1, keepdims=True)
             aside /= np.linalg.norm(aside, axis=1, keepdims=True)
             keys = self.keys(one), self.keys(cosine * one + math.sqrt(1 - cosine**2) * aside)
-            met += (np.minimum(first_meeting(*keys), first_meeting(*keys[::-1])) < self.tables).sum()
+            first = np.minimum(first_meeting(*keys), first_meeting(*keys[::-1]))
+            met += np.count_nonzero(first < self.tables)
         return (met + 1) / (CALIBRATION_PAIRS + 2)
 
     def keys(self, units: np.ndarray) -> np.ndarray:

@@ -69,11 +69,11 @@ class _ShingleFilter:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit``, ``spans`` and ``item_ids``.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A window
-    is any ``window_words`` consecutive words of an item of ``benchmark`` (``item_id``, ``text``), or
-    all of a shorter item. ``spans`` are the stretches of words, from ``start`` to just before
-    ``end``, that occurrences of windows cover, and ``n_hit`` is their total length. ``item_ids`` are
-    the distinct items that occur, in order.
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A
+    window is any ``window_words`` consecutive words of an item of ``benchmark`` (``item_id``,
+    ``text``), or all of a shorter item. ``spans`` are the stretches of words, from ``start`` to
+    just before ``end``, that occurrences of windows cover, and ``n_hit`` is their total length.
+    ``item_ids`` are the distinct items that occur, in order.
 
     A null text has no words, and an item without words matches nothing. A window that several items
     share counts for each, and an item without an id hits words but is not listed. Every row of
@@ -89,6 +89,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
     matches = scanned.select("row", "n_words", F.inline("matches"))
     length, start = F.size("words"), F.col("position") - F.col("place")
+    span = F.struct(start.alias("start"), (start + length).alias("end")).alias("span")
     in_bounds = (start >= 0) & (length <= F.col("n_words") - start)
     in_context = F.slice("context", F.col("before") - F.col("place") + 1, length)
     # The size that decides on a broadcast counts ten short words as one row.
@@ -96,13 +97,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     occurrences = materialize(
         look_up(matches, prefixes, ["shingle"], size=prefixes.agg(weight).first()[0] or 0)
         .where(F.when(in_bounds, in_context == F.col("words")))
-        .select("row", "window", F.struct(start.alias("start"), (start + length).alias("end")).alias("span")),
+        .select("row", "window", span),
         "occurrences",
     )
     spans = occurrences.groupBy("row").agg(F.sort_array(F.collect_set("span")).alias("spans"))
-    items = look_up(
-        occurrences.select("row", "window").distinct(), windows.select("window", "item_id"), ["window"]
-    )
+    occurring = occurrences.select("row", "window").distinct()
+    items = look_up(occurring, windows.select("window", "item_id"), ["window"])
     items = items.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     found = scanned.join(_merged(spans).join(items, "row"), "row", "left")
     return found.selectExpr(
@@ -144,7 +144,9 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 def _rarest_shingles(windows: DataFrame, texts: DataFrame) -> DataFrame:
     """Each distinct window with the ``shingle`` that is rarest in ``texts``, and its ``place``."""
     width = F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("width")
-    shingles = windows.select("window", "words", width, F.posexplode("shingles").alias("place", "shingle"))
+    shingles = windows.select(
+        "window", "words", width, F.posexplode("shingles").alias("place", "shingle")
+    )
     wanted = _ShingleFilter.broadcast(shingles)
 
     def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -164,7 +166,7 @@ def _rarest_shingles(windows: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _scan(texts: DataFrame, prefixes: DataFrame, window_words: int) -> DataFrame:
-    """Each document's likely prefix shingles, with the words that a window around them can reach."""
+    """Each document's likely prefix shingles, with the words that their windows can reach."""
     wanted = _ShingleFilter.broadcast(prefixes)
 
     def match(batch: pa.Array) -> Columns:
@@ -194,4 +196,5 @@ def _merged(spans: DataFrame) -> DataFrame:
     following = F.transform("covered", lambda word: word + 1)
     starts = F.array_except("covered", following).alias("start")
     ends = F.array_except(following, "covered").alias("end")
-    return spans.withColumn("covered", covered).select("row", F.arrays_zip(starts, ends).alias("spans"))
+    merged = F.arrays_zip(starts, ends).alias("spans")
+    return spans.withColumn("covered", covered).select("row", merged)

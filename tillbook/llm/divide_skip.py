@@ -21,7 +21,7 @@ PROBES_PER_STEP = 4096
 def merge_skip(
     postings: Sequence[int], lists: list[tuple[int, int]], needed: int
 ) -> Iterator[tuple[int, int]]:
-    """The ids on at least ``needed`` lists, with their counts. A list is a range of ``postings``."""
+    """The ids on at least ``needed`` lists, which are ranges of ``postings``, and on how many."""
     heap = [(postings[start], start, end) for start, end in lists]
     heapq.heapify(heap)
     while len(heap) >= needed:

@@ -46,17 +46,19 @@ def near_duplicate_vectors(
     """Per row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
 
     Two vectors link only if their cosine, in double precision, is ``threshold`` or more. A pair
-    right at the threshold is found with a probability of about ``recall``, closer pairs more surely,
-    and equal vectors always. ``component_id`` is the smallest id that links lead to, and ``kept``
-    marks the rows that have it.
+    right at the threshold is found with a probability of about ``recall``, closer pairs more
+    surely, and equal vectors always. ``component_id`` is the smallest id that links lead to, and
+    ``kept`` marks the rows that have it.
 
     A vector that is null, empty or zero, or that holds a null, NaN or infinity, links with nothing.
     Vectors of different lengths never link. Repeated rows link with each other, and a row without
-    an id is never kept. Other columns are ignored, and no rows give no rows. ``tile_vectors`` bounds
-    what is compared at once and has no bearing on the result.
+    an id is never kept. Other columns are ignored, and no rows give no rows. ``tile_vectors``
+    bounds what is compared at once and has no bearing on the result.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and 1 <= probes <= LEAST_WIDTH):
-        raise ValueError(f"need 0 < threshold <= 1, 0 < recall < 1 and 1 <= probes <= {LEAST_WIDTH}")
+        raise ValueError(
+            f"need 0 < threshold <= 1, 0 < recall < 1 and 1 <= probes <= {LEAST_WIDTH}"
+        )
     members = vectors.select("vec_id", "embedding", _fingerprint(F.col("embedding")))
     contents = materialize(
         members.where("fingerprint IS NOT NULL")
@@ -75,7 +77,9 @@ def near_duplicate_vectors(
         width: CrossPolytopeTables.sized_for(count, width, threshold, recall, probes, seed)
         for width, count in counts.items()
     }
-    components = sum(counts[width] * width * each.tables * probes for width, each in families.items())
+    components = sum(
+        counts[width] * width * each.tables * probes for width, each in families.items()
+    )
     cells = max(shuffle_partitions(vectors), math.ceil(components / COMPONENTS_PER_CELL))
     seats = _seats(materialize(_hashed(contents, families), "hashed-vectors"), probes, tile_vectors)
     seats = seats.withColumn("cell", F.pmod("tile", F.lit(cells)))
@@ -94,7 +98,7 @@ def _fingerprint(vector: Column) -> Column:
 
 
 def _matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors of one length as doubles, scaled by powers of two against overflow, and their norms."""
+    """Vectors of one length as doubles, scaled exactly against overflow, and their norms."""
     matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix, np.sqrt((matrix * matrix).sum(axis=1))
@@ -105,7 +109,8 @@ def _hashed(contents: DataFrame, families: Mapping[int, CrossPolytopeTables]) ->
         for batch in batches:
             lengths = pc.list_value_length(batch["embedding"])
             for length in pc.unique(lengths).to_pylist():
-                alike, family = batch.filter(pc.equal(lengths, length)), families[padded_width(length)]
+                alike = batch.filter(pc.equal(lengths, length))
+                family = families[padded_width(length)]
                 step = max(1, COMPONENTS_PER_STEP // family.width)
                 for start in range(0, len(alike), step):
                     part = alike.slice(start, step)
@@ -160,7 +165,8 @@ def _close_pairs(
             continue
         askers, residents = (start + role[start:end].nonzero()[0] for role in (asks, resides))
         cosines = matrix[askers] @ matrix[residents].T / (norms[askers, None] * norms[residents])
-        rows, columns = ((cosines >= threshold) & (ranks[askers, None] != ranks[residents])).nonzero()
+        is_other = ranks[askers, None] != ranks[residents]
+        rows, columns = (is_other & (cosines >= threshold)).nonzero()
         if len(rows):
             found.append((askers[rows], residents[columns]))
             waiting += len(rows)

@@ -93,14 +93,15 @@ class ShardWriter:
 class _Shard:
     def __init__(self, path: Path, n_columns: int):
         with pa.memory_map(str(path)) as file:
-            arrays = [each.values.to_numpy() for each in pa.ipc.open_file(file).get_batch(0).columns]
+            batch = pa.ipc.open_file(file).get_batch(0)
+        arrays = [column.values.to_numpy() for column in batch.columns]
         self._first_slot, self._directory, self._hashes, self._codes, self._rare, rows = arrays
         self._rows = rows.reshape(-1, n_columns)
 
     def find(self, slots: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the keys are present and their rows, by a binary search inside each slot."""
         slots = slots - self._first_slot
-        entry, end = (self._directory.take(at, mode="clip").astype(int) for at in (slots, slots + 1))
+        entry, end = self._directory.take([slots, slots + 1], mode="clip").astype(int)
         for power in reversed(range(int((end - entry).max()).bit_length())):
             further = entry + (1 << power)
             not_past = (further < end) & (self._hashes.take(further, mode="clip") <= hashes)

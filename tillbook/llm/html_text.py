@@ -50,9 +50,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` with the article of their ``html`` as ``text``, which replaces any such column.
 
     Character references are decoded, white space and line breaks inside a block become one space,
-    and blocks are joined by a newline. A null or empty page, or one with nothing but furniture, gives
-    an empty text. Articles that tie are all kept, in order. Pages of any length and depth are read
-    whole and broken markup is mended. Each row is handled by itself, and no rows give no rows.
+    and blocks are joined by a newline. A null or empty page, or one with nothing but furniture,
+    gives an empty text. Articles that tie are all kept, in order. Pages of any length and depth are
+    read whole and broken markup is mended. Each row is handled by itself, and no rows give no rows.
     """
 
     def extract(batch: pa.Array) -> Columns:

@@ -64,7 +64,8 @@ class _TreeBuilder:
 
     def text(self, text: str) -> None:
         if "&" in text:
-            # Python refuses to read a number of thousands of digits. Eight are already out of range.
+            # Python refuses to read a number of thousands of digits. Eight are already out of
+            # range.
             text = unescape(_LONG_NUMBER.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
         if text:
             self._open[-1].children.append(text)

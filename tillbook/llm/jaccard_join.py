@@ -74,9 +74,9 @@ def jaccard_join(
     smallest ``doc_id`` that links lead to. Shingles are compared by their 64-bit hashes.
 
     A null or blank text has an empty set and links with nothing. Every row is a document of its
-    own, so repeated rows link with each other, and a null id never names a cluster that has another.
-    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
-    ``block_shingles`` sizes the index that a task holds and has no bearing on the result.
+    own, so repeated rows link with each other, and a null id never names a cluster that has
+    another. Texts of any length are read whole, other columns are ignored, and no rows give no
+    rows. ``block_shingles`` sizes the index that a task holds and has no bearing on the result.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")

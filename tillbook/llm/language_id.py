@@ -7,7 +7,6 @@ language whose dictionary compresses it best, and is rejected if the runner-up c
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -25,8 +24,8 @@ PASSAGE_CHARS = 256
 CHUNK_BYTES = 4096
 COMPRESSION_LEVEL = 5
 
-# Zstandard stores a block as it is unless it saves several bytes, so short texts would all tie. With
-# this run behind them, which no dictionary holds, it always saves enough.
+# Zstandard stores a block as it is unless it saves several bytes, so short texts would all tie.
+# With this run behind them, which no dictionary holds, it always saves enough.
 _PADDING = b" " + bytes(64)
 _SIGNS_AND_DIGITS = bytes(b for b in range(128) if not chr(b).isalpha() and b not in WHITE_SPACE)
 
@@ -92,12 +91,14 @@ class LanguageIdentifier:
         with a score of 0. The runner-up of an only language is the text uncompressed.
 
         A text that is null or has no letter is ``und``, scores 0 and is rejected, as is every text
-        if no language was learned. Texts of any length are read whole, each row is judged by itself,
-        the new columns replace any of the same names, and no rows give no rows.
+        if no language was learned. Texts of any length are read whole, each row is judged by
+        itself, the new columns replace any of the same names, and no rows give no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self.dictionaries)
         schema = "lang_pred string, score double, accepted boolean"
-        return with_text_columns(docs, "text", lambda: _classifier(shared.value, min_margin), schema)
+        return with_text_columns(
+            docs, "text", lambda: _classifier(shared.value, min_margin), schema
+        )
 
 
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:

@@ -74,7 +74,8 @@ def _parsed_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
     )
     masked = F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", WILDCARD)
     has_numbers_and_words = line.rlike("[0-9]") & line.rlike(r"(?<!\S)[^\s0-9]++(?!\S)")
-    spaced = F.regexp_replace(F.when(has_numbers_and_words, masked).otherwise(line), r"[\t-\r]", " ")
+    masked = F.when(has_numbers_and_words, masked).otherwise(line)
+    spaced = F.regexp_replace(masked, r"[\t-\r]", " ")
     tokenized = lines.withColumn("tokens", F.array_remove(F.split(spaced, " "), ""))
     count = F.size("tokens")
     width = F.ceil((count - leading_tokens) / FIELDS_PER_LINE).cast("int")
@@ -94,16 +95,18 @@ def _parsed_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
 def _generalize(lines: DataFrame, min_documents: int, similarity: float) -> DataFrame:
     """The ``template`` of each ``shape`` that has enough fields in common with others of its leaf.
 
-    The weakest of the fields that a line needs for ``similarity`` sets the bar. A field with no more
-    than half of that support is variable, even if its value recurs, as a busy author's name does.
+    The weakest of the fields that a line needs for ``similarity`` sets the bar. A field with no
+    more than half of that support is variable, even if its value recurs, as a busy author's name
+    does.
     """
     place = ["leaf", "position", "field"]
     shapes = lines.groupBy("shape", "leaf", "fields").count()
+    exact_share = F.lit(similarity).cast("decimal(7, 6)")
     cells = shapes.select(
         "shape",
         "leaf",
         "count",
-        F.ceil(F.size("fields") * F.lit(similarity).cast("decimal(7, 6)")).cast("int").alias("needed"),
+        F.ceil(F.size("fields") * exact_share).cast("int").alias("needed"),
         F.posexplode("fields").alias("position", "field"),
     )
     supported = cells.groupBy(place).agg(F.sum("count").alias("support"))

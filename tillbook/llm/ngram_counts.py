@@ -1,7 +1,8 @@
 """Counting every n-gram of a corpus, with what Kneser-Ney smoothing needs to know about it.
 
 Each length takes one shuffle, by the hash of the whole n-gram and summed beforehand, so a frequent
-word makes no task larger. The words come first and get ids, and then the n-grams from long to short.
+word makes no task larger. The words come first and get ids, and then the n-grams from long to
+short.
 
 A shorter n-gram needs to know how many different words precede and follow it. That is simply its
 count, as long as every longer n-gram around it occurs once, and most do. So only the repeated ones
@@ -201,13 +202,14 @@ def _sum_ngrams(parcels: pa.Table, buckets: int, length: int, longest: bool) ->
     columns[0][is_padding] = 0
     repeated = np.flatnonzero((counts > 1) & ~is_padding)
     ngrams = [ids[distinct[repeated]] for ids in ngrams]
-    return _Summed(keys, columns, _corrections(ngrams, counts[repeated], columns[0][repeated], buckets))
+    corrections = _corrections(ngrams, counts[repeated], columns[0][repeated], buckets)
+    return _Summed(keys, columns, corrections)
 
 
 def _corrections(
     ngrams: list[np.ndarray], counts: np.ndarray, adjusted: np.ndarray, buckets: int
 ) -> list[Columns]:
-    """What repeated n-grams take from the first three statistics below them, and add to the rest."""
+    """What repeated n-grams take from the first three statistics below, and add to the rest."""
     if len(ngrams) == 1:
         return []
     nothing = np.zeros_like(counts)

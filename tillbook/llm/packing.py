@@ -24,12 +24,13 @@ ID_BYTES = 4
 def pack_documents(
     docs: DataFrame, vocabulary: Vocabulary, capacity: int = 1024, group_pieces: int = 10_000
 ) -> DataFrame:
-    """Per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids``, ``sequence_id``, ``offset``.
+    """Each ``piece`` of each ``doc_id``, with its ``sequence_id`` and its ``offset`` there.
 
-    A document is the ids of its ``text`` and the end id, as little-endian 32-bit numbers. Only one
-    longer than ``capacity`` is cut, into a first piece that may be shorter and full ones. A full
-    piece is a sequence by itself. The others are dealt into groups of about ``group_pieces``, which
-    are packed side by side. The offsets of a sequence are gapless from 0.
+    A piece also has its ``start`` in the document, its ``length`` and its ``ids``. A document is
+    the ids of its ``text`` and the end id, as little-endian 32-bit numbers. Only one longer than
+    ``capacity`` is cut, into a first piece that may be shorter and full ones. A full piece is a
+    sequence by itself. The others are dealt into groups of about ``group_pieces``, which are packed
+    side by side. The offsets of a sequence are gapless from 0.
 
     A null or empty text is the end id alone. Every row is packed, repeated or without an id, and no
     token is lost at any length. Other columns are ignored, and no rows give no rows.
@@ -52,14 +53,17 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda done, more: F.concat(done, more))
     sequences = pieces.groupBy("sequence_id").agg(in_order)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    return sequences.select(
+        "sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets")
+    )
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Place pieces in their order. For each, the piece that opened its sequence, and its offset.
 
     Ties go to the tightest gap. The online rule would at times open a sequence just to have its gap
-    in stock. Here all pieces are known and that only wastes room, so one is opened only if none fits.
+    in stock. Here all pieces are known and that only wastes room, so one is opened only if none
+    fits.
     """
     open_with_gap = np.zeros(capacity + 1, np.int64)
     sequences = defaultdict(list)
@@ -94,8 +98,8 @@ def _cut(tokens: DataFrame, capacity: int) -> DataFrame:
             F.substring("ids", start * ID_BYTES + 1, (end - start) * ID_BYTES).alias("ids"),
         )
 
-    pieces = tokens.select("doc_id", F.posexplode(F.transform(ends, piece_before)).alias("piece", "cut"))
-    return pieces.select("doc_id", "piece", "cut.*")
+    pieces = F.posexplode(F.transform(ends, piece_before)).alias("piece", "cut")
+    return tokens.select("doc_id", pieces).select("doc_id", "piece", "cut.*")
 
 
 def _pack_group(pieces: pa.Table, capacity: int) -> Columns:

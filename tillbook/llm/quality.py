@@ -27,7 +27,8 @@ CHARACTER_NGRAMS = (2, 3, 4)
 KINDS = 2 + len(CHARACTER_NGRAMS)
 # A small sample is gone through more often, until it has had this many steps.
 LEAST_STEPS = 4000
-# Every step moves the whole softmax layer but few embeddings, so the layer gets this part of the rate.
+# Every step moves the whole softmax layer but few embeddings, so the layer gets this part of the
+# rate.
 OUTPUT_RATE = 0.01
 # Small slices keep the arrays of one value per character in the processor's cache.
 SLICE_BYTES = 1 << 18
@@ -118,9 +119,9 @@ class QualityClassifier:
     def predict(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """``docs`` with ``score``, the probability of label 1, and the ``predicted`` label.
 
-        Only ``text`` is read, whole at any length. A score equal to ``threshold`` predicts 1. A null
-        or empty text has no n-grams and gets the score of the bias alone. Each row is scored by
-        itself, the new columns replace any of the same names, and no rows give no rows.
+        Only ``text`` is read, whole at any length. A score equal to ``threshold`` predicts 1. A
+        null or empty text has no n-grams and gets the score of the bias alone. Each row is scored
+        by itself, the new columns replace any of the same names, and no rows give no rows.
         """
         # The layer is linear, so it is applied to the table once and not to each document's mean.
         log_odds = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
@@ -140,7 +141,8 @@ def _sample(docs: DataFrame, labels: DataFrame, documents: int, text_bytes: int)
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     examples = look_up(texts, chosen, ["doc_id"], size=documents).distinct()
     examples = materialize(examples.withColumn("lot", F.xxhash64("doc_id", "text")), "examples")
-    sizes = examples.select("lot", F.octet_length("text").alias("bytes")).orderBy("lot").limit(documents)
+    sizes = examples.select("lot", F.octet_length("text").alias("bytes"))
+    sizes = sizes.orderBy("lot").limit(documents)
     bytes_before = F.sum("bytes").over(Window.orderBy("lot")) - F.col("bytes")
     fitting = sizes.withColumn("before", bytes_before).where(F.col("before") < text_bytes)
     return examples.where(F.col("lot") <= fitting.agg(F.max("lot")).first()[0]).drop("doc_id")

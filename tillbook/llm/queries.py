@@ -1,7 +1,8 @@
 """Each operator wired to a folder of corpus tables, as a function of ``(spark, data_dir)``.
 
 The tables are ``documents``, ``embeddings``, ``pages``, ``benchmark`` and ``labels``. Models learn
-from all but one fold of the documents, so that their output also shows how well they do on the rest.
+from all but one fold of the documents, so that their output also shows how well they do on the
+rest.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,8 +43,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines whose templates recur across documents."""
-    cleaned = drop_recurring_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cleaned.select("doc_id", "text", "n_lines", "n_dropped")
+    return drop_recurring_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +83,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(0, 5))
     labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
     classifier = QualityClassifier.fit(docs, labels.where(~in_fold(0, 5)))
-    return classifier.predict(docs, threshold=0.3).select("doc_id", "held_out", "score", "predicted")
+    scored = classifier.predict(docs, threshold=0.3)
+    return scored.select("doc_id", "held_out", "score", "predicted")
 
 
-def stored_token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the documents as token files, and report each one's place and checksum from them."""
     folder = output_dir or scratch_dir(spark, "token-files")
     vocabulary = Vocabulary.from_file(STORAGE_TOKENIZER, END_ID)

@@ -23,7 +23,7 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def write_file(uri: str, *parts) -> None:
-    """Write buffers to a file that appears only once it is whole, so a lost task leaves no stump."""
+    """Write buffers to a file that appears only once it is whole, even if the task is lost."""
     filesystem, path = _locate(uri)
     folder = path.rpartition("/")[0]
     filesystem.create_dir(folder)

@@ -121,7 +121,9 @@ def map_slices(
     make_batch = _batch_maker(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch[part] for batch in batches for part in _slices(batch[sized_by], slice_bytes))
+        slices = (
+            batch[part] for batch in batches for part in _slices(batch[sized_by], slice_bytes)
+        )
         return map(make_batch, function(slices))
 
     return rows.mapInArrow(_named_like(function, run), schema)

@@ -5,8 +5,8 @@ the ranks are coded with :mod:`stream_vbyte`. Each document is padded to a whole
 can be decoded by itself. A store is a folder of:
 
 - ``vocabulary.u32``: the id of each rank.
-- ``shard-*.svb``: ``MAGIC`` and the number of documents, an ``ENTRY`` for each document, all control
-  bytes, and all data bytes. Names sort in document order, and all numbers are little-endian.
+- ``shard-*.svb``: ``MAGIC`` and the number of documents, an ``ENTRY`` for each document, all
+  control bytes, and all data bytes. Names sort in document order, and numbers are little-endian.
 - ``manifest``: a Parquet table of each ``shard`` and its ``start``. It is written last.
 """
 
@@ -57,7 +57,10 @@ def write_token_files(
     tokens = with_token_ids(docs.select(F.col("doc_id").cast("long"), "text"), vocabulary, id_type)
     # The row number lets the sort part a heap of repeated rows.
     tokens = tokens.select(
-        "doc_id", F.crc32("ids").alias("checksum"), F.monotonically_increasing_id().alias("row"), "ids"
+        "doc_id",
+        F.crc32("ids").alias("checksum"),
+        F.monotonically_increasing_id().alias("row"),
+        "ids",
     )
     tokens = materialize(tokens, "token-ids", compression="zstd")
     ids_by_rank = _ids_by_frequency(tokens, id_type, vocabulary.size)
@@ -67,7 +70,9 @@ def write_token_files(
     coded = _coded(tokens, id_type, np.argsort(ids_by_rank).astype("<u4"))
     ordered = coded.repartitionByRange(*order).sortWithinPartitions(*order).drop(*order[1:])
     write = partial(_write_shards, folder=folder, shard_bytes=shard_bytes)
-    shards = map_slices(ordered, "data", write, "shard string, n_tokens long", shard_bytes // 16 + 1)
+    shards = map_slices(
+        ordered, "data", write, "shard string, n_tokens long", shard_bytes // 16 + 1
+    )
     shards = OrderedRows.overall(materialize(shards, "shards"), ["shard"])
     manifest = shards.with_columns(start=total_before(F.col("n_tokens"))).to_frame()
     manifest.write.parquet(f"{folder}/manifest")
@@ -152,9 +157,12 @@ def _write_shards(
     for number, parts in groupby(batches, shard_of):
         docs = pa.Table.from_batches(list(parts))
         entries = np.empty(len(docs), ENTRY)
-        entries["doc_id"], entries["has_id"] = docs["doc_id"].fill_null(0), docs["doc_id"].is_valid()
+        entries["doc_id"] = docs["doc_id"].fill_null(0)
+        entries["has_id"] = docs["doc_id"].is_valid()
         entries["n_tokens"] = docs["n_tokens"]
-        streams = (flat_values(part)[0] for name in ("control", "data") for part in docs[name].chunks)
+        streams = (
+            flat_values(part)[0] for name in ("control", "data") for part in docs[name].chunks
+        )
         name = f"shard-{TaskContext.get().partitionId():08d}-{number:08d}.svb"
         write_file(f"{folder}/{name}", HEADER.pack(MAGIC, len(docs)), entries.tobytes(), *streams)
         yield [name], [int(entries["n_tokens"].sum())]

@@ -28,7 +28,7 @@ SLICE_BYTES = 3 << 20
 
 _SEPARATOR = "\x1f"
 # A tokenizer that encodes this differently in pieces is given whole texts.
-_PROBE = "It's  a test:\n\n 12 345,\tcafé  ́ΟΔΟΣ !\n?\r\n'll 's 中文 <a b>.\n  "
+_PROBE = "It's  a test:\n\n 12 345,\tcafé\u00a0 \u0301ΟΔΟΣ !\n?\r\n'll 's 中文 <a b>.\n  "
 
 
 @dataclass(frozen=True)
@@ -120,7 +120,9 @@ class Encoder:
         """The list of ids of each distinct piece. A slot holds its piece in full, not its hash."""
         data, offsets = flat_values(pieces)
         data, lengths = np.pad(data, (0, MEMO_BYTES)), np.diff(offsets)
-        parts = [eight_bytes(data, offsets[:-1] + at, lengths - at) for at in range(0, MEMO_BYTES, 8)]
+        parts = [
+            eight_bytes(data, offsets[:-1] + at, lengths - at) for at in range(0, MEMO_BYTES, 8)
+        ]
         parts[-1] |= lengths.astype(np.uint64) << np.uint64(56)
         keys, short = np.stack(parts, axis=1), lengths < MEMO_BYTES
         slots = (hash_tuples(parts) % np.uint64(len(self._keys))).astype(np.int64)
@@ -134,7 +136,8 @@ class Encoder:
         taken, firsts = np.unique(slots[new[fitting]], return_index=True)
         fitting = fitting[firsts]
         self._keys[taken], self._counts[taken] = keys[new[fitting]], new_counts[fitting]
-        self._ids[taken] = np.pad(new_ids, (0, MEMO_IDS))[offsets_of(new_counts)[fitting, None] + places]
+        id_places = offsets_of(new_counts)[fitting, None] + places
+        self._ids[taken] = np.pad(new_ids, (0, MEMO_IDS))[id_places]
 
         counts = np.concatenate([known_counts, new_counts])
         lists = list_column(np.concatenate([known_ids, new_ids]), offsets_of(counts))
