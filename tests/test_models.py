@@ -235,7 +235,9 @@ def test_orders_from_the_cutoff_on_change_outcomes_but_no_churn_score(spark, sam
     extra = [order(-n, *visit) for n, visit in enumerate([*visits, (0, -3)])]
     placed = placed.union(frame(spark, schemas.ORDERS, extra))
     scored = churn.customer_churn_scores(placed, cutoff)
-    blind = churn.customer_churn_scores(placed.where(F.col("order_date") < millis("2015-04-01")), cutoff)
+    blind = churn.customer_churn_scores(
+        placed.where(F.col("order_date") < millis("2015-04-01")), cutoff
+    )
     assert_same_rows(scored.drop("has_lapsed"), blind.drop("has_lapsed"))
     outcomes = scored.where("order_customer_id < 0").drop("churn_score")
     assert_same_rows(outcomes, [(-1, 1, False), (-2, 31, True)])

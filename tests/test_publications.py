@@ -110,7 +110,12 @@ def test_large_orders_are_split_into_documents(spark, shop, tmp_path):
     release = Path(Releases(spark, str(tmp_path)).current())
     lines = "".join(part.read_text() for part in release.glob("documents/part-*")).splitlines()
     found = [
-        (doc["order_id"], doc["part_no"], doc["part_count"], [i["order_item_id"] for i in doc["items"]])
+        (
+            doc["order_id"],
+            doc["part_no"],
+            doc["part_count"],
+            [i["order_item_id"] for i in doc["items"]],
+        )
         for doc in map(json.loads, lines)
     ]
     assert sorted(found) == [(1, 1, 3, [1, 2]), (1, 2, 3, [3, 4]), (1, 3, 3, [5]), (2, 1, 1, [])]

@@ -194,7 +194,10 @@ def test_frequent_sets_with_two_giant_baskets_offer_only_what_can_be_frequent(sp
     sets = list(map(set, held))
     shared = {tuple(sorted(a & b)) for a, b in itertools.combinations(sets, 2)}
     subsets = {
-        subset for both in shared for size in range(2, 5) for subset in itertools.combinations(both, size)
+        subset
+        for both in shared
+        for size in range(2, 5)
+        for subset in itertools.combinations(both, size)
     }
     expected = [
         (",".join(map(str, subset)), len(subset), sum(each.issuperset(subset) for each in sets))

@@ -98,7 +98,9 @@ def test_a_day_is_read_right_however_often_its_rows_moved_between_compactions(sp
     days = [None, *(datetime.date(2014, month, day) for month in (6, 7, 8) for day in (1, 2))]
     batches = BatchTable(spark, str(tmp_path), f"id long, version int, {DATED_COLUMNS}", MONTHS, 3)
     table, current = DatedTable(batches, "id", ["version"]), {}
-    table.start_from(spark.range(100_000).selectExpr("id", "0 AS version", "DATE'2014-06-01' AS day"))
+    table.start_from(
+        spark.range(100_000).selectExpr("id", "0 AS version", "DATE'2014-06-01' AS day")
+    )
     for version in range(1, 5):
         moves = {key: (key, version, rng.choice(days)) for key in rng.sample(range(-20, 40), 45)}
         table.merge(version, frame(spark, schema, list(moves.values())))
@@ -113,12 +115,15 @@ def test_restating_a_day_opens_no_file_of_another_month(spark, tmp_path):
     placed = [order(1), order(2, "2014-08-01"), order(3, None)]
     report = RestatedRevenue(spark, str(tmp_path))
     report.start_from(
-        frame(spark, schemas.ORDERS, placed), frame(spark, schemas.ITEMS, [item(n, n) for n in (1, 2, 3)])
+        frame(spark, schemas.ORDERS, placed),
+        frame(spark, schemas.ITEMS, [item(n, n) for n in (1, 2, 3)]),
     )
     with outage_at("report", 1), pytest.raises(Outage):
         report.merge(frame(spark, schemas.CHANGES, [change(1, 1, 5, "HELD"), change(2, 4, 5)]))
     # The files of the other months are ruined on purpose, so that reading one would fail.
-    others = [path for path in tmp_path.glob("ledger/*-snapshot-*/*/part-*") if "2014-07" not in str(path)]
+    others = [
+        path for path in tmp_path.glob("ledger/*-snapshot-*/*/part-*") if "2014-07" not in str(path)
+    ]
     for path in others:
         path.write_text("not Parquet")
     report.apply_feed(frame(spark, schemas.CHANGES, []))

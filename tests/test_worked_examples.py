@@ -43,7 +43,9 @@ def products(spark):
 
 
 def test_order_totals_round_each_subtotal_and_keep_empty_orders(orders, items):
-    lines = [item(1, 1, 0.125), item(1, 1, 0.125), item(2, 1, 0.125), item(3, 1, -0.375, quantity=-3)]
+    lines = [
+        item(1, 1, 0.125), item(1, 1, 0.125), item(2, 1, 0.125), item(3, 1, -0.375, quantity=-3)
+    ]
     lines += [item(4, 1, math.nan, quantity=None), item(5, 9)]
     totals = order_totals(orders([order(1), order(1), order(2, None)]), items(lines))
     expected = [(1, JULY_1, 1, "PAID", 4, -1, Decimal("-0.12")), (2, None, 1, "PAID", 0, 0, 0)]
@@ -87,7 +89,9 @@ def test_reconciliation_gives_the_first_finding_that_applies(spark, orders):
 
 
 def test_twins_share_customer_millisecond_and_multiset(orders, items):
-    placed = [order(1), order(2, status="HELD"), order(3), order(4), order(5, millis("2014-07-01") + 1)]
+    placed = [
+        order(1), order(2, status="HELD"), order(3), order(4), order(5, millis("2014-07-01") + 1)
+    ]
     placed += [order(6, customer=None), order(7, customer=None), order(8), order(9)]
     lines = [item(n * 10 + k, n, float(n), [1, None][k]) for n in range(1, 8) for k in (0, 1)]
     twins = double_submitted_orders(orders(placed), items([*lines, lines[0], item(99, 4)]))
@@ -128,7 +132,9 @@ def test_reorder_gaps_do_not_take_placeholders_for_dates(orders):
 def test_fulfilment_times_take_the_first_arrival_at_a_real_date(changes):
     start = millis("2014-07-01")
     feed = [change(1, 1, start + 10), change(2, 1, start + 99), change(3, 2, start, deleted=True)]
-    feed += [change(4, 2, start + 30), change(5, 3, start, placed=0), change(6, 4, start, placed=-500)]
+    feed += [
+        change(4, 2, start + 30), change(5, 3, start, placed=0), change(6, 4, start, placed=-500)
+    ]
     times = order_history.order_fulfilment_times(changes(feed))
     assert_same_rows(times, [("2014-07", "PAID", 2, 20.0, 10, 30)])
 
@@ -152,7 +158,9 @@ def test_a_deletion_breaks_a_step_and_the_median_is_the_lower_middle(changes):
 
 def test_the_backlog_is_taken_just_before_midnight_on_quiet_days_too(changes):
     feed = [change(1, 1, 0, "A"), change(2, 1, DAY - 1, "B"), change(3, 2, DAY, "B")]
-    backlog = order_history.daily_status_backlog(changes([*feed, change(4, 1, 3 * DAY, deleted=True)]))
+    backlog = order_history.daily_status_backlog(
+        changes([*feed, change(4, 1, 3 * DAY, deleted=True)])
+    )
     assert_same_rows(backlog, [(date(1970, 1, d), "B", n) for d, n in enumerate([1, 2, 2, 1], 1)])
 
 
@@ -172,7 +180,9 @@ def test_a_price_exactly_on_the_fence_is_no_outlier(products):
 
 def test_category_shares_of_a_month_and_of_one_that_nets_to_nothing(orders, items, products):
     placed = orders([order(1), order(1), order(2), order(3, "2014-08-01"), order(4, None)])
-    lines = [item(1, 1), item(1, 1), item(2, 1), item(3, 2), item(4, 1, 4.0, None), item(5, 1, 6.0, 9)]
+    lines = [
+        item(1, 1), item(1, 1), item(2, 1), item(3, 2), item(4, 1, 4.0, None), item(5, 1, 6.0, 9)
+    ]
     lines += [item(6, 3, 5.0, quantity=None), item(7, 3, -5.0, quantity=None), item(8, 4)]
     monthly = product_sales.category_monthly_revenue(placed, items(lines), products([product(1)]))
     expected = [("2014-07", 1, 3, 2, 30, 0.75), ("2014-07", None, 2, 1, 10, 0.25)]
@@ -181,8 +191,12 @@ def test_category_shares_of_a_month_and_of_one_that_nets_to_nothing(orders, item
 
 def test_a_tie_for_a_days_top_goes_to_the_lower_id(orders, items, products):
     lines = [item(n, 1, 7.0 if n == 6 else 5.0, n) for n in range(1, 7)] + [item(9, 1, 99.0, None)]
-    top = product_sales.top_products_per_day(orders([order(1)]), items(lines), products([product(1)]))
-    expected = [(1, 6, None, 7), (2, 1, "name", 5), (3, 2, None, 5), (4, 3, None, 5), (5, 4, None, 5)]
+    top = product_sales.top_products_per_day(
+        orders([order(1)]), items(lines), products([product(1)])
+    )
+    expected = [
+        (1, 6, None, 7), (2, 1, "name", 5), (3, 2, None, 5), (4, 3, None, 5), (5, 4, None, 5)
+    ]
     assert_same_rows(top, [(JULY_1, *row) for row in expected])
 
 
@@ -194,7 +208,9 @@ def test_a_product_is_dormant_from_its_ninetieth_idle_day(orders, items, product
         products([product(n) for n in range(4)]),
         date(2015, 6, 30),
     )
-    assert_same_rows(dormant, [(0, 1, date(2015, 4, 1), 90), (2, 1, None, None), (3, 1, None, None)])
+    assert_same_rows(
+        dormant, [(0, 1, date(2015, 4, 1), 90), (2, 1, None, None), (3, 1, None, None)]
+    )
 
 
 def test_realization_counts_refunds_and_splits_at_the_price_limit(items, products):
@@ -214,7 +230,9 @@ def test_a_refund_is_told_by_its_quantity(items, products):
 
 def test_a_class_ends_at_exactly_its_share(items):
     amounts = [40.0, 40.0, 15.0, 5.0, 0.0, -9.0]
-    classes = product_sales.product_revenue_classes(items([item(n, 1, x, n) for n, x in enumerate(amounts)]))
+    classes = product_sales.product_revenue_classes(
+        items([item(n, 1, x, n) for n, x in enumerate(amounts)])
+    )
     expected = [(0, 40, 1, 40, "A"), (1, 40, 2, 80, "A"), (2, 15, 3, 95, "B"), (3, 5, 4, 100, "C")]
     assert_same_rows(classes, expected)
 
@@ -230,7 +248,9 @@ def test_a_set_is_frequent_from_its_tenth_basket(items):
 
 def test_the_rollup_multiplies_repeats_and_keeps_unknown_dates(orders, items):
     placed = [order(1), order(1), order(2, "2014-08-01", status=None), order(3, None), order(4)]
-    rollup = revenue.revenue_rollup(orders(placed), items([item(1, 1), item(2, 2, 5.0), item(3, 3, None)]))
+    rollup = revenue.revenue_rollup(
+        orders(placed), items([item(1, 1), item(2, 2, 5.0), item(3, 3, None)])
+    )
     paid, other = ("PAID", 20.0, 1), (None, 5.0, 1)
     expected = [(grain, "unknown", "PAID", None, 1, None, 1) for grain in ("day", "month", "year")]
     expected += [("day", "2014-07-01", *paid, 20.0, 1), ("day", "2014-08-01", *other, 5.0, 1)]
@@ -252,7 +272,9 @@ def test_the_trend_looks_back_six_days_to_the_first_and_364_days(orders, items):
 def test_the_effects_add_up_to_the_change_in_revenue(orders, items, products):
     placed = orders([order(1, "2013-12-31"), order(2, "2014-01-01"), order(3, "2014-04-01")])
     # One unit fewer at 5.005 is half a cent, which rounds away from zero.
-    lines = [item(1, 1, 10.01, 1, 2), item(2, 2, 6.0), item(3, 1, 4.0, 2), item(4, 3), item(5, 3, 1.0, 9)]
+    lines = [
+        item(1, 1, 10.01, 1, 2), item(2, 2, 6.0), item(3, 1, 4.0, 2), item(4, 3), item(5, 3, 1.0, 9)
+    ]
     drivers = revenue_change_drivers(placed, items(lines * 2), products([product(1), product(2)]))
     expected = {
         "2013-12": "14.01 0 0 14.01",
@@ -266,7 +288,9 @@ def test_the_effects_add_up_to_the_change_in_revenue(orders, items, products):
 def test_elasticity_compares_each_product_only_with_itself(items, products):
     sales = [(1, 4, 1.0), (1, 1, 2.0), (2, 400, 50.0), (2, 100, 100.0), (2, -1, 7.0), (2, 1, 0.0)]
     sales += [(3, 1, 5.0), (3, 2, 5.0), (4, 1, 1.0), (4, 3, 3.0)]
-    lines = [(n, None, each, quantity, None, price) for n, (each, quantity, price) in enumerate(sales)]
+    lines = [
+        (n, None, each, quantity, None, price) for n, (each, quantity, price) in enumerate(sales)
+    ]
     stock = products([product(1), product(2), product(3, 2), product(4, 3)])
     expected = [(1, 4, 2, 2, -2.0, 0.0), (2, 2, 1, 0, None, None), (3, 2, 1, 1, 1.0, None)]
     assert_same_rows(category_price_elasticity(items(lines * 2), stock), expected)

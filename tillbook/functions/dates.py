@@ -24,7 +24,7 @@ def order_day(zone: str = "UTC") -> Column:
 
 
 def has_real_date() -> Column:
-    """Whether ``order_date`` is a real time. For an unknown one the exports also write 0 or less."""
+    """Whether ``order_date`` is a real time. The exports use 0 or less as placeholders."""
     return F.col("order_date") > 0
 
 

@@ -1,7 +1,7 @@
 """Removing the ids of customers who have not ordered since a cutoff, while keeping every row.
 
-A customer has expired if no row of the two order exports or the change feed dates an order of theirs
-on or after the cutoff. A text line names a customer however broken it is otherwise.
+A customer has expired if no row of the two order exports or the change feed dates an order of
+theirs on or after the cutoff. A text line names a customer however broken it is otherwise.
 """
 
 import datetime
@@ -58,7 +58,8 @@ def anonymise_customers(
     with Releases(spark, output_dir).draft() as folder:
         written = ShopTables(spark, folder)
         run_together(spark, [partial(rewrite, name, written) for name in tables])
-        left = reduce(DataFrame.union, (rows.select(CUSTOMER) for rows in with_customers(written).values()))
+        stored = (rows.select(CUSTOMER) for rows in with_customers(written).values())
+        left = reduce(DataFrame.union, stored)
         if remaining := left.distinct().join(named, CUSTOMER, "left_semi").count():
             raise ValidationError(f"{remaining} expired customers are still named")
     count, *changed = named.agg(F.count("*"), *map(sum_or_zero, tables)).first()
@@ -85,5 +86,6 @@ def _blanked(rows: DataFrame) -> DataFrame:
     name, blank = CUSTOMER, F.lit(ANONYMOUS)
     if "line" in rows.columns:
         rest = F.substr("line", F.length(F.substring_index("line", ",", 3)) + 1)
-        name, blank = "line", F.concat(F.substring_index("line", ",", 2), F.lit(f",{ANONYMOUS}"), rest)
+        start = F.substring_index("line", ",", 2)
+        name, blank = "line", F.concat(start, F.lit(f",{ANONYMOUS}"), rest)
     return rows.withColumn(name, F.when(F.col("expired"), blank).otherwise(F.col(name)))

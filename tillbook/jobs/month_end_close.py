@@ -1,9 +1,9 @@
 """Closing revenue month by month into a ledger whose entries never change.
 
 A month closes knowing the changes received before its end. Its entries are the differences from the
-close before, so a late change is an adjustment in the month in which it became known. All months are
-closed in one pass: each state of an order is posted when it begins to count and taken back when it
-ends. Months are numbered as twelve times the year, plus the months since January.
+close before, so a late change is an adjustment in the month in which it became known. All months
+are closed in one pass: each state of an order is posted when it begins to count and taken back when
+it ends. Months are numbered as twelve times the year, plus the months since January.
 """
 
 import datetime
@@ -36,8 +36,8 @@ def close_months(
     if the inputs now tell another story of them, the first open month posts the difference.
     """
     shop, ledger = ShopTables(spark, input_dir), BatchTable(spark, ledger_dir, _LEDGER_SCHEMA)
-    amounts = unique_items(shop.items, "order_id", "cents").groupBy("order_id").agg(sum_cents("cents"))
-    amounts = materialize(amounts, "order-amounts")
+    items = unique_items(shop.items, "order_id", "cents")
+    amounts = materialize(items.groupBy("order_id").agg(sum_cents("cents")), "order-amounts")
     postings = _postings(shop, amounts)
     if last_month is None:
         postings = materialize(_netted(postings, "closing"), "postings")

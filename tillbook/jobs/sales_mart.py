@@ -63,7 +63,7 @@ class SalesMart:
         return rows.select("order_item_id", *order, *item)
 
     def validate(self, items: DataFrame) -> None:
-        """Raise unless each fact finds one row in each dimension, and all items are accounted for."""
+        """Raise unless each fact finds one row in each dimension, and no item is missing."""
         ids = id_bitmaps(items, "order_item_id").agg(sum_or_zero(F.bit_count("present")))
         counts = [lambda: ids.first()[0], self.facts().count, self.quarantine().count]
         counts += [partial(self._stray_keys, name) for name in DIMENSION_KEYS]
@@ -86,7 +86,7 @@ class SalesMart:
 
 
 def run_sales_mart(spark: SparkSession, input_dir: str, output_dir: str) -> SalesMart:
-    """Build, validate and publish the mart. Until all that has succeeded, the earlier one stands."""
+    """Build, validate and publish the mart. Until that has succeeded, the earlier one stands."""
     shop = ShopTables(spark, input_dir)
     orders = standing_orders(shop.orders, shop.changes).withColumn("order_date", order_day())
     orders = materialize(orders, "standing-orders")

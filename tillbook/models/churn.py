@@ -41,7 +41,9 @@ def customer_churn_scores(orders: DataFrame, cutoff: datetime.date) -> DataFrame
     standings = materialize(_standings(orders, cutoff), "customer-standings")
     score = F.round(_fitted_score(standings.where("quarters_back > 0")), SCORE_DIGITS)
     current = standings.where("quarters_back = 0")
-    return current.select("order_customer_id", "idle_days", "has_lapsed", score.alias("churn_score"))
+    return current.select(
+        "order_customer_id", "idle_days", "has_lapsed", score.alias("churn_score")
+    )
 
 
 def churn_quality(scores: DataFrame) -> DataFrame:
@@ -56,10 +58,10 @@ def churn_quality(scores: DataFrame) -> DataFrame:
     )
     up_to_here = F.sum("stayed").over(Window.partitionBy("ranking").orderBy("value"))
     wins = tallies.withColumn("wins", F.col("lapsed") * (up_to_here - F.col("stayed") / 2))
-    squared_error = "sum(lapsed * pow(1 - value, 2) + stayed * pow(value, 2)) / sum(lapsed + stayed)"
+    error = "sum(lapsed * pow(1 - value, 2) + stayed * pow(value, 2)) / sum(lapsed + stayed)"
     return wins.groupBy("ranking").agg(
         F.expr("try_divide(sum(wins), sum(lapsed) * sum(stayed)) AS pairs_in_order"),
-        F.expr(f"if(ranking = 'churn_score', {squared_error}, NULL) AS mean_squared_error"),
+        F.expr(f"if(ranking = 'churn_score', {error}, NULL) AS mean_squared_error"),
     )
 
 

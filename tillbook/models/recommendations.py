@@ -115,8 +115,8 @@ def _most_bought(bought: DataFrame, popularity: DataFrame, picks: int, shortlist
     """For each customer, enough of the most bought products for ``picks`` of them to be new.
 
     Usually these are just the first open places of the shortlist. Only a customer with n products
-    who has used that up meets the whole table, for the places up to n + ``picks``. So the rows never
-    outnumber the purchases and picks together.
+    who has used that up meets the whole table, for the places up to n + ``picks``. So the rows
+    never outnumber the purchases and picks together.
     """
     listed = F.broadcast(popularity.where(F.col("place") < shortlist))
     customers = bought.join(listed, "product_id", "left").groupBy(CUSTOMER)

@@ -49,10 +49,10 @@ def product_families(items: DataFrame, min_shared: int = 3, min_percent: int = 1
 def frequent_product_sets(items: DataFrame, min_orders: int = 10) -> DataFrame:
     """Every set of two or more products that lies in at least so many baskets, with its count.
 
-    Sets grow by one product per pass, from their rarest product to their most common. A frequent set
-    is extended only by a frequent partner of its last product, and only if putting that partner in
-    the last place is frequent too. Baskets are then joined with these candidates, so their products
-    are never listed or paired, however many they are.
+    Sets grow by one product per pass, from their rarest product to their most common. A frequent
+    set is extended only by a frequent partner of its last product, and only if putting that partner
+    in the last place is frequent too. Baskets are then joined with these candidates, so their
+    products are never listed or paired, however many they are.
     """
     baskets = Baskets(item_facts(items))
     pairs = baskets.pair_counts(min_orders)
@@ -63,10 +63,14 @@ def frequent_product_sets(items: DataFrame, min_orders: int = 10) -> DataFrame:
 
     # A set is its `prefix` and its last `product_id`. A row of `held` says that a basket holds it.
     frequent = oriented.select(F.array("rarer").alias("prefix"), "product_id")
-    held = baskets.holding(oriented).select("order_id", F.array("rarer").alias("prefix"), "product_id")
+    held = baskets.holding(oriented).select(
+        "order_id", F.array("rarer").alias("prefix"), "product_id"
+    )
     while True:
         candidates = look_up(frequent.select(_SET), partners, ["product_id"], size=n_partners)
-        candidates = materialize(_with_partner_in(candidates, frequent.select(_SET)), "candidate-sets")
+        candidates = materialize(
+            _with_partner_in(candidates, frequent.select(_SET)), "candidate-sets"
+        )
         if not (n_candidates := candidates.count()):
             break
         offers = _with_partner_in(look_up(held, candidates, _SET, size=n_candidates), held).select(

@@ -12,8 +12,8 @@ _SLOTS = {"whole": "long", "fraction": "double", "text": "string"}
 
 
 def _cell(field: StructField) -> Column:
-    is_text, is_fraction = (isinstance(field.dataType, kind) for kind in (StringType, FractionalType))
-    own = "text" if is_text else "fraction" if is_fraction else "whole"
+    own = "fraction" if isinstance(field.dataType, FractionalType) else "whole"
+    own = "text" if isinstance(field.dataType, StringType) else own
     slots = (
         (F.col(field.name) if slot == own else F.lit(None)).cast(kind).alias(slot)
         for slot, kind in _SLOTS.items()
@@ -24,8 +24,8 @@ def _cell(field: StructField) -> Column:
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, distinct values, the rows of the most frequent one, and the range.
 
-    The range is that of the finite numbers, of the lengths of texts, or of 0 and 1 for booleans. All
-    columns are counted in one pass, and a table without rows still has a row for each.
+    The range is that of the finite numbers, of the lengths of texts, or of 0 and 1 for booleans.
+    All columns are counted in one pass, and a table without rows still has a row for each.
     """
     counted = rows.select(F.inline(F.array(*map(_cell, rows.schema))))
     counted = counted.groupBy("column_name", *_SLOTS).count()

@@ -35,7 +35,9 @@ def revenue_change_drivers(orders: DataFrame, items: DataFrame, products: DataFr
         .agg(sum_or_zero("quantity").alias("units"), sum_cents("cents"))
         .join(products, "product_id")
         .withColumn("cents", vetted("cents"))
-        .selectExpr("product_id", "product_cat_id", f"{twice} AS (month, sold, {', '.join(figures)})")
+        .selectExpr(
+            "product_id", "product_cat_id", f"{twice} AS (month, sold, {', '.join(figures)})"
+        )
         .groupBy("product_id", "product_cat_id", "month")
         .agg(F.max("sold").alias("sold"), *(F.sum(name).alias(name) for name in figures))
     )
@@ -58,7 +60,8 @@ def revenue_change_drivers(orders: DataFrame, items: DataFrame, products: DataFr
 def category_price_elasticity(items: DataFrame, products: DataFrame) -> DataFrame:
     """Per category, the slope of log quantity on log price with an intercept for each product.
 
-    Such a slope needs only each product's sums of squares about its own means, so no model is fitted.
+    Such a slope needs only each product's sums of squares about its own means, so no model is
+    fitted.
     """
     quantity, price = F.col("order_item_quantity"), F.col("order_item_product_price")
     sales = items.where((quantity > 0) & (price > 0) & is_finite(price)).select(
@@ -84,7 +87,9 @@ def category_price_elasticity(items: DataFrame, products: DataFrame) -> DataFram
     freedom = "nullif(sale_count - sold_products - 1, 0)"
     estimates = {
         "elasticity": _denoised(F.expr("xy / xx")),
-        "standard_error": _denoised(F.expr(f"sqrt(greatest(yy - xy * xy / xx, 0) / {freedom} / xx)")),
+        "standard_error": _denoised(
+            F.expr(f"sqrt(greatest(yy - xy * xy / xx, 0) / {freedom} / xx)")
+        ),
     }
     return categories.withColumns(estimates).drop("xx", "xy", "yy")
 

@@ -117,7 +117,7 @@ def double_submitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, the heaviest value and the range of each column of the typed tables."""
+    """Nulls, distinct values, the heaviest value and the range of every typed column."""
     shop = ShopTables(spark, data_dir)
     tables = {
         "orders_avro": shop.orders,
@@ -126,6 +126,7 @@ def export_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "products": shop.products,
     }
     profiles = (
-        column_profile(rows).selectExpr(f"'{name}' AS table_name", "*") for name, rows in tables.items()
+        column_profile(rows).selectExpr(f"'{name}' AS table_name", "*")
+        for name, rows in tables.items()
     )
     return reduce(DataFrame.union, profiles)

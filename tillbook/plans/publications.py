@@ -44,7 +44,8 @@ MONTH_END_LEDGER_SQL = f"""
 WITH versions AS (
     SELECT *, strftime({day_sql("order_date")}, '%Y-%m') AS order_month,
            strftime(epoch_ms(received_at), '%Y-%m') AS known
-    FROM (SELECT * FROM order_changes UNION BY NAME SELECT *, false AS is_deleted FROM orders_avro)),
+    FROM (SELECT * FROM order_changes
+          UNION BY NAME SELECT *, false AS is_deleted FROM orders_avro)),
 closes AS (
     SELECT closing_month, lead(closing_month) OVER (ORDER BY closing_month) AS next_close
     FROM (SELECT DISTINCT unnest([order_month, known]) AS closing_month FROM versions)
@@ -99,7 +100,8 @@ def customer_anonymisation_job(
     cutoff: datetime.date = KEEP_CUSTOMERS_FROM,
 ) -> DataFrame:
     """Publish the order tables without the ids of expired customers, and list all their rows."""
-    done = anonymise_customers(spark, data_dir, output_dir or scratch_dir(spark, "anonymised"), cutoff)
+    output_dir = output_dir or scratch_dir(spark, "anonymised")
+    done = anonymise_customers(spark, data_dir, output_dir, cutoff)
     log.info("%d customers expired; changed rows: %s", done.expired_customers, done.changed_rows)
     ids = {"orders_avro": "order_id", "order_changes": "change_id"}
     parts = (

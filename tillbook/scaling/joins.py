@@ -31,7 +31,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys | None":
-        """None if no key is hot. A probe estimates the sizes, which decide only where rows travel."""
+        """None if no key is hot. The sizes are estimates, and decide only where rows travel."""
         limit = GROUP_ROWS.of(rows)
         fraction = min(1.0, PROBES_PER_HOT_KEY / limit)
         # The casts make a key hash alike on a side that holds it in another type.
@@ -40,7 +40,11 @@ class HotKeys:
         ranges = (
             probed.where(F.col("count") > limit * fraction)
             .groupBy(F.shiftright("key", 64 - RANGE_BITS).alias("_range"))
-            .agg(F.min("key").alias("_low"), F.max("key").alias("_high"), F.max("count").alias("size"))
+            .agg(
+                F.min("key").alias("_low"),
+                F.max("key").alias("_high"),
+                F.max("count").alias("size"),
+            )
             .toArrow()
         )
         if not len(ranges):

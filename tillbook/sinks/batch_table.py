@@ -97,7 +97,8 @@ class BatchTable:
             folded.append(kept.pop())
             size += more
         order = [name for name in (self.partition_by, sort_key) if name]
-        rows = reduce_rows(self._scan(folded)).repartitionByRange(*order).sortWithinPartitions(*order)
+        rows = reduce_rows(self._scan(folded))
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         self._write(folded[0].batch_id, _FOLDED, rows, kept[-1] if kept else None)
 
     def superseded(self) -> list[str]:

@@ -31,7 +31,9 @@ class DatedTable(UpsertTable):
         self.batches.replace(0, rows.repartitionByRange(*order).sortWithinPartitions(*order))
 
     def merge(self, batch_id: int, rows: DataFrame, carry: Mapping[str, str] | None = None) -> None:
-        super().merge(batch_id, rows, {"replaced_key": self.key, "left_day": "day", **(carry or {})})
+        super().merge(
+            batch_id, rows, {"replaced_key": self.key, "left_day": "day", **(carry or {})}
+        )
 
     def rows_of_days(self, days: Sequence[str | None]) -> DataFrame:
         """The newest rows whose ``day`` is among these ISO dates, which may include None."""

@@ -119,7 +119,8 @@ def parse_lines(
     parts = f"split(line, r'{re.escape(layout.delimiter)}', {len(layout.fields) + 1}) AS parts"
     # Filters are not pushed through a generator, so they reuse the fields instead of each
     # splitting and checking the line again.
-    typed = lines.selectExpr("*", parts).selectExpr("*", f"inline(array(struct({', '.join(values)})))")
+    generator = f"inline(array(struct({', '.join(values)})))"
+    typed = lines.selectExpr("*", parts).selectExpr("*", generator)
     return typed.selectExpr("* EXCEPT (parts, last_bytes)", f"CASE {cases} END AS reason")
 
 
