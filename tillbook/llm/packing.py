@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.tasks import Columns, map_groups
@@ -90,16 +90,20 @@ def _cut(tokens: DataFrame, capacity: int) -> DataFrame:
     count = (F.octet_length("ids") / ID_BYTES).cast("int")
     ends = F.sequence((count - 1) % capacity + 1, count, F.lit(capacity))
 
-    def piece_before(end):
+    def piece_before(ids: Column, end: Column) -> Column:
         start = F.greatest(end - capacity, F.lit(0))
         return F.struct(
             start.cast("long").alias("start"),
             (end - start).cast("long").alias("length"),
-            F.substring("ids", start * ID_BYTES + 1, (end - start) * ID_BYTES).alias("ids"),
+            F.substring(ids, start * ID_BYTES + 1, (end - start) * ID_BYTES).alias("ids"),
         )
 
-    pieces = F.posexplode(F.transform(ends, piece_before)).alias("piece", "cut")
-    return tokens.select("doc_id", pieces).select("doc_id", "piece", "cut.*")
+    # The outer lambda holds the ids, which would otherwise be copied out of the row for each piece.
+    pieces = F.transform(
+        F.array("ids"), lambda ids: F.transform(ends, lambda end: piece_before(ids, end))
+    )
+    numbered = tokens.select("doc_id", F.posexplode(pieces[0]).alias("piece", "cut"))
+    return numbered.select("doc_id", "piece", "cut.*")
 
 
 def _pack_group(pieces: pa.Table, capacity: int) -> Columns:
