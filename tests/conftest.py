@@ -54,6 +54,8 @@ def either_route(request: pytest.FixtureRequest) -> None:
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     """The folder with the sample shop in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,3 +1,3 @@
 """Tillbook: a shop's order, revenue and catalog analytics on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
