@@ -35,7 +35,8 @@ class HotKeys:
         limit = GROUP_ROWS.of(rows)
         fraction = min(1.0, PROBES_PER_HOT_KEY / limit)
         # The casts make a key hash alike on a side that holds it in another type.
-        key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+        types = rows.schema.toNullable()
+        key = F.xxhash64(*(F.col(name).try_cast(types[name].dataType) for name in keys))
         probed = rows.select(*keys).sample(fraction, seed=1).groupBy(key.alias("key")).count()
         ranges = (
             probed.where(F.col("count") > limit * fraction)
