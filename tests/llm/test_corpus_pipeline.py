@@ -78,8 +78,9 @@ def test_near_duplicate_stage(apply):
     assert_same_rows(apply(corpus_pipeline.drop_near_duplicates, rows), stay)
 
 
+@pytest.mark.usefixtures("outgrown")
 def test_decontamination_stage(apply):
-    stay = [doc(1, "clean", None), doc(1, "clean", None), doc(None, ""), doc(2, None)]
+    stay = [doc(1, "clean", None)] * 20 + [doc(None, ""), doc(2, None)]
     rows = [*stay, doc(1, QUESTION), doc(None, f"{prose(100_000, 0)} {QUESTION.upper()}")]
     assert_same_rows(apply(corpus_pipeline.drop_contaminated, rows), stay)
 

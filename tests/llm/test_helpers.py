@@ -1,4 +1,4 @@
-"""The numpy helpers that the operators share, each against plain Python."""
+"""The helpers that the operators share, each against plain Python."""
 
 import re
 
@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tillbook.llm import parcels
 from tillbook.llm.shared_files import mounted_path, read_file, write_file
+from tillbook.llm.tasks import with_text_columns
 from tillbook.llm.words import ALPHANUMERIC_WORDS, SPACED_WORDS, Words
 
 quickly = settings(deadline=None, database=None, derandomize=True)
@@ -50,3 +51,10 @@ def test_a_file_written_again_is_replaced_whole(tmp_path):
     assert read_file(f"{tmp_path}/a folder/file") == b"second!"
     assert [path.name for path in (tmp_path / "a folder").iterdir()] == ["file"]
     assert mounted_path("hdfs://cluster/scratch") is None
+
+
+def test_bytes_that_are_not_utf8_reach_python_as_replacement_characters(spark):
+    # The text is corrupted on purpose.
+    rows = spark.range(1).selectExpr("CAST(X'61FF62' AS STRING) AS text")
+    echoed = with_text_columns(rows, "text", lambda: lambda x: [x.to_pylist()], "echo string")
+    assert echoed.first().echo == "a\ufffdb"

@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, with_decoys, words
-from tillbook.llm import queries
+from tillbook.llm import ngram_counts, queries
 from tillbook.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel, estimate_discounts
 
 BEGIN, END = "begin", "end"
@@ -88,7 +88,8 @@ def test_the_recursion_is_a_distribution_after_any_context():
         assert math.fsum(chances) == pytest.approx(1)
 
 
-def test_odd_rows(spark):
+def test_odd_rows_with_tables_that_are_handed_to_the_executors(spark, monkeypatch):
+    monkeypatch.setattr(ngram_counts, "mounted_path", lambda folder: None)
     long = " ".join(skewed_texts(2000, 400, 1))
     rows = [(1, None), (None, ""), *[(2, "Twice\tÉ é\u00a0x")] * 2, (3, long), (4, " \n")]
     docs = with_decoys(documents(spark, rows), "score", "n_tokens", "bucket")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import list_column, offsets_of, ranges
-from tillbook.llm.tasks import Columns, map_slices, with_text_columns
+from tillbook.llm.tasks import Columns, as_text, map_slices, with_text_columns
 from tillbook.llm.words import ALPHANUMERIC_WORDS, Words, hash_runs
 from tillbook.runtime import materialize
 from tillbook.scaling.joins import look_up
@@ -82,7 +82,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
-    texts = docs.select("doc_id", F.col("text").cast("string"))
+    texts = docs.select("doc_id", "text")
     windows = materialize(_windows(benchmark, window_words), "benchmark-windows")
     prefixes = materialize(_rarest_shingles(windows, texts), "window-prefixes")
     scanned = materialize(_scan(texts, prefixes, window_words), "prefix-matches")
@@ -154,7 +154,8 @@ def _rarest_shingles(windows: DataFrame, texts: DataFrame) -> DataFrame:
             _, _, found = wanted.value.passing(Words(batch["text"], ALPHANUMERIC_WORDS))
             yield np.unique(found, return_counts=True)
 
-    counts = map_slices(texts.select("text"), "text", count_shingles, "shingle long, count long")
+    texts = texts.select(as_text("text"))
+    counts = map_slices(texts, "text", count_shingles, "shingle long, count long")
     counts = materialize(counts.groupBy("shingle").agg(F.sum("count").alias("count")), "rarity")
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "place")
     return (

@@ -27,7 +27,7 @@ from tillbook.llm.arrays import list_column, offsets_of, run_offsets
 from tillbook.llm.clusters import FINDINGS_SCHEMA, LinkTally, label_clusters
 from tillbook.llm.divide_skip import InvertedIndex
 from tillbook.llm.parcels import PARCELS_SCHEMA, bucket_of, pack, unpack
-from tillbook.llm.tasks import Columns, map_groups, map_slices, with_text_columns
+from tillbook.llm.tasks import Columns, as_text, map_groups, map_slices, with_text_columns
 from tillbook.llm.words import Words, hash_runs, mix
 from tillbook.runtime import materialize
 from tillbook.scaling.joins import look_up, salted_join
@@ -81,8 +81,7 @@ def jaccard_join(
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
     similarity = _Similarity(shingle_words, Fraction(threshold).limit_denominator(1_000_000))
-    texts = docs.select("doc_id", F.col("text").cast("string"))
-    texts = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     members = materialize(_fingerprinted(texts, similarity), "shingled")
     contents = materialize(
         members.where("n_shingles > 0")
@@ -157,7 +156,7 @@ def _screen(texts: DataFrame, contents: DataFrame, similarity: _Similarity) -> D
         owners, places = np.unique(owners, return_inverse=True)
         return owners, np.bincount(places, counts).astype(np.int64)
 
-    posted = map_slices(texts.select("text"), "text", post_shingles, PARCELS_SCHEMA)
+    posted = map_slices(texts.select(as_text("text")), "text", post_shingles, PARCELS_SCHEMA)
     counted = map_groups(posted, ["bucket"], count_unshared, PARCELS_SCHEMA)
     unshared = map_groups(counted, ["bucket"], sum_unshared, "owner long, unshared long")
     within_slack = F.coalesce("unshared", F.lit(0)) <= similarity.slack()

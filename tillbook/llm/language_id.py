@@ -13,7 +13,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.tasks import Columns, with_text_columns
+from tillbook.llm.tasks import Columns, as_text, with_text_columns
 from tillbook.llm.words import SPACED_WORDS, WHITE_SPACE
 from tillbook.runtime import small_frame
 
@@ -52,7 +52,7 @@ class LanguageIdentifier:
         ``sample_documents`` texts. Hashes of the content pick both, so the order of rows does not
         matter and copies give a passage once.
         """
-        labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
+        labelled = docs.select(F.col("lang").cast("string"), as_text("text"))
         labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         labelled = labelled.withColumn("lot", F.xxhash64("text") / 2.0**64 + 0.5)
         sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.min("lot"))

@@ -28,7 +28,7 @@ from tillbook.llm.arrays import sum_by_key
 from tillbook.llm.hash_arrays import HashArrays, Layout, ShardWriter
 from tillbook.llm.parcels import PARCELS_SCHEMA, bucket_of, by_bucket, pack, unpack
 from tillbook.llm.shared_files import mounted_path
-from tillbook.llm.tasks import Columns, map_slices, releasing_shuffles
+from tillbook.llm.tasks import Columns, as_text, map_slices, releasing_shuffles
 from tillbook.llm.words import Words, hash_tuples
 from tillbook.runtime import materialize, scratch_dir
 from tillbook.scaling.limits import shuffle_partitions
@@ -49,6 +49,8 @@ class CountTable:
     """A stored table, with the sum of its counts and how many are 1, 2, 3, 4, and 5 or more."""
 
     folder: str
+    # None if the folder is not mounted, so that each executor has been handed a copy.
+    path: str | None
     layout: Layout
     filled: tuple[int, ...] = ()
     total: int = 0
@@ -56,7 +58,7 @@ class CountTable:
 
     def open(self) -> HashArrays:
         """Map the table in a task."""
-        path = mounted_path(self.folder) or SparkFiles.get(self.folder.rpartition("/")[2])
+        path = self.path or SparkFiles.get(self.folder.rpartition("/")[2])
         return HashArrays(path, self.layout, self.filled)
 
 
@@ -88,7 +90,7 @@ def count_ngrams(
     docs: DataFrame, order: int, shard_text_bytes: int
 ) -> tuple[CountTable, list[CountTable]]:
     """The table of each word's count and id, and those of the n-grams of 1 to ``order`` ids."""
-    texts = docs.select(F.col("text").cast("string"))
+    texts = docs.select(as_text("text"))
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
     shards = max(shuffle_partitions(docs), math.ceil(size / shard_text_bytes))
     buckets = shards * math.ceil(size / shards / STEP_TEXT_BYTES)
@@ -118,7 +120,8 @@ def _store(
 ) -> tuple[CountTable, DataFrame]:
     """Sum the parcels into a table, and return it with the parcels that it hands down."""
     spark, buckets_per_shard = parcels.sparkSession, buckets // layout.shards
-    table = CountTable(qualified(spark, scratch_dir(spark, "language-model")), layout)
+    folder = qualified(spark, scratch_dir(spark, "language-model"))
+    table = CountTable(folder, mounted_path(folder), layout)
 
     def store_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard, groups in groupby(by_bucket(batches), lambda each: each[0] // buckets_per_shard):
@@ -130,7 +133,7 @@ def _store(
                 figures.append([counts.sum(), *np.bincount(counts.clip(0, 5), minlength=6)[1:]])
                 for bucket, parcel in summed.handed_down:
                     yield bucket, parcel, pa.nulls(len(bucket)), pa.nulls(len(bucket))
-            writer.write(table.folder, shard)
+            writer.write(folder, shard)
             yield [None], [None], [shard], [np.sum(figures, axis=0)]
 
     sharded = parcels.repartition(F.expr(f"bucket DIV {buckets_per_shard:d}"))
@@ -143,8 +146,8 @@ def _store(
         filled, figures = zip(*summaries)
         total, *counts_of_counts = map(sum, zip(*figures))
         table = replace(table, filled=filled, total=total, counts_of_counts=tuple(counts_of_counts))
-        if mounted_path(table.folder) is None:
-            spark.sparkContext.addFile(table.folder, recursive=True)
+        if table.path is None:
+            spark.sparkContext.addFile(folder, recursive=True)
     return table, stored.where("shard IS NULL").select("bucket", "parcel")
 
 

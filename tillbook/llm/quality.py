@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import offsets_of, row_sums
-from tillbook.llm.tasks import Columns, map_slices, with_text_columns
+from tillbook.llm.tasks import Columns, as_text, map_slices, with_text_columns
 from tillbook.llm.words import WHITE_SPACE, Words, hash_tuples, word_rule
 from tillbook.runtime import materialize
 from tillbook.scaling.joins import look_up
@@ -138,7 +138,7 @@ def _sample(docs: DataFrame, labels: DataFrame, documents: int, text_bytes: int)
     labels = labels.distinct().groupBy("doc_id").agg(F.avg("label").alias("label"))
     labels = labels.join(docs.select("doc_id").distinct(), "doc_id")
     chosen = labels.orderBy(F.xxhash64("doc_id")).limit(documents)
-    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = docs.select("doc_id", F.coalesce(as_text("text"), F.lit("")).alias("text"))
     examples = look_up(texts, chosen, ["doc_id"], size=documents).distinct()
     examples = materialize(examples.withColumn("lot", F.xxhash64("doc_id", "text")), "examples")
     sizes = examples.select("lot", F.octet_length("text").alias("bytes"))

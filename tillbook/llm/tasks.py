@@ -10,7 +10,7 @@ from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,6 +57,11 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, earlier)
 
 
+def as_text(column: str) -> Column:
+    """The column as a string in which any bytes that are not UTF-8 are replaced by U+FFFD."""
+    return F.make_valid_utf8(F.col(column).cast("string")).alias(column)
+
+
 def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     return (slice(*bounds) for bounds in pairwise(run_offsets(starts // slice_bytes).tolist()))
@@ -105,7 +110,7 @@ def with_text_columns(
             for part in _slices(texts, slice_bytes):
                 yield make_batch(compute(texts[part])).to_struct_array()
 
-    computed = from_texts(F.col(text_column).cast("string"))
+    computed = from_texts(as_text(text_column))
     return rows.withColumns({name: computed[name] for name in fields.names})
 
 
