@@ -39,6 +39,7 @@ LAYOUTS = {
     "a box of other prose": f'<div class="a">{STORY}</div><div class="b"><p>{prose(80, 7)}</div>',
     "short sections": f"{LINKS}<section>{HEADING}<p>{FIRST}</section><section><p>{SHORT}<p>{LAST}",
     "a dense list and a menu inside": f"<div>{HEADING}<ul><li>{FIRST}<li>{SHORT}</ul>{LINKS}{LAST}",
+    "named places": f'<div><a name=top><h1 id="related-ads">{TITLE}</h1>{PARAGRAPHS}</div>',
     "a table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/>Contact</a></table>",
     "wrappers with misleading names": f'<form><div class="sidebar-layout">{STORY}</div></form>',
     "furniture inside": (
@@ -95,3 +96,10 @@ def test_the_sample_pages_give_what_their_article_element_holds(spark, sample_di
         text = "\n".join(" ".join(block) for block in blocks if block)
         expected.append((page.page_id, page.url, text, len(text)))
     assert_same_rows(queries.page_texts(spark, sample_dir), expected)
+
+
+def test_density_alone_finds_nearly_all_sample_articles(spark, sample_root):
+    pages = queries.read_table(spark, str(sample_root / "sf0.01"), "pages").collect()
+    hints = re.compile(r'<(/?)(?:article|footer|nav|div class="ad")>')
+    same = [main_text(hints.sub(r"<\1div>", page.html)) == main_text(page.html) for page in pages]
+    assert sum(same) >= 0.99 * len(pages)

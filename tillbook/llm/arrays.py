@@ -48,9 +48,9 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def flat_values(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[
-    np.ndarray, np.ndarray
-]:
+def flat_values(
+    column: pa.Array | pa.ChunkedArray, dtype=np.uint8
+) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of a binary or string column. A null row is empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")
     if isinstance(column, pa.ChunkedArray):

@@ -40,6 +40,7 @@ MENU_LINK_SHARE = 0.8
 LEAST_REGION_SHARE = 0.25
 
 _DECLARING = ("article", "main")
+_PARAGRAPHS = HEADINGS | {"p"}
 # Class names such as "has-sidebar" or "tag-social" describe the page and not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?:^|\s)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile("[a-z]+")
@@ -70,7 +71,9 @@ def main_text(html: str) -> str:
 def _is_furniture(element: Element, within: str | None) -> bool:
     """``within`` is the tag of the nearest article or main element around this one."""
     attributes = element.attributes()
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+    # A heading's id is usually made of its own words.
+    own_id = "" if element.tag in HEADINGS else attributes.get("id", "")
+    names = f"{attributes.get('class', '')} {own_id}"
     words = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub(" ", names)) if attributes else ()
     return (
         element.tag in FURNITURE_TAGS
@@ -121,12 +124,12 @@ class _Page:
         self._tags, self._link_chars, self._links = ([0] * len(self._chars) for _ in range(3))
         for element in reversed(elements[1:]):
             number, parent = element.number, element.parent.number
-            if element.tag == "a":
+            if element.is_link:
                 self._link_chars[number] = self._chars[number]
             self._chars[parent] += self._chars[number]
             self._tags[parent] += self._tags[number] + 1
             self._link_chars[parent] += self._link_chars[number]
-            self._links[parent] += self._links[number] + (element.tag == "a")
+            self._links[parent] += self._links[number] + element.is_link
 
     def _prose(self, element: Element) -> int:
         return self._chars[element.number] - self._link_chars[element.number]
@@ -148,7 +151,8 @@ class _Page:
                 continue
             elif _is_furniture(element, within[parent]):
                 holds_most = 2 * self._prose(element) > self._prose(elements[0])
-                aside[number] = not (has_title[number] and has_paragraph[number] and holds_most)
+                is_wrapper = has_title[number] and has_paragraph[number] and holds_most
+                aside[number] = element.tag == "header" or not is_wrapper
             elif has_title[0] and not has_title[number]:
                 aside[number] = self._is_thread(element)
         return aside
@@ -164,7 +168,7 @@ class _Page:
         parts = [part for part in _elements_in(element) if self._chars[part.number]]
         return (
             any(part.tag in BLOCKS for part in parts[1:])
-            and parts[0].tag not in HEADINGS | {"p"}
+            and parts[0].tag not in _PARAGRAPHS
             and self._chars[parts[0].number] <= SIGNATURE_CHARS
         )
 
@@ -173,6 +177,12 @@ class _Page:
         mostly_links = self._link_chars[number] > MENU_LINK_SHARE * self._chars[number]
         return mostly_links and self._links[number] > 2 and element.tag in BLOCKS - {"p"}
 
+    def _is_layout(self, element: Element) -> bool:
+        """Whether an element only arranges boxes, a menu among them, and has no text itself."""
+        children = list(_elements_in(element))
+        has_text = self._own_chars[element.number] or any(x.tag in _PARAGRAPHS for x in children)
+        return not has_text and any(map(self._is_menu, children))
+
     def _density(self, chars: int, tags: int = 0, link_chars: int = 0, links: int = 0) -> float:
         """Composite text density. Link counts are smoothed, so that no links is no special case."""
         if chars == link_chars:
@@ -193,8 +203,10 @@ class _Page:
         for element in reversed(self._elements):
             below = densest.get(element)
             if element in containers or element.tag in _DECLARING:
-                if below is None or sums[element.number] > sums[below.number]:
-                    below = densest[element] = element
+                best_below = sums[below.number] if below else -1
+                if sums[element.number] > best_below:
+                    if best_below <= 0 or not self._is_layout(element):
+                        below = densest[element] = element
             if (parent := element.parent) is not None:
                 sums[parent.number] += density[element.number]
                 if below is not None or element.tag in BLOCKS:
@@ -211,8 +223,6 @@ class _Page:
         best = densest[body]
         if not self._prose(best):
             return []
-        if article := self._declared_article(best):
-            return [article]
 
         def look_of(region: Element) -> tuple:
             leading = max(_elements_in(region), key=lambda x: density[x.number], default=region)
@@ -229,15 +239,13 @@ class _Page:
         # The sections of an article belong to it however short they are.
         if best.parent is not None and (best.tag == "section" or look[1]):
             marked.update(_elements_in(best.parent))
-        regions = (region for region in marked if look_of(region) == look)
-        return self._with_lead_ins(set(map(_whole_around, regions)))
+        regions = {_whole_around(region) for region in marked if look_of(region) == look}
+        # Density finds the place. Where the page marks the article's edges, those are more exact.
+        article = self._declared_article(best)
+        return [article] if article else self._with_lead_ins(regions)
 
     def _declared_article(self, best: Element) -> Element | None:
-        """The article that has the title, that holds the densest region, or that makes it dense."""
-        title = next((each for each in self._elements if each.tag == "h1"), None)
-        titled = _enclosing(title, "article")
-        if titled and self._prose(titled) > self._prose(title):
-            return titled
+        """The article that the densest region lies in or is built around, if it is marked up."""
         for tag in _DECLARING:
             if enclosing := _enclosing(best, tag):
                 return enclosing
@@ -257,7 +265,7 @@ class _Page:
                 covered.add(element)
             elif element in regions or (
                 element.parent in parents
-                and (element.tag in HEADINGS or element.tag == "p")
+                and element.tag in _PARAGRAPHS
                 and 2 * self._prose(element) > self._chars[element.number]
             ):
                 covered.add(element)

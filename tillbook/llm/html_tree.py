@@ -43,6 +43,11 @@ class Element:
         self.number, self.tag, self.parent, self._attributes = number, tag, parent, attributes
         self.children: list[Element | str] = []
 
+    @property
+    def is_link(self) -> bool:
+        """Whether this leads somewhere, unlike an anchor that only names a place."""
+        return self.tag == "a" and "href" in self._attributes.lower()
+
     def attributes(self) -> dict[str, str]:
         """The names and values, all in lower case."""
         found = _ATTRIBUTE.findall(self._attributes.lower())
@@ -64,8 +69,7 @@ class _TreeBuilder:
 
     def text(self, text: str) -> None:
         if "&" in text:
-            # Python refuses to read a number of thousands of digits. Eight are already out of
-            # range.
+            # Python refuses to read a number of thousands of digits. Eight are out of range too.
             text = unescape(_LONG_NUMBER.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
         if text:
             self._open[-1].children.append(text)
