@@ -7,6 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.compare import plan_of, rows_of
 from tillbook.llm import parcels
 from tillbook.llm.shared_files import mounted_path, read_file, write_file
 from tillbook.llm.tasks import with_text_columns
@@ -58,3 +59,10 @@ def test_bytes_that_are_not_utf8_reach_python_as_replacement_characters(spark):
     rows = spark.range(1).selectExpr("CAST(X'61FF62' AS STRING) AS text")
     echoed = with_text_columns(rows, "text", lambda: lambda x: [x.to_pylist()], "echo string")
     assert echoed.first().echo == "a\ufffdb"
+
+
+def test_python_runs_once_however_its_columns_are_used(spark):
+    rows = spark.range(2).selectExpr("string(id) AS text", "id AS `a.b`", "id AS ECHO")
+    echoed = with_text_columns(rows, "text", lambda: lambda x: [x, x], "echo string, again string")
+    assert rows_of(echoed.where("echo = '1'")) == [("1", 1, "1", "1")]
+    assert plan_of(echoed.where("echo = '1'")).count(") ArrowEvalPython") == 1

@@ -82,6 +82,12 @@ def _batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     return make
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system, or an idle worker would keep its highest use."""
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()
+
+
 def _named_like(function: Callable, wrapper: Callable) -> Callable:
     """Let a query plan show the function that does the work."""
     wrapper.__name__ = getattr(function, "func", function).__name__
@@ -109,9 +115,12 @@ def with_text_columns(
         for texts in batches:
             for part in _slices(texts, slice_bytes):
                 yield make_batch(compute(texts[part])).to_struct_array()
+        _release_memory()
 
-    computed = from_texts(as_text(text_column))
-    return rows.withColumns({name: computed[name] for name in fields.names})
+    kept = (name.replace("`", "``") for name in rows.columns if name.lower() not in fields.names)
+    # Filters are not pushed through a generator, so one on a new column does not run Python again.
+    computed = F.inline(F.array(from_texts(as_text(text_column))))
+    return rows.select(*(f"`{name}`" for name in kept), computed)
 
 
 def map_slices(
@@ -129,7 +138,8 @@ def map_slices(
         slices = (
             batch[part] for batch in batches for part in _slices(batch[sized_by], slice_bytes)
         )
-        return map(make_batch, function(slices))
+        yield from map(make_batch, function(slices))
+        _release_memory()
 
     return rows.mapInArrow(_named_like(function, run), schema)
 
