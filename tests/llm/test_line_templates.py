@@ -70,5 +70,6 @@ def test_the_sample_corpus_loses_its_repeated_lines_without_any_python(spark, sa
     ]
     cleaned = queries.documents_without_boilerplate(spark, sample_dir)
     assert expected != rows
+    assert plan_of(cleaned.where("text != ''")).count("split(") == 1
     assert_same_rows(cleaned.select("doc_id", "text"), expected)
     assert not any(step in plan_of(cleaned) for step in ("Python", "Pandas", "Arrow"))

@@ -138,14 +138,18 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     # Inside a struct, the caller's columns cannot clash with the ones used here.
     wrapped = docs.select(F.struct("*").alias("doc"), _text_key(F.col("text")))
     joined = look_up(wrapped, per_text, ["text_key"], "left", size=dropped.count())
-    joined = joined.withColumn("lines", _lines_of(F.col("doc.text")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    shortened = F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")
-    results = {
-        "text": F.when(F.isnull("dropped"), F.col("doc.text")).otherwise(shortened),
-        "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
-        "n_dropped": F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"),
-    }
+
+    def outcome(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+        shortened = F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
+        return F.struct(
+            F.when(F.isnull("dropped"), F.col("doc.text")).otherwise(shortened).alias("text"),
+            F.coalesce(F.array_size(lines), F.lit(0)).cast("long").alias("n_lines"),
+            F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        )
+
+    # Inside a lambda and a generator, a text is split once whatever filters the caller adds.
+    outcomes = F.inline(F.transform(F.array(_lines_of(F.col("doc.text"))), outcome))
     columns = {name.lower(): F.col("doc")[name].alias(name) for name in docs.columns}
-    columns |= {name: value.alias(name) for name, value in results.items()}
-    return joined.select(*columns.values())
+    columns |= {name: F.col(name) for name in ("text", "n_lines", "n_dropped")}
+    return joined.select("doc", outcomes).select(*columns.values())
