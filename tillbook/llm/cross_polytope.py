@@ -17,6 +17,7 @@ ROTATION_ROUNDS = 3
 LEAST_WIDTH = 64
 VECTORS_PER_BUCKET = 64
 CALIBRATION_PAIRS = 2000
+SKETCH_BITS = 128
 
 
 def padded_width(dimensions: int) -> int:
@@ -34,6 +35,17 @@ def hadamard(columns: np.ndarray) -> None:
         halves[:, 1] = difference
 
 
+def least_sketch_agreement(cosine: float) -> float:
+    """The cosine between their sketches that a pair misses less than once in a million times.
+
+    A bit differs with a chance of the angle over pi. The margin is that of Bernstein's inequality.
+    """
+    chance, surprise = math.acos(cosine) / math.pi, math.log(1e6)
+    variance = SKETCH_BITS * chance * (1 - chance)
+    margin = surprise / 3 + math.sqrt(surprise**2 / 9 + 2 * surprise * variance)
+    return 1 - 2 * (chance + margin / SKETCH_BITS)
+
+
 def first_meeting(visitor_keys: np.ndarray, resident_keys: np.ndarray) -> np.ndarray:
     """Per pair, the first table in which the visitor probes the resident's home, else the end."""
     meets = (visitor_keys == resident_keys[:, :, :1]).any(axis=2)
@@ -76,15 +88,13 @@ class CrossPolytopeTables:
     def keys(self, units: np.ndarray) -> np.ndarray:
         """The buckets of each unit vector by table and probe. The first probe is its home."""
         count, dimensions = units.shape
-        padded = np.zeros((self.width, count), np.float32)
-        padded[:dimensions] = units.T
         random = np.random.default_rng(self.seed)
         keys = np.empty((count, self.tables, self.probes), np.uint64)
         for table in range(self.tables):
             buckets = mix(np.full((count, 1), dimensions * self.tables + table, np.uint64))
             costs = np.zeros((count, 1), np.float32)
             for _ in range(self.hashes):
-                axes, gaps = self._nearest_axes(padded, random)
+                axes, gaps = self._nearest_axes(self._rotated(units, random))
                 buckets = mix(buckets[:, :, None] + axes[:, None, :]).reshape(count, -1)
                 costs = (costs[:, :, None] + gaps[:, None, :] ** 2).reshape(count, -1)
                 cheapest = np.argsort(costs, axis=1, kind="stable")[:, : self.probes]
@@ -93,15 +103,24 @@ class CrossPolytopeTables:
             keys[:, table] = buckets
         return keys.view(np.int64)
 
-    def _nearest_axes(
-        self, padded: np.ndarray, random: np.random.Generator
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The closest signed axes after a new rotation, and how far each is behind the closest."""
-        rotated = padded.copy()
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        """The signs of ``SKETCH_BITS`` coordinates of each vector in new rotations, as bytes."""
+        random = np.random.default_rng([self.seed, SKETCH_BITS])
+        rotations = [self._rotated(units, random) for _ in range(0, SKETCH_BITS, self.width)]
+        return np.packbits(np.concatenate(rotations)[:SKETCH_BITS].T > 0, axis=1)
+
+    def _rotated(self, units: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """The vectors as columns after a new rotation."""
+        rotated = np.zeros((self.width, len(units)), np.float32)
+        rotated[: units.shape[1]] = units.T
         for signs in random.choice(np.float32([-1, 1]), (ROTATION_ROUNDS, self.width, 1)):
             rotated *= signs
             hadamard(rotated)
-        reach, rows = np.abs(rotated.T, order="C"), np.arange(padded.shape[1])
+        return rotated
+
+    def _nearest_axes(self, rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The closest signed axes of each column, and how far each is behind the closest."""
+        reach, rows = np.abs(rotated.T, order="C"), np.arange(rotated.shape[1])
         axes, reaches = [], []
         for _ in range(self.probes):
             axis = reach.argmax(axis=1)

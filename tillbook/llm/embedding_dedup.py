@@ -1,8 +1,10 @@
 """Near duplicates among embeddings, found by cross-polytope hashing and verified by their cosine.
 
 Equal vectors are folded into one. Each of the others resides in one bucket per table and visits
-the next likeliest ones. A crowded bucket is cut into tiles, which go to different tasks. A pair is
-counted only in the first table in which it meets, so no list of pairs is ever shuffled.
+the next likeliest ones. A crowded bucket is cut into tiles, which go to different tasks. At first
+only a sketch of 16 bytes takes all those seats, and the vector follows where it has a likely
+partner. A pair is counted only in the first table in which it meets, so no list of pairs is ever
+shuffled.
 """
 
 import math
@@ -16,12 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import list_column, run_offsets
+from tillbook.llm.arrays import binary_column, flat_values, list_column, run_offsets
 from tillbook.llm.clusters import FINDINGS_SCHEMA, LinkTally, label_clusters
 from tillbook.llm.cross_polytope import (
     LEAST_WIDTH,
+    SKETCH_BITS,
     CrossPolytopeTables,
     first_meeting,
+    least_sketch_agreement,
     padded_width,
 )
 from tillbook.llm.tasks import Columns, map_groups, ship_library
@@ -29,11 +33,13 @@ from tillbook.runtime import materialize
 from tillbook.scaling.joins import look_up
 from tillbook.scaling.limits import shuffle_partitions
 
-# The vector components that one call hashes, and that one call verifies.
+# The vector components that one call hashes, and that one call compares.
 COMPONENTS_PER_STEP = 1 << 17
 COMPONENTS_PER_CELL = 1 << 21
 PAIRS_PER_STEP = 1 << 15
 
+_SEATS_SCHEMA = "tile long, table long, asks boolean, resides boolean, fingerprint binary"
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -77,12 +83,13 @@ def near_duplicate_vectors(
         width: CrossPolytopeTables.sized_for(count, width, threshold, recall, probes, seed)
         for width, count in counts.items()
     }
-    components = sum(
-        counts[width] * width * each.tables * probes for width, each in families.items()
-    )
-    cells = max(shuffle_partitions(vectors), math.ceil(components / COMPONENTS_PER_CELL))
     seats = _seats(materialize(_hashed(contents, families), "hashed-vectors"), probes, tile_vectors)
-    seats = seats.withColumn("cell", F.pmod("tile", F.lit(cells)))
+    n_seats = sum(counts[width] * family.tables * probes for width, family in families.items())
+    screen = partial(_screen_cell, agreement=least_sketch_agreement(threshold))
+    seats = map_groups(_in_cells(seats, n_seats * SKETCH_BITS), ["cell"], screen, _SEATS_SCHEMA)
+    seats = materialize(seats, "promising-seats")
+    seats = _in_cells(seats, seats.count() * max(families, default=0)).join(contents, "fingerprint")
+    seats = seats.withColumn("dimensions", F.size("embedding")).drop("first_id")
     verify = partial(_verify_cell, families=families, threshold=threshold)
     findings = map_groups(seats, ["cell", "dimensions"], verify, FINDINGS_SCHEMA)
     labelled = label_clusters(members.drop("embedding"), contents, findings, "vec_id")
@@ -115,14 +122,19 @@ def _hashed(contents: DataFrame, families: Mapping[int, CrossPolytopeTables]) ->
                 for start in range(0, len(alike), step):
                     part = alike.slice(start, step)
                     matrix, norms = _matrix(part["embedding"])
-                    keys = family.keys(matrix / norms[:, None])
-                    buckets = list_column(keys.ravel(), np.arange(len(part) + 1) * keys[0].size)
-                    yield part.append_column("buckets", buckets)
+                    units, rows = matrix / norms[:, None], np.arange(len(part) + 1)
+                    keys, sketches = family.keys(units), family.sketches(units)
+                    yield pa.record_batch(
+                        {
+                            "fingerprint": part["fingerprint"],
+                            "sketch": binary_column(sketches.ravel(), rows * sketches[0].size),
+                            "buckets": list_column(keys.ravel(), rows * keys[0].size),
+                        }
+                    )
 
     ship_library(contents.sparkSession)
-    contents = contents.drop("first_id")
-    schema = contents.withColumn("buckets", F.lit(None).cast("array<long>")).schema
-    return contents.mapInArrow(hash_vectors, schema)
+    schema = "fingerprint binary, sketch binary, buckets array<long>"
+    return contents.select("fingerprint", "embedding").mapInArrow(hash_vectors, schema)
 
 
 def _seats(hashed: DataFrame, probes: int, tile_vectors: int) -> DataFrame:
@@ -147,13 +159,17 @@ def _seats(hashed: DataFrame, probes: int, tile_vectors: int) -> DataFrame:
             "asks",
             (at_home & (~F.col("asks") | (own == other))).alias("resides"),
             "fingerprint",
-            "copies",
-            "embedding",
-            F.size("embedding").alias("dimensions"),
+            "sketch",
         )
     )
 
 
+def _in_cells(seats: DataFrame, components: int) -> DataFrame:
+    """Deal whole tiles into as many of ``cell`` as so many vector components call for."""
+    cells = max(shuffle_partitions(seats), math.ceil(components / COMPONENTS_PER_CELL))
+    return seats.withColumn("cell", F.pmod("tile", F.lit(cells)))
+
+
 def _close_pairs(
     seats: pa.Table, matrix: np.ndarray, norms: np.ndarray, ranks: np.ndarray, threshold: float
 ) -> Iterator[np.ndarray]:
@@ -177,13 +193,29 @@ def _close_pairs(
         yield np.concatenate(found, axis=1)
 
 
+def _by_tile(seats: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The seats tile by tile, and numbers that sort as their fingerprints do."""
+    seats = seats.sort_by([("tile", "ascending"), ("fingerprint", "ascending")])
+    return seats, pc.rank(seats["fingerprint"], tiebreaker="dense").to_numpy()
+
+
+def _screen_cell(seats: pa.Table, agreement: float) -> Columns:
+    """The seats whose sketch is close to that of another in their tile."""
+    seats, ranks = _by_tile(seats)
+    bits = np.unpackbits(flat_values(seats["sketch"])[0]).reshape(-1, SKETCH_BITS)
+    signs, norms = bits.astype(np.float32) * 2 - 1, np.full(len(seats), math.sqrt(SKETCH_BITS))
+    is_promising = np.zeros(len(seats), bool)
+    for pairs in _close_pairs(seats, signs, norms, ranks, agreement):
+        is_promising[pairs] = True
+    return seats.filter(is_promising).drop_columns(["sketch", "cell"]).columns
+
+
 def _verify_cell(
     seats: pa.Table, families: Mapping[int, CrossPolytopeTables], threshold: float
 ) -> Columns:
-    seats = seats.sort_by([("tile", "ascending"), ("fingerprint", "ascending")])
+    seats, ranks = _by_tile(seats)
     matrix, norms = _matrix(seats["embedding"])
     family, tables = families[padded_width(matrix.shape[1])], seats["table"].to_numpy()
-    ranks = pc.rank(seats["fingerprint"], tiebreaker="dense").to_numpy()
     tally = LinkTally(seats)
     for pairs in _close_pairs(seats, matrix, norms, ranks, threshold):
         involved, places = np.unique(pairs.ravel(), return_inverse=True)
