@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import offsets_of, row_sums
-from tillbook.llm.tasks import Columns, as_text, map_slices, with_text_columns
+from tillbook.llm.tasks import Columns, as_text, with_text_columns
 from tillbook.llm.words import WHITE_SPACE, Words, hash_tuples, word_rule
 from tillbook.runtime import materialize
 from tillbook.scaling.joins import look_up
@@ -32,6 +32,7 @@ LEAST_STEPS = 4000
 OUTPUT_RATE = 0.01
 # Small slices keep the arrays of one value per character in the processor's cache.
 SLICE_BYTES = 1 << 18
+EXAMPLES_PER_SLICE = 64
 
 _CASED_WORDS = word_rule(WHITE_SPACE, lower_case=False)
 # Knuth's multiplier for hashing to the high bits of 32.
@@ -92,10 +93,8 @@ class QualityClassifier:
         or a valid label are left out. Repeated rows count once, and conflicting labels by their
         mean. Without any labelled document, every text scores 0.5.
         """
-        sample = _sample(docs, labels, sample_documents, sample_bytes)
-        schema = "lot long, label double, rows array<int>, shares array<float>"
-        bags = map_slices(sample, "text", _bags_of_features, schema).toArrow().sort_by("lot")
-        targets, rows, shares = (bags[name].to_numpy() for name in ("label", "rows", "shares"))
+        sample = _sample(docs, labels, sample_documents, sample_bytes).toArrow().sort_by("lot")
+        targets, bags = sample["label"].to_numpy(), list(_bags_of_features(sample))
 
         random = np.random.default_rng(seed)
         embeddings = np.zeros((1 << BUCKET_BITS, dimensions), np.float32)
@@ -103,15 +102,15 @@ class QualityClassifier:
         bias = np.zeros(2, np.float32)
         epochs = max(epochs, math.ceil(LEAST_STEPS / max(len(bags), 1)))
         # A step is spread thinly over a document's rows. This lets a typical mean move by the rate.
-        boost = 1 / np.median([share @ share for share in shares if len(share)] or 1)
+        boost = 1 / np.median([share @ share for _, share in bags if len(share)] or 1)
         steps = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
         for step, example in enumerate(steps):
-            rate, share = learning_rate * (1 - step / len(steps)), shares[example]
-            vectors = embeddings.take(rows[example], axis=0)
+            rate, (rows, share) = learning_rate * (1 - step / len(steps)), bags[example]
+            vectors = embeddings.take(rows, axis=0)
             mean = share @ vectors
             wanted = np.float32([1 - targets[example], targets[example]])
             error = rate * (wanted - _softmax(mean @ output + bias))
-            embeddings[rows[example]] = vectors + share[:, None] * (boost * output @ error)
+            embeddings[rows] = vectors + share[:, None] * (boost * output @ error)
             output += OUTPUT_RATE * mean[:, None] * error
             bias += error
         return cls(embeddings, output, bias)
@@ -148,18 +147,18 @@ def _sample(docs: DataFrame, labels: DataFrame, documents: int, text_bytes: int)
     return examples.where(F.col("lot") <= fitting.agg(F.max("lot")).first()[0]).drop("doc_id")
 
 
-def _bags_of_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _bags_of_features(sample: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each example's distinct embedding rows, and the weight of each in its mean."""
-    for batch in batches:
+    for batch in filter(len, sample.to_batches(EXAMPLES_PER_SLICE)):
         kinds = [np.split(rows, offsets[1:-1]) for rows, offsets in _features(batch["text"])]
-        yield batch["lot"], batch["label"], *zip(*map(_bag, zip(*kinds)))
+        yield from map(_bag, zip(*kinds))
 
 
 def _bag(kinds: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
     rows, places = np.unique(np.concatenate(kinds), return_inverse=True)
     sizes = np.array([len(each) for each in kinds])
     shares = np.bincount(places, 1 / np.repeat(sizes * KINDS, sizes))
-    return rows.view(np.int32), shares.astype(np.float32)
+    return rows.astype(np.min_scalar_type((1 << BUCKET_BITS) - 1)), shares.astype(np.float32)
 
 
 def _score(log_odds: np.ndarray, bias: float, texts: pa.Array) -> Columns:
