@@ -4,6 +4,8 @@ import re
 from html import unescape
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -18,6 +20,13 @@ STORY = HEADING + PARAGRAPHS
 ENTRIES = "".join(f'<li><a href="/{word}">{word}</a>' for word in words(12, 3))
 LINKS = f"<ul>{ENTRIES}</ul>"
 CHATTER = "".join(f"<article><b>someone</b><p>{prose(200, n)}</p></article>" for n in range(5))
+UNSIGNED = "".join(f"<div><p>{prose(200, n)}</p></div>" for n in range(5))
+MINOR_STORY = f"<h2>{TITLE}</h2>{PARAGRAPHS}"
+FRAGMENTS = [
+    form.format(tag)
+    for tag in "a article br button div form h1 header li main p script section table td ul".split()
+    for form in ("<{}>", "</{}>", "<{} href=/>", "<{} class='sidebar'>")
+]
 
 LAYOUTS = {
     "semantic tags": (
@@ -50,6 +59,41 @@ LAYOUTS = {
         f"<article>{HEADING}<blockquote><p>{FIRST}<p>{SHORT}</blockquote>{LAST}</article>"
     ),
     "unclosed tags": f"{LINKS}<div>{HEADING}<p><b>{FIRST}<br><p>{SHORT}</i></span><P>{LAST}",
+    "names in camel case": (
+        f"<div>{HEADING}<div class='adSlot'>Buy</div>{PARAGRAPHS}<div id='cookieBanner'>Agree</div>"
+        f"</div><div class='userComments'>{UNSIGNED}</div>"
+    ),
+    "comments marked as microdata": f"<div>{STORY}</div><div itemprop='comment'>{UNSIGNED}</div>",
+    "generated ids": (
+        f"<div>{HEADING}<p id='4ad2'>{FIRST}<p id='ad2'>Buy<p id='ad3f'>{SHORT}<p>{LAST}</div>"
+    ),
+    "a form around the page": f"<form>{LINKS}<div>{MINOR_STORY}</div><footer>Us</footer></form>",
+    "a class that tells a state": f"{LINKS}<div class='post comments-open'>{MINOR_STORY}</div>",
+    "a wrapper without a main heading": (
+        f"<div class='content-sidebar-wrap'><article>{MINOR_STORY}</article><aside>Us</aside></div>"
+    ),
+    "a wrapper that comments outweigh": (
+        f"<div class='sidebar-layout'><div>{STORY}</div></div><div id='comments'>{UNSIGNED}</div>"
+    ),
+    "a long sidebar with a main heading": (
+        f"<article>{STORY}</article><aside><h1>About</h1><p>{prose(900, 8)}</p></aside>"
+    ),
+    "a long teaser": (
+        f"<div>{MINOR_STORY}</div><div class='sidebar'><article><p>{prose(900, 8)}</article></div>"
+    ),
+    "unmarked comments and no main heading": f"<div>{MINOR_STORY}</div><div>{CHATTER}</div>",
+    "an unmarked box that outweighs it": (
+        f"{LINKS}<article>{STORY}</article><div><p>{prose(300, 8)}<p>{prose(300, 9)}</div>"
+    ),
+    "the heading in a box of its own": (
+        f"{LINKS}<div><div class='entry-header'>{HEADING}</div><div>{PARAGRAPHS}</div></div>"
+    ),
+    "the site's name in a box before it": f"{LINKS}<div><h1>The site</h1></div><div>{STORY}</div>",
+    "two headers": (
+        f"<header>The site</header><div class='post'><header>{HEADING}</header>{PARAGRAPHS}</div>"
+    ),
+    "self-closed tags": f"<div>{HEADING}<svg><title/></svg><script src='a'/>{PARAGRAPHS}</div>",
+    "a block left open in a button": f"<div>{HEADING}<button><div>Like</button>{PARAGRAPHS}</div>",
 }
 
 
@@ -69,14 +113,37 @@ def test_the_article_is_found_whole(layout):
         ("<article><p>One.</p></article><article><p>Two.</p></article>", "One.\nTwo."),
         (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
         ("plain text<script>cut off", "plain text"),
-        (LINKS, ""),
+        ("<div>a</br>b</p>c</div>", "a b\nc"),
     ],
-    ids=["spaces", "references", "inline", "tiny", "tie", "numbers", "cut", "links"],
+    ids=["spaces", "references", "inline", "tiny", "tie", "numbers", "cut", "stray"],
 )
 def test_details(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        LINKS,
+        f"<form><p>{FIRST}<input></form>",
+        f"<div class='sidebar'><p>{FIRST}</p>{LINKS}</div>",
+        f"<article></article><div class='sidebar'><article><p>{FIRST}</article></div>",
+        f"<div id='comments'>{CHATTER}</div>",
+    ],
+    ids=["links", "form", "sidebar", "teaser", "comments"],
+)
+def test_furniture_alone_gives_no_text(html):
+    assert main_text(html) == ""
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40))
+def test_any_tag_soup_gives_trimmed_blocks_in_page_order(fragments):
+    text = main_text("".join(f"{tag} {place} " for place, tag in enumerate(fragments)))
+    places = list(map(int, text.split()))
+    assert places == sorted(set(places))
+    assert all(block and block == " ".join(block.split()) for block in text.splitlines())
+
+
 def test_odd_rows(spark):
     deep, long = "<div>" * 50_000 + STORY, f"<p>{FIRST}" * 10_000
     rows = [(1, None), (1, None), (None, ""), (2, deep), (3, long), (4, '<a b="' * 100_000)]

@@ -3,48 +3,29 @@
 The method is from Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011). A
 node's density is its characters per tag, marked down for links. Content lies where the densities of
 a node's children add up to the most. The lowest density on the path from there to the body is the
-threshold that any further region has to reach. Density cannot tell a long reader comment from an
-article, so threads of signed posts and whatever a page marks as furniture are set aside first.
+threshold that any further region has to reach. Reader comments and other furniture are set aside
+first, by :mod:`html_furniture`.
 """
 
 import math
-import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillbook.llm.html_tree import BLOCKS, HEADINGS, Element, parse
+from tillbook.llm.html_furniture import without_furniture
+from tillbook.llm.html_tree import BLOCKS, HEADINGS, PARAGRAPHS, Element, Tally, parse
 from tillbook.llm.tasks import Columns, with_text_columns
 
-# The tags, ARIA roles and words in a class or id that mark what is not the article.
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
-)
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
-    "search".split()
-)
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply responses share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
 # Parts of an article, which stand for the element around them however dense they are themselves.
 ARTICLE_PARTS = frozenset("blockquote dd dl figure li ol table tbody tfoot thead tr ul".split())
-# The most characters in the line that signs a post, and the share of link text that makes a menu.
-SIGNATURE_CHARS = 60
+# The share of link text that makes a menu.
 MENU_LINK_SHARE = 0.8
 # A further region needs this share of the best density sum, which a lone notice does not reach.
 LEAST_REGION_SHARE = 0.25
 
 _DECLARING = ("article", "main")
-_PARAGRAPHS = HEADINGS | {"p"}
-# Class names such as "has-sidebar" or "tag-social" describe the page and not the element.
-_DESCRIPTIVE_NAME = re.compile(r"(?:^|\s)(?:category|has|no|tag|with)[-_]\S*")
-_NAME_WORD = re.compile("[a-z]+")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -64,39 +45,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    page = _Page(parse(html.removeprefix("\ufeff")))
+    page = _Page(without_furniture(parse(html.removeprefix("\ufeff"))))
     return "\n".join(block for region in page.regions() for block in page.blocks(region))
 
 
-def _is_furniture(element: Element, within: str | None) -> bool:
-    """``within`` is the tag of the nearest article or main element around this one."""
-    attributes = element.attributes()
-    # A heading's id is usually made of its own words.
-    own_id = "" if element.tag in HEADINGS else attributes.get("id", "")
-    names = f"{attributes.get('class', '')} {own_id}"
-    words = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub(" ", names)) if attributes else ()
-    return (
-        element.tag in FURNITURE_TAGS
-        or (within is None and (element.tag == "header" or "header" in words))
-        or element.tag == within == "article"
-        or not FURNITURE_WORDS.isdisjoint(words)
-        or attributes.get("role") in FURNITURE_ROLES
-        or "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
-    )
-
-
 def _path_to_body(element: Element | None) -> Iterator[Element]:
     while element is not None:
         yield element
         element = element.parent
 
 
-def _elements_in(element: Element) -> Iterator[Element]:
-    return (child for child in element.children if not isinstance(child, str))
-
-
 def _enclosing(element: Element | None, tag: str) -> Element | None:
     return next((each for each in _path_to_body(element) if each.tag == tag), None)
 
@@ -106,154 +64,102 @@ def _whole_around(region: Element) -> Element:
 
 
 class _Page:
-    """The counts and densities of a page's elements, in lists by element number."""
+    """The elements of a page that may belong to its article, and their densities."""
 
     def __init__(self, elements: list[Element]):
-        self._own_chars = [
-            sum(len(child.strip()) for child in element.children if isinstance(child, str))
-            for element in elements
-        ]
-        self._count(elements)
-        self._aside = self._find_furniture(elements)
-        self._elements = [element for element in elements if not self._aside[element.number]]
-        self._count(self._elements)
-
-    def _count(self, elements: list[Element]) -> None:
-        """Characters and tags below each element, and how many of them belong to links."""
-        self._chars = self._own_chars.copy()
-        self._tags, self._link_chars, self._links = ([0] * len(self._chars) for _ in range(3))
-        for element in reversed(elements[1:]):
-            number, parent = element.number, element.parent.number
-            if element.is_link:
-                self._link_chars[number] = self._chars[number]
-            self._chars[parent] += self._chars[number]
-            self._tags[parent] += self._tags[number] + 1
-            self._link_chars[parent] += self._link_chars[number]
-            self._links[parent] += self._links[number] + element.is_link
-
-    def _prose(self, element: Element) -> int:
-        return self._chars[element.number] - self._link_chars[element.number]
-
-    def _find_furniture(self, elements: list[Element]) -> list[bool]:
-        """Whether each element lies in furniture. A wrapper of the article is none, by any name."""
-        has_main, has_title, has_paragraph = ([False] * len(elements) for _ in range(3))
-        for element in reversed(elements[1:]):
-            for has, tag in (has_main, "main"), (has_title, "h1"), (has_paragraph, "p"):
-                if element.tag == tag or has[element.number]:
-                    has[element.number] = has[element.parent.number] = True
-        aside, within = [False] * len(elements), [None] * len(elements)
-        for element in elements[1:]:
-            number, parent = element.number, element.parent.number
-            within[number] = element.tag if element.tag in _DECLARING else within[parent]
-            if aside[parent]:
-                aside[number] = True
-            elif has_main[number]:
-                continue
-            elif _is_furniture(element, within[parent]):
-                holds_most = 2 * self._prose(element) > self._prose(elements[0])
-                is_wrapper = has_title[number] and has_paragraph[number] and holds_most
-                aside[number] = element.tag == "header" or not is_wrapper
-            elif has_title[0] and not has_title[number]:
-                aside[number] = self._is_thread(element)
-        return aside
-
-    def _is_thread(self, element: Element) -> bool:
-        """Whether most of an element's text lies in several posts that open with a signature."""
-        posts = [child for child in _elements_in(element) if self._is_post(child)]
-        return len(posts) > 1 and 2 * sum(map(self._prose, posts)) > self._prose(element)
-
-    def _is_post(self, element: Element) -> bool:
-        if element.tag not in ("article", "div", "li"):
-            return False
-        parts = [part for part in _elements_in(element) if self._chars[part.number]]
-        return (
-            any(part.tag in BLOCKS for part in parts[1:])
-            and parts[0].tag not in _PARAGRAPHS
-            and self._chars[parts[0].number] <= SIGNATURE_CHARS
-        )
-
-    def _is_menu(self, element: Element) -> bool:
-        number = element.number
-        mostly_links = self._link_chars[number] > MENU_LINK_SHARE * self._chars[number]
-        return mostly_links and self._links[number] > 2 and element.tag in BLOCKS - {"p"}
-
-    def _is_layout(self, element: Element) -> bool:
-        """Whether an element only arranges boxes, a menu among them, and has no text itself."""
-        children = list(_elements_in(element))
-        has_text = self._own_chars[element.number] or any(x.tag in _PARAGRAPHS for x in children)
-        return not has_text and any(map(self._is_menu, children))
+        self._elements, self._tally = elements, Tally(elements)
+        chars, _, link_chars, _ = self._tally.counts(elements[0])
+        self._link_share = (link_chars + 1) / (chars + 1)
+        self._densities = {each: self._density(*self._tally.counts(each)) for each in elements}
 
     def _density(self, chars: int, tags: int = 0, link_chars: int = 0, links: int = 0) -> float:
         """Composite text density. Link counts are smoothed, so that no links is no special case."""
         if chars == link_chars:
             return 0.0
-        page_link_share = (self._link_chars[0] + 1) / (self._chars[0] + 1)
-        link_load = chars / (chars - link_chars) * (link_chars + 1) + page_link_share * chars
+        link_load = chars / (chars - link_chars) * (link_chars + 1) + self._link_share * chars
         text_over_links = (chars + 1) / (link_chars + 1) * (tags + 1) / (links + 1)
         return chars / max(tags, 1) * math.log(text_over_links, math.log(link_load + math.e))
 
-    def _densest_below(self, density: list[float]) -> tuple[list[float], dict[Element, Element]]:
+    def _is_menu(self, element: Element) -> bool:
+        chars, _, link_chars, links = self._tally.counts(element)
+        mostly_links = links > 2 and link_chars > MENU_LINK_SHARE * chars
+        return mostly_links and element.tag in BLOCKS and element.tag != "p"
+
+    def _is_layout(self, element: Element) -> bool:
+        """Whether an element only arranges boxes, a menu among them, and has no text itself."""
+        children = self._children(element)
+        has_text = element.own_chars or any(child.tag in PARAGRAPHS for child in children)
+        return not has_text and any(map(self._is_menu, children))
+
+    def _children(self, element: Element) -> list[Element]:
+        """The children that are no furniture and have some text."""
+        return [x for x in element.elements() if x in self._densities and self._tally.chars(x)]
+
+    def _densest_below(self) -> tuple[dict[Element, float], dict[Element, Element]]:
         """Each element's density sum, and the region with the greatest one in its subtree.
 
         An element's own text counts as one more child. Only one that holds blocks, or is a whole
         article, can be a region: a paragraph is never taken without those beside it.
         """
-        sums = list(map(self._density, self._own_chars))
+        sums = {element: self._density(element.own_chars) for element in self._elements}
         densest, containers = {}, {self._elements[0]}
         for element in reversed(self._elements):
             below = densest.get(element)
             if element in containers or element.tag in _DECLARING:
-                best_below = sums[below.number] if below else -1
-                if sums[element.number] > best_below:
-                    if best_below <= 0 or not self._is_layout(element):
-                        below = densest[element] = element
+                best_below = sums[below] if below else -1
+                if sums[element] > best_below and (best_below <= 0 or not self._is_layout(element)):
+                    below = densest[element] = element
             if (parent := element.parent) is not None:
-                sums[parent.number] += density[element.number]
+                sums[parent] += self._densities[element]
                 if below is not None or element.tag in BLOCKS:
                     containers.add(parent)
-                if below and sums[below.number] >= sums[densest.get(parent, below).number]:
+                if below and sums[below] >= sums[densest.get(parent, below)]:
                     densest[parent] = below
         return sums, densest
 
+    def _look_of(self, region: Element) -> tuple:
+        leading = max(self._children(region), key=self._densities.get, default=region)
+        return region.tag, region.attributes().get("class"), leading.tag
+
     def regions(self) -> list[Element]:
         """The subtrees that make up the article, in page order."""
         body = self._elements[0]
-        density = list(map(self._density, self._chars, self._tags, self._link_chars, self._links))
-        sums, densest = self._densest_below(density)
+        sums, densest = self._densest_below()
         best = densest[body]
-        if not self._prose(best):
+        if not self._tally.prose(best):
             return []
-
-        def look_of(region: Element) -> tuple:
-            leading = max(_elements_in(region), key=lambda x: density[x.number], default=region)
-            return region.tag, region.attributes().get("class"), leading.tag
-
-        threshold = min(density[element.number] for element in _path_to_body(best))
+        threshold = min(map(self._densities.get, _path_to_body(best)))
         reached = {body}
         for element in self._elements[1:]:
-            if element.parent in reached and density[element.number] >= threshold:
+            if element.parent in reached and self._densities[element] >= threshold:
                 reached.add(element)
-        least_sum, look = LEAST_REGION_SHARE * sums[best.number], look_of(best)
+        least_sum, look = LEAST_REGION_SHARE * sums[best], self._look_of(best)
         marked = {densest[element] for element in reached if element in densest}
-        marked = {region for region in marked if sums[region.number] >= least_sum}
+        marked = {region for region in marked if sums[region] >= least_sum}
         # The sections of an article belong to it however short they are.
         if best.parent is not None and (best.tag == "section" or look[1]):
-            marked.update(_elements_in(best.parent))
-        regions = {_whole_around(region) for region in marked if look_of(region) == look}
+            marked.update(self._children(best.parent))
+        regions = {_whole_around(region) for region in marked if self._look_of(region) == look}
         # Density finds the place. Where the page marks the article's edges, those are more exact.
         article = self._declared_article(best)
-        return [article] if article else self._with_lead_ins(regions)
+        return [article] if article else self._with_title(self._with_lead_ins(regions))
 
     def _declared_article(self, best: Element) -> Element | None:
-        """The article that the densest region lies in or is built around, if it is marked up."""
+        """The article that the densest region lies in or is built around, if it is marked up.
+
+        A region elsewhere gives way only to the page's one article, if that has the title.
+        """
+        prose, holds = self._tally.prose, self._tally.holds
         for tag in _DECLARING:
             if enclosing := _enclosing(best, tag):
                 return enclosing
-            marked = [each for each in self._elements if each.tag == tag and self._prose(each)]
-            largest = max(marked, key=self._prose, default=None)
+            marked = [each for each in self._elements if each.tag == tag and prose(each)]
+            largest = max(marked, key=prose, default=None)
             if best in _path_to_body(largest):
-                if len(marked) == 1 or 2 * self._prose(largest) > self._prose(best):
+                if len(marked) == 1 or 2 * prose(largest) > prose(best):
                     return largest
+            elif len(marked) == 1 and holds(largest, "h1", "p") and not holds(best, "h1"):
+                return largest
         return None
 
     def _with_lead_ins(self, regions: set[Element]) -> list[Element]:
@@ -264,14 +170,30 @@ class _Page:
             if element.parent in covered:
                 covered.add(element)
             elif element in regions or (
-                element.parent in parents
-                and element.tag in _PARAGRAPHS
-                and 2 * self._prose(element) > self._chars[element.number]
+                element.parent in parents and element.tag in PARAGRAPHS and self._is_prose(element)
             ):
                 covered.add(element)
                 chosen.append(element)
         return chosen
 
+    def _with_title(self, regions: list[Element]) -> list[Element]:
+        """Regions that open with no heading take the one that has the box before them to itself."""
+        if not regions or regions[0].parent is None or self._opening_heading(regions[0]):
+            return regions
+        for box, following in pairwise(self._children(regions[0].parent)):
+            if following is regions[0] and (heading := self._opening_heading(box)):
+                if self._tally.chars(heading) == self._tally.chars(box) and self._is_prose(box):
+                    return [box, *regions]
+        return regions
+
+    def _opening_heading(self, element: Element | None) -> Element | None:
+        while element is not None and element.tag not in HEADINGS:
+            element = next(iter(self._children(element)), None)
+        return element
+
+    def _is_prose(self, element: Element) -> bool:
+        return 2 * self._tally.prose(element) > self._tally.chars(element)
+
     def blocks(self, region: Element) -> Iterator[str]:
         """The non-empty blocks of text in a subtree. None stands for the edge of a block."""
         pending, pieces = [None, region], []
@@ -285,5 +207,5 @@ class _Page:
                 pieces.clear()
             else:
                 edge = [None] if node.tag in BLOCKS else []
-                left_out = self._aside[node.number] or self._is_menu(node)
+                left_out = node not in self._densities or self._is_menu(node)
                 pending += edge if left_out else edge + node.children[::-1] + edge

@@ -2,9 +2,11 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from html import unescape
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | {"p"}
 # Elements that begin and end a block of text.
 BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "
@@ -15,6 +17,10 @@ BLOCKS = HEADINGS | frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
 _IMPLIED = frozenset(("html", "head", "body"))
+# Elements whose end tag also ends the blocks that were left open inside them.
+_ENCLOSING = BLOCKS | frozenset("audio button canvas object select svg template video".split())
+# The elements whose presence in a subtree is recorded, each by a bit.
+_LANDMARKS = {"article": 1, "h1": 2, "main": 4, "p": 8}
 # For a start tag, the open elements that it ends, unless one of the second kind was opened later.
 _ENDS_OPEN = {
     "a": (("a",), ()),
@@ -37,11 +43,12 @@ _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 class Element:
     """An element, numbered in page order. Its ``children`` are elements and strings."""
 
-    __slots__ = ("number", "tag", "parent", "children", "_attributes")
+    __slots__ = ("number", "tag", "parent", "children", "own_chars", "_attributes")
 
     def __init__(self, number: int, tag: str, attributes: str, parent: "Element | None"):
         self.number, self.tag, self.parent, self._attributes = number, tag, parent, attributes
         self.children: list[Element | str] = []
+        self.own_chars = 0
 
     @property
     def is_link(self) -> bool:
@@ -49,9 +56,57 @@ class Element:
         return self.tag == "a" and "href" in self._attributes.lower()
 
     def attributes(self) -> dict[str, str]:
-        """The names and values, all in lower case."""
-        found = _ATTRIBUTE.findall(self._attributes.lower())
-        return {name: "".join(values) for name, *values in found}
+        """The values under their names, which are in lower case."""
+        found = _ATTRIBUTE.findall(self._attributes)
+        return {name.lower(): "".join(values) for name, *values in found}
+
+    def elements(self) -> Iterator["Element"]:
+        """The children that are not text."""
+        return (child for child in self.children if not isinstance(child, str))
+
+
+class Tally:
+    """What each subtree holds, counting only the given elements. They come in page order."""
+
+    def __init__(self, elements: Sequence[Element]):
+        self.body, size = elements[0], elements[-1].number + 1
+        self._counts = chars, tags, link_chars, links = [[0] * size for _ in range(4)]
+        self._chars, self._link_chars, self._links = chars, link_chars, links
+        self._landmarks = [0] * size
+        for element in reversed(elements):
+            number, is_link = element.number, element.is_link
+            chars[number] += element.own_chars
+            self._landmarks[number] |= _LANDMARKS.get(element.tag, 0)
+            if is_link:
+                link_chars[number] = chars[number]
+            if element.parent is not None:
+                parent = element.parent.number
+                chars[parent] += chars[number]
+                tags[parent] += tags[number] + 1
+                link_chars[parent] += link_chars[number]
+                links[parent] += links[number] + is_link
+                self._landmarks[parent] |= self._landmarks[number]
+
+    def counts(self, element: Element) -> list[int]:
+        """The characters and the tags below an element, and how many of each belong to links."""
+        return [column[element.number] for column in self._counts]
+
+    def chars(self, element: Element) -> int:
+        """The characters of a subtree."""
+        return self._chars[element.number]
+
+    def prose(self, element: Element) -> int:
+        """The characters of a subtree that lie in no link."""
+        return self._chars[element.number] - self._link_chars[element.number]
+
+    def links(self, element: Element) -> int:
+        """The links below an element."""
+        return self._links[element.number]
+
+    def holds(self, element: Element, *tags: str) -> bool:
+        """Whether a subtree has all these tags, out of ``article``, ``h1``, ``main`` and ``p``."""
+        wanted = sum(map(_LANDMARKS.__getitem__, tags))
+        return self._landmarks[element.number] & wanted == wanted
 
 
 class _TreeBuilder:
@@ -73,6 +128,7 @@ class _TreeBuilder:
             text = unescape(_LONG_NUMBER.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
         if text:
             self._open[-1].children.append(text)
+            self._open[-1].own_chars += len(text.strip())
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _ENDS_OPEN:
@@ -93,14 +149,19 @@ class _TreeBuilder:
     def end(self, tag: str) -> None:
         if self._open[-1].tag == tag:
             self._close_from(len(self._open) - 1)
-        elif tag in BLOCKS or self._open[-1].tag not in BLOCKS:
+        elif tag == "br":
+            self.start("br", "")
+        elif tag == "p" and not self._depths["p"]:
+            self.start("hr", "")
+        elif tag in _ENCLOSING or self._open[-1].tag not in BLOCKS:
             self._close_from(self._depth(HEADINGS if tag in HEADINGS else (tag,)))
 
 
 def parse(html: str) -> list[Element]:
     """The elements in page order, beginning with the body. Scripts and comments are left out.
 
-    Missing end tags are implied, and stray ones are ignored.
+    Missing end tags are implied. Stray ones are ignored, except that those of ``br`` and ``p``
+    break the text, as they do in a browser.
     """
     tree, position = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, position):
@@ -111,9 +172,9 @@ def parse(html: str) -> list[Element]:
             continue
         if closing:
             tree.end(tag)
-        elif tag in _RAW_TEXT_ENDS:
-            position = _RAW_TEXT_ENDS[tag].search(html, position).end()
-        else:
+        elif tag not in _RAW_TEXT_ENDS:
             tree.start(tag, attributes)
+        elif not attributes.endswith("/"):
+            position = _RAW_TEXT_ENDS[tag].search(html, position).end()
     tree.text(html[position:])
     return tree.elements
