@@ -33,6 +33,34 @@ def test_templates_with_variable_fields_go_and_prose_stays(spark):
     assert_same_rows(cleaned, [(n, body, 8, 5) for n, body in enumerate(bodies)])
 
 
+@pytest.mark.usefixtures("either_route")
+def test_leading_tokens_addresses_and_any_digits_may_vary(spark):
+    def boilerplate(n: int, name: str) -> list[str]:
+        return [
+            f"Hello {name}, welcome back to our site",
+            f"{name} liked this post and shared it with {n} friends",
+            f"Contact {name}@example.com",
+            f"Source: https://example.com/{name}",
+            f"Page {chr(ord('٠') + n)}",
+            f"发布于{2000 + n}年",
+        ]
+
+    def content(n: int, name: str) -> str:
+        """The end of a sentence, a row of figures and a bare address make no template."""
+        return f"{name} slept until the next day.\n{name} scored {n} 2 3 4 5\n{name}@example.com"
+
+    names = ["x" * length for length in range(1, 10)]
+    texts = ["\n".join([content(*each), *boilerplate(*each)]) for each in enumerate(names)]
+    cleaned = drop_recurring_lines(documents(spark, enumerate(texts)))
+    assert_same_rows(cleaned, [(n, content(n, name), 9, 6) for n, name in enumerate(names)])
+
+
+def test_varying_leading_tokens_in_one_text_or_its_copies_make_no_template(spark):
+    litany = "\n".join(f"{name} went down to the river at dawn" for name in "abcdefg")
+    rows = [(n, litany) for n in range(9)]
+    assert_same_rows(drop_recurring_lines(documents(spark, rows)).select("doc_id", "text"), rows)
+
+
 def test_a_line_must_recur_in_enough_different_texts(spark):
     texts = [f"in three\n{word}" for word in "abc"] + [f"in two\n{word}" for word in "de"]
     texts += ["a chorus\n" * 9] + ["a mirrored page"] * 9 + [f"{n} {n}" for n in range(9)]

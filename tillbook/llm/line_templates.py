@@ -2,8 +2,9 @@
 
 Lines are parsed as in He et al., "Drain: An Online Log Parsing Approach with Fixed Depth Tree"
 (2017), but by counting, so that their order does not matter. A line descends the tree by its number
-of tokens and then by its leading tokens. Among the lines of that leaf, the fields that it shares
-with many others are its template and the rest are variable.
+of tokens and then by its leading tokens. Where many different ones lead to the same *tail*, they
+are variable and the line takes a wildcard branch instead. Among the lines of its leaf, the fields
+that it shares with many others are its template and the rest are variable.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,11 @@ from tillbook.scaling.joins import look_up
 WILDCARD = "<*>"
 # A field is one token. In longer lines it is a run of tokens, so that all of them fit this many.
 FIELDS_PER_LINE = 16
+# A tail needs this many constant tokens to name a leaf. Sentences share shorter ends by chance.
+LEAST_TAIL_TOKENS = 5
+
+# From the start of a token to the sign of a number, a mail address or a web address in it.
+_VARIABLE = r"\S*?(?:[\p{Nd}@]|://)"
 
 
 def drop_recurring_lines(
@@ -26,10 +32,12 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """``docs`` without the lines whose template occurs in ``min_documents`` different texts.
 
-    Tokens with a digit are variable from the start, unless the line has no others. Further fields
-    may vary as long as the share ``similarity`` of those after the leading tokens does not. With
-    ``keep_first``, the text of the smallest ``doc_id`` keeps each template, so that nothing is lost
-    from the corpus. A null id comes last, and equal ids are told apart by a hash of the text.
+    Addresses and tokens with a digit are variable from the start. If a line has no others, as in a
+    script without spaces, only its digits are, and none if it has no letter. Further fields may
+    vary as long as the share ``similarity`` of those after the leading tokens does not. The leading
+    tokens may vary if nothing else does. With ``keep_first``, the text of the smallest ``doc_id``
+    keeps each template, so that nothing is lost from the corpus. A null id comes last, and equal
+    ids are told apart by a hash of the text.
 
     Every row comes back with ``text`` replaced, and with ``n_lines`` and ``n_dropped``, which
     replace any columns of those names. Blank lines stay, and a null text stays null with no lines.
@@ -39,10 +47,9 @@ def drop_recurring_lines(
     if min_documents < 2 or leading_tokens < 0 or not 0 < similarity <= 1:
         raise ValueError("need min_documents >= 2, leading_tokens >= 0 and 0 < similarity <= 1")
     lines = materialize(_parsed_lines(docs, leading_tokens), "parsed-lines")
-    leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
-    lines = look_up(lines, materialize(leaves, "busy-leaves"), ["leaf"], "left_semi")
     lines = materialize(
-        lines.groupBy("text_key", "line_no", "leaf", "fields")
+        _in_busy_leaves(lines, min_documents)
+        .groupBy("text_key", "line_no", "leaf", "fields")
         .agg(F.min("doc_id").alias("doc_id"))
         .withColumn("shape", F.xxhash64("leaf", "fields")),
         "busy-lines",
@@ -66,16 +73,25 @@ def _text_key(text: Column) -> Column:
     return F.xxhash64(text.cast("string")).alias("text_key")
 
 
+def _masked(line: Column) -> Column:
+    """The line with a wildcard for all that is variable from the start."""
+    has_variable = line.rlike(r"\p{Nd}") | line.contains("@") | line.contains("://")
+    has_constant = line.rlike(rf"(?<!\S)(?!{_VARIABLE})\S")
+    return (
+        F.when(~has_variable, line)
+        .when(has_constant, F.regexp_replace(line, rf"(?<!\S){_VARIABLE}\S*+", WILDCARD))
+        .when(line.rlike(r"\p{L}"), F.regexp_replace(line, r"\p{Nd}+", WILDCARD))
+        .otherwise(line)
+    )
+
+
 def _parsed_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
-    """Each line that is not blank, as its ``leaf`` and the hashes of the ``fields`` below that."""
+    """Each line that is not blank, as hashes of its ``leaf``, its ``fields`` and its ``tail``."""
     text, line = F.col("text"), F.col("line")
     lines = docs.select(
         "doc_id", _text_key(text), F.posexplode(_lines_of(text)).alias("line_no", "line")
     )
-    masked = F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", WILDCARD)
-    has_numbers_and_words = line.rlike("[0-9]") & line.rlike(r"(?<!\S)[^\s0-9]++(?!\S)")
-    masked = F.when(has_numbers_and_words, masked).otherwise(line)
-    spaced = F.regexp_replace(masked, r"[\t-\r]", " ")
+    spaced = F.regexp_replace(_masked(line), r"[\t-\r]", " ")
     tokenized = lines.withColumn("tokens", F.array_remove(F.split(spaced, " "), ""))
     count = F.size("tokens")
     width = F.ceil((count - leading_tokens) / FIELDS_PER_LINE).cast("int")
@@ -83,13 +99,32 @@ def _parsed_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
         F.sequence(F.lit(leading_tokens + 1), count, width),
         lambda start: F.hash(F.slice("tokens", start, width)),
     )
-    return tokenized.where(line.rlike(r"\S")).select(
+    constants = F.array_remove(F.slice("tokens", leading_tokens + 1, count), WILDCARD)
+    parsed = tokenized.where(line.rlike(r"\S")).select(
         "doc_id",
         "text_key",
         "line_no",
         F.xxhash64(count, F.slice("tokens", 1, leading_tokens)).alias("leaf"),
         F.when(count > leading_tokens, fields).otherwise(F.array()).alias("fields"),
+        (F.size(constants) < LEAST_TAIL_TOKENS).alias("short"),
     )
+    # A short tail is hashed with its leaf, so that no other leading tokens lead to it.
+    tail = F.xxhash64("fields", F.when(F.col("short"), F.col("leaf")))
+    return parsed.withColumn("tail", tail).drop("short")
+
+
+def _in_busy_leaves(lines: DataFrame, least: int) -> DataFrame:
+    """The lines whose ``leaf`` can hold a template. On a wildcard branch, that leaf is the tail."""
+
+    def frequent(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(key).count().where(F.col("count") >= least).select(key)
+
+    tails = materialize(frequent(lines.select("tail", "leaf").distinct(), "tail"), "shared-tails")
+    leaves = materialize(frequent(lines, "leaf").union(tails), "busy-leaves")
+    placed = look_up(lines, tails.selectExpr("tail", "tail AS wildcard_leaf"), ["tail"], "left")
+    placed = placed.withColumn("leaf", F.coalesce("wildcard_leaf", "leaf"))
+    either_leaf = lines.select(F.explode(F.array("leaf", "tail")).alias("leaf"))
+    return look_up(placed.drop("tail", "wildcard_leaf"), leaves, ["leaf"], "left_semi", either_leaf)
 
 
 def _generalize(lines: DataFrame, min_documents: int, similarity: float) -> DataFrame:
