@@ -33,6 +33,16 @@ def test_a_salted_join_equals_the_plain_one(spark, how):
     assert_same_rows(joins.look_up(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
+@pytest.mark.usefixtures("outgrown")
+def test_a_salted_join_carries_columns_that_cannot_be_hashed(spark):
+    rows = spark.range(60).selectExpr(
+        "0L AS key", "struct(map('a', id) AS meta) AS nested", "parse_json(string(id)) AS loose"
+    )
+    joined = joins.look_up(rows, spark.range(2).toDF("key"), ["key"])
+    values = joined.selectExpr("nested.meta['a']", "CAST(loose AS long)")
+    assert_same_rows(values, [(number, number) for number in range(60)])
+
+
 @pytest.mark.parametrize("exact_copies", [False, True])
 def test_no_task_gets_most_of_a_hot_key(spark, exact_copies):
     key = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id")).alias("key")

@@ -5,6 +5,7 @@ out over several salts, and the rows that they match are repeated for every salt
 alone would not do: it splits a hot key only if both sides come straight from a shuffle.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,9 @@ SALTS_PER_PARTITION = 8
 # bounds the table at a million rows without leaving out any key.
 RANGE_BITS = 20
 
+# The types that Spark refuses to hash, however deep they lie in a column.
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -97,7 +101,8 @@ def salt_hot_keys(
     # The partition number parts exact copies. Unlike a random number, it is the same when a lost
     # task is run again.
     if row_id is None:
-        salted = dealt(rows, F.spark_partition_id(), *rows.columns)
+        hashable = (name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind))
+        salted = dealt(rows, F.spark_partition_id(), *hashable)
     else:
         ordinary, heaps = split_off_heaps(rows, row_id)
         salted = dealt(ordinary, row_id)
