@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 from fractions import Fraction
@@ -11,10 +12,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, item, millis, order, product
-from tests.compare import assert_same_rows, query, rows_of
+from tests.builders import frame, item, millis, order, product, settings
+from tests.compare import assert_same_rows, plan_of, query, rows_of
 from tillbook import schemas
-from tillbook.models import categories, churn, forecast, fraud, segments
+from tillbook.models import categories, churn, forecast, fraud, recommendations, segments
 from tillbook.operators.price_tiers import category_price_tiers
 from tillbook.plans import predictions, prices
 from tillbook.plans.common_sql import (
@@ -215,6 +216,26 @@ def test_every_customer_gets_all_the_picks_there_are(spark, data_dir):
     checked_picks(predictions.product_recommendations(spark, data_dir), purchases(data_dir)[0])
 
 
+@pytest.mark.parametrize("group_rows", ["20", "100000"])
+def test_candidates_are_summed_in_as_many_tasks_as_they_call_for(spark, group_rows):
+    # Customer 0 buys ten sets of four products thrice, and 200 others buy one product each.
+    rows = [(n, 0, n % 10 * 4 + place) for n in range(30) for place in range(4)]
+    rows += [(100 + n, 1 + n, n % 40) for n in range(200)]
+    history = frame(spark, "order_id long, order_customer_id long, product_id long", rows)
+    limits = {"spark.tillbook.maxTaskRows": "99", "spark.tillbook.maxGroupRows": group_rows}
+    with settings(spark, limits):
+        result = recommendations.recommend(history)
+    by_customer = r"hashpartitioning\(order_customer_id.*, (\d+)\), REPARTITION_BY_NUM"
+    assert re.findall(by_customer, plan_of(result)) == [str((240 * 4 + 201 * 10) // 99)]
+    assert not re.search(r"hashpartitioning\(order_customer_id#\w+, product_id", plan_of(result))
+
+    expected = []
+    for n in range(200):
+        others = sorted(set(range(40)) - {n % 40}, key=lambda p: (p // 4 != n % 40 // 4, p))
+        expected += [(1 + n, rank, other) for rank, other in enumerate(others[:10], 1)]
+    assert_same_rows(result.where("method = 'bought_together'").drop("method", "score"), expected)
+
+
 def test_churn_scores_beat_idle_days_and_a_constant(spark, large_sample_dir, tmp_path):
     scored = predictions.customer_churn_scores(spark, large_sample_dir, str(tmp_path)).toPandas()
     lapsed, stayed = scored[scored.has_lapsed], scored[~scored.has_lapsed]

@@ -217,3 +217,18 @@ def test_frequent_sets_with_two_giant_baskets_offer_only_what_can_be_frequent(sp
     with settings(spark, {limits.BASKET_PRODUCTS.setting: "5"}), spy as calls:
         assert_same_rows(bought_together.frequent_product_sets(lines, min_orders=2), expected)
     assert stored_rows(calls, "offered-sets") == sum(n for _, size, n in expected if size > 2)
+
+
+def test_no_task_counts_more_than_its_share_of_pairs(spark, monkeypatch):
+    count_pairs, loads = baskets._count_pairs, []
+
+    def watched(sightings):
+        loads.extend(n for _, n in sightings.groupBy(F.spark_partition_id()).count().collect())
+        return count_pairs(sightings)
+
+    monkeypatch.setattr(baskets, "_count_pairs", watched)
+    rows = spark.range(6000).selectExpr("id DIV 6 AS order_id", "id % 6 AS product_id")
+    with settings(spark, {"spark.tillbook.maxTaskRows": "500"}):
+        counted = Baskets(rows).pair_counts(3).select("product_a", "product_b", "shared_orders")
+    assert sum(loads) == 15_000 and max(loads) <= 2 * 500
+    assert_same_rows(counted, [(a, b, 1000) for b in range(6) for a in range(b)])

@@ -9,7 +9,8 @@ from tillbook.functions.dates import start_millis
 from tillbook.operators.orders import item_facts, join_orders
 from tillbook.runtime import materialize, run_together
 from tillbook.scaling.baskets import Baskets
-from tillbook.scaling.joins import look_up
+from tillbook.scaling.joins import HotKeys, look_up
+from tillbook.scaling.limits import spread
 from tillbook.scaling.ordered import OrderedRows, total_before
 
 MIN_SHARED_BASKETS = 3
@@ -43,19 +44,24 @@ def recommend(history: DataFrame, picks: int = 10, shortlist: int = SHORTLIST) -
     adds how much likelier than usual it is to be in a basket with each of the customer's products.
     """
     bought = materialize(history.select(PURCHASE).distinct(), "bought")
+    customers = bought.select(CUSTOMER).distinct().count()
     affinities, popularity = run_together(
-        history.sparkSession, [lambda: _affinities(history), lambda: _popularity(bought)]
+        history.sparkSession, [lambda: _affinities(history), lambda: _popularity(bought, customers)]
     )
     shares = popularity.select(F.col("product_id").alias("partner"), "buyer_share")
     partners = materialize(look_up(affinities, shares, ["partner"]), "partners")
     pulled = look_up(bought, partners, ["product_id"]).select(
         CUSTOMER, F.col("partner").alias("product_id"), "buyer_share", "affinity"
     )
-    popular = _most_bought(bought, popularity, picks, shortlist)
+    popular = _most_bought(bought, popularity.drop("buyers"), picks, shortlist)
+    offers = pulled.unionByName(popular, allowMissingColumns=True)
+    offers = offers.unionByName(bought.withColumn("owned", F.lit(True)), allowMissingColumns=True)
+    size = _purchases_and_partners(popularity, partners) + picks * customers
+    # Shuffled before they are summed: where they are made, by product, hardly two share a key, and
+    # a task would hold all that its purchases multiply into.
     candidates = (
-        pulled.unionByName(popular, allowMissingColumns=True)
-        .unionByName(bought.withColumn("owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*PURCHASE)
+        spread(_in_portions(offers, bought), size, CUSTOMER, "portion")
+        .groupBy(*PURCHASE, "portion")
         .agg(
             F.sum("affinity").alias("affinity"),
             *(F.max(name).alias(name) for name in ("buyer_share", "place", "owned")),
@@ -101,14 +107,28 @@ def _affinities(history: DataFrame) -> DataFrame:
     return affinities.where(F.col("affinity") > MIN_AFFINITY)
 
 
-def _popularity(bought: DataFrame) -> DataFrame:
-    """Each product's ``buyer_share`` and its ``place`` from 0, most bought first."""
-    customers = bought.select(CUSTOMER).distinct().agg(F.count("*")).scalar()
+def _popularity(bought: DataFrame, customers: int) -> DataFrame:
+    """Each product's ``buyers``, ``buyer_share`` and ``place`` from 0, most bought first."""
     buyers = bought.groupBy("product_id").count().withColumn("falling", -F.col("count"))
     ranked = OrderedRows.overall(buyers, ["falling", "product_id"])
     places = ranked.with_columns(place=total_before(F.lit(1))).to_frame()
-    shares = places.select("product_id", "place", (F.col("count") / customers).alias("buyer_share"))
-    return materialize(shares, "popularity")
+    shares = places.select("product_id", "place", F.col("count").alias("buyers"))
+    return materialize(shares.withColumn("buyer_share", F.col("buyers") / customers), "popularity")
+
+
+def _purchases_and_partners(popularity: DataFrame, partners: DataFrame) -> int:
+    """How many rows the purchases and the partners of each are together, without making them."""
+    products = popularity.join(partners.groupBy("product_id").count(), "product_id", "left")
+    return products.selectExpr("sum(buyers * (1 + coalesce(count, 0)))").first()[0] or 0
+
+
+def _in_portions(offers: DataFrame, bought: DataFrame) -> DataFrame:
+    """Add a ``portion``, which parts by product the rows of a customer too large for one task."""
+    hot = HotKeys.find(bought, [CUSTOMER])
+    if hot is None:
+        return offers.withColumn("portion", F.lit(0))
+    portion = F.pmod(F.xxhash64("product_id"), "portion")
+    return hot.with_salts(offers, "portion").withColumn("portion", portion)
 
 
 def _most_bought(bought: DataFrame, popularity: DataFrame, picks: int, shortlist: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.runtime import materialize
 from tillbook.scaling.joins import look_up, salted_join
-from tillbook.scaling.limits import BASKET_PRODUCTS, shuffle_partitions
+from tillbook.scaling.limits import BASKET_PRODUCTS, TASK_ROWS, shuffle_partitions, spread
 
 PAIR = ["product_a", "product_b"]
 _MEMBER = ["order_id", "product_id"]
@@ -81,7 +81,7 @@ class Baskets:
         if self._large_count:
             counts = self._count_with_large_baskets(common, min_shared)
         else:
-            counts = _count_pairs(pairs_within(self._lists))
+            counts = _count_pairs(self._listed_pairs())
         pairs = materialize(counts.where(F.col("shared_orders") >= min_shared), "pairs")
         return _look_up_both(pairs, common, "baskets")
 
@@ -95,6 +95,14 @@ class Baskets:
         with_rarer = salted_join(large.withColumnRenamed("product_id", "rarer"), wanted, ["rarer"])
         return found.union(with_rarer.join(large, _MEMBER, "left_semi").select(columns))
 
+    def _listed_pairs(self) -> DataFrame:
+        """The pairs of the lists, made in as many tasks as counting them in memory calls for."""
+        sightings = self._lists.selectExpr("sum(bigint(size(products)) * (size(products) - 1))")
+        size, lists = (sightings.first()[0] or 0) // 2, self._lists
+        if size > TASK_ROWS.of(lists):
+            lists = spread(lists, size, "order_id")
+        return pairs_within(lists)
+
     def _oversized(self, members: DataFrame) -> DataFrame:
         sizes = members.groupBy("order_id").agg(F.count("*").alias("size"))
         return materialize(sizes.where(F.col("size") > self.max_listed), "oversized-orders")
@@ -106,7 +114,7 @@ class Baskets:
         ranked = members.withColumn("place", F.row_number().over(largest_first))
         set_aside = materialize(ranked.where(F.col("place") < min_shared), "set-aside")
         paired = self._pairs_by_blocks(members.join(set_aside, _MEMBER, "left_anti"))
-        seen = _count_pairs(pairs_within(self._lists).unionByName(paired))
+        seen = _count_pairs(self._listed_pairs().unionByName(paired))
         aside = set_aside.groupBy("product_id").agg(F.collect_list("order_id").alias("aside"))
         seen = _look_up_both(seen, aside, "aside", like=self._held)
 
