@@ -6,10 +6,11 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.builders import change, item, millis, order, product
-from tests.compare import assert_same_rows, rows_of
+from tests.builders import change, item, millis, order, product, settings
+from tests.compare import assert_same_rows, rows_of, shuffled_rows
 from tests.messy_shop import write_table
 from tillbook.jobs import anonymisation, month_end_close, sales_mart
 from tillbook.jobs.order_documents import export_order_documents
@@ -120,3 +121,27 @@ def test_large_orders_are_split_into_documents(spark, shop, tmp_path):
     ]
     assert sorted(found) == [(1, 1, 3, [1, 2]), (1, 2, 3, [3, 4]), (1, 3, 3, [5]), (2, 1, 1, [])]
     assert_same_rows(spark.read.parquet(str(release / "quarantine")), items[-2:])
+
+
+def test_a_huge_order_does_not_make_other_items_travel_again(spark, shop, tmp_path, monkeypatch):
+    write_json, written = DataFrameWriter.json, []
+
+    def watched(writer, *args, **options):
+        written.append(writer._df)
+        write_json(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "json", watched)
+    items = [item(n, 2 + n % 200) for n in range(4000)] + [item(-n, 1) for n in range(1, 61)]
+    folder = shop(orders_avro=[order(n) for n in range(1, 202)], order_items_avro=items)
+    limits = {"spark.tillbook.maxGroupRows": "50", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits):
+        stored = export_order_documents(spark, folder, str(tmp_path), per_document=7)
+        assert len(items) <= shuffled_rows(*written) < 1.2 * len(items)
+
+    expected = []
+    for order_id in range(1, 202):
+        ids = sorted(row[0] for row in items if row[1] == order_id)
+        parts = [ids[at : at + 7] for at in range(0, len(ids), 7)]
+        expected += [(order_id, number, len(parts), part) for number, part in enumerate(parts, 1)]
+    listed = stored.select("order_id", "part_no", "part_count", "items.order_item_id")
+    assert_same_rows(listed, expected)

@@ -1,13 +1,14 @@
 """Exporting each order with its items nested inside, as lines of JSON for other systems."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillbook import schemas
-from tillbook.operators.orders import item_facts, unique_items, unique_orders
+from tillbook.operators.orders import unique_orders
 from tillbook.runtime import materialize, run_together
-from tillbook.scaling.joins import look_up, salted_join
+from tillbook.scaling.joins import look_up
+from tillbook.scaling.limits import GROUP_ROWS, spread
 from tillbook.scaling.ordered import OrderedRows, total_before
 from tillbook.sinks.releases import Releases
 from tillbook.sources.tables import ShopTables
@@ -35,12 +36,14 @@ def export_order_documents(
     if per_document < 1:
         raise ValueError(f"per_document must be at least 1, not {per_document}")
     shop = ShopTables(spark, input_dir)
-    sizes = unique_items(shop.items, "order_id").groupBy("order_id").count()
-    orders = materialize(unique_orders(shop.orders).join(sizes, "order_id", "full"), "order-sizes")
+    lines = shop.items.withColumnRenamed("order_item_order_id", "order_id")
+    lines = lines.dropna(subset=["order_id"])
+    orders, sizes = unique_orders(shop.orders).drop("day"), lines.groupBy("order_id").count()
+    orders = materialize(orders.join(sizes, "order_id", "full"), "order-sizes")
     unknown = orders.where("copies IS NULL").selectExpr("order_id AS order_item_order_id")
     orphans = look_up(shop.items, unknown, unknown.columns, "left_semi")
     orphans = shop.items.where("order_item_order_id IS NULL").unionByName(orphans).distinct()
-    documents = _documents(orders.where("copies IS NOT NULL"), shop.items, per_document)
+    documents = _documents(orders, lines, per_document)
     with Releases(spark, output_dir).draft() as folder:
         run_together(
             spark,
@@ -59,19 +62,56 @@ def document_lines(documents: DataFrame) -> DataFrame:
     return lines.selectExpr("order_id", *numbers, *schemas.ORDERS.names[1:], "item.*")
 
 
-def _documents(orders: DataFrame, items: DataFrame, per_document: int) -> DataFrame:
-    """A huge order is numbered in slices and joined under salts, and no list outgrows a part."""
-    part_count = F.expr(f"int((coalesce(count, 1) - 1) DIV {per_document:d} + 1) AS part_count")
-    heads = orders.select(*schemas.ORDERS.names, part_count)
-    lines = items.withColumnRenamed("order_item_order_id", "order_id").dropna(subset=["order_id"])
-    lines = OrderedRows.per_key(lines, "order_id", ["order_item_id"])
-    lines = lines.with_columns(earlier=total_before(F.lit(1))).to_frame()
-    filled = (
-        salted_join(lines, heads, ["order_id"], like=item_facts(items))
-        .groupBy(*heads.columns, F.expr(f"int(earlier DIV {per_document:d} + 1) AS part_no"))
-        .agg(F.sort_array(F.collect_list(F.struct(*ITEM.names))).alias("items"))
-    )
-    empty = orders.where("count IS NULL").selectExpr(
-        *schemas.ORDERS.names, "1", "1", f"CAST(array() AS {ArrayType(ITEM).simpleString()})"
+def _documents(orders: DataFrame, lines: DataFrame, per_document: int) -> DataFrame:
+    """Huge orders take a route of their own to the end, so all other items are shuffled once."""
+    is_huge = F.coalesce("count", F.lit(0)) > GROUP_ROWS.of(lines)
+    other_lines = F.coalesce(F.sum(F.when(~is_huge, F.col("count"))), F.lit(0))
+    n_huge, n_others = orders.agg(F.count_if(is_huge), other_lines).first()
+    known = orders.where("copies IS NOT NULL")
+    if not n_huge:
+        return _cut_from_lists(known, lines, n_others, per_document)
+    huge = orders.where(is_huge).select("order_id")
+    others = look_up(lines, huge, ["order_id"], "left_anti", size=n_huge)
+    in_huge = look_up(lines, huge, ["order_id"], "left_semi", size=n_huge)
+    ordinary = _cut_from_lists(known.where(~is_huge), others, n_others, per_document)
+    return ordinary.union(_filled_from_slices(known.where(is_huge), in_huge, n_huge, per_document))
+
+
+def _cut_from_lists(
+    orders: DataFrame, lines: DataFrame, n_lines: int, per_document: int
+) -> DataFrame:
+    """The documents of orders whose items fit in one list, which is then cut into parts."""
+    length = min(per_document, GROUP_ROWS.of(lines))
+    lists = spread(lines, n_lines, "order_id").groupBy("order_id").agg(_in_order().alias("items"))
+    filled = orders.join(lists, "order_id", "left")
+    return (
+        filled.withColumn("items", F.coalesce("items", F.array()))
+        .withColumn("part_count", _part_of("greatest(size(items), 1) - 1", length))
+        .withColumn("part_no", F.explode(F.sequence(F.lit(1), "part_count")))
+        .withColumn("items", F.slice("items", (F.col("part_no") - 1) * length + 1, length))
+        .select(DOCUMENT.names)
     )
-    return filled.select(DOCUMENT.names).union(empty)
+
+
+def _filled_from_slices(
+    orders: DataFrame, lines: DataFrame, n_orders: int, per_document: int
+) -> DataFrame:
+    """The documents of huge orders, which are numbered in slices. No list outgrows a part."""
+    sizes = lines.select("order_id", "order_item_id").distinct().groupBy("order_id").count()
+    heads = orders.select(schemas.ORDERS.names).join(sizes, "order_id")
+    heads = heads.withColumn("part_count", _part_of("count - 1", per_document))
+    numbered = OrderedRows.per_key(lines, "order_id", ["order_item_id"])
+    numbered = numbered.with_columns(earlier=total_before(F.lit(1))).to_frame()
+    parts = numbered.groupBy("order_id", _part_of("earlier", per_document).alias("part_no"))
+    parts = parts.agg(_in_order().alias("items"))
+    return look_up(parts, heads, ["order_id"], like=lines, size=n_orders).select(DOCUMENT.names)
+
+
+def _in_order() -> Column:
+    """The distinct items of a group, by rising id."""
+    return F.sort_array(F.collect_set(F.struct(*ITEM.names)))
+
+
+def _part_of(place: str, per_document: int) -> Column:
+    """The part, from 1, that holds the item at a place, from 0, in its order."""
+    return F.expr(f"int(({place}) DIV {per_document:d} + 1)")
