@@ -1,5 +1,6 @@
 """The helpers that the operators share, each against plain Python."""
 
+import gc
 import re
 
 import numpy as np
@@ -7,13 +8,16 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests import builders
 from tests.compare import plan_of, rows_of
 from tillbook.llm import parcels
 from tillbook.llm.shared_files import mounted_path, read_file, write_file
-from tillbook.llm.tasks import with_text_columns
+from tillbook.llm.tasks import map_slices, with_text_columns
+from tillbook.llm.tokenizing import Encoder, with_token_ids
 from tillbook.llm.words import ALPHANUMERIC_WORDS, SPACED_WORDS, Words
 
 quickly = settings(deadline=None, database=None, derandomize=True)
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 RULES = {SPACED_WORDS: rb"[^ \t-\r]+", ALPHANUMERIC_WORDS: rb"[a-z0-9\x80-\xff]+"}
 
 
@@ -66,3 +70,36 @@ def test_python_runs_once_however_its_columns_are_used(spark):
     echoed = with_text_columns(rows, "text", lambda: lambda x: [x, x], "echo string, again string")
     assert rows_of(echoed.where("echo = '1'")) == [("1", 1, "1", "1")]
     assert plan_of(echoed.where("echo = '1'")).count(") ArrowEvalPython") == 1
+
+
+def test_a_large_partition_reaches_python_in_small_batches(spark):
+    rows = spark.range(0, 3000, 1, 1).selectExpr("repeat(string(id % 10), 10000) AS text")
+
+    def held(texts):
+        return [[texts.get_total_buffer_size()] * len(texts)]
+
+    def held_by_slices(batches):
+        return (held(batch["text"]) for batch in batches)
+
+    for apply, function in (with_text_columns, lambda: held), (map_slices, held_by_slices):
+        spark.conf.unset(BATCH_LIMIT)
+        sizes = [size for (size,) in apply(rows, "text", function, "n long").select("n").collect()]
+        assert len(sizes) == 3000 and max(sizes) < 8 << 20
+
+
+def test_a_batch_limit_of_the_session_is_respected(spark):
+    rows = spark.range(1).selectExpr("'a' AS text")
+    with builders.settings(spark, {BATCH_LIMIT: "12345678"}):
+        with_text_columns(rows, "text", lambda: lambda x: [x], "echo string")
+        assert spark.conf.get(BATCH_LIMIT) == "12345678"
+
+
+def test_workers_drop_their_encoders_when_they_turn_to_other_texts(spark, byte_vocabulary):
+    rows = spark.range(0, 16, 1, 16).selectExpr("string(id) AS text")
+    with_token_ids(rows, byte_vocabulary).collect()
+
+    def encoders(texts):
+        return [[sum(type(each) is Encoder for each in gc.get_objects())] * len(texts)]
+
+    counted = with_text_columns(rows, "text", lambda: encoders, "alive int")
+    assert {row.alive for row in counted.collect()} == {0}

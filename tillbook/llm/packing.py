@@ -19,6 +19,8 @@ from tillbook.llm.tokenizing import Vocabulary, with_token_ids
 from tillbook.runtime import materialize
 
 ID_BYTES = 4
+# 24 MB a worker. Packing comes last, when earlier steps have filled the executors' heaps.
+MEMO_SLOTS = 1 << 19
 
 
 def pack_documents(
@@ -37,7 +39,7 @@ def pack_documents(
     """
     if capacity < 1 or group_pieces < 1:
         raise ValueError("capacity and group_pieces must be at least 1")
-    tokens = with_token_ids(docs.select("doc_id", "text"), vocabulary)
+    tokens = with_token_ids(docs.select("doc_id", "text"), vocabulary, memo_slots=MEMO_SLOTS)
     pieces = _cut(tokens, capacity).withColumn("sequence_id", F.monotonically_increasing_id())
     pieces = materialize(pieces, "pieces", compression="zstd")
     full = pieces.where(F.col("length") == capacity).withColumn("offset", F.lit(0).cast("long"))

@@ -5,9 +5,11 @@ cut at those places, each distinct piece is encoded once, and the ids of short p
 in a table of fixed size. The ids are exactly those that encoding the whole text gives.
 """
 
+import hashlib
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -52,19 +54,29 @@ class Vocabulary:
         return "<u2" if self.size <= 1 << 16 else "<u4"
 
 
-def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, id_type: str = "<u4") -> DataFrame:
+def with_token_ids(
+    docs: DataFrame, vocabulary: Vocabulary, id_type: str = "<u4", memo_slots: int = MEMO_SLOTS
+) -> DataFrame:
     """``docs`` with ``ids``: those of ``text`` and then the end id, as binary of ``id_type``.
 
-    No special tokens are added, and a null text is an empty one.
+    No special tokens are added, and a null text is an empty one. ``memo_slots`` trades a worker's
+    memory for speed and has no bearing on the ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def encode(texts: pa.Array) -> Columns:
-        ids, offsets = _encoder(shared.value).encode(texts)
-        ids = np.insert(ids.astype(id_type, copy=False), offsets[1:], shared.value.end_id)
-        return [binary_column(ids, offsets + np.arange(len(offsets)))]
+    def start_task() -> Callable[[pa.Array], Columns]:
+        encoder, end_id = Encoder(shared.value, memo_slots), shared.value.end_id
 
-    return with_text_columns(docs, "text", lambda: encode, "ids binary", SLICE_BYTES)
+        def encode(texts: pa.Array) -> Columns:
+            ids, offsets = encoder.encode(texts)
+            ids = np.insert(ids.astype(id_type, copy=False), offsets[1:], end_id)
+            return [binary_column(ids, offsets + np.arange(len(offsets)))]
+
+        return encode
+
+    # A Python worker serves many tasks, and keeps its encoder for as long as they are of this kind.
+    key = hashlib.sha256(f"{id_type} {memo_slots} {vocabulary!r}".encode()).hexdigest()
+    return with_text_columns(docs, "text", start_task, "ids binary", SLICE_BYTES, key)
 
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -165,9 +177,3 @@ class Encoder:
 
 def _ids_of(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-
-# A Python worker serves many tasks, and keeps its encoder between them.
-@lru_cache(maxsize=1)
-def _encoder(vocabulary: Vocabulary) -> Encoder:
-    return Encoder(vocabulary)
